@@ -1,0 +1,37 @@
+"""Dividing a keyed table so that a delivery rewrites only the parts that it touches."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyweir.functions.columns import column
+from tallyweir.functions.numbers import quotient
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Runs of `span` neighbouring integer keys, dealt out in turn to `count` partitions.
+
+    New keys lie close together, so a delivery meets few buckets, where hashing would spread it over
+    all. However sparse the keys are, there are never more than `count` folders.
+    """
+
+    span: int
+    count: int = 256
+
+    @property
+    def column(self) -> str:
+        """The partition column. Its name holds the layout, so a table refuses rows laid out otherwise."""
+        return f"_bucket_{self.span}x{self.count}"
+
+    def assign(self, rows: DataFrame, key: Column | str) -> DataFrame:
+        """The rows with their bucket; null keys share bucket -1."""
+        bucket = F.pmod(quotient(column(key), self.span), F.lit(self.count)).cast("int")
+        return rows.withColumn(self.column, F.coalesce(bucket, F.lit(-1)))
+
+    def touched(self, rows: DataFrame, key: Column | str) -> list[int]:
+        """The buckets that the rows fall in."""
+        return [line[0] for line in self.assign(rows, key).select(self.column).distinct().collect()]

@@ -1,0 +1,260 @@
+"""Write, verify, publish: replacing Parquet tables without ever showing a partial one.
+
+Spark's overwrite deletes first and writes afterwards, so a failed job destroys the table. Here
+every write goes to a new folder and is counted back. Only then does one small entry make it
+visible, together with any other tables of the same change:
+
+    <path>/_data/_write=<random>/...     Parquet, written once by Spark
+    <path>/_versions/<number>/           which of those folders make up each table
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from dataclasses import replace
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, IntegralType, StringType, StructField, StructType
+
+from tallyweir.errors import ConcurrentWriteError, MissingTableError, verify_equal
+from tallyweir.functions.columns import column, flag, quoted
+from tallyweir.sources.catalog import Schema, sql_text
+from tallyweir.sources.files import Location, OwnedFolder
+from tallyweir.sources.frames import report_frame
+from tallyweir.sources.versions import Delivery, Part, Snapshot, Version
+
+_WRITE = "_write"
+_SIDE = "_side"
+_HISTORY_SCHEMA = (
+    "number int, operation string, published_at timestamp, changed array<string>, restored_from int, "
+    "tables map<string, struct<parts: array<struct<rows: bigint>>>>"
+)
+
+
+class TableStore:
+    """A folder of tables that are versioned together.
+
+    If a catalog `schema` is given, each table is also a view in it that follows the current version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None):
+        self.spark = spark
+        self.schema = schema
+        self._root = Location(spark, path)
+        self._data = self._root / "_data"
+        self._versions = self._root / "_versions"
+        self._latest = Version()
+        self._unpublished: dict[str, OwnedFolder] = {}
+
+    def write(self, rows: DataFrame, partition_by: str | None = None) -> Snapshot:
+        """Write rows out of readers' sight, and verify that as many can be read back.
+
+        The rows are counted as they pass into the writer, so the input is computed only once.
+        `partition_by` names a date, integer or boolean column that is never null.
+        """
+        kinds = (DateType, IntegralType, BooleanType)
+        if partition_by and not isinstance(rows.schema[partition_by].dataType, kinds):
+            raise ValueError(f"{partition_by} must be a date, an integer or a boolean")
+        folder = OwnedFolder(self._data, f"{_WRITE}=")
+        observation = Observation()
+        try:
+            counted = rows.observe(observation, F.count("*").alias("rows"))
+            counted.write.parquet(folder.path, partitionBy=partition_by)
+            parts = self._count_back(folder, rows.schema, partition_by)
+            snapshot = Snapshot(rows.schema, partition_by, parts)
+            verify_equal(f"rows in {folder.path}", observation.get["rows"], snapshot.rows)
+        except Exception:
+            folder.remove()
+            raise
+        self._unpublished[folder.name] = folder
+        return snapshot
+
+    def write_split(self, rows: DataFrame, condition: Column) -> tuple[Snapshot, Snapshot]:
+        """Write the rows that meet the condition and all the others as two tables, in one pass."""
+        both = self.write(rows.withColumn(_SIDE, flag(condition)), _SIDE)
+        meeting, others = replace(both, schema=rows.schema, partition_by=None).divide(["true"])
+        return meeting, others
+
+    def discard(self, snapshot: Snapshot) -> None:
+        """Remove the files of a write that this object made and has not published."""
+        for name in _write_folders([snapshot]) & self._unpublished.keys():
+            self._unpublished.pop(name).remove()
+
+    def publish(
+        self,
+        tables: Mapping[str, Snapshot],
+        operation: str = "overwrite",
+        *,
+        based_on: Version | None = None,
+        delivery: Delivery | None = None,
+        restored_from: int | None = None,
+    ) -> Version:
+        """Make the given tables current, all at once. Other tables stay as they are.
+
+        A change that was computed from stored rows names the version that it is `based_on`, and is
+        refused if one of its tables has changed since. Its `delivery` is recorded in the same step.
+        """
+        if delivery:
+            applied = {delivery.source: delivery.sequence}
+            tables = {
+                name: replace(snapshot, deliveries=based_on.table(name).deliveries | applied)
+                for name, snapshot in tables.items()
+            }
+        for name in _write_folders(tables.values()):
+            self._unpublished.pop(name, None)
+        while True:
+            head = self.current()
+            if based_on and any(head.table(name) != based_on.table(name) for name in tables):
+                raise ConcurrentWriteError(f"{', '.join(tables)} changed after version {based_on.number}")
+            now = datetime.now(UTC).isoformat()
+            content = head.tables | dict(tables)
+            version = Version(head.number + 1, operation, now, tuple(tables), restored_from, content)
+            if self._versions.add_entry(_entry_name(version.number), version.to_json()):
+                self.expose(tables)
+                return version
+
+    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Version:
+        """Replace the rows and columns of one table."""
+        return self.publish({name: self.write(rows, partition_by)})
+
+    def append(self, name: str, rows: DataFrame, delivery: Delivery) -> None:
+        """Add rows to a table, unless that delivery has been added before."""
+        base = self.current()
+        stored = base.table(name)
+        if not stored.has_applied(delivery):
+            added = self.write(rows, stored.partition_by)
+            self.publish({name: stored + added}, "append", based_on=base, delivery=delivery)
+
+    def restore(self, number: int) -> Version:
+        """Bring back the tables that an earlier version wrote, as a new version. No row is copied."""
+        earlier = self.version(number)
+        tables = {name: earlier.table(name) for name in earlier.changed}
+        return self.publish(tables, "restore", restored_from=number)
+
+    def create_schema(self) -> None:
+        """Create the catalog schema if it is absent."""
+        self.schema.create(f"{self._root.path}/_managed")
+
+    def expose(self, names: Iterable[str] | None = None) -> None:
+        """Point the catalog's views at the current version, creating the schema if it is absent."""
+        if self.schema is None:
+            return
+        shown: dict[str, Snapshot] = {}
+        while True:
+            # Another writer may publish meanwhile; looking again keeps a slow one from winning.
+            head = self.current()
+            behind = [name for name in names or head.tables if shown.get(name) != head.table(name)]
+            if not behind:
+                return
+            self.create_schema()
+            for name in behind:
+                shown[name] = head.table(name)
+                self.schema.table(name).point_at(self._select_sql(shown[name]))
+
+    def current(self) -> Version:
+        """The latest version. Hold on to it to read several tables as of the same change."""
+        number, step = self._latest.number, 1
+        while step:
+            if (self._versions / _entry_name(number + step)).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number != self._latest.number:
+            self._latest = self.version(number)
+        return self._latest
+
+    def version(self, number: int) -> Version:
+        text = self._versions.read_entry(_entry_name(number))
+        if text is None:
+            raise MissingTableError(f"{self._root.path} has no version {number}")
+        return Version.from_json(text)
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """A table as it is now, or as it was in an earlier version."""
+        snapshot = (self.current() if version is None else self.version(version)).table(name)
+        if not snapshot.exists:
+            raise MissingTableError(f"{self._root.path} has no table {name}")
+        return self.scan(snapshot)
+
+    def scan(self, snapshot: Snapshot) -> DataFrame:
+        """The rows of a snapshot, published or not."""
+        if not snapshot.parts:
+            rows = report_frame(self.spark, [], snapshot.schema)
+        elif snapshot.partition_by:
+            schema = StructType([*snapshot.schema, StructField(_WRITE, StringType())])
+            rows = self.spark.read.schema(schema).option("basePath", self._data.path).parquet(
+                *self.paths(snapshot)
+            )
+        else:
+            rows = self.spark.read.schema(snapshot.schema).parquet(*self.paths(snapshot))
+        return rows.select(*map(column, snapshot.columns))
+
+    def paths(self, snapshot: Snapshot) -> list[str]:
+        """The plain Parquet folders of a snapshot, for tools that know nothing of versions."""
+        return [f"{self._data.path}/{part.folder}" for part in snapshot.parts]
+
+    def history(self, name: str) -> DataFrame:
+        """One row for each version that changed the table."""
+        if not self.current().table(name).exists:
+            raise MissingTableError(f"{self._root.path} has no table {name}")
+        entries = self.spark.read.json(self._versions.path, _HISTORY_SCHEMA, recursiveFileLookup=True)
+        part_rows = F.col("tables")[name]["parts"]["rows"]
+        return entries.where(F.array_contains("changed", name)).select(
+            F.col("number").alias("version"),
+            "operation",
+            "restored_from",
+            "published_at",
+            F.aggregate(part_rows, F.lit(0).cast("long"), lambda rows, more: rows + more).alias("row_count"),
+        )
+
+    def superseded_paths(self, keep_versions: int) -> list[str]:
+        """Folders that none of the latest versions uses, for the platform's retention job to remove."""
+        versions = [self.version(number) for number in range(self.current().number, -1, -1)]
+        used = [{path for table in version.tables.values() for path in self.paths(table)} for version in versions]
+        return sorted(set().union(*used) - set().union(*used[: max(keep_versions, 1)]))
+
+    def _count_back(self, folder: OwnedFolder, schema: StructType, partition_by: str | None) -> tuple[Part, ...]:
+        stored = self.spark.read.schema(schema).parquet(folder.path)
+        if partition_by is None:
+            return (Part(folder.name, stored.count()),)
+        sizes = dict(stored.groupBy(column(partition_by).cast("string")).count().collect())
+        if None in sizes:
+            raise ValueError(f"{sizes[None]} rows have no {partition_by}")
+        return tuple(
+            Part(f"{folder.name}/{partition_by}={value}", rows, value) for value, rows in sorted(sizes.items())
+        )
+
+    def _select_sql(self, snapshot: Snapshot) -> str:
+        if not snapshot.parts:
+            fields = snapshot.select(*snapshot.columns).schema.toNullable().toDDL()
+            return f"SELECT inline(CAST(array() AS array<struct<{fields}>>))"
+        columns = ", ".join(map(quoted, snapshot.columns))
+        if snapshot.partition_by is None:
+            sources = [f"parquet.{quoted(path)}" for path in self.paths(snapshot)]
+        else:
+            key = quoted(snapshot.partition_by)
+            key_type = snapshot.schema[snapshot.partition_by].dataType.simpleString()
+            columns = columns.replace(key, f"CAST({key} AS {key_type}) AS {key}")
+            kept = defaultdict(list)
+            for part in snapshot.parts:
+                kept[f"{self._data.path}/{_write_folder(part)}"].append(sql_text(part.partition))
+            sources = [
+                f"parquet.{quoted(path)} WHERE CAST({key} AS string) IN ({', '.join(values)})"
+                for path, values in kept.items()
+            ]
+        return " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources)
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:010d}"
+
+
+def _write_folder(part: Part) -> str:
+    return part.folder.partition("/")[0]
+
+
+def _write_folders(snapshots: Iterable[Snapshot]) -> set[str]:
+    return {_write_folder(part) for snapshot in snapshots for part in snapshot.parts}

@@ -1,0 +1,112 @@
+"""What a `TableStore` remembers: which Parquet folders make up each table in each version."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.sql.types import StructType
+
+from tallyweir.errors import SchemaMismatchError
+from tallyweir.sources.catalog import require_same_columns
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Names one input of an incremental load, so that a replay of it can be recognised.
+
+    Batch deliveries each have a `source` of their own and may come in any order. A stream has one
+    `source` and numbers its micro-batches in `sequence`.
+    """
+
+    source: str
+    sequence: int = 0
+
+
+@dataclass(frozen=True)
+class Part:
+    """A folder of Parquet files that is never changed once written."""
+
+    folder: str
+    rows: int
+    partition: str | None = None
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The content of one table. The default stands for a table that does not exist yet."""
+
+    schema: StructType | None = None
+    partition_by: str | None = None
+    parts: tuple[Part, ...] = ()
+    deliveries: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def exists(self) -> bool:
+        return self.schema is not None
+
+    @property
+    def rows(self) -> int:
+        return sum(part.rows for part in self.parts)
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that readers get. A partition column that starts with `_` is only layout."""
+        return [name for name in self.schema.names if name != self.partition_by or name[0] != "_"]
+
+    def has_applied(self, delivery: Delivery) -> bool:
+        return self.deliveries.get(delivery.source, -1) >= delivery.sequence
+
+    def select(self, *names: str) -> Snapshot:
+        """The same files, showing only some of their columns."""
+        return replace(self, schema=StructType([self.schema[name] for name in names]))
+
+    def divide(self, partitions: Iterable[object]) -> tuple[Snapshot, Snapshot]:
+        """The named partitions, and all the others."""
+        named = {str(partition) for partition in partitions}
+        inside = tuple(part for part in self.parts if part.partition in named)
+        outside = tuple(part for part in self.parts if part.partition not in named)
+        return replace(self, parts=inside), replace(self, parts=outside)
+
+    def __add__(self, added: Snapshot) -> Snapshot:
+        """The rows of both, which must have the same columns and layout."""
+        if not self.exists:
+            return added
+        if self.partition_by != added.partition_by:
+            raise SchemaMismatchError(f"divided by {self.partition_by}, not by {added.partition_by}")
+        require_same_columns("added rows", self.schema, added.schema)
+        return replace(self, parts=self.parts + added.parts)
+
+    def to_dict(self) -> dict:
+        return {**asdict(self), "schema": self.schema.jsonValue()}
+
+    @classmethod
+    def from_dict(cls, stored: dict) -> Snapshot:
+        parts = tuple(Part(**part) for part in stored["parts"])
+        return cls(**{**stored, "schema": StructType.fromJson(stored["schema"]), "parts": parts})
+
+
+@dataclass(frozen=True)
+class Version:
+    """All tables of a store as one change left them. The default is the state before the first."""
+
+    number: int = -1
+    operation: str = ""
+    published_at: str = ""
+    changed: tuple[str, ...] = ()
+    restored_from: int | None = None
+    tables: dict[str, Snapshot] = field(default_factory=dict)
+
+    def table(self, name: str) -> Snapshot:
+        return self.tables.get(name, Snapshot())
+
+    def to_json(self) -> str:
+        tables = {name: snapshot.to_dict() for name, snapshot in self.tables.items()}
+        return json.dumps({**vars(self), "tables": tables})
+
+    @classmethod
+    def from_json(cls, text: str) -> Version:
+        stored = json.loads(text)
+        tables = {name: Snapshot.from_dict(table) for name, table in stored["tables"].items()}
+        return cls(**{**stored, "changed": tuple(stored["changed"]), "tables": tables})
