@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir import settings
-from tallyweir.functions.columns import all_of, column
+from tallyweir.functions.columns import all_of, column, quoted
 from tallyweir.functions.numbers import total
 from tallyweir.sources.scratch import pin
 
@@ -24,7 +24,7 @@ def lookup_join(
     how: str = "inner",
     size_bytes: int | None = None,
 ) -> DataFrame:
-    """Join rows to a lookup with at most one row per key. Null keys match each other.
+    """Join rows to a lookup that has few rows per key. Null keys match each other.
 
     The lookup is computed once and measured, unless the caller knows a bound on its `size_bytes`.
     A small one is broadcast and the rows are never shuffled. Of a large one only the hot keys are
@@ -47,20 +47,23 @@ def lookup_join(
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match each other; the keys come from the left side."""
-    renamed = {key: f"_right_key{place}" for place, key in enumerate(keys)}
-    same_keys = all_of(column(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+    # Qualifying the keys, unlike renaming them, does not double Catalyst's constraints for each one.
+    same_keys = all_of(F.col(f"_left.{quoted(key)}").eqNullSafe(F.col(f"_right.{quoted(key)}")) for key in keys)
+    added = [] if how in ("semi", "anti") else [name for name in right.columns if name not in keys]
+    joined = left.alias("_left").join(right.alias("_right"), same_keys, how)
+    return joined.select("_left.*", *(f"_right.{quoted(name)}" for name in added))
 
 
-def _key_hash(keys: Sequence[str]):
+def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(column, keys))
 
 
 def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that a sample shows to be heavy. They only choose each row's route."""
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / settings.hot_group_rows(rows.sparkSession))
+    hot_rows = settings.hot_group_rows(rows.sparkSession)
+    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
     sample = rows.select(_key_hash(keys).alias("hash")).sample(fraction, seed=0)
     counts = pin(sample.groupBy("hash").count(), sampled=total("count"))
-    least = max(settings.hot_group_rows(rows.sparkSession) * fraction, counts.metrics["sampled"] / MAX_HOT_KEYS)
+    least = max(hot_rows * fraction, counts.metrics["sampled"] / MAX_HOT_KEYS)
     with counts.folder:
         return [row["hash"] for row in counts.rows.where(F.col("count") >= least).collect()]

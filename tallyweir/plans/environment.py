@@ -41,3 +41,4 @@ class Environment:
         self.staging = Folder(spark, staging_path or f"{home}/staging/{STAGING_FOLDER}")
         self.processed = Folder(spark, processed_path or f"{home}/processed/{PROCESSED_FOLDER}")
         self.run_log = RunLog(spark, f"{home}/run_log")
+        self.reports = TableStore(spark, f"{home}/reports")

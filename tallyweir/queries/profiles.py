@@ -53,12 +53,13 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NUMERIC_PROFILE_SQL = f"""
 WITH readings AS (SELECT *, {FINITE_VALUE} AS usable FROM ({_READINGS}))
-SELECT column_name, count(*) - count(value) AS null_count, count(*) FILTER (isnan(value)) AS nan_count,
+SELECT column_name, count(id) - count(value) AS null_count, count(*) FILTER (isnan(value)) AS nan_count,
        count(*) FILTER (isinf(value)) AS infinite_count, count(usable) AS finite_count, min(usable) AS min_value,
        max(usable) AS max_value, avg(usable) AS avg_value, stddev_samp(usable) AS stddev_value,
        CASE WHEN min_value < max_value THEN count(*) FILTER (usable > threshold) ELSE 0 END AS outlier_count
 FROM (SELECT *, avg(usable) OVER measure + 3 * stddev_samp(usable) OVER measure AS threshold
       FROM readings WINDOW measure AS (PARTITION BY column_name))
+RIGHT JOIN (SELECT unnest({list(_MEASURES)}) AS column_name) USING (column_name)
 GROUP BY column_name
 """
 

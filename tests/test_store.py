@@ -1,0 +1,148 @@
+"""Write, verify, publish."""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from tallyweir.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError, VerificationError
+from tallyweir.queries.tables import publish_under_concurrent_use
+from tallyweir.sources.files import Location
+from tallyweir.sources.folders import Folder
+from tallyweir.sources.store import TableStore
+from tallyweir.sources.versions import Delivery, Part
+from tests.comparing import assert_rows
+
+
+def written_folders(tmp_path):
+    return list(tmp_path.glob("*/_data/*"))
+
+
+def test_a_write_is_unseen_until_it_is_published(spark, store):
+    snapshot = store.write(spark.range(3))
+    with pytest.raises(MissingTableError):
+        store.read("numbers")
+    store.publish({"numbers": snapshot})
+    assert_rows(store.read("numbers"), [(0,), (1,), (2,)])
+
+
+def test_a_write_that_fails_midway_leaves_the_table_and_no_files(spark, store, tmp_path):
+    store.overwrite("numbers", spark.range(3))
+    with pytest.raises(PySparkException):
+        store.overwrite("numbers", spark.range(8).where(F.assert_true(F.col("id") < 7).isNull()))
+    assert store.read("numbers").count() == 3
+    assert len({file.parent for file in tmp_path.glob("*/_data/*/*.parquet")}) == 1
+
+
+def test_a_write_that_reads_back_short_is_refused(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "_count_back", lambda folder, *layout: (Part(folder.name, 2),))
+    with pytest.raises(VerificationError, match="expected 3, found 2"):
+        store.overwrite("numbers", spark.range(3))
+    assert not written_folders(tmp_path)
+
+
+def test_only_unpublished_writes_can_be_discarded(spark, store, tmp_path):
+    published = store.overwrite("numbers", spark.range(3)).table("numbers")
+    store.discard(store.write(spark.range(5)))
+    store.discard(published)
+    assert len(written_folders(tmp_path)) == 1 and store.read("numbers").count() == 3
+
+
+def test_restoring_brings_back_rows_and_columns_but_spares_other_tables(spark, frame, store):
+    store.overwrite("a", spark.range(1))
+    store.overwrite("a", frame("text string", [("x",), (None,)]))
+    store.overwrite("b", spark.range(2))
+    store.restore(0)
+    assert_rows(store.read("a"), [(0,)])
+    assert_rows(store.read("a", version=1), [("x",), (None,)])
+    assert store.current().table("b").rows == 2
+    history = store.history("a").drop("published_at")
+    assert_rows(history, [(0, "overwrite", None, 1), (1, "overwrite", None, 2), (3, "restore", 0, 1)])
+    assert store.superseded_paths(keep_versions=1) == store.paths(store.version(1).table("a"))
+    assert store.superseded_paths(keep_versions=2) == []
+
+
+def test_a_delivery_is_appended_once_even_by_a_new_process(spark, store, tmp_path):
+    store.append("numbers", spark.range(2), Delivery("monday"))
+    reopened = TableStore(spark, str(tmp_path / "store"))
+    reopened.append("numbers", spark.range(2), Delivery("monday"))
+    reopened.append("numbers", spark.range(1), Delivery("tuesday"))
+    assert_rows(store.read("numbers"), [(0,), (0,), (1,)])
+    with pytest.raises(SchemaMismatchError):
+        store.append("numbers", spark.range(1).toDF("other"), Delivery("wednesday"))
+
+
+def test_a_change_based_on_a_replaced_table_is_refused(spark, store):
+    base = store.overwrite("a", spark.range(1))
+    other = store.write(spark.range(2))
+    store.publish({"b": other})
+    store.publish({"a": other}, based_on=base)
+    with pytest.raises(ConcurrentWriteError):
+        store.publish({"a": base.table("a")}, based_on=base)
+
+
+def test_of_many_writers_only_one_gets_an_entry(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+    with ThreadPoolExecutor(8) as pool:
+        for name in map(str, range(5)):
+            won = list(pool.map(folder.add_entry, [name] * 8, "abcdefgh"))
+            assert won.count(True) == 1 and folder.read_entry(name) == "abcdefgh"[won.index(True)]
+
+
+def test_racing_writers_each_get_a_version_of_their_own(spark, store, tmp_path):
+    snapshot = store.write(spark.range(1))
+
+    def publish(name):
+        return TableStore(spark, str(tmp_path / "store")).publish({name: snapshot, "shared": snapshot}).number
+
+    with ThreadPoolExecutor(8) as pool:
+        assert sorted(pool.map(publish, "abcdefgh")) == list(range(8))
+    assert set(store.current().tables) == {*"abcdefgh", "shared"}
+    assert store.history("shared").count() == 8
+
+
+def test_readers_see_matching_tables_while_loads_race(spark, odd_dir):
+    sizes = {name: spark.read.parquet(f"{odd_dir}/{name}.parquet").count() for name in ("source_records", "revised_records")}
+    loads = publish_under_concurrent_use(spark, str(odd_dir)).collect()
+    assert sorted(load.load_no for load in loads) == [1, 2, 3]
+    assert all(load.passed and load.total_records == sizes[load.input_table] for load in loads)
+
+
+def test_catalog_views_show_split_partitioned_and_empty_tables(frame, environment):
+    store, days = environment.tables, [date(2025, 1, day) for day in (1, 2, 3)]
+    rows = frame("day date, `odd.name` int", [(day, day.day) for day in days])
+    _, kept = store.write(rows, "day").divide(days[1:])
+    corrected = store.write(frame("day date, `odd.name` int", [(days[1], 20)]), "day")
+    everything, nothing = store.write_split(rows, F.lit(True))
+    store.publish({"dated": kept + corrected, "everything": everything.select("day"), "nothing": nothing})
+
+    assert_rows(environment.schema.table("dated").read(), [(days[0], 1), (days[1], 20)])
+    assert_rows(environment.schema.table("everything").read(), [(day,) for day in days])
+    empty = environment.schema.table("nothing").read()
+    assert empty.dtypes == rows.dtypes and empty.count() == 0
+
+
+def test_a_partition_column_must_be_filled_and_simple(frame, store):
+    rows = frame("day date, text string", [(None, "a")])
+    for name in rows.columns:
+        with pytest.raises(ValueError):
+            store.write(rows, name)
+
+
+def test_a_folder_reads_as_plain_parquet_until_it_is_replaced(spark, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "staging"))
+    folder = Folder(spark, str(tmp_path / "staging"))
+    assert folder.read().count() == 2
+
+    def refuse(rows):
+        raise VerificationError("refused")
+
+    with pytest.raises(VerificationError):
+        folder.replace(spark.range(9), audit=refuse)
+    assert folder.read().count() == 2 and not written_folders(tmp_path)
+    folder.replace(spark.range(5))
+    assert folder.read().count() == spark.read.parquet(*folder.parquet_paths()).count() == 5
