@@ -25,7 +25,8 @@ def test_distinct_estimates_are_within_five_percent(spark, folder):
     found = estimates.approx_distinct_profile(spark, folder).collect()
     assert [line.column_name for line in found] == connection.table("raw_records").columns
     for name, filled, estimate in found:
-        cells, different = connection.sql(f"SELECT count({name}), count(DISTINCT {name}) FROM raw_records").fetchone()
+        statement = f"SELECT count({name}), count(DISTINCT {name}) FROM raw_records"
+        [(cells, different)] = connection.sql(statement).fetchall()
         assert filled == cells and min(different, 1) <= estimate <= cells
         assert abs(estimate - different) <= max(0.05 * different, 2)
 
