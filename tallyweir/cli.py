@@ -15,9 +15,22 @@ from tallyweir.plans.environment import SCHEMA_PREFIX, SUMMARY_TABLE, Environmen
 from tallyweir.plans.monitor import keep_report, run_monitor
 from tallyweir.plans.processing import STAGES, Run, run_processing
 from tallyweir.plans.release_checks import run_integration, run_smoke, run_validation
+from tallyweir.plans.rule_gate import enforce_rules
 from tallyweir.queries.listing import ready_made_queries
+from tallyweir.records import RAW_RECORD_SCHEMA
 from tallyweir.session import build_session
 from tallyweir.sources.frames import numbered_records
+from tallyweir.streaming import loads, reports
+from tallyweir.streaming.landing import LandingFolder
+from tallyweir.streaming.sinks import catch_up
+
+STREAM_JOBS = {
+    "summary": reports.keep_summary,
+    "hourly-quality": reports.score_hours,
+    "activity": reports.track_activity,
+    "deduplicate": loads.deduplicate,
+    "latest": loads.keep_latest,
+}
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +81,23 @@ def _smoke(spark: SparkSession, options: argparse.Namespace) -> None:
     run_smoke(_source(spark, options))
 
 
+def _rules(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check raw rows against a rule table and keep the results, failing afterwards if a rule did."""
+    rows, rules = spark.read.parquet(options.source), spark.read.parquet(options.rules)
+    enforce_rules(rows, rules, _environment(spark, options).reports)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a table current from the raw rows that land in a folder."""
+    environment = _environment(spark, options)
+    rows = LandingFolder(spark, options.landing, RAW_RECORD_SCHEMA, options.max_bytes_per_batch).stream()
+    writer = STREAM_JOBS[options.job](rows, environment.streamed, f"{environment.checkpoints}/{options.job}")
+    if options.every:
+        writer.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the latest versions of a table."""
     _environment(spark, options).tables.history(options.table).orderBy("version", ascending=False).show(truncate=False)
@@ -79,6 +109,12 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("restored %s as version %d", ", ".join(version.changed), version.number)
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that only old versions use, for a retention job to remove."""
+    for path in _environment(spark, options).superseded_paths(options.keep_versions):
+        print(path)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     result = ready_made_queries()[options.name].run(spark, options.data_dir)
@@ -129,8 +165,17 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--threshold", type=float, default=ALERT_THRESHOLD)
     for suite in (_validate, _integration, _smoke):
         add(suite, source)
+    rules = add(_rules, place)
+    rules.add_argument("source", help="the raw rows, as Parquet")
+    rules.add_argument("rules", help="the rule table, as Parquet")
+    stream = add(_stream, place)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("landing", help="the folder in which Parquet deliveries land")
+    stream.add_argument("--every", help="an interval such as '1 minute'; without it the job catches up and stops")
+    stream.add_argument("--max-bytes-per-batch", type=int)
     add(_history, place).add_argument("table")
     add(_restore, place).add_argument("version", type=int)
+    add(_superseded, place).add_argument("--keep-versions", type=int, default=7)
     query = add(_query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")

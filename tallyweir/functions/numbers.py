@@ -13,6 +13,8 @@ from tallyweir.functions.columns import column
 WORD_SHIFT = 6
 WORD_BITS = 1 << WORD_SHIFT
 
+_MANTISSA_BITS = 53
+
 
 def is_finite(value: Column | str) -> Column:
     """False for NaN and infinities, null for null. Spark orders NaN above infinity."""
@@ -44,6 +46,11 @@ def share_rounded_up(count: Column | str, share: Fraction) -> Column:
     return quotient(column(count) * share.numerator + (share.denominator - 1), share.denominator)
 
 
+def uniform_draw(seed: int, *keys: str) -> Column:
+    """A uniform draw from 0 up to 1. It hashes the row's keys, so no retry or partitioning changes it."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 64 - _MANTISSA_BITS) / 2.0**_MANTISSA_BITS
+
+
 def word_of(integer: Column | str) -> Column:
     """The 64-bit word that holds an integer in a bitmap.
 
@@ -57,3 +64,14 @@ def bit_of(integer: Column | str) -> Column:
     """The integer's own bit within its word."""
     place = column(integer).bitwiseAND(WORD_BITS - 1).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def lowest_bit(bits: Column) -> Column:
+    """The place of a word's lowest set bit. Subtracting 1 flips it and all below, or overflows for the top one."""
+    flipped = bits.bitwiseXOR(F.try_subtract(bits, F.lit(1)))
+    return F.coalesce(F.bit_count(flipped), F.lit(WORD_BITS)) - 1
+
+
+def highest_bit(bits: Column) -> Column:
+    """The place of a word's highest set bit."""
+    return F.length(F.bin(bits)) - 1

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +28,14 @@ class UsualRange:
     width: float
 
     def scaled(self, name: str) -> Column:
-        """The reading's distance from the median in widths, held within 1; 0 if it is not finite."""
-        distance = F.coalesce((finite(name) - self.median) / self.width, F.lit(0.0))
-        return F.least(F.greatest(distance, F.lit(-1.0)), F.lit(1.0))
+        """The reading's distance from the median in widths. One that is missing or over a width away counts as 0."""
+        offset = column(name) - self.median
+        return F.when(F.abs(offset) <= self.width, offset).otherwise(0.0) * (1 / self.width)
 
 
 @dataclass(frozen=True)
 class ValueModel:
-    """A ridge regression on clipped readings, so that no spike can bend the fit or a prediction."""
+    """A ridge regression on the plausible readings, so that no spike can bend the fit or a prediction."""
 
     intercept: float | None
     weights: Mapping[str, float]
@@ -46,7 +48,7 @@ class ValueModel:
         ranges = _usual_ranges(rows, [target, *measures])
         if target not in ranges:
             return cls(None, {}, ranges)
-        useful = [name for name, usual in ranges.items() if 0 < usual.width < float("inf")]
+        useful = [name for name, usual in ranges.items() if sys.float_info.min <= usual.width < math.inf]
         inputs, usual = [name for name in useful if name != target], ranges[target]
         if target not in useful or not inputs:
             return cls(usual.median, {}, ranges)
@@ -55,7 +57,7 @@ class ValueModel:
             array_to_vector(F.array(*(ranges[name].scaled(name) for name in inputs))).alias("features"),
             usual.scaled(target).alias("label"),
         )
-        fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
+        fitted = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(examples)
         weights = {name: weight * usual.width for name, weight in zip(inputs, fitted.coefficients.toArray().tolist())}
         return cls(usual.median + fitted.intercept * usual.width, weights, ranges)
 

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.columns import add_up, all_of, column, flag
+from tallyweir.functions.columns import all_of, column, flag
 from tallyweir.functions.numbers import is_finite
 from tallyweir.operators.covariance import pair_moments
 
@@ -34,7 +35,7 @@ class JointSpread:
     @classmethod
     def fit(cls, rows: DataFrame, measures: Sequence[str]) -> JointSpread:
         """Fit, in one scan, on the rows in which every measure is finite."""
-        pairs = pair_moments(rows.where(_is_complete(measures)), measures).collect()
+        pairs = pair_moments(rows.where(all_of(map(is_finite, measures))), measures).collect()
         count = pairs[0].pair_count
         if count <= len(measures):
             return cls(measures)
@@ -58,15 +59,15 @@ class JointSpread:
         """Add the squared Mahalanobis distance as `score`, null for incomplete rows, and `is_outlier`."""
         if self.whitening is None:
             return rows.withColumns({"score": F.lit(None).cast("double"), "is_outlier": F.lit(False)})
-        offsets = {f"_offset{place}": column(name) - float(self.mean[place]) for place, name in enumerate(self.measures)}
-        axes = {
-            f"_axis{place}": F.expr(" + ".join(f"{weight!r}D * {name}" for weight, name in zip(line[: place + 1], offsets)))
-            for place, line in enumerate(self.whitening.tolist())
-        }
-        score = F.when(_is_complete(self.measures), add_up(F.col(axis) * F.col(axis) for axis in axes))
-        scored = rows.withColumns(offsets).withColumns(axes).withColumn("score", score).drop(*offsets, *axes)
-        return scored.withColumn("is_outlier", flag(F.col("score") > limit))
+        mean, whitening = self.mean, self.whitening
 
+        # Spelled out as a column expression, the matrix product is too long for the JVM to compile.
+        @F.arrow_udf("double")
+        def distance(*measures: pa.Array) -> pa.Array:
+            readings = np.array([cells.to_numpy(zero_copy_only=False) for cells in measures])
+            with np.errstate(all="ignore"):
+                squares = np.square(whitening @ (readings - mean[:, None])).sum(axis=0)
+            return pa.array(squares, mask=~np.isfinite(readings).all(axis=0))
 
-def _is_complete(measures: Sequence[str]) -> Column:
-    return all_of(is_finite(name) for name in measures)
+        scored = rows.withColumn("score", distance(*(column(name).cast("double") for name in self.measures)))
+        return scored.withColumn("is_outlier", flag(F.col("score") > limit))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from tallyweir.functions.columns import add_up
 from tallyweir.functions.numbers import bit_of, finite, is_finite, word_of
 from tallyweir.operators.lookup import lookup_join
-from tallyweir.operators.ordered import OrderedGroups
 from tallyweir.records import VALUE_RANGE
 
 # Signs of a bad batch, each from 0 to 1.
@@ -72,13 +72,10 @@ class RejectionModel:
     @classmethod
     def fit(cls, batches: DataFrame) -> RejectionModel:
         """Fit on the batches that have a verdict in `rejected`; both verdicts are needed to learn."""
-        judged = batches.where(F.col("rejected").isNotNull())
-        count, rejected = judged.agg(F.count("*"), F.count_if("rejected")).first()
-        if rejected in (0, count):
+        judged, count = _judged(batches)
+        if not count:
             return cls()
-        examples = judged.select(
-            array_to_vector(F.array(*FEATURES)).alias("features"), F.col("rejected").cast("double").alias("label")
-        )
+        examples = judged.withColumn("features", array_to_vector(F.array(*FEATURES)))
         # With so few features, reweighted least squares needs a fraction of the passes of L-BFGS.
         fitted = GeneralizedLinearRegression(family="binomial", regParam=_PRIOR_BATCHES / count, tol=0.01).fit(examples)
         return cls(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
@@ -93,8 +90,13 @@ class RejectionModel:
 
         This is the area under the ROC curve; it is None unless both verdicts occur.
         """
-        judged = batches.where(F.col("rejected").isNotNull()).select(self.risk().alias("risk"), "rejected")
-        ties = judged.groupBy("risk").agg(F.count_if("rejected").alias("bad"), F.count_if(~F.col("rejected")).alias("good"))
-        steps = OrderedGroups(ties, [], ["risk", "bad", "good"], batches.count()).running_totals({"so_far": F.col("good")})
-        ordered_pairs = F.sum(F.col("bad") * (F.col("so_far") - F.col("good") / 2))
-        return steps.agg(F.try_divide(ordered_pairs, F.sum("bad").cast("double") * F.sum("good"))).first()[0]
+        judged, count = _judged(batches)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
+        return evaluator.evaluate(judged.withColumn("risk", self.risk())) if count else None
+
+
+def _judged(batches: DataFrame) -> tuple[DataFrame, int]:
+    """The batches with a verdict, as `label`, and their number, which is given as 0 unless both verdicts occur."""
+    judged = batches.where(F.col("rejected").isNotNull()).withColumn("label", F.col("rejected").cast("double"))
+    count, rejected = judged.agg(F.count("*"), F.count_if("rejected")).first()
+    return judged, count if 0 < rejected < count else 0

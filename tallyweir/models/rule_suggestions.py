@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from tallyweir.functions.numbers import finite
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.profiles import stack
 from tallyweir.records import RECORD_COLUMNS
+from tallyweir.sources.frames import union
 from tallyweir.sources.scratch import pin
 
 _TAIL_SHARE = 0.02
@@ -35,8 +34,7 @@ def suggest_rules(accepted: DataFrame, declared: DataFrame, min_rows: int = 30,
     accepted = accepted.where(F.col("feed_id").isNotNull()).select("feed_id", *RECORD_COLUMNS)
     feeds = pin(_feed_profiles(accepted).where(F.col("checked_rows") >= min_rows))
     profiled = lookup_join(accepted, feeds.rows, ["feed_id"], size_bytes=feeds.size_bytes)
-    kinds = [_not_null_rules(feeds.rows), _range_rules(profiled), _allowed_rules(profiled)]
-    proposals = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), kinds)
+    proposals = union([_not_null_rules(feeds.rows), _range_rules(profiled), _allowed_rules(profiled)])
 
     subject = ["feed_id", "column_name", "rule_type"]
     known = declared.select(*subject, F.lit(True).alias("_known")).distinct()
@@ -85,7 +83,8 @@ def _range_rules(profiled: DataFrame) -> DataFrame:
 
 def _allowed_rules(profiled: DataFrame) -> DataFrame:
     """Allow the categories that are common in the feed, of which there are `_ALLOWED_ONE_IN` at most."""
-    counts = profiled.dropna(subset="category").groupBy("feed_id", "checked_rows", "filled_category", "category").count()
+    categorized = profiled.dropna(subset="category")
+    counts = categorized.groupBy("feed_id", "checked_rows", "filled_category", "category").count()
     is_common = (F.col("count") > 1) & (F.col("count") * _ALLOWED_ONE_IN >= F.col("checked_rows"))
     return (
         counts.where(is_common)

@@ -44,13 +44,9 @@ def version_history(
     numbered as exactly as any other.
     """
     keyed = rows.where(F.col(key).isNotNull()).select(key, *content, *order)
-    groups = OrderedGroups(keyed, [key], order, rows.count())
-    openings = (
-        groups.with_neighbours(groups.distinct_rows(), content)
-        .where(~F.col("previous").eqNullSafe(F.struct(*content)))
-        .select(*groups.rows.columns)
-    )
-    return groups.with_neighbours(openings, [order[0]]).select(
+    is_opening = ~F.col("previous").eqNullSafe(F.struct(*content))
+    openings = OrderedGroups.of(keyed, [key], order).with_neighbours(content).where(is_opening)
+    return openings.with_neighbours([order[0]]).rows.select(
         key,
         F.col("place").alias("version"),
         *content,

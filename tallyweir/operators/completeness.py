@@ -2,72 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import flag
-from tallyweir.functions.numbers import WORD_BITS, bit_of, word_of
+from tallyweir.functions.numbers import WORD_BITS, highest_bit, lowest_bit
 from tallyweir.functions.times import seconds_between, wall_time
-from tallyweir.operators.lookup import lookup_join
-from tallyweir.operators.ordered import OrderedGroups, exact_quantiles
+from tallyweir.operators.bitmaps import count_lines, pack_integers
+from tallyweir.operators.ordered import running_totals
+from tallyweir.operators.quantiles import exact_quantiles
 from tallyweir.records import LINE_KEY
+from tallyweir.sources.frames import union
 from tallyweir.sources.scratch import pin
 
+# The columns that tell one arrival from another: a manifest fills the last two, and lines the second.
+ARRIVAL_KEY = ("batch_id", "ingested_at", "sent_at", "declared_rows")
+
 _HOUR_SECONDS = 3600
 
+# Ids fall into ever larger blocks, each of at most 2**15 smaller ones, up to one block for them all.
+_BLOCK_BITS = (20, 35, 49, 63)
+
 
 def id_gaps(rows: DataFrame, key: str = "id") -> DataFrame:
     """Every run of absent integers between the least and the greatest non-negative id.
 
-    Ids are packed into bitmap words, so dense ids shrink 64-fold before the shuffle, and a gap of
-    any length costs one row.
+    A gap lies inside a bitmap word, between the words of a block, or between the blocks of a larger
+    one. No window therefore sees more than one block's parts, and a gap of any length costs one row.
     """
-    words = pin(
-        rows.where(F.col(key) >= 0).groupBy(word_of(key).alias("word")).agg(F.bit_or(bit_of(key)).alias("bits"))
-    )
-    base, bits = F.col("word") * WORD_BITS, F.col("bits")
-    # A word's binary text ends at its highest set bit; reversed, its first 1 is the lowest.
-    spans = words.rows.withColumns(
-        {
-            "first_id": base + (F.instr(F.reverse(F.bin(bits)), "1") - 1),
-            "last_id": base + (F.length(F.bin(bits)) - 1),
-        }
-    )
-    groups = OrderedGroups(spans.select("first_id", "last_id"), [], ["first_id"], words.count)
-    between_words = groups.with_neighbours(groups.rows, ["last_id"]).select(
-        F.col("previous.last_id").alias("before"), F.col("first_id").alias("after")
-    )
-
-    present = F.filter(F.sequence("first_id", "last_id"), lambda number: bits.bitwiseAND(bit_of(number)) != 0)
-    within_words = (
-        spans.where(F.col("last_id") - F.col("first_id") >= F.bit_count(bits))
-        .select(present.alias("before"))
-        .withColumn("after", F.slice("before", 2, WORD_BITS))
-        .select(F.inline(F.arrays_zip("before", "after")))
-    )
-    missing = F.col("after") - F.col("before") - 1
-    return between_words.unionByName(within_words).where(missing > 0).select(
-        (F.col("before") + 1).alias("gap_start"), (F.col("after") - 1).alias("gap_end"), missing.alias("missing_ids")
-    )
-
-
-def line_bitmaps(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Which line numbers each batch holds, as `word` and `bits`, and in how many `received_rows`."""
-    return rows.groupBy(*dict.fromkeys([*by, "batch_id"]), word_of("line_no").alias("word")).agg(
-        F.bit_or(bit_of("line_no")).alias("bits"), F.count("*").alias("received_rows")
-    )
-
-
-def count_lines(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the `received_rows` and the exact number of `distinct_lines` among them."""
+    words = pin(pack_integers(rows.where(F.col(key) >= 0), key).drop("rows")).rows
+    base, bits, place = F.col("word") * WORD_BITS, F.col("bits"), F.col("place")
+    higher = F.call_function("shiftrightunsigned", bits, place + 1)
+    ends_a_run = (F.getbit(bits, place) == 1) & (F.getbit(higher, F.lit(0)) == 0) & (higher != 0)
+    neighbours = [
+        words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 2))))
+        .where(ends_a_run)
+        .select(base + place, base + place + 1 + lowest_bit(higher))
+        .toDF("before", "after")
+    ]
+
+    spans = words.select(base + lowest_bit(bits), base + highest_bit(bits)).toDF("first_id", "last_id")
+    in_block = Window.partitionBy("block").orderBy("first_id")
+    for block_bits in _BLOCK_BITS:
+        parts = spans.withColumn("block", F.shiftright("first_id", block_bits))
+        neighbours.append(parts.select(F.lag("last_id").over(in_block), "first_id").toDF("before", "after"))
+        spans = parts.groupBy("block").agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
+
+    before, after = F.col("before"), F.col("after")
     return (
-        line_bitmaps(rows, by)
-        .groupBy(*by)
-        .agg(F.sum("received_rows").alias("received_rows"), F.sum(F.bit_count("bits")).alias("distinct_lines"))
+        union(neighbours)
+        .where(after - before > 1)
+        .select(before + 1, after - 1, after - before - 1)
+        .toDF("gap_start", "gap_end", "missing_ids")
     )
 
 
@@ -92,29 +81,31 @@ def reconcile_batches(rows: DataFrame, manifests: DataFrame) -> DataFrame:
     )
 
 
-def batch_completion(bitmaps: DataFrame, manifests: DataFrame, allowance: timedelta = timedelta(hours=1)) -> DataFrame:
+def pack_arrivals(lines_and_manifests: DataFrame) -> DataFrame:
+    """Shrink a union of raw rows and manifests to what `batch_completion` needs, with lines as bitmaps."""
+    return pack_integers(lines_and_manifests, "line_no", ARRIVAL_KEY).drop("rows")
+
+
+def batch_completion(
+    arrivals: DataFrame, allowance: timedelta = timedelta(hours=1), row_count: int | None = None
+) -> DataFrame:
     """When each announced batch had all its declared lines, and whether that was within the allowance.
 
-    `bitmaps` are `line_bitmaps` by `ingested_at`; the same line may be in any number of them.
+    `arrivals` come from `pack_arrivals`, and may repeat a line or a manifest any number of times. A
+    manifest has no ingest time and so sorts first; the running total hands its count on without a join.
     """
-    arrivals = bitmaps.groupBy("batch_id", "ingested_at", "word").agg(F.bit_count(F.bit_or("bits")).alias("_lines"))
-    groups = OrderedGroups(arrivals, ["batch_id"], ["ingested_at"], bitmaps.count())
-    progress = groups.running_totals({"received_lines": F.col("_lines")})
-    is_complete = (F.col("declared_rows") >= 1) & (F.col("received_lines") >= F.col("declared_rows"))
-    received = (
-        lookup_join(progress, manifests.select("batch_id", "declared_rows"), ["batch_id"])
-        .groupBy("batch_id")
-        .agg(
-            F.max("received_lines").alias("received_lines"),
-            F.min(F.when(is_complete, F.col("ingested_at"))).alias("completed_at"),
-        )
+    different = arrivals.groupBy(*ARRIVAL_KEY, "word").agg(F.bit_or("bits").alias("bits"))
+    amounts = {"received_lines": F.bit_count("bits"), "_wanted_lines": F.col("declared_rows")}
+    progress = running_totals(different, ARRIVAL_KEY[:1], ARRIVAL_KEY[1:], amounts, row_count)
+    is_complete = F.col("_wanted_lines").between(1, F.col("received_lines"))
+    batches = progress.groupBy("batch_id").agg(
+        *(F.max(name).alias(name) for name in ("sent_at", "declared_rows", "received_lines")),
+        F.min(F.when(is_complete, F.col("ingested_at"))).alias("completed_at"),
     )
-    return manifests.join(received, "batch_id", "left").select(
-        "batch_id",
-        "declared_rows",
-        F.coalesce("received_lines", F.lit(0)).alias("received_lines"),
-        "completed_at",
-        flag(F.col("completed_at") <= F.col("sent_at") + F.lit(allowance)).alias("on_time"),
+    return (
+        batches.where(F.col("sent_at").isNotNull())
+        .withColumn("on_time", flag(F.col("completed_at") <= F.col("sent_at") + F.lit(allowance)))
+        .drop("sent_at")
     )
 
 
@@ -137,7 +128,7 @@ def feed_freshness(
         F.count_if(delay > late_after.total_seconds()).alias("late_rows"),
         F.count_if(delay < 0).alias("future_rows"),
     )
-    slowest = exact_quantiles(delays.rows, ["feed_id"], "delay", {"p95_delay_seconds": Fraction(95, 100)}, delays.count)
+    slowest = exact_quantiles(delays.rows, ["feed_id"], "delay", {"p95_delay_seconds": Fraction(95, 100)})
     silence = seconds_between("last_ingested_at", wall_time(check_time))
     allowed_silence = F.coalesce("max_silence_hours", F.lit(default_silence_hours)).cast("long") * _HOUR_SECONDS
     return (

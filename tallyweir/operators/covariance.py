@@ -40,7 +40,8 @@ def pair_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     count, same_pair = F.col("pair_count"), Window.partitionBy("pair")
     partial = measures.mapInArrow(_reduce_task, _PARTIAL_SCHEMA).where(count > 0)
-    centred = partial.withColumns({f"_{name}": pooled_mean(count, F.col(name), same_pair) for name in ("mean_a", "mean_b")})
+    common_means = {f"_{name}": pooled_mean(count, F.col(name), same_pair) for name in ("mean_a", "mean_b")}
+    centred = partial.withColumns(common_means)
     off_a, off_b = F.col("mean_a") - F.col("_mean_a"), F.col("mean_b") - F.col("_mean_b")
     merged = centred.groupBy("pair").agg(
         F.sum(count).cast("long").alias("pair_count"),
@@ -60,7 +61,8 @@ def correlations(rows: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return (
         pair_moments(rows, sorted(columns or float_columns(rows)))
         .where(F.col("column_a") != F.col("column_b"))
-        .select("column_a", "column_b", "pair_count", F.when((spread > 0) & (spread < np.inf), coefficient).alias("correlation"))
+        .withColumn("correlation", F.when((spread > 0) & (spread < np.inf), coefficient))
+        .select("column_a", "column_b", "pair_count", "correlation")
     )
 
 

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.numbers import is_finite
 from tallyweir.functions.text import text_key
 from tallyweir.functions.times import wall_time
-from tallyweir.operators.lookup import lookup_join
-from tallyweir.operators.ordered import OrderedGroups
+from tallyweir.operators.lookup import lookup_join, null_safe_join
+from tallyweir.operators.quantiles import CumulativeCounts
+
+_VALUE_FINENESS = 128
 
 
 def category_drift(rows: DataFrame, by: Sequence[str], split: datetime, name: str = "category") -> DataFrame:
@@ -21,37 +23,45 @@ def category_drift(rows: DataFrame, by: Sequence[str], split: datetime, name: st
     Rows with a `timestamp` before `split` are the baseline. The distance is null if a period is empty.
     """
     periods = _with_period(rows, split)
-    counts = periods.groupBy(*by, text_key(F.col(name))).agg(*_period_counts("_before", "_after"))
-    totals = periods.groupBy(*by).agg(*_period_counts("baseline_rows", "current_rows"))
+    counts = periods.groupBy(*by, text_key(F.col(name))).agg(*_period_counts("_baseline", "_current"))
+    totals = periods.groupBy(*by).agg(*_period_counts("baseline_total", "current_total"))
     return (
         lookup_join(counts, totals, by)
         .groupBy(*totals.columns)
         .agg(
-            F.count_if(F.col("_before") == 0).alias("new_categories"),
-            F.count_if(F.col("_after") == 0).alias("vanished_categories"),
-            (_as_share(F.sum(_scaled_gap())) / 2).alias("distance"),
+            F.count_if(F.col("_baseline") == 0).alias("new_categories"),
+            F.count_if(F.col("_current") == 0).alias("vanished_categories"),
+            (_as_share(F.sum(F.abs(_lead("_baseline", "_current")))) / 2).alias("distance"),
         )
+        .withColumnsRenamed({"baseline_total": "baseline_rows", "current_total": "current_rows"})
     )
 
 
 def value_drift(rows: DataFrame, by: Sequence[str], split: datetime, value: str = "value") -> DataFrame:
-    """Per group with finite values in both periods, their means and the exact Kolmogorov-Smirnov distance."""
-    values = _with_period(rows, split).where(is_finite(value)).select(*by, value, "_is_baseline")
-    is_baseline = F.col("_is_baseline")
-    totals = (
-        values.groupBy(*by)
-        .agg(
-            *_period_counts("baseline_rows", "current_rows"),
-            F.avg(F.when(is_baseline, F.col(value))).alias("baseline_avg"),
-            F.avg(F.when(~is_baseline, F.col(value))).alias("current_avg"),
-        )
-        .where((F.col("baseline_rows") > 0) & (F.col("current_rows") > 0))
+    """Per group with finite values in both periods, their means and the exact Kolmogorov-Smirnov distance.
+
+    Inside a cell of values the gap between the periods is widest if all of one period's rows come
+    first. Only cells where even that would match the widest gap at any cell's end are sorted.
+    """
+    values, is_baseline = _with_period(rows, split).where(is_finite(value)), F.col("_is_baseline")
+    counts = CumulativeCounts(values, by, value, {"baseline": is_baseline, "current": ~is_baseline}, _VALUE_FINENESS)
+    gap = F.abs(_lead("baseline_through", "current_through"))
+    widest_inside = F.greatest(
+        _lead("baseline_through", "current_before"), -_lead("baseline_before", "current_through")
+    )
+    cells = (
+        counts.by_cell()
+        .where((F.col("baseline_total") > 0) & (F.col("current_total") > 0))
+        .withColumn("_widest_at_ends", F.max(gap).over(Window.partitionBy(*by)))
+        .where(widest_inside >= F.col("_widest_at_ends"))
     )
-    steps = OrderedGroups(values, by, [value], rows.count()).running_totals(
-        {"_before": is_baseline.cast("long"), "_after": (~is_baseline).cast("long")}
+    distances = counts.by_value(cells).groupBy(*by).agg(F.max(_as_share(gap)).alias("ks_distance"))
+    described = values.groupBy(*by).agg(
+        *_period_counts("baseline_rows", "current_rows"),
+        F.avg(F.when(is_baseline, F.col(value))).alias("baseline_avg"),
+        F.avg(F.when(~is_baseline, F.col(value))).alias("current_avg"),
     )
-    widest_gap = _as_share(F.max(_scaled_gap()))
-    return lookup_join(steps, totals, by).groupBy(*totals.columns).agg(widest_gap.alias("ks_distance"))
+    return null_safe_join(described, distances, by)
 
 
 def _with_period(rows: DataFrame, split: datetime) -> DataFrame:
@@ -63,11 +73,11 @@ def _period_counts(baseline: str, current: str) -> list[Column]:
     return [F.count_if("_is_baseline").alias(baseline), F.count_if(~F.col("_is_baseline")).alias(current)]
 
 
-def _scaled_gap() -> Column:
-    """The difference of the two periods' shares over a common denominator, so equal shares give exactly 0."""
-    before, after = F.col("_before").cast("double"), F.col("_after").cast("double")
-    return F.abs(before * F.col("current_rows") - after * F.col("baseline_rows"))
+def _lead(baseline: str, current: str) -> Column:
+    """The baseline's share less the current one, over a common denominator so that equal shares give exactly 0."""
+    earlier, later = F.col(baseline).cast("double"), F.col(current).cast("double")
+    return earlier * F.col("current_total") - later * F.col("baseline_total")
 
 
-def _as_share(scaled: Column) -> Column:
-    return F.try_divide(scaled, F.col("baseline_rows").cast("double") * F.col("current_rows"))
+def _as_share(lead: Column) -> Column:
+    return F.try_divide(lead, F.col("baseline_total").cast("double") * F.col("current_total"))

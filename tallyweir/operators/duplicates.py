@@ -83,15 +83,19 @@ def content_duplicates(rows: DataFrame, key: str = "id") -> DataFrame:
 def key_conflicts(rows: DataFrame, content: Sequence[str], key: str = "id", feed: str = "feed_id") -> DataFrame:
     """The non-null keys that arrived with more than one content, and the columns that disagree."""
     keyed = rows.where(F.col(key).isNotNull()).select(key, feed, *content)
-    repeated = lookup_join(keyed, repeated_keys(keyed, key), [key], "semi")
-    # Inside a struct a null is a value like any other, so `min` and `max` do not pass over it.
-    disagrees = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in content}
+    repeated = with_short_texts(lookup_join(keyed, repeated_keys(keyed, key), [key], "semi"), content)
+    # One line for each variant of a key, where the feed is null, and one for each feed, where the content is.
+    lines = repeated.groupingSets([[key, *content], [key, feed]], key, feed, *content).agg(
+        F.when(F.grouping(feed) == 1, F.count("*")).alias("_variant_rows")
+    )
+    variants = F.count("_variant_rows")
+    disagrees = {name: (F.min(name) != F.max(name)) | F.count(name).between(1, variants - 1) for name in content}
     return (
-        repeated.groupBy(key)
+        lines.groupBy(key)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(F.struct(*content)).alias("variant_count"),
-            F.count_distinct(feed).alias("feed_count"),
+            F.sum("_variant_rows").alias("row_count"),
+            variants.alias("variant_count"),
+            F.count(feed).alias("feed_count"),
             flagged_names(disagrees).alias("differing_columns"),
         )
         .where(F.col("variant_count") > 1)

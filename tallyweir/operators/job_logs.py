@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import flag
-from tallyweir.operators.ordered import OrderedGroups
+from tallyweir.functions.times import seconds_between
+from tallyweir.operators.ordered import OrderedGroups, running_totals
 
 RUN_KEY = ("run_id", "release_id", "suite")
+WRITE_ORDER = ("written_at", "write_id")
 
 
 def write_history(writes: DataFrame, jump_factor: int = 2) -> DataFrame:
     """Each table's successful writes as versions from 0, flagging row counts that collapsed or jumped."""
     done = writes.where("succeeded").select("write_id", "target_table", "written_at", "rows_written")
-    groups = OrderedGroups(done, ["target_table"], ["written_at", "write_id"], writes.count())
+    groups = OrderedGroups.of(done, ["target_table"], WRITE_ORDER).distinct()
     now, before = (F.col(name).cast("decimal(19,0)") for name in ("rows_written", "previous.rows_written"))
-    return groups.with_neighbours(groups.distinct_rows(), ["rows_written"]).select(
+    return groups.with_neighbours(["rows_written"]).rows.select(
         "write_id",
         "target_table",
         (F.col("place") - 1).alias("version"),
@@ -30,16 +32,52 @@ def write_history(writes: DataFrame, jump_factor: int = 2) -> DataFrame:
     )
 
 
+def write_outages(writes: DataFrame) -> DataFrame:
+    """Each table's unbroken runs of failed writes, and the successful write that ended them, if any."""
+    succeeded, written_at = F.col("succeeded"), F.col("written_at")
+    attempts = writes.select("target_table", *WRITE_ORDER, succeeded).distinct()
+    successes = succeeded.cast("long")
+    counted = running_totals(attempts, ["target_table"], [*WRITE_ORDER, "succeeded"], {"_successes": successes})
+    # Failures and the success that ends them have the same number of successes before them.
+    return (
+        counted.groupBy("target_table", (F.col("_successes") - successes).alias("_outage"))
+        .agg(
+            F.min(written_at).alias("started_at"),
+            F.count_if(~succeeded).alias("failed_writes"),
+            F.max(F.when(succeeded, written_at)).alias("recovered_at"),
+        )
+        .where(F.col("failed_writes") > 0)
+        .withColumn("outage_seconds", seconds_between("started_at", "recovered_at"))
+        .drop("_outage")
+    )
+
+
 def final_outcomes(attempts: DataFrame) -> DataFrame:
     """One row per run and check. It `passed` only if every attempt at its latest time did."""
     last_failure = F.max(F.when(~flag(F.col("passed")), F.col("checked_at")))
     return attempts.groupBy(*RUN_KEY, "check_name").agg(
         (~last_failure.eqNullSafe(F.max("checked_at"))).alias("passed"),
+        last_failure.isNotNull().alias("ever_failed"),
         F.min("checked_at").alias("started_at"),
         F.max("checked_at").alias("finished_at"),
     )
 
 
+def flaky_checks(attempts: DataFrame) -> DataFrame:
+    """Per suite and check, the runs in which it failed for good and those in which it passed only on a retry."""
+    is_flaky = F.col("passed") & F.col("ever_failed")
+    return (
+        final_outcomes(attempts)
+        .groupBy("suite", "check_name")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(~F.col("passed")).alias("failed_runs"),
+            F.count_if(is_flaky).alias("flaky_runs"),
+            F.avg(is_flaky.cast("double")).alias("flaky_share"),
+        )
+    )
+
+
 def suite_verdicts(attempts: DataFrame, warning_suites: Collection[str] = ("smoke",)) -> DataFrame:
     """One verdict per run: a failed check fails the run, except in suites that only warn."""
     failed_names = F.collect_list(F.when(~F.col("passed"), F.col("check_name")))

@@ -1,23 +1,29 @@
 """Walking the lineage graph of the write log, to any depth and through cycles.
 
 Both walks are loops of joins whose state is written to shared storage on every turn, so a lost
-executor costs one turn at most. They jump over tables that have a single input, which halves every
-chain on each turn: a chain of a million tables takes some twenty turns.
+executor costs one turn at most. Most lineage is shallow and is done after some plain steps. Beyond
+those the walks jump over tables that have a single input, which halves every chain on each turn: a
+chain of a million tables takes some twenty turns more.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.numbers import total
 from tallyweir.operators.lookup import lookup_join
+from tallyweir.sources.frames import union
 from tallyweir.sources.scratch import Pinned, pin, row_bytes
 
-# Most lineage is shallow, so plain steps come first; shortcuts rewrite all links and start only then.
-_PLAIN_STEPS = 12
+_PLAIN_HOPS = 12
+_PLAIN_WAVES = 24
+_WAVES_PER_TURN = 4
+
+# Lengths double without end around a cycle; no real path comes near this ceiling.
+_LONGEST_PATH = 1 << 60
 
 
 def links(writes: DataFrame) -> DataFrame:
@@ -43,16 +49,16 @@ def failure_impact(writes: DataFrame) -> DataFrame:
     for step in count():
         if not reached.metrics["new_bytes"]:
             break
-        if step >= _PLAIN_STEPS:
+        if step >= _PLAIN_HOPS:
             edges = _shorten_chains(edges, reached)
         with reached.folder:
-            reached = _pin_reached(_step_downstream(edges, reached, everything=step >= _PLAIN_STEPS))
+            reached = _pin_reached(_step_downstream(edges, reached, everything=step >= _PLAIN_HOPS))
     edges.folder.remove()
     return reached.rows.select("table_name", F.col("hops").cast("int"), "nearest_broken")
 
 
 def _pin_reached(reached: DataFrame) -> Pinned:
-    return pin(reached, new_bytes=total(F.when(F.col("is_new"), row_bytes(reached.schema))))
+    return pin(reached, new_bytes=_bytes_where(reached, F.col("is_new")))
 
 
 def _step_downstream(edges: Pinned, reached: Pinned, everything: bool) -> DataFrame:
@@ -94,30 +100,66 @@ def _shorten_chains(edges: Pinned, reached: Pinned) -> Pinned:
 def rebuild_order(writes: DataFrame) -> DataFrame:
     """Every table's `wave`, the length of its longest chain of inputs, or `blocked` behind a cycle.
 
-    The state is a set of demands: a table comes at least `length` waves after `input`, or after the
-    start if that is null. A table whose demands name no input is settled. While any table can still
-    be ordered, each turn settles at least one; the rest are blocked.
+    All links are open at wave 1, and a link stays open for another wave while its input has open links
+    of its own. A table's wave is the last at which it has one. Once no link closes, the rest never will.
     """
-    names = writes.select(F.explode(F.array_append(F.coalesce("input_tables", F.array()), F.col("target_table"))))
-    tables = names.toDF("table_name").dropna().distinct()
-    first = pin(links(writes).unionByName(tables.withColumn("length", F.lit(0)), allowMissingColumns=True))
+    edges = pin(links(writes).withColumn("wave", F.lit(1)))
+    found = [_table_names(writes).withColumn("wave", F.lit(0)), edges.rows]
+    wave, last_wave = F.col("wave"), 1
+    open_links, open_bytes, is_closing = edges.rows, edges.size_bytes, True
+    while is_closing and last_wave <= _PLAIN_WAVES:
+        last_wave += _WAVES_PER_TURN
+        turn = pin(
+            _next_waves(open_links, open_bytes),
+            is_closing=F.count_if(wave == last_wave).between(1, F.count_if(wave == last_wave - 1) - 1),
+            open_bytes=_bytes_where(open_links, wave == last_wave),
+        )
+        found.append(turn.rows)
+        open_links = turn.rows.where(wave == last_wave)
+        open_bytes, is_closing = turn.metrics["open_bytes"], turn.metrics["is_closing"]
+
+    final_wave = F.when(F.max(wave) < last_wave, F.max(wave))
+    if is_closing:
+        found.append(_longest_chains(open_links.drop("wave")))
+        final_wave = final_wave.otherwise((F.max("depth") + (last_wave - 1)).cast("int"))
+    return (
+        union(found)
+        .groupBy("table_name")
+        .agg(F.count_if(wave == 1).alias("input_count"), final_wave.alias("wave"))
+        .withColumn("blocked", wave.isNull())
+    )
+
+
+def _table_names(writes: DataFrame) -> DataFrame:
+    return writes.select("target_table").union(writes.select(F.explode("input_tables"))).toDF("table_name").dropna()
+
+
+def _next_waves(open_links: DataFrame, size_bytes: int) -> DataFrame:
+    """The links that are still open at each of the following waves."""
+    waves = [open_links]
+    for step in range(1, _WAVES_PER_TURN + 1):
+        waiting = waves[-1].select(F.col("table_name").alias("input"))
+        still_open = lookup_join(open_links, waiting, ["input"], "semi", size_bytes)
+        waves.append(still_open.withColumn("wave", F.col("wave") + step))
+    return union(waves[1:])
 
-    demands, settled = first, 0
+
+def _longest_chains(edges: DataFrame) -> DataFrame:
+    """The `depth` in links of every table that no cycle blocks.
+
+    The state is a set of demands: a table comes at least `length` links after `input`, or after the
+    start if that is null. A table whose demands name no input is settled. While any table can still
+    be ordered, each turn settles at least one.
+    """
+    tables = edges.select(F.explode(F.array("table_name", "input")).alias("table_name")).distinct()
+    demands, settled = pin(union([edges, tables.withColumn("length", F.lit(0))])), 0
     while True:
         simple = pin(_simple_tables(demands.rows), settled=F.count_if(F.col("source").isNull()))
         if simple.metrics["settled"] == settled:
-            break
-        settled, earlier = simple.metrics["settled"], demands
-        with simple.folder:
-            demands = pin(_substitute(earlier.rows, simple))
-        if earlier is not first:
-            earlier.folder.remove()
-
-    waves = simple.rows.where(F.col("source").isNull()).select(
-        F.col("input").alias("table_name"), F.col("from_start").cast("int").alias("wave")
-    )
-    inputs = first.rows.groupBy("table_name").agg(F.count("input").alias("input_count"))
-    return inputs.join(waves, "table_name", "left").withColumn("blocked", F.col("wave").isNull())
+            return simple.rows.where(F.col("source").isNull()).select("input", "from_start").toDF("table_name", "depth")
+        settled = simple.metrics["settled"]
+        with simple.folder, demands.folder:
+            demands = pin(_substitute(demands.rows, simple))
 
 
 def _simple_tables(demands: DataFrame) -> DataFrame:
@@ -151,6 +193,9 @@ def _substitute(demands: DataFrame, simple: Pinned) -> DataFrame:
     )
 
 
-def _longer_by(extra):
-    """Lengths double without end around a cycle; no real path comes near the ceiling that stops them."""
-    return F.least(F.col("length") + extra, F.lit(1 << 60))
+def _longer_by(extra: Column) -> Column:
+    return F.least(F.col("length") + extra, F.lit(_LONGEST_PATH))
+
+
+def _bytes_where(rows: DataFrame, condition: Column) -> Column:
+    return total(F.when(condition, row_bytes(rows.schema)))

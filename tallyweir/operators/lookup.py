@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir import settings
 from tallyweir.functions.columns import all_of, column, quoted
-from tallyweir.functions.numbers import total
+from tallyweir.operators.hot_keys import hot_key_condition
 from tallyweir.sources.scratch import pin
 
-MAX_HOT_KEYS = 10_000
-
-_SAMPLES_PER_HOT_KEY = 100
+_FILTERING_JOINS = ("semi", "anti")
 
 
 def lookup_join(
@@ -29,41 +28,38 @@ def lookup_join(
     The lookup is computed once and measured, unless the caller knows a bound on its `size_bytes`.
     A small one is broadcast and the rows are never shuffled. Of a large one only the hot keys are
     broadcast, of which there is a bounded number; the other rows take an even shuffle join.
-    `how` is 'inner', 'left', 'semi' or 'anti'.
+    `how` is 'inner' or 'left', or else 'semi' or 'anti', for which keys may repeat at will.
     """
+    filled_keys = []
     if size_bytes is None:
-        measured = pin(lookup)
+        measured = pin(lookup, null_keys=F.array(*(F.count_if(column(key).isNull()) for key in keys)))
         lookup, size_bytes = measured.rows, measured.size_bytes
+        filled_keys = [key for key, nulls in zip(keys, measured.metrics["null_keys"]) if not nulls]
+    join = partial(null_safe_join, keys=keys, how=how, filled_keys=filled_keys)
     if size_bytes <= settings.broadcast_bytes(rows.sparkSession):
-        return null_safe_join(rows, F.broadcast(lookup), keys, how)
-
-    hot = _hot_hashes(rows, keys)
-    if not hot:
-        return null_safe_join(rows, lookup, keys, how)
-    is_hot = _key_hash(keys).isin(hot)
-    hot_part = null_safe_join(rows.where(is_hot), F.broadcast(lookup.where(is_hot)), keys, how)
-    return hot_part.unionByName(null_safe_join(rows.where(~is_hot), lookup, keys, how))
+        return join(rows, F.broadcast(lookup))
 
+    if how in _FILTERING_JOINS:
+        lookup = lookup.select(*map(column, keys)).distinct()
+    is_hot = hot_key_condition(rows, keys)
+    if is_hot is None:
+        return join(rows, lookup)
+    return join(rows.where(is_hot), F.broadcast(lookup.where(is_hot))).unionByName(join(rows.where(~is_hot), lookup))
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null keys match each other; the keys come from the left side."""
-    # Qualifying the keys, unlike renaming them, does not double Catalyst's constraints for each one.
-    same_keys = all_of(F.col(f"_left.{quoted(key)}").eqNullSafe(F.col(f"_right.{quoted(key)}")) for key in keys)
-    added = [] if how in ("semi", "anti") else [name for name in right.columns if name not in keys]
-    joined = left.alias("_left").join(right.alias("_right"), same_keys, how)
-    return joined.select("_left.*", *(f"_right.{quoted(name)}" for name in added))
 
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", filled_keys: Collection[str] = ()
+) -> DataFrame:
+    """An equi-join in which null keys match each other; the keys come from the left side.
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*map(column, keys))
+    `filled_keys` are never null on one of the sides, and so can take Spark's faster plain equality.
+    """
 
+    # Qualifying the keys, unlike renaming them, does not double Catalyst's constraints for each one.
+    def is_same(key: str) -> Column:
+        ours, theirs = F.col(f"_left.{quoted(key)}"), F.col(f"_right.{quoted(key)}")
+        return ours == theirs if key in filled_keys else ours.eqNullSafe(theirs)
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that a sample shows to be heavy. They only choose each row's route."""
-    hot_rows = settings.hot_group_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
-    sample = rows.select(_key_hash(keys).alias("hash")).sample(fraction, seed=0)
-    counts = pin(sample.groupBy("hash").count(), sampled=total("count"))
-    least = max(hot_rows * fraction, counts.metrics["sampled"] / MAX_HOT_KEYS)
-    with counts.folder:
-        return [row["hash"] for row in counts.rows.where(F.col("count") >= least).collect()]
+    added = [] if how in _FILTERING_JOINS else [name for name in right.columns if name not in keys]
+    joined = left.alias("_left").join(right.alias("_right"), all_of(map(is_same, keys)), how)
+    return joined.select("_left.*", *(f"_right.{quoted(name)}" for name in added))

@@ -1,177 +1,140 @@
-"""Exact ordered work, such as numbering, neighbours and quantiles, on groups of any size.
+"""Exact ordered work, such as numbering, neighbours and running totals, on groups of any size.
 
 A plain window sends each group to one task, which fails when one feed or one id holds a third of
-the table. Here a large group is first cut into slices of consecutive rows. Windows run inside each
-slice, and a table with one row per slice carries counts and edge values from slice to slice.
+the table. Here only ordinary groups take that way. Hot ones are sorted across the cluster and cut
+into slices of consecutive rows. Windows run inside each slice, and a table with one row per slice
+carries counts and edge values from one slice to the next.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyweir import settings
-from tallyweir.functions.columns import any_of, flag
-from tallyweir.functions.numbers import share_rounded_up
+from tallyweir.functions.numbers import quotient, total
 from tallyweir.operators.duplicates import drop_copies
+from tallyweir.operators.hot_keys import hot_key_condition
 from tallyweir.operators.lookup import lookup_join
-from tallyweir.sources.scratch import Pinned, pin
+from tallyweir.sources.scratch import pin
 
 SLICE = "_slice"
-MAX_SLICES = 65_536
-
-_SLICES_PER_TASK = 4
-_LARGEST_SLICE_ROWS = 20_000_000
-_SAMPLES_PER_SLICE = 32
 
 
+@dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys` and sorted by `order`, ascending. Without keys all rows are one group.
+    """Rows grouped by `keys` and sorted by `order`, ascending. Only copies of a row may tie.
 
-    `rows` is the input with the column `SLICE`, which is null in groups small enough to stay whole.
-    A sample decides where to cut, and so how evenly the work is spread, but never what comes out.
+    `whole` holds the ordinary groups, and `sliced` the hot ones, if there are any, with their `SLICE`.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None):
-        self._keys, self._order = list(keys), list(order)
-        self._slice_keys = [*keys, SLICE]
-        cuts = self._find_cuts(rows, rows.count() if row_count is None else row_count)
-        self.is_sliced = cuts is not None and cuts.count > 0
-        self.rows = self._assign(rows, cuts) if self.is_sliced else rows.withColumn(SLICE, F.lit(None).cast("int"))
-
-    def distinct_rows(self) -> DataFrame:
-        """`rows` without copies, laid out so that `with_neighbours` needs no further shuffle.
-
-        Copies sort together, so no cut can part them; in sliced groups they are merged first.
-        """
-        rows = self.rows
-        if self.is_sliced:
-            rows = rows.where(F.col(SLICE).isNull()).unionByName(drop_copies(self._sliced(rows)))
-        return drop_copies(rows.repartition(*self._slice_keys))
-
-    def with_neighbours(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    keys: Sequence[str]
+    order: Sequence[str]
+    whole: DataFrame
+    sliced: DataFrame | None = None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+    ) -> OrderedGroups:
+        """Set the hot groups apart. They lose their copies on the way, since no sort can spread those."""
+        is_hot = hot_key_condition(rows, keys, row_count)
+        if is_hot is None:
+            return cls(keys, order, rows)
+        return cls(keys, order, rows.where(~is_hot), _cut_into_slices(drop_copies(rows.where(is_hot)), keys, order))
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all groups."""
+        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))
+
+    def distinct(self) -> OrderedGroups:
+        """Drop the copies in the ordinary groups too, within the shuffle that their windows need anyway."""
+        return replace(self, whole=drop_copies(self.whole.repartition(*self.keys)))
+
+    def where(self, condition: Column) -> OrderedGroups:
+        """Keep the rows that meet the condition."""
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
+
+    def with_neighbours(self, columns: Sequence[str]) -> OrderedGroups:
         """Add each row's `place` from 1, and `columns` of the rows beside it as `previous` and `next`.
 
-        `rows` is `self.rows` or a selection from it; the two structs are null at a group's ends.
+        The two structs are null at a group's ends.
         """
-        content, within = F.struct(*columns), self._within_slice()
-        local = {
-            "place": F.row_number().over(within).cast("long"),
-            "previous": F.lag(content).over(within),
-            "next": F.lead(content).over(within),
-        }
-        if not self.is_sliced:
-            return rows.withColumns(local)
+        content = F.struct(*columns)
+        whole = self.whole.withColumns(_neighbours(content, Window.partitionBy(*self.keys).orderBy(*self.order)))
+        return replace(self, whole=whole, sliced=None if self.sliced is None else self._sliced_neighbours(content))
 
-        position, across = F.struct(*self._order), self._across_slices()
-        ends = self._sliced(rows).groupBy(*self._slice_keys).agg(
+    def _sliced_neighbours(self, content: Column) -> DataFrame:
+        slice_keys, position = [*self.keys, SLICE], F.struct(*self.order)
+        ends = self.sliced.groupBy(*slice_keys).agg(
             F.count("*").alias("_rows"),
             F.min_by(content, position).alias("_first"),
             F.max_by(content, position).alias("_last"),
         )
+        across = Window.partitionBy(*self.keys).orderBy(SLICE)
         carried = ends.select(
-            *self._slice_keys,
+            *slice_keys,
             (F.sum("_rows").over(across) - F.col("_rows")).alias("_earlier"),
             F.lag("_last").over(across).alias("_before"),
             F.lead("_first").over(across).alias("_after"),
         )
-        whole = {
-            "place": F.col("place") + F.coalesce("_earlier", F.lit(0)),
+        within = self.sliced.withColumns(_neighbours(content, Window.partitionBy(*slice_keys).orderBy(*self.order)))
+        joined_up = {
+            "place": F.col("place") + F.col("_earlier"),
             "previous": F.coalesce("previous", "_before"),
             "next": F.coalesce("next", "_after"),
         }
-        joined = lookup_join(rows.withColumns(local), carried, self._slice_keys, "left")
-        return joined.withColumns(whole).drop("_earlier", "_before", "_after")
-
-    def running_totals(self, amounts: Mapping[str, Column]) -> DataFrame:
-        """One row per group and different `order` value, with each amount summed up to and including it."""
-        sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-        steps = self.rows.groupBy(*self._slice_keys, *self._order).agg(*sums)
-        running = steps.withColumns({name: F.sum(name).over(self._within_slice()) for name in amounts})
-        if self.is_sliced:
-            earlier = [(F.sum(name).over(self._across_slices()) - F.col(name)).alias(name) for name in amounts]
-            slices = self._sliced(self.rows).groupBy(*self._slice_keys).agg(*sums)
-            carried = slices.select(*self._slice_keys, F.struct(*earlier).alias("_earlier"))
-            running = lookup_join(running, carried, self._slice_keys, "left").withColumns(
-                {name: F.col(name) + F.coalesce(F.col("_earlier")[name], F.lit(0)) for name in amounts}
-            )
-        return running.select(*self._keys, *self._order, *amounts)
-
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._slice_keys).orderBy(*self._order)
-
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys).orderBy(SLICE)
-
-    @staticmethod
-    def _sliced(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(SLICE).isNotNull())
-
-    def _find_cuts(self, rows: DataFrame, row_count: int) -> Pinned | None:
-        """Each large group's sorted list of cut points; about `MAX_SLICES` points at most in all."""
-        spark = rows.sparkSession
-        even_share = row_count // (_SLICES_PER_TASK * spark.sparkContext.defaultParallelism)
-        slice_rows = max(settings.hot_group_rows(spark), min(even_share, _LARGEST_SLICE_ROWS), row_count // MAX_SLICES)
-        if row_count <= slice_rows:
-            return None
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(*self._keys, F.struct(*self._order).alias("_cut")).sample(stride / slice_rows, seed=0)
-        place = F.row_number().over(Window.partitionBy(*self._keys).orderBy("_cut"))
-        cuts = (
-            sample.withColumn("_place", place)
-            .where(F.col("_place") % stride == 0)
-            .groupBy(*self._keys)
-            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        )
-        return pin(cuts.where(F.size("_cuts") > 0), most=F.max(F.size("_cuts")))
-
-    def _assign(self, rows: DataFrame, cuts: Pinned) -> DataFrame:
-        """Number each row by the cut points at or before it, found by binary search."""
-        if self._keys:
-            rows = lookup_join(rows, cuts.rows, self._keys, "left", cuts.size_bytes)
-        else:
-            rows = rows.withColumn("_cuts", cuts.rows.scalar())
-        rows = rows.withColumns({SLICE: F.when(F.col("_cuts").isNotNull(), 0), "_at": F.struct(*self._order)})
-        for bit in reversed(range(cuts.metrics["most"].bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            is_passed = flag(F.get("_cuts", further - 1) <= F.col("_at"))
-            rows = rows.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
-        return rows.drop("_cuts", "_at")
-
-
-def exact_quantiles(
+        return lookup_join(within, carried, slice_keys).withColumns(joined_up).select(*within.columns)
+
+
+def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    value: str,
-    shares: Mapping[str, Fraction],
+    order: Sequence[str],
+    amounts: Mapping[str, Column],
     row_count: int | None = None,
 ) -> DataFrame:
-    """Per group, `value_count` and for each share the least value that at least that share does not exceed.
-
-    Nulls are left out and nothing is interpolated. Counting the slices shows which of them hold a
-    wanted place, and only those are shuffled and sorted.
-    """
-    values = rows.select(*keys, value).where(F.col(value).isNotNull())
-    sliced = OrderedGroups(values, keys, [value], row_count).rows
-    places = {name: share_rounded_up("value_count", share) for name, share in shares.items()}
-
-    group = Window.partitionBy(*keys)
-    slices = sliced.groupBy(*keys, SLICE).count().withColumns(
-        {
-            "value_count": F.sum("count").over(group),
-            "_earlier": F.sum("count").over(group.orderBy(SLICE)) - F.col("count"),
-        }
-    )
-    holds_a_place = any_of((place - F.col("_earlier")).between(1, F.col("count")) for place in places.values())
-    wanted = lookup_join(sliced, slices.where(holds_a_place).drop("count"), [*keys, SLICE])
-
-    steps = wanted.groupBy(*keys, SLICE, "value_count", "_earlier", value).count()
-    reached = F.col("_earlier") + F.sum("count").over(Window.partitionBy(*keys, SLICE).orderBy(value))
-    return (
-        steps.withColumn("_reached", reached)
-        .groupBy(*keys, "value_count")
-        .agg(*(F.min(F.when(F.col("_reached") >= place, F.col(value))).alias(name) for name, place in places.items()))
+    """One row per group and different `order` value, with each amount summed up to and including it."""
+
+    def steps(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys, *order).agg(*(total(amount).alias(name) for name, amount in amounts.items()))
+
+    def summed_up(part: DataFrame, within: Sequence[str]) -> DataFrame:
+        so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return part.withColumns({name: F.sum(name).over(so_far) for name in amounts})
+
+    is_hot = hot_key_condition(rows, keys, row_count)
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    whole = summed_up(steps(ordinary.repartition(*keys)), keys)
+    if is_hot is None:
+        return whole
+
+    slice_keys, across = [*keys, SLICE], Window.partitionBy(*keys).orderBy(SLICE)
+    sliced = _cut_into_slices(steps(rows.where(is_hot)), keys, order)
+    earlier = F.struct(*((F.sum(name).over(across) - F.col(name)).alias(name) for name in amounts))
+    slice_sums = sliced.groupBy(*slice_keys).agg(*(F.sum(name).alias(name) for name in amounts))
+    carried = slice_sums.select(*slice_keys, earlier.alias("_earlier"))
+    joined_up = lookup_join(summed_up(sliced, slice_keys), carried, slice_keys).select(
+        *keys, *order, *((F.col(name) + F.col("_earlier")[name]).alias(name) for name in amounts)
     )
+    return whole.unionByName(joined_up)
+
+
+def _neighbours(content: Column, in_order: WindowSpec) -> dict[str, Column]:
+    return {
+        "place": F.row_number().over(in_order).cast("long"),
+        "previous": F.lag(content).over(in_order),
+        "next": F.lead(content).over(in_order),
+    }
+
+
+def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a `SLICE` number that rises with the order. It is stored, as another sort might cut elsewhere."""
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    number = quotient(F.monotonically_increasing_id(), settings.hot_group_rows(rows.sparkSession))
+    return pin(in_order.withColumn(SLICE, number)).rows

@@ -6,23 +6,25 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tallyweir import settings
 from tallyweir.functions.columns import column, flag
-from tallyweir.functions.numbers import is_finite
+from tallyweir.functions.numbers import is_finite, total
 from tallyweir.operators.duplicates import drop_copies
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.moments import OUTLIER_DEVIATIONS, moments, pool_moments, upper_limit
-from tallyweir.operators.ordered import exact_quantiles
+from tallyweir.operators.quantiles import exact_quantiles
 from tallyweir.records import LINE_KEY
+from tallyweir.sources.frames import union
 from tallyweir.sources.scratch import pin
 
 QUARTILES = {"q1": Fraction(1, 4), "median_value": Fraction(1, 2), "q3": Fraction(3, 4)}
 
 _HEAPS_PER_PLACE = 8
+_SHARE_WORTH_STORING = 0.25
 
 
 def value_statistics(rows: DataFrame, value: str = "value") -> DataFrame:
@@ -122,7 +124,7 @@ def trailing_outliers(
 def quartile_outliers(rows: DataFrame, by: Sequence[str], value: str = "value", reach: float = 1.5) -> DataFrame:
     """Per group, exact quartiles and the finite values more than `reach` interquartile ranges beyond them."""
     values = rows.select(*by, value).where(is_finite(value))
-    quartiles = exact_quantiles(values, by, value, QUARTILES, rows.count())
+    quartiles = exact_quantiles(values, by, value, QUARTILES)
     margin = reach * (F.col("q3") - F.col("q1"))
     return (
         lookup_join(values, quartiles, by)
@@ -144,23 +146,28 @@ def clip_outliers(
     """Per group, the statistics left after removing high outliers again and again.
 
     Only high values go, so what is kept is known from one limit per group. A pass is therefore a
-    scan of two columns and a partial aggregate: no row is shuffled or stored, and groups that have
-    converged drop out.
+    scan of two columns and a partial aggregate, and no row is shuffled. Groups that have converged
+    drop out, and once few values are left the later passes read only those.
     """
     values = rows.select(*by, value).where(is_finite(value))
     kept = values.withColumn("_all", F.lit(None).cast("long"))
-    finished = []
+    is_open, finished, scanned = ~F.col("converged"), [], 0
     for passes in range(max_passes + 1):
         described = kept.groupBy(*by).agg(*moments(value), F.coalesce(F.max("_all"), F.count("*")).alias("_all"))
         described = described.withColumn("converged", ~flag(F.col("max_value") > upper_limit(deviations)))
-        state = pin(described, open_groups=F.count_if(~F.col("converged")))
-        is_last = passes == max_passes or not state.metrics["open_groups"]
-        finished.append(state.rows.where(F.col("converged") | F.lit(is_last)).withColumn("rounds", F.lit(passes)))
+        state = pin(described, open_values=total(F.when(is_open, F.col("value_count"))))
+        open_values = state.metrics["open_values"]
+        is_last = passes == max_passes or not open_values
+        finished.append(state.rows.where(~is_open | F.lit(is_last)).withColumn("rounds", F.lit(passes)))
         if is_last:
             break
-        limits = state.rows.where(~F.col("converged")).select(*by, "_all", upper_limit(deviations).alias("_limit"))
+        limits = state.rows.where(is_open).select(*by, "_all", upper_limit(deviations).alias("_limit"))
         kept = lookup_join(values, limits, by, size_bytes=state.size_bytes).where(F.col(value) <= F.col("_limit"))
-    return reduce(DataFrame.unionByName, finished).select(
+        scanned = max(scanned, open_values)
+        if scanned > settings.hot_group_rows(rows.sparkSession) and open_values <= scanned * _SHARE_WORTH_STORING:
+            kept = pin(kept.drop("_limit")).rows
+            values, scanned = kept.drop("_all"), open_values
+    return union(finished).select(
         *by,
         "rounds",
         F.col("value_count").alias("kept_count"),

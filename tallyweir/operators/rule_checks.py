@@ -7,16 +7,17 @@ use and not on how many rules there are.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyweir.functions.columns import any_of, column, flag
+from tallyweir.operators.bitmaps import pack_integers
 from tallyweir.operators.duplicates import with_short_texts
 from tallyweir.operators.lookup import lookup_join, null_safe_join
 from tallyweir.operators.profiles import stack
-from tallyweir.sources.frames import report_frame
+from tallyweir.sources.frames import report_frame, union
 from tallyweir.sources.scratch import pin
 
 # The columns that each type of rule may name.
@@ -50,7 +51,7 @@ def check_rules(
     coverage = _coverage(rows, sorted({name for names in rule_columns.values() for name in names}))
     counted = (
         null_safe_join(rules, coverage, ["feed_id", "column_name"], "left")
-        .join(reduce(DataFrame.unionByName, sound_cells), "rule_id", "left")
+        .join(union(sound_cells), "rule_id", "left")
         .fillna(0, ["covered", "filled", "sound"])
     )
     violations = F.when(F.col("rule_type") == "not_null", F.col("covered") - F.col("filled")).otherwise(
@@ -91,7 +92,11 @@ def _coverage(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _different_cells(cells: DataFrame, rules: DataFrame, rule_bytes: int) -> DataFrame:
     covered = lookup_join(_in_scopes(with_short_texts(cells, ["cell"])), rules, ["feed_id"], "semi", rule_bytes)
-    different = covered.distinct().groupBy("feed_id").agg(F.count("*").alias("sound"))
+    if isinstance(cells.schema["cell"].dataType, IntegralType):
+        merged, count = pack_integers(covered, "cell", ["feed_id"]), F.sum(F.bit_count("bits"))
+    else:
+        merged, count = covered.distinct(), F.count("*")
+    different = merged.groupBy("feed_id").agg(count.alias("sound"))
     return null_safe_join(rules, different, ["feed_id"]).select("rule_id", "sound")
 
 

@@ -2,50 +2,41 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.numbers import share_rounded_up
+from tallyweir.functions.numbers import share_rounded_up, uniform_draw
+from tallyweir.operators.bitmaps import count_lines
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.ordered import OrderedGroups
 from tallyweir.records import LINE_KEY
 from tallyweir.sources.scratch import pin
 
-_LOT_BITS = 10
+# A stratum has too few contenders once in 10**20 draws at most, by Chernoff's bound.
+_SURPRISE = math.log(1e20)
 
 
 def stratified_sample(
-    rows: DataFrame,
-    strata: Sequence[str],
-    share: Fraction = Fraction(1, 100),
-    seed: int = 42,
-    line_key: Sequence[str] = LINE_KEY,
+    rows: DataFrame, strata: Sequence[str], share: Fraction = Fraction(1, 100), seed: int = 42
 ) -> DataFrame:
     """Exactly `share` of each stratum's lines, rounded up, with the number of `stratum_lines`.
 
     Each line draws a ticket from a hash of the seed and its key, and the lowest tickets win, so row
-    order and redeliveries change nothing. Counting tickets by their leading bits shows how far the
-    winners reach, and only that small part of the table is sorted.
+    order and redeliveries change nothing. Only the few lines whose ticket is low enough to stand a
+    chance are sorted (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013).
     """
-    ticketed = rows.withColumn("_ticket", F.xxhash64(F.lit(seed), *line_key))
-    ticketed = ticketed.withColumn("_lot", F.shiftright("_ticket", 64 - _LOT_BITS))
     wanted = share_rounded_up("stratum_lines", share)
-
-    stratum = Window.partitionBy(*strata)
-    lots = ticketed.select(*strata, "_lot", *line_key).distinct().groupBy(*strata, "_lot").count()
-    reach = (
-        lots.withColumns(
-            {"stratum_lines": F.sum("count").over(stratum), "_so_far": F.sum("count").over(stratum.orderBy("_lot"))}
-        )
-        .where(F.col("_so_far") >= wanted)
-        .groupBy(*strata, "stratum_lines")
-        .agg(F.min("_lot").alias("_last_lot"))
+    enough = wanted + _SURPRISE + F.sqrt(_SURPRISE**2 + 2 * _SURPRISE * wanted)
+    sizes = count_lines(rows, strata).select(*strata, F.col("distinct_lines").alias("stratum_lines"))
+    contenders = pin(
+        lookup_join(rows, sizes.withColumn("_reach", enough / F.col("stratum_lines")), strata)
+        .withColumn("_ticket", uniform_draw(seed, *LINE_KEY))
+        .where(F.col("_ticket") < F.col("_reach"))
     )
-    contenders = pin(lookup_join(ticketed, reach, strata).where(F.col("_lot") <= F.col("_last_lot")))
-
-    groups = OrderedGroups(contenders.rows, strata, ["_ticket", *line_key], contenders.count)
-    numbered = groups.with_neighbours(groups.distinct_rows(), ["_ticket"])
+    groups = OrderedGroups.of(contenders.rows, strata, ["_ticket", *LINE_KEY], contenders.count)
+    numbered = groups.distinct().with_neighbours(["_ticket"]).rows
     return numbered.where(F.col("place") <= wanted).select(*rows.columns, "stratum_lines")

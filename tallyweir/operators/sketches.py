@@ -98,8 +98,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int = 500)
     """The non-null values that fill at least one in `one_in` cells of their column, as text.
 
     The first scan counts a fixed number of hash buckets. A frequent value makes its bucket frequent,
-    which at most `one_in` buckets can be, so the second scan counts only the few values that fall in them (Fang et
-    al., "Computing Iceberg Queries Efficiently", 1998). No value is missed and the counts are exact.
+    which at most `one_in` buckets can be, so the second scan counts only the few values that fall in
+    them (Fang et al., "Computing Iceberg Queries Efficiently", 1998). No value is missed and the
+    counts are exact.
     """
     least_count = rows.count() / one_in
     buckets = F.lit(one_in * _BUCKETS_PER_FREQUENT_VALUE)
@@ -111,7 +112,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int = 500)
     full = counts.count().where(F.col("count") >= least_count)
     full_buckets = dict(full.groupBy("column_name").agg(F.collect_list("bucket")).collect())
 
-    texts = {name: F.when(bucket(name).isin(full_buckets.get(name, [])), column(name).cast("string")) for name in columns}
+    is_candidate = {name: bucket(name).isin(full_buckets.get(name, [])) for name in columns}
+    texts = {name: F.when(is_candidate[name], column(name).cast("string")) for name in columns}
     return (
         stack(rows, texts, "value_text")
         .dropna()

@@ -72,9 +72,12 @@ class CheckSuite:
             return None if figure is None else _PYTHON_TYPES[figure_type](figure)
 
         lines = [(check.name, typed(check.expected), typed(check.actual), check.passed) for check in self.outcomes]
-        return report_frame(spark, lines, f"check_name string, expected {figure_type}, actual {figure_type}, passed boolean")
+        schema = f"check_name string, expected {figure_type}, actual {figure_type}, passed boolean"
+        return report_frame(spark, lines, schema)
 
-    def _run(self, name: str, expected: Figure, measure: Callable[[], Figure], accepts: Callable[[Figure], bool]) -> None:
+    def _run(
+        self, name: str, expected: Figure, measure: Callable[[], Figure], accepts: Callable[[Figure], bool]
+    ) -> None:
         try:
             actual = measure()
             self.outcomes.append(Outcome(name, expected, actual, actual is not None and accepts(actual)))

@@ -1,0 +1,38 @@
+"""Merging the many small parts that appends leave in a table."""
+
+from __future__ import annotations
+
+import logging
+from collections import Counter
+from dataclasses import replace
+
+from tallyweir.errors import verify_equal
+from tallyweir.sources.store import TableStore
+
+SMALL_PART_ROWS = 5_000_000
+
+log = logging.getLogger(__name__)
+
+
+def compact(store: TableStore, name: str, min_parts: int = 32, small_rows: int = SMALL_PART_ROWS) -> int:
+    """Rewrite the small parts of each partition that has at least `min_parts` of them; return how many went.
+
+    Readers get the same rows before and after. Finding nothing to do starts no Spark job, so a stream
+    can ask after every micro-batch.
+    """
+    base = store.current()
+    table = base.table(name)
+    small = [part for part in table.parts if part.rows < small_rows]
+    per_partition = Counter(part.partition for part in small)
+    chosen = {part for part in small if per_partition[part.partition] >= max(min_parts, 2)}
+    if not chosen:
+        return 0
+
+    scattered = replace(table, parts=tuple(part for part in table.parts if part in chosen))
+    kept = replace(table, parts=tuple(part for part in table.parts if part not in chosen))
+    partition_by = [table.partition_by] if table.partition_by else []
+    merged = store.write(store.scan(scattered, with_layout=True).hint("rebalance", *partition_by), *partition_by)
+    verify_equal(f"rows of {name} after compaction", scattered.rows, merged.rows)
+    store.publish({name: kept + merged}, "compact", based_on=base)
+    log.info("merged %d parts of %s into %d", len(chosen), name, len(merged.parts))
+    return len(chosen)

@@ -42,3 +42,10 @@ class Environment:
         self.processed = Folder(spark, processed_path or f"{home}/processed/{PROCESSED_FOLDER}")
         self.run_log = RunLog(spark, f"{home}/run_log")
         self.reports = TableStore(spark, f"{home}/reports")
+        self.streamed = TableStore(spark, f"{home}/streamed", Schema(spark, f"{self.schema.name}_streamed"))
+        self.checkpoints = f"{home}/checkpoints"
+
+    def superseded_paths(self, keep_versions: int) -> list[str]:
+        """The folders that a retention job may remove, sparing so many latest versions of each store and folder."""
+        holders = (self.staging, self.processed, self.tables, self.reports, self.streamed)
+        return [path for holder in holders for path in holder.superseded_paths(keep_versions)]

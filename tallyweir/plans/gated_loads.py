@@ -44,7 +44,10 @@ def load_with_quarantine(rows: DataFrame, store: TableStore, bounds: tuple[float
     good, bad = store.write_split(judged.observe(written, total("copies").alias("rows")), F.col("reason").isNull())
     verify_equal("rows behind the main and quarantine tables", rows.count(), written.get["rows"])
     store.publish(
-        {MAIN_TABLE: good.select(*lines.columns, "value_category"), QUARANTINE_TABLE: bad.select(*lines.columns, "reason")}
+        {
+            MAIN_TABLE: good.select(*lines.columns, "value_category"),
+            QUARANTINE_TABLE: bad.select(*lines.columns, "reason"),
+        }
     )
     log.info("loaded %d lines and quarantined %d", good.rows, bad.rows)
 

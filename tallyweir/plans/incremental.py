@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyweir.errors import verify_equal
+from tallyweir.functions.columns import all_of
 from tallyweir.functions.numbers import finite
+from tallyweir.operators.bitmaps import divide_by_ids
 from tallyweir.operators.derive import derive, derived_columns, with_band
 from tallyweir.operators.moments import moments, pool_moments
 from tallyweir.plans.environment import MAIN_TABLE
 from tallyweir.records import ARRIVAL_ORDER, CONTENT_COLUMNS, RECORD_COLUMNS
 from tallyweir.sources.buckets import Buckets
+from tallyweir.sources.scratch import temporary_pins
 from tallyweir.sources.store import TableStore
 from tallyweir.sources.versions import Delivery
 
@@ -25,50 +28,53 @@ KEYLESS_TABLE = "records_without_id"
 RUNNING_SUMMARY_TABLE = "running_summary"
 DATED_TABLE = "records_by_date"
 
-ID_BUCKETS = Buckets(span=1 << 24)
+ID_BUCKETS = Buckets("id", span=1 << 24)
 
 log = logging.getLogger(__name__)
 
 
+@temporary_pins()
 def upsert_latest(
     rows: DataFrame, store: TableStore, delivery: Delivery, buckets: Buckets = ID_BUCKETS, keep_keyless: bool = True
 ) -> None:
     """Merge a delivery into the table of each id's latest row by `ARRIVAL_ORDER`, in whatever order it comes.
 
     The table also keeps each id's `first_ingested_at` and `times_seen`. Only the buckets that the
-    delivery touches are read and rewritten. Rows without an id are set aside in the same version.
+    delivery touches are rewritten, and of their rows only those that it restates are shuffled. Rows
+    without an id are set aside in the same version.
     """
     base = store.current()
     if base.table(LATEST_TABLE).has_applied(delivery):
         log.info("%s was merged before", delivery)
         return
-    keyed = rows.where(F.col("id").isNotNull())
-    touched, untouched = base.table(LATEST_TABLE).divide(buckets.touched(keyed, "id"))
-
-    sightings = keyed.select(
+    sightings = rows.where(F.col("id").isNotNull()).select(
         *RECORD_COLUMNS,
         *ARRIVAL_ORDER,
         F.col("ingested_at").alias("first_ingested_at"),
         F.lit(1).cast("long").alias("times_seen"),
     )
-    # The delivery is reduced by itself first, as a placeholder id may fill much of it.
-    merged = _latest(sightings, ["id"])
-    if touched.parts:
-        merged = merged.unionByName(store.scan(touched))
-    # Ranges of ids bring an id's two rows together and leave each task with a bucket or two to write.
-    ranged = buckets.assign(merged, "id").repartitionByRange(buckets.column, "id")
-    changes = {LATEST_TABLE: untouched + store.write(_latest(ranged, [buckets.column, "id"]), buckets.column)}
+    touched = buckets.touched(sightings)
+    outdated, untouched = base.table(LATEST_TABLE).divide(touched)
+    if outdated.parts:
+        restated, unaffected = divide_by_ids(store.scan(outdated), sightings)
+        merged = _latest(sightings.unionByName(restated)).unionByName(unaffected)
+    else:
+        merged = _latest(sightings)
+
+    changes = {LATEST_TABLE: untouched + buckets.write(merged, store, touched)}
     if keep_keyless:
         changes[KEYLESS_TABLE] = base.table(KEYLESS_TABLE) + store.write(rows.where(F.col("id").isNull()))
     store.publish(changes, "upsert", based_on=base, delivery=delivery)
 
 
-def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    tallies = {"first_ingested_at": F.min, "times_seen": F.sum}
-    own = [name for name in rows.columns if name not in [*keys, *tallies, *ARRIVAL_ORDER]]
-    winner = F.max(F.struct(*ARRIVAL_ORDER, *own))
-    merged = rows.groupBy(*keys).agg(winner.alias("winner"), *(merge(name).alias(name) for name, merge in tallies.items()))
-    return merged.select(*keys, *(f"winner.{name}" for name in [*own, *ARRIVAL_ORDER]), *tallies)
+def _latest(sightings: DataFrame) -> DataFrame:
+    """An aggregate rather than a window, so that each task reduces a placeholder id to one row before the shuffle."""
+    merged = sightings.groupBy("id").agg(
+        F.max(F.struct(*ARRIVAL_ORDER, *CONTENT_COLUMNS)).alias("winner"),
+        F.min("first_ingested_at").alias("first_ingested_at"),
+        F.sum("times_seen").alias("times_seen"),
+    )
+    return merged.select("*", "winner.*").select(*sightings.columns)
 
 
 @dataclass(frozen=True)
@@ -93,16 +99,16 @@ def merge_snapshot(extract: DataFrame, store: TableStore, run_date: date) -> Mer
         store.publish({MAIN_TABLE: first}, "merge", based_on=base)
         return MergeReport(first.rows, 0, 0)
 
-    fresh = derived_columns(run_date)
-    earlier = store.scan(stored).select("id", F.struct(*CONTENT_COLUMNS).alias("_content"), *fresh)
-    is_unchanged = F.col("_content").eqNullSafe(F.struct(*CONTENT_COLUMNS))
+    fresh = {name: F.col(name) for name in CONTENT_COLUMNS} | derived_columns(run_date)
+    earlier = F.col("_earlier")
+    is_unchanged = earlier.isNotNull() & all_of(earlier[name].eqNullSafe(F.col(name)) for name in CONTENT_COLUMNS)
     tally = Observation()
-    merged = (
-        records.join(earlier, "id", "left")
-        .observe(tally, F.count("_content").alias("matched"), F.count_if(is_unchanged).alias("unchanged"))
-        .withColumns({name: F.when(is_unchanged, F.col(name)).otherwise(rule) for name, rule in fresh.items()})
+    written = store.write(
+        records.join(store.scan(stored).select("id", F.struct(*fresh).alias("_earlier")), "id", "left")
+        .observe(tally, F.count(earlier).alias("matched"), F.count_if(is_unchanged).alias("unchanged"))
+        .withColumns({name: F.when(is_unchanged, earlier[name]).otherwise(new) for name, new in fresh.items()})
+        .drop("_earlier")
     )
-    written = store.write(merged.drop("_content"))
     verify_equal("rows after the merge", records.count(), written.rows)
 
     matched, unchanged = tally.get["matched"], tally.get["unchanged"]

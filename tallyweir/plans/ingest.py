@@ -25,7 +25,8 @@ def with_ingest_date(rows: DataFrame) -> DataFrame:
 def stage_feeds(rows: DataFrame, staging: Folder) -> DataFrame:
     """Replace staging with the rows, divided by ingest date, and return its control totals per date.
 
-    The folder is replaced only if the totals of what was stored equal those of the input.
+    The folder is replaced only if the totals of what was stored equal those of the input. Rows lie in
+    about the order in which they landed, so each task meets few dates and no row has to be shuffled.
     """
     dated = with_ingest_date(rows)
     expected = _daily_totals(dated)
@@ -37,8 +38,7 @@ def stage_feeds(rows: DataFrame, staging: Folder) -> DataFrame:
         if differing:
             raise VerificationError(f"control totals differ on {', '.join(map(str, sorted(differing)))}")
 
-    # Rebalancing gathers each date into few full files, and splits a date that is too large for one task.
-    staging.replace(dated.hint("rebalance", "ingest_date"), "ingest_date", compare_totals)
+    staging.replace(dated, "ingest_date", compare_totals)
     return report_frame(rows.sparkSession, found, expected.schema)
 
 

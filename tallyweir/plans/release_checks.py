@@ -100,7 +100,8 @@ def check_integration(records: DataFrame, run_date: date) -> CheckSuite:
         @cache
         def quality() -> Row:
             nulls = F.count_if(any_null(["value", "value_category"]))
-            return processed.read().agg(nulls.alias("nulls"), F.min("value").alias("low"), F.max("value").alias("high")).first()
+            figures = nulls.alias("nulls"), F.min("value").alias("low"), F.max("value").alias("high")
+            return processed.read().agg(*figures).first()
 
         suite.expect("ingestion", expected, ingest)
         suite.expect("transformation", expected, transform)

@@ -72,7 +72,9 @@ def transform(staging: Folder, processed: Folder, run_date: date, staged_version
     return TransformReport(written.rows, written.version, preview)
 
 
-def load(processed: Folder, environment: Environment, run_date: date, processed_version: int | None = None) -> LoadReport:
+def load(
+    processed: Folder, environment: Environment, run_date: date, processed_version: int | None = None
+) -> LoadReport:
     """Publish the processed rows as the main table, and their summary beside it, in one version."""
     rows, tables = processed.read(processed_version), environment.tables
     main = tables.write(rows)

@@ -39,7 +39,8 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 APPROX_FREQUENT_VALUES_SQL = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, {name}::VARCHAR AS value_text, count(*) AS approx_count
-    FROM raw_records WHERE {name} IS NOT NULL GROUP BY ALL HAVING 500 * count(*) >= (SELECT count(*) FROM raw_records)"""
+    FROM raw_records WHERE {name} IS NOT NULL
+    GROUP BY ALL HAVING 500 * count(*) >= (SELECT count(*) FROM raw_records)"""
     for name in KEY_AND_TEXT_COLUMNS
 )
 

@@ -86,7 +86,8 @@ WITH counts AS (SELECT feed_id, value, {_PERIOD_COUNTS} FROM raw_records WHERE i
 SELECT feed_id, sum(earlier)::BIGINT AS baseline_rows, sum(later)::BIGINT AS current_rows,
        sum(earlier * value) / baseline_rows AS baseline_avg, sum(later * value) / current_rows AS current_avg,
        max(gap) AS ks_distance
-FROM (SELECT *, abs(sum(earlier) OVER so_far / sum(earlier) OVER feed - sum(later) OVER so_far / sum(later) OVER feed) AS gap
+FROM (SELECT *, abs(sum(earlier) OVER so_far / sum(earlier) OVER feed
+                    - sum(later) OVER so_far / sum(later) OVER feed) AS gap
       FROM counts WINDOW feed AS (PARTITION BY feed_id), so_far AS (PARTITION BY feed_id ORDER BY value))
 GROUP BY feed_id HAVING baseline_rows > 0 AND current_rows > 0
 """

@@ -68,12 +68,15 @@ def feed_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEED_VOLUME_FORECAST_SQL = f"""
 WITH calendar AS (
-    SELECT feed_id, unnest(generate_series(DATE '{VOLUME_TRAINING[0]}', DATE '{VOLUME_HORIZON[1]}', INTERVAL 1 DAY))::DATE AS ingest_date
+    SELECT feed_id, unnest(
+        generate_series(DATE '{VOLUME_TRAINING[0]}', DATE '{VOLUME_HORIZON[1]}', INTERVAL 1 DAY)
+    )::DATE AS ingest_date
     FROM (SELECT DISTINCT feed_id FROM raw_records WHERE feed_id IS NOT NULL)
 ), volumes AS (
     SELECT feed_id, ingest_date, count(line_no) AS volume, ingest_date - DATE '{VOLUME_TRAINING[0]}' AS day,
            ingest_date <= DATE '{VOLUME_TRAINING[1]}' AS trains
-    FROM calendar LEFT JOIN (SELECT DISTINCT feed_id, ingested_at::DATE AS ingest_date, batch_id, line_no FROM raw_records)
+    FROM calendar
+    LEFT JOIN (SELECT DISTINCT feed_id, ingested_at::DATE AS ingest_date, batch_id, line_no FROM raw_records)
     USING (feed_id, ingest_date) GROUP BY feed_id, ingest_date
 ), centred AS (
     SELECT *, avg(volume) FILTER (trains) OVER weekday AS level, day - avg(day) FILTER (trains) OVER weekday AS shift

@@ -75,7 +75,8 @@ def batch_null_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BATCH_NULL_GATE_SQL = """
 SELECT batch_id, count(*) AS row_count, count(*) - count(value) AS null_values, null_values = 0 AS passed,
-       min(line_no) FILTER (value IS NULL) AS first_bad_line, CASE WHEN passed THEN row_count ELSE 0 END AS published_rows
+       min(line_no) FILTER (value IS NULL) AS first_bad_line,
+       CASE WHEN passed THEN row_count ELSE 0 END AS published_rows
 FROM raw_records GROUP BY batch_id
 """
 
@@ -136,9 +137,8 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     by = ["feed_id", "value_category"]
     for number in (1, 2, 2, 3):
         incremental.refresh_summary(numbered[number], by, store, Delivery(f"delivery {number}"))
-    return store.read(incremental.RUNNING_SUMMARY_TABLE).select(
-        *by, "record_count", F.col("value_count").alias("finite_count"), "avg_value", "stddev_value", "min_value", "max_value"
-    )
+    summary = store.read(incremental.RUNNING_SUMMARY_TABLE).withColumnRenamed("value_count", "finite_count")
+    return summary.select(*by, "record_count", "finite_count", "avg_value", "stddev_value", "min_value", "max_value")
 
 
 INCREMENTAL_SUMMARY_REFRESH_SQL = f"""

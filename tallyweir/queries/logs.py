@@ -18,13 +18,33 @@ def table_write_history(spark: SparkSession, data_dir: str) -> DataFrame:
 TABLE_WRITE_HISTORY_SQL = """
 SELECT write_id, target_table, (row_number() OVER writes - 1)::INT AS version, written_at, rows_written,
        lag(rows_written) OVER writes AS previous_rows,
-       coalesce(2 * rows_written::HUGEINT < previous_rows OR rows_written > 2 * previous_rows::HUGEINT, false) AS suspicious,
+       coalesce(2 * rows_written::HUGEINT < previous_rows OR rows_written > 2 * previous_rows::HUGEINT, false)
+           AS suspicious,
        lead(write_id) OVER writes IS NULL AS is_current
 FROM (SELECT DISTINCT * FROM table_writes WHERE succeeded)
 WINDOW writes AS (PARTITION BY target_table ORDER BY written_at, write_id)
 """
 
 
+def write_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and for how long, each logged table could not be written."""
+    return job_logs.write_outages(read_table(spark, data_dir, "table_writes"))
+
+
+WRITE_OUTAGES_SQL = """
+WITH attempts AS (
+    SELECT *, first_value(CASE WHEN succeeded THEN write_id END IGNORE NULLS) OVER later AS recovered_by,
+           first_value(CASE WHEN succeeded THEN written_at END IGNORE NULLS) OVER later AS recovered_at
+    FROM (SELECT DISTINCT * FROM table_writes)
+    WINDOW later AS (PARTITION BY target_table ORDER BY written_at, write_id
+                     ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT target_table, min(written_at) AS started_at, count(*) AS failed_writes, recovered_at,
+       (epoch_us(recovered_at) - epoch_us(started_at)) / 1e6 AS outage_seconds
+FROM attempts WHERE NOT succeeded GROUP BY target_table, recovered_by, recovered_at
+"""
+
+
 def check_suite_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict for each logged run of a check suite."""
     return job_logs.suite_verdicts(read_table(spark, data_dir, "check_outcomes"))
@@ -45,6 +65,23 @@ FROM checks GROUP BY run_id, release_id, suite
 """
 
 
+def flaky_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which checks tend to pass only when they are tried again."""
+    return job_logs.flaky_checks(read_table(spark, data_dir, "check_outcomes"))
+
+
+FLAKY_CHECKS_SQL = """
+WITH runs AS (
+    SELECT suite, check_name, bool_and(passed IS true) AS always_ok,
+           first(passed IS true ORDER BY checked_at DESC, passed IS true) AS ok
+    FROM check_outcomes GROUP BY run_id, release_id, suite, check_name
+)
+SELECT suite, check_name, count(*) AS runs, count(*) FILTER (NOT ok) AS failed_runs,
+       count(*) FILTER (ok AND NOT always_ok) AS flaky_runs, flaky_runs / count(*) AS flaky_share
+FROM runs GROUP BY suite, check_name
+"""
+
+
 def release_promotion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which releases reached production before their integration checks had passed."""
     return job_logs.promotion_audit(read_table(spark, data_dir, "check_outcomes"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.operators import scoring
+from tallyweir.operators.outliers import value_statistics
 from tallyweir.plans.environment import MAIN_TABLE, Environment
 from tallyweir.plans.ingest import with_ingest_date
 from tallyweir.plans.monitor import REBUILT_HISTORY_TABLE, rebuild_history, run_monitor
@@ -16,9 +17,9 @@ from tallyweir.queries.support import (
     scratch_environments,
     scratch_store,
     table_path,
-    union,
 )
 from tallyweir.records import RECORD_COLUMNS
+from tallyweir.sources.frames import union
 
 CATEGORIZED_TABLES = ("source_records", "raw_records", "untyped_records", "processed_records", "wide_records")
 SCORED_TABLES = (*CATEGORIZED_TABLES, "table_writes", "events", "lineitem", "documents", "embeddings")
@@ -36,7 +37,12 @@ def _with_main_table(environment: Environment, data_dir: str) -> Environment:
     return environment
 
 
-VALUE_STATISTICS_SQL = f"""
+def value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's value statistics alone, which read one column and shuffle no row."""
+    return value_statistics(read_table(spark, data_dir, "processed_records")).drop("value_count")
+
+
+VALUE_STATS_SQL = f"""
 SELECT min(value) AS min_value, max(value) AS max_value, avg(value) AS avg_value,
        CASE WHEN count(value) < 2 THEN NULL WHEN bool_and(isfinite(value)) THEN stddev_samp({FINITE_VALUE})
             ELSE 'NaN'::DOUBLE END AS stddev_value
@@ -44,7 +50,7 @@ FROM processed_records
 """
 
 QUALITY_MONITOR_JOB_SQL = f"""
-WITH scored AS ({table_score("processed_records")}), statistics AS ({VALUE_STATISTICS_SQL}),
+WITH scored AS ({table_score("processed_records")}), statistics AS ({VALUE_STATS_SQL}),
 nulls AS (SELECT count(*) - count(COLUMNS('(.*)')) AS "nulls_\\1" FROM processed_records)
 SELECT TIMESTAMP '{MONITOR_TIME}' AS report_time, total_records, total_records - duplicate_count AS distinct_records,
        duplicate_count, nulls.*, statistics.*,
@@ -72,7 +78,8 @@ UNION ALL SELECT unnest(['test', 'prod']), true, 4, 100, 0, 0, 100, false
 
 def catalog_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score ten unlike tables in one Spark query, so that their scans run side by side."""
-    return labelled("table_name", {name: scoring.table_scorecard(read_table(spark, data_dir, name)) for name in SCORED_TABLES})
+    scorecards = {name: scoring.table_scorecard(read_table(spark, data_dir, name)) for name in SCORED_TABLES}
+    return labelled("table_name", scorecards)
 
 
 CATALOG_QUALITY_SCORECARD_SQL = " UNION ALL ".join(
@@ -118,7 +125,8 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 ALERT_EPISODES_SQL = f"""
 WITH days AS ({FEED_DAILY_QUALITY_SQL}),
 starts AS (
-    SELECT *, lag(ingest_date) OVER (PARTITION BY feed_id ORDER BY ingest_date) IS DISTINCT FROM ingest_date - 1 AS opens
+    SELECT *, lag(ingest_date) OVER (PARTITION BY feed_id ORDER BY ingest_date)
+              IS DISTINCT FROM ingest_date - 1 AS opens
     FROM days WHERE alert
 ), episodes AS (
     SELECT feed_id, min(ingest_date) AS first_date, max(ingest_date) AS last_date, count(*)::INT AS day_count,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.operators import outliers
-from tallyweir.queries.monitoring import VALUE_STATISTICS_SQL
+from tallyweir.queries.monitoring import VALUE_STATS_SQL
 from tallyweir.queries.sql_parts import RECORD
 from tallyweir.queries.support import read_table
 from tallyweir.records import LINE_KEY, RECORD_COLUMNS
@@ -18,7 +18,7 @@ def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OUTLIER_ROWS_SQL = f"""
 SELECT {RECORD}, avg_value + 3 * stddev_value AS threshold, (value - avg_value) / stddev_value AS z_score
-FROM processed_records JOIN ({VALUE_STATISTICS_SQL}) ON value > avg_value + 3 * stddev_value AND min_value < max_value
+FROM processed_records JOIN ({VALUE_STATS_SQL}) ON value > avg_value + 3 * stddev_value AND min_value < max_value
 """
 
 

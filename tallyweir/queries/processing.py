@@ -21,12 +21,11 @@ from tallyweir.queries.support import (
     read_table,
     scratch_environments,
     table_path,
-    union,
 )
 from tallyweir.records import RECORD_COLUMNS
 from tallyweir.sources.catalog import list_schemas
 from tallyweir.sources.folders import Folder
-from tallyweir.sources.frames import report_frame
+from tallyweir.sources.frames import report_frame, union
 from tallyweir.sources.scratch import scratch_folder
 
 
@@ -83,7 +82,8 @@ def data_processing_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
                     raise
                 statuses, null_values = failure.statuses, failure.__cause__.null_rows
             for stage, rows, id_sum in _live_outputs(environment).collect():
-                lines.append((number, stage, statuses[stage], null_values if stage == "transform" else None, rows, id_sum))
+                nulls_found = null_values if stage == "transform" else None
+                lines.append((number, stage, statuses[stage], nulls_found, rows, id_sum))
     return report_frame(
         spark,
         lines,
@@ -97,7 +97,7 @@ def _live_outputs(environment: Environment) -> DataFrame:
         "transform": environment.processed.read(),
         "load": environment.schema.table(MAIN_TABLE).read(),
     }
-    return labelled("stage", {stage: control_totals(rows).select("row_count", "id_sum") for stage, rows in outputs.items()})
+    return labelled("stage", {stage: control_totals(rows).drop("null_values") for stage, rows in outputs.items()})
 
 
 DATA_PROCESSING_FAILED_RUN_SQL = f"""
@@ -145,7 +145,8 @@ WITH runs AS (
     SELECT 1 AS run_no, 'source_records' AS source, DATE '{RUN_DATE}' AS processing_date,
            count(*) AS records, count(DISTINCT (category, {BAND})) AS groups FROM source_records
     UNION ALL
-    SELECT 2, 'revised_records', DATE '{NEXT_RUN_DATE}', count(*), count(DISTINCT (category, {BAND})) FROM revised_records
+    SELECT 2, 'revised_records', DATE '{NEXT_RUN_DATE}', count(*), count(DISTINCT (category, {BAND}))
+    FROM revised_records
 )
 SELECT run_no,
        unnest(['raw_data', 'clean_data', 'processed_data', 'data_summary']) AS target,

@@ -66,7 +66,8 @@ GROUP BY column_name
 
 def text_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a null count misses in the text columns of three tables."""
-    return labelled("table_name", {name: profiles.text_profile(read_table(spark, data_dir, name)) for name in TEXT_TABLES})
+    texts = {name: profiles.text_profile(read_table(spark, data_dir, name)) for name in TEXT_TABLES}
+    return labelled("table_name", texts)
 
 
 TEXT_COLUMN_PROFILE_SQL = " UNION ALL ".join(

@@ -138,7 +138,7 @@ def stream_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_FEED_ACTIVITY_SQL = """
 WITH pauses AS (
     SELECT feed_id, ingested_at, value,
-           (epoch_us(ingested_at) - lag(epoch_us(ingested_at)) OVER (PARTITION BY feed_id ORDER BY ingested_at)) / 1e6 AS pause
+           epoch(ingested_at - lag(ingested_at) OVER (PARTITION BY feed_id ORDER BY ingested_at)) AS pause
     FROM raw_records WHERE feed_id IS NOT NULL
 )
 SELECT feed_id, min(ingested_at) AS started_at, max(ingested_at) AS ended_at, count(*) AS record_count,

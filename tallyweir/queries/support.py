@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.times import wall_time
 from tallyweir.plans.environment import Environment
+from tallyweir.sources.frames import union
 from tallyweir.sources.scratch import scratch_folder
 from tallyweir.sources.store import TableStore
 
@@ -25,6 +25,7 @@ DELIVERY_CUTS = (datetime(2025, 1, 21), datetime(2025, 2, 10))
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -43,10 +44,6 @@ def deliveries(rows: DataFrame, arrival: str = "ingested_at") -> dict[int, DataF
     }
 
 
-def union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def labelled(label: str, frames: Mapping[object, DataFrame]) -> DataFrame:
     """The frames one below the other, each with its key in a leading column."""
     return union(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())

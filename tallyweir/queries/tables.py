@@ -13,11 +13,20 @@ from tallyweir.errors import SchemaMismatchError, VerificationError
 from tallyweir.operators.gates import group_total_check
 from tallyweir.operators.summaries import control_totals
 from tallyweir.plans import stages
+from tallyweir.plans.compaction import compact
 from tallyweir.plans.environment import MAIN_TABLE, SUMMARY_TABLE, Environment
 from tallyweir.plans.ingest import TYPED_TABLE, UNREADABLE_TABLE, ingest_text, stage_feeds
 from tallyweir.plans.release_checks import scratch_area
 from tallyweir.queries.sql_parts import ID_SUM, RECORD
-from tallyweir.queries.support import RUN_DATE, labelled, read_table, scratch_environments, scratch_store, table_path
+from tallyweir.queries.support import (
+    RUN_DATE,
+    deliveries,
+    labelled,
+    read_table,
+    scratch_environments,
+    scratch_store,
+    table_path,
+)
 from tallyweir.records import RECORD_COLUMNS
 from tallyweir.sources.catalog import list_schemas
 from tallyweir.sources.drops import read_drops, store_drop
@@ -26,14 +35,17 @@ from tallyweir.sources.folders import Folder
 from tallyweir.sources.frames import report_frame
 from tallyweir.sources.scratch import scratch_folder
 from tallyweir.sources.store import TableStore
+from tallyweir.sources.versions import Delivery
 
 log = logging.getLogger(__name__)
 
 
 def extract_feeds_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw rows by ingest date, and give the control totals of what was stored."""
-    totals = stage_feeds(read_table(spark, data_dir, "raw_records"), Folder(spark, scratch_folder(spark, "staging").path))
-    return totals.select("ingest_date", "row_count", "batch_count", "id_sum", "null_values", "null_categories", "note_chars")
+    staging = Folder(spark, scratch_folder(spark, "staging").path)
+    return stage_feeds(read_table(spark, data_dir, "raw_records"), staging).select(
+        "ingest_date", "row_count", "batch_count", "id_sum", "null_values", "null_categories", "note_chars"
+    )
 
 
 EXTRACT_FEEDS_TO_STAGING_SQL = f"""
@@ -113,7 +125,8 @@ def overwrite_schema_rules(spark: SparkSession, data_dir: str) -> DataFrame:
                 accepted = False
             live = table.read()
             lines.append((write_no, accepted, live.count(), ",".join(live.columns), dict(live.dtypes)["value"]))
-    return report_frame(spark, lines, "write_no int, accepted boolean, live_rows bigint, live_columns string, value_type string")
+    schema = "write_no int, accepted boolean, live_rows bigint, live_columns string, value_type string"
+    return report_frame(spark, lines, schema)
 
 
 OVERWRITE_SCHEMA_RULES_SQL = """
@@ -172,7 +185,8 @@ def table_history_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     store.restore(1)
 
     current = store.current().number
-    totals = labelled("version", {number: control_totals(store.read(MAIN_TABLE, number)) for number in range(current + 1)})
+    versions = range(current + 1)
+    totals = labelled("version", {number: control_totals(store.read(MAIN_TABLE, number)) for number in versions})
     changes = store.history(MAIN_TABLE).select(
         "version", "operation", "restored_from", (F.col("version") == current).alias("is_current")
     )
@@ -189,6 +203,24 @@ TABLE_HISTORY_AND_RESTORE_SQL = " UNION ALL ".join(
 )
 
 
+def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append three deliveries to a table and merge its small parts; its control totals must not change."""
+    store = scratch_store(spark)
+    for number, rows in deliveries(read_table(spark, data_dir, "raw_records")).items():
+        store.append(MAIN_TABLE, rows.select(*RECORD_COLUMNS), Delivery(f"delivery {number}"))
+    appended = store.read(MAIN_TABLE)
+    compact(store, MAIN_TABLE, min_parts=2)
+    compacted = store.read(MAIN_TABLE)
+    return labelled("state", {"appended": control_totals(appended), "compacted": control_totals(compacted)})
+
+
+TABLE_COMPACTION_SQL = f"""
+SELECT unnest(['appended', 'compacted']) AS state, count(*) AS row_count, {ID_SUM} AS id_sum,
+       count(*) - count(value) AS null_values
+FROM raw_records
+"""
+
+
 def publish_under_concurrent_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let two loads race each other while a reader keeps checking the main and summary tables.
 
@@ -224,12 +256,12 @@ def _read_while_loading(environment: Environment, loads: list[Future]) -> set[in
     while True:
         is_last_look = all(load.done() for load in loads)
         sizes.add(environment.schema.table(MAIN_TABLE).read().count())
-        pair = _pair_check(environment.tables, environment.tables.current().number).first()
+        pair = _pair_check(environment.tables).first()
         if not pair.passed:
             raise VerificationError(f"a reader saw a mismatched pair: {pair}")
         if is_last_look:
             return sizes
 
 
-def _pair_check(tables: TableStore, version: int) -> DataFrame:
-    return group_total_check(tables.read(SUMMARY_TABLE, version), tables.read(MAIN_TABLE, version))
+def _pair_check(tables: TableStore, version: int | None = None) -> DataFrame:
+    return group_total_check(*tables.read_together([SUMMARY_TABLE, MAIN_TABLE], version))

@@ -16,6 +16,4 @@ RAW_RECORD_SCHEMA = (
     "id bigint, timestamp timestamp_ntz, value double, category string, feed_id bigint, "
     "batch_id bigint, line_no int, ingested_at timestamp_ntz, note string"
 )
-MANIFEST_SCHEMA = (
-    "batch_id bigint, feed_id bigint, sent_at timestamp_ntz, declared_rows bigint, rejected boolean"
-)
+MANIFEST_SCHEMA = "batch_id bigint, feed_id bigint, sent_at timestamp_ntz, declared_rows bigint, rejected boolean"

@@ -1,24 +1,29 @@
-"""Dividing a keyed table so that a delivery rewrites only the parts that it touches."""
+"""Dividing a keyed table so that a delivery reads and rewrites only the parts that it touches."""
 
 from __future__ import annotations
 
+from collections.abc import Sized
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.columns import column
 from tallyweir.functions.numbers import quotient
+from tallyweir.sources.store import TableStore
+from tallyweir.sources.versions import Snapshot
+
+_MOST_FILES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """Runs of `span` neighbouring integer keys, dealt out in turn to `count` partitions.
+    """Runs of `span` neighbouring values of `key`, an integer SQL expression, dealt out to `count` partitions.
 
     New keys lie close together, so a delivery meets few buckets, where hashing would spread it over
-    all. However sparse the keys are, there are never more than `count` folders.
+    all. However sparse the keys are, there are never more than `count` folders, and one for null keys.
     """
 
+    key: str
     span: int
     count: int = 256
 
@@ -27,11 +32,21 @@ class Buckets:
         """The partition column. Its name holds the layout, so a table refuses rows laid out otherwise."""
         return f"_bucket_{self.span}x{self.count}"
 
-    def assign(self, rows: DataFrame, key: Column | str) -> DataFrame:
-        """The rows with their bucket; null keys share bucket -1."""
-        bucket = F.pmod(quotient(column(key), self.span), F.lit(self.count)).cast("int")
-        return rows.withColumn(self.column, F.coalesce(bucket, F.lit(-1)))
-
-    def touched(self, rows: DataFrame, key: Column | str) -> list[int]:
+    def touched(self, rows: DataFrame) -> list[int]:
         """The buckets that the rows fall in."""
-        return [line[0] for line in self.assign(rows, key).select(self.column).distinct().collect()]
+        return [line[0] for line in rows.select(self._bucket()).distinct().collect()]
+
+    def write(self, rows: DataFrame, store: TableStore, touched: Sized) -> Snapshot:
+        """Write the rows into their buckets.
+
+        After a shuffle every task holds rows of every `touched` bucket. Where those are many, the rows
+        are gathered by bucket first, so that the write leaves no swarm of small files.
+        """
+        placed = rows.withColumn(self.column, self._bucket())
+        if len(touched) > _MOST_FILES_PER_TASK:
+            placed = placed.hint("rebalance", self.column)
+        return store.write(placed, self.column)
+
+    def _bucket(self) -> Column:
+        bucket = F.pmod(quotient(F.expr(self.key), self.span), F.lit(self.count)).cast("int")
+        return F.coalesce(bucket, F.lit(-1))

@@ -52,3 +52,7 @@ class Folder:
         """Where any other Parquet reader finds the current content."""
         content = self._store.current().table(_CONTENT)
         return self._store.paths(content) if content.exists else [self.path]
+
+    def superseded_paths(self, keep_versions: int) -> list[str]:
+        """Where the contents before the latest `keep_versions` still lie."""
+        return self._store.superseded_paths(keep_versions)

@@ -1,30 +1,30 @@
-"""DataFrames that are not read from a table: generated records and short reports."""
+"""DataFrames that are not read from a table: generated records, short reports and unions."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyweir.functions.numbers import uniform_draw
 from tallyweir.functions.rules import modulo_label
 from tallyweir.functions.times import wall_time
 
 STAND_IN_ROWS = 100
 
-_MANTISSA_BITS = 53
-
 
 def numbered_records(spark: SparkSession, size: int, run_time: datetime, seed: int = 0) -> DataFrame:
-    """Records with ids from 0, stamped with the run time, in categories A, B and C by turns."""
+    """Records with ids from 0, the run time, a value drawn from 0 up to 100, and categories A, B and C by turns."""
     return spark.range(size).select(
         "id",
         wall_time(run_time).alias("timestamp"),
-        _drawn_value(seed).alias("value"),
+        (uniform_draw(seed, "id") * 100).alias("value"),
         modulo_label("id").alias("category"),
     )
 
@@ -33,20 +33,19 @@ def stand_in_records(spark: SparkSession) -> DataFrame:
     """Flawless rows for the monitor to run on in an environment that has not been loaded yet."""
     return spark.range(STAND_IN_ROWS, numPartitions=1).select(
         "id",
-        _drawn_value(seed=0).alias("value"),
+        (uniform_draw(0, "id") * 100).alias("value"),
         F.lit("test").alias("category"),
         F.lit("medium").alias("value_category"),
     )
 
 
-def _drawn_value(seed: int) -> Column:
-    """A uniform draw from 0 up to 100. It hashes the id, so no retry or partitioning changes it."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 64 - _MANTISSA_BITS)
-    return bits / 2.0**_MANTISSA_BITS * 100
-
-
 def report_frame(spark: SparkSession, lines: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few lines of findings as a DataFrame. Going through Arrow starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, line, strict=True)) for line in lines]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def union(frames: Iterable[DataFrame]) -> DataFrame:
+    """The frames one below the other, matched by column name. A column that a frame lacks is null there."""
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), frames)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import atexit
 import tempfile
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager, suppress
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JError
@@ -21,6 +23,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FIELD_BYTES = 8
 _application_folders: dict[str, OwnedFolder] = {}
+_temporary_pins: ContextVar[ExitStack | None] = ContextVar("temporary_pins", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,6 +71,8 @@ def pin(rows: DataFrame, **metrics: Column) -> Pinned:
     would square on every turn.
     """
     folder = scratch_folder(rows.sparkSession, "pinned")
+    if cleanup := _temporary_pins.get():
+        cleanup.enter_context(folder)
     observation = Observation()
     rows.observe(
         observation,
@@ -80,6 +85,14 @@ def pin(rows: DataFrame, **metrics: Column) -> Pinned:
     return Pinned(stored, measured.pop("_count"), measured.pop("_bytes"), measured, folder)
 
 
+@contextmanager
+def temporary_pins() -> Iterator[None]:
+    """On leaving, remove what this thread pinned meanwhile, so that a job that runs for months leaves no litter."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_temporary_pins.reset, _temporary_pins.set(cleanup))
+        yield
+
+
 def row_bytes(schema: StructType) -> Column:
     """About how many bytes the row takes in memory."""
     sizes = [F.lit(_FIELD_BYTES * (len(schema) + 1)).cast("long")]

@@ -11,7 +11,7 @@ visible, together with any other tables of the same change:
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -155,7 +155,7 @@ class TableStore:
                 self.schema.table(name).point_at(self._select_sql(shown[name]))
 
     def current(self) -> Version:
-        """The latest version. Hold on to it to read several tables as of the same change."""
+        """The latest version, found in growing steps from the last one seen instead of by listing them all."""
         number, step = self._latest.number, 1
         while step:
             if (self._versions / _entry_name(number + step)).exists():
@@ -167,6 +167,7 @@ class TableStore:
         return self._latest
 
     def version(self, number: int) -> Version:
+        """The tables as the numbered change left them."""
         text = self._versions.read_entry(_entry_name(number))
         if text is None:
             raise MissingTableError(f"{self._root.path} has no version {number}")
@@ -174,23 +175,25 @@ class TableStore:
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """A table as it is now, or as it was in an earlier version."""
-        snapshot = (self.current() if version is None else self.version(version)).table(name)
-        if not snapshot.exists:
-            raise MissingTableError(f"{self._root.path} has no table {name}")
-        return self.scan(snapshot)
+        return self.read_together([name], version)[0]
+
+    def read_together(self, names: Sequence[str], version: int | None = None) -> list[DataFrame]:
+        """Several tables as of one and the same version, whatever is published meanwhile."""
+        chosen = self.current() if version is None else self.version(version)
+        if missing := [name for name in names if not chosen.table(name).exists]:
+            raise MissingTableError(f"{self._root.path} has no table {', '.join(missing)}")
+        return [self.scan(chosen.table(name)) for name in names]
 
-    def scan(self, snapshot: Snapshot) -> DataFrame:
-        """The rows of a snapshot, published or not."""
+    def scan(self, snapshot: Snapshot, with_layout: bool = False) -> DataFrame:
+        """The rows of a snapshot, published or not. `with_layout` includes a hidden partition column."""
         if not snapshot.parts:
             rows = report_frame(self.spark, [], snapshot.schema)
         elif snapshot.partition_by:
             schema = StructType([*snapshot.schema, StructField(_WRITE, StringType())])
-            rows = self.spark.read.schema(schema).option("basePath", self._data.path).parquet(
-                *self.paths(snapshot)
-            )
+            rows = self.spark.read.schema(schema).option("basePath", self._data.path).parquet(*self.paths(snapshot))
         else:
             rows = self.spark.read.schema(snapshot.schema).parquet(*self.paths(snapshot))
-        return rows.select(*map(column, snapshot.columns))
+        return rows.select(*map(column, snapshot.schema.names if with_layout else snapshot.columns))
 
     def paths(self, snapshot: Snapshot) -> list[str]:
         """The plain Parquet folders of a snapshot, for tools that know nothing of versions."""
@@ -220,7 +223,8 @@ class TableStore:
         stored = self.spark.read.schema(schema).parquet(folder.path)
         if partition_by is None:
             return (Part(folder.name, stored.count()),)
-        sizes = dict(stored.groupBy(column(partition_by).cast("string")).count().collect())
+        counts = stored.groupBy(column(partition_by).alias("partition")).count()
+        sizes = dict(counts.select(F.col("partition").cast("string"), "count").collect())
         if None in sizes:
             raise ValueError(f"{sizes[None]} rows have no {partition_by}")
         return tuple(

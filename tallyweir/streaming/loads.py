@@ -6,15 +6,15 @@ state is therefore kept in the stored tables, of which a micro-batch reads only
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyweir.operators.bitmaps import divide_by_ids
 from tallyweir.operators.derive import derive
-from tallyweir.operators.lookup import null_safe_join
+from tallyweir.plans.compaction import compact
 from tallyweir.plans.incremental import ID_BUCKETS, upsert_latest
 from tallyweir.records import LINE_KEY, RECORD_COLUMNS
 from tallyweir.sources.buckets import Buckets
@@ -24,7 +24,7 @@ from tallyweir.streaming.sinks import apply_deliveries
 
 UNIQUE_TABLE = "unique_records"
 
-DAY_BUCKETS = Buckets(span=7)
+WEEK_BUCKETS = Buckets("unix_date(date(timestamp))", span=7)
 
 
 def transform_and_load(
@@ -45,7 +45,9 @@ def transform_and_load(
     ]
 
 
-def keep_latest(stream: DataFrame, store: TableStore, checkpoint: str, buckets: Buckets = ID_BUCKETS) -> DataStreamWriter:
+def keep_latest(
+    stream: DataFrame, store: TableStore, checkpoint: str, buckets: Buckets = ID_BUCKETS
+) -> DataStreamWriter:
     """Keep each id's latest row, so that an older row read late never replaces a newer one."""
 
     def merge(rows: DataFrame, delivery: Delivery) -> None:
@@ -54,32 +56,33 @@ def keep_latest(stream: DataFrame, store: TableStore, checkpoint: str, buckets:
     return apply_deliveries(stream, merge, checkpoint)
 
 
-def deduplicate(stream: DataFrame, store: TableStore, checkpoint: str, buckets: Buckets = DAY_BUCKETS) -> DataStreamWriter:
+def deduplicate(
+    stream: DataFrame, store: TableStore, checkpoint: str, buckets: Buckets = WEEK_BUCKETS
+) -> DataStreamWriter:
     """Append each record once, however long after the first its copies come."""
 
-    def append_unseen(rows: DataFrame, delivery: Delivery) -> None:
+    def append_unseen(records: DataFrame, delivery: Delivery) -> None:
         base = store.current()
         seen = base.table(UNIQUE_TABLE)
         if not seen.has_applied(delivery):
-            unseen = write_unseen(rows, seen, store, buckets)
+            unseen = write_unseen(records, seen, store, buckets)
             store.publish({UNIQUE_TABLE: seen + unseen}, "append", based_on=base, delivery=delivery)
+            compact(store, UNIQUE_TABLE)
 
     return apply_deliveries(stream.select(*RECORD_COLUMNS), append_unseen, checkpoint)
 
 
-def write_unseen(
-    rows: DataFrame, seen: Snapshot, store: TableStore, buckets: Buckets, columns: Sequence[str] = RECORD_COLUMNS
-) -> Snapshot:
-    """Write the different records that `seen` does not hold yet, in `buckets` of days.
+def write_unseen(records: DataFrame, seen: Snapshot, store: TableStore, buckets: Buckets) -> Snapshot:
+    """Write the different records that `seen` does not hold yet.
 
-    Copies share their timestamp, so only the days of the given rows have to be searched.
+    Copies share their bucket and their id. So only the buckets of the given records are read, and
+    only the stored records with one of their ids join them in the one shuffle.
     """
-    records = rows.select(*columns).distinct()
-    if seen.parts:
-        same_days, _ = seen.divide(buckets.touched(rows, _day_number()))
-        records = null_safe_join(records, store.scan(same_days), columns, "anti")
-    return store.write(buckets.assign(records, _day_number()).hint("rebalance", buckets.column), buckets.column)
-
-
-def _day_number() -> Column:
-    return F.unix_date(F.col("timestamp").cast("date"))
+    touched = buckets.touched(records)
+    nearby, _ = seen.divide(touched)
+    candidates = records.withColumn("_is_new", F.lit(True))
+    if nearby.parts:
+        same_ids, _ = divide_by_ids(store.scan(nearby), records)
+        candidates = candidates.unionByName(same_ids.withColumn("_is_new", F.lit(False)))
+    different = candidates.groupBy(*records.columns).agg(F.every("_is_new").alias("_is_new"))
+    return buckets.write(different.where("_is_new").drop("_is_new"), store, touched)

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyweir.functions.columns import flag, nulls_in_row
-from tallyweir.functions.numbers import bit_of, finite, quotient, total, word_of
+from tallyweir.functions.columns import nulls_in_row
+from tallyweir.functions.numbers import finite, total
 from tallyweir.functions.score import ALERT_THRESHOLD, score_columns
-from tallyweir.functions.times import hour_start, seconds_between, wall_time
-from tallyweir.operators.completeness import batch_completion
+from tallyweir.functions.times import hour_start
+from tallyweir.operators.activity import activity_periods
+from tallyweir.operators.completeness import batch_completion, pack_arrivals
 from tallyweir.operators.derive import with_band
 from tallyweir.operators.scoring import COUNTS
 from tallyweir.operators.summaries import group_summary
+from tallyweir.plans.compaction import compact
 from tallyweir.plans.environment import SUMMARY_TABLE
-from tallyweir.records import RECORD_COLUMNS
+from tallyweir.records import ARRIVAL_ORDER, RECORD_COLUMNS
 from tallyweir.sources.buckets import Buckets
+from tallyweir.sources.frames import union
 from tallyweir.sources.store import TableStore
 from tallyweir.sources.versions import Delivery
-from tallyweir.streaming.loads import DAY_BUCKETS, write_unseen
-from tallyweir.streaming.sinks import apply_deliveries, replace_on_change
+from tallyweir.streaming.loads import WEEK_BUCKETS, write_unseen
+from tallyweir.streaming.sinks import apply_deliveries, overwrite_on_change
 
 HOURLY_TABLE = "hourly_quality"
 SCORED_RECORDS_TABLE = "scored_records"
@@ -30,13 +33,13 @@ BATCH_STATE_TABLE = "batch_state"
 BATCH_ARRIVALS_TABLE = "batch_arrivals"
 ACTIVITY_TABLE = "feed_activity"
 
-BATCH_BUCKETS = Buckets(span=1 << 20)
+BATCH_BUCKETS = Buckets("batch_id", span=1 << 20)
 
 
 def keep_summary(stream: DataFrame, store: TableStore, checkpoint: str) -> DataStreamWriter:
     """Keep the summary per category and band. Only finite values enter it, as one NaN would stay for good."""
     summary = group_summary(with_band(stream), value=finite("value"))
-    return replace_on_change(summary, lambda rows: store.overwrite(SUMMARY_TABLE, rows), checkpoint)
+    return overwrite_on_change(summary, store, SUMMARY_TABLE, checkpoint)
 
 
 def score_hours(
@@ -44,36 +47,40 @@ def score_hours(
     store: TableStore,
     checkpoint: str,
     threshold: float = ALERT_THRESHOLD,
-    buckets: Buckets = DAY_BUCKETS,
+    buckets: Buckets = WEEK_BUCKETS,
 ) -> DataStreamWriter:
-    """Keep the quality score of each hour of event time; rows without a time share one report.
+    """Keep the quality score of each hour of event time; rows without a time share one report."""
 
-    Every arriving row is first counted as a copy, and every record not seen before takes one off
-    again. The counts of a micro-batch can then simply be added to the stored ones.
-    """
-    hour = hour_start("timestamp").alias("window_start")
-
-    def update(rows: DataFrame, delivery: Delivery) -> None:
+    def update(records: DataFrame, delivery: Delivery) -> None:
         base = store.current()
         reports, seen = base.table(HOURLY_TABLE), base.table(SCORED_RECORDS_TABLE)
         if reports.has_applied(delivery):
             return
-        unseen = write_unseen(rows, seen, store, buckets)
-        changes = rows.select(
-            hour,
-            F.lit(1).alias("total_records"),
-            nulls_in_row(RECORD_COLUMNS).alias("null_cells"),
-            F.lit(1).alias("duplicate_count"),
-        ).unionByName(store.scan(unseen).select(hour, F.lit(-1).alias("duplicate_count")), allowMissingColumns=True)
+        unseen = write_unseen(records, seen, store, buckets)
+        counts = _hourly_changes(records, store.scan(unseen))
         if reports.exists:
-            changes = changes.unionByName(store.scan(reports).select(*changes.columns))
-        counted = changes.groupBy("window_start").agg(*(total(name).alias(name) for name in COUNTS))
-        scored = store.write(counted.withColumns(score_columns(len(RECORD_COLUMNS), threshold)))
-        store.publish({HOURLY_TABLE: scored, SCORED_RECORDS_TABLE: seen + unseen}, "refresh", based_on=base, delivery=delivery)
+            counts = union([counts, store.scan(reports)])
+        summed = counts.groupBy("window_start").agg(*(total(name).alias(name) for name in COUNTS))
+        scored = store.write(summed.withColumns(score_columns(len(RECORD_COLUMNS), threshold)))
+        changes = {HOURLY_TABLE: scored, SCORED_RECORDS_TABLE: seen + unseen}
+        store.publish(changes, "refresh", based_on=base, delivery=delivery)
+        compact(store, SCORED_RECORDS_TABLE)
 
     return apply_deliveries(stream.select(*RECORD_COLUMNS), update, checkpoint)
 
 
+def _hourly_changes(arrived: DataFrame, unseen: DataFrame) -> DataFrame:
+    """What to add to the hours' counts: each arrived row is taken for a copy, and each unseen record takes one off."""
+    hour = hour_start("timestamp").alias("window_start")
+    as_copies = arrived.select(
+        hour,
+        F.lit(1).alias("total_records"),
+        nulls_in_row(RECORD_COLUMNS).alias("null_cells"),
+        F.lit(1).alias("duplicate_count"),
+    )
+    return union([as_copies, unseen.select(hour, F.lit(-1).alias("duplicate_count"))])
+
+
 def track_batches(
     lines: DataFrame, manifests: DataFrame, store: TableStore, checkpoint: str, buckets: Buckets = BATCH_BUCKETS
 ) -> DataStreamWriter:
@@ -82,27 +89,20 @@ def track_batches(
     A stream-to-stream join would hold every row in state for ever. Instead both streams are logged
     in one table, lines as bitmaps, and the state of the buckets that they touch is worked out anew.
     """
-    events = lines.select("batch_id", "line_no", "ingested_at").unionByName(
-        manifests.select("batch_id", "sent_at", "declared_rows"), allowMissingColumns=True
-    )
+    events = union([lines.select(*ARRIVAL_ORDER), manifests.select("batch_id", "sent_at", "declared_rows")])
 
     def update(rows: DataFrame, delivery: Delivery) -> None:
         base = store.current()
         if base.table(BATCH_STATE_TABLE).has_applied(delivery):
             return
-        packed = rows.groupBy("batch_id", "sent_at", "declared_rows", "ingested_at", word_of("line_no").alias("word"))
-        added = write_in_buckets(packed.agg(F.bit_or(bit_of("line_no")).alias("bits")))
-        touched = [part.partition for part in added.parts]
-        arrivals = base.table(BATCH_ARRIVALS_TABLE) + added
-
-        known, is_manifest = store.scan(arrivals.divide(touched)[0]), F.col("sent_at").isNotNull()
-        announced = known.where(is_manifest).select("batch_id", "sent_at", "declared_rows").distinct()
-        _, settled = base.table(BATCH_STATE_TABLE).divide(touched)
-        state = settled + write_in_buckets(batch_completion(known.where(~is_manifest), announced))
-        store.publish({BATCH_STATE_TABLE: state, BATCH_ARRIVALS_TABLE: arrivals}, "refresh", based_on=base, delivery=delivery)
-
-    def write_in_buckets(rows: DataFrame):
-        return store.write(buckets.assign(rows, "batch_id").hint("rebalance", buckets.column), buckets.column)
+        touched = buckets.touched(rows)
+        arrivals = base.table(BATCH_ARRIVALS_TABLE) + buckets.write(pack_arrivals(rows), store, touched)
+        nearby, _ = arrivals.divide(touched)
+        _, untouched = base.table(BATCH_STATE_TABLE).divide(touched)
+        refreshed = buckets.write(batch_completion(store.scan(nearby), row_count=nearby.rows), store, touched)
+        changes = {BATCH_STATE_TABLE: untouched + refreshed, BATCH_ARRIVALS_TABLE: arrivals}
+        store.publish(changes, "refresh", based_on=base, delivery=delivery)
+        compact(store, BATCH_ARRIVALS_TABLE)
 
     return apply_deliveries(events, update, checkpoint)
 
@@ -110,38 +110,13 @@ def track_batches(
 def track_activity(
     stream: DataFrame, store: TableStore, checkpoint: str, longest_pause: timedelta = timedelta(hours=1)
 ) -> DataStreamWriter:
-    """Keep each feed's periods of activity, in which no row follows the one before by more than the pause.
+    """Keep each feed's `activity_periods`. The stored periods are all the state that this needs."""
 
-    Rows within one time slot as long as the pause always share a period, so the stream's state is a
-    line per feed and slot. Session windows would send all rows of the busiest feed to one task.
-    """
-    slot = quotient(F.col("ingested_at") - wall_time(datetime.min), longest_pause)
-    slots = (
-        stream.where(F.col("feed_id").isNotNull())
-        .groupBy("feed_id", slot.alias("slot"))
-        .agg(
-            F.min("ingested_at").alias("started_at"),
-            F.max("ingested_at").alias("ended_at"),
-            F.count("*").alias("record_count"),
-            F.count_if(F.col("value").isNull()).alias("null_values"),
-        )
-    )
-    return replace_on_change(slots, lambda rows: store.overwrite(ACTIVITY_TABLE, _periods(rows, longest_pause)), checkpoint)
-
-
-def _periods(slots: DataFrame, longest_pause: timedelta) -> DataFrame:
-    in_order = Window.partitionBy("feed_id").orderBy("slot")
-    paused = slots.withColumn("pause", seconds_between(F.lag("ended_at").over(in_order), "started_at"))
-    is_silence = flag(F.col("pause") > longest_pause.total_seconds())
-    return (
-        paused.withColumn("period", F.count_if(is_silence).over(in_order))
-        .groupBy("feed_id", "period")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("record_count").alias("record_count"),
-            F.sum("null_values").alias("null_values"),
-            F.max(F.when(is_silence, F.col("pause"))).alias("silence_seconds"),
-        )
-        .drop("period")
-    )
+    def update(rows: DataFrame, delivery: Delivery) -> None:
+        base = store.current()
+        stored = base.table(ACTIVITY_TABLE)
+        if not stored.has_applied(delivery):
+            periods = activity_periods(rows, longest_pause, store.scan(stored) if stored.exists else None)
+            store.publish({ACTIVITY_TABLE: store.write(periods)}, "refresh", based_on=base, delivery=delivery)
+
+    return apply_deliveries(stream.select("feed_id", "value", "ingested_at"), update, checkpoint)

@@ -12,12 +12,16 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyweir.sources.scratch import temporary_pins
+from tallyweir.sources.store import TableStore
 from tallyweir.sources.versions import Delivery
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
-def apply_deliveries(stream: DataFrame, apply: Callable[[DataFrame, Delivery], None], checkpoint: str) -> DataStreamWriter:
+def apply_deliveries(
+    stream: DataFrame, apply: Callable[[DataFrame, Delivery], None], checkpoint: str
+) -> DataStreamWriter:
     """Hand each micro-batch to a job that records its `Delivery` in the version that it publishes.
 
     After a crash Spark repeats the last micro-batch under the same number, and the job passes over
@@ -25,6 +29,7 @@ def apply_deliveries(stream: DataFrame, apply: Callable[[DataFrame, Delivery], N
     not mistaken for a repeat.
     """
 
+    @temporary_pins()
     def apply_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         apply(rows, Delivery(f"stream {query_id or checkpoint}", number))
@@ -32,10 +37,13 @@ def apply_deliveries(stream: DataFrame, apply: Callable[[DataFrame, Delivery], N
     return stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
 
 
-def replace_on_change(totals: DataFrame, replace: Callable[[DataFrame], object], checkpoint: str) -> DataStreamWriter:
-    """Hand a streaming aggregate's whole state to a job that overwrites with it, so repeats do no harm."""
-    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: replace(rows))
-    return writer.option("checkpointLocation", checkpoint)
+def overwrite_on_change(totals: DataFrame, store: TableStore, name: str, checkpoint: str) -> DataStreamWriter:
+    """Overwrite a table with a streaming aggregate's whole state after each micro-batch, so repeats do no harm."""
+
+    def overwrite(rows: DataFrame, _: int) -> None:
+        store.overwrite(name, rows.hint("rebalance"))
+
+    return totals.writeStream.outputMode("complete").foreachBatch(overwrite).option("checkpointLocation", checkpoint)
 
 
 def catch_up(*writers: DataStreamWriter) -> None:

@@ -44,6 +44,8 @@ def crowded_spark(spark):
     session.conf.set(settings.HOT_GROUP_ROWS, "5")
     session.conf.set(settings.BROADCAST_BYTES, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 
@@ -77,4 +79,5 @@ def store(spark, tmp_path) -> TableStore:
 def environment(spark, tmp_path):
     made = Environment(spark, str(tmp_path / "environments"), schema_prefix=f"test_{uuid4().hex}_")
     yield made
-    made.schema.drop(with_tables=True)
+    for schema in (made.schema, made.streamed.schema):
+        schema.drop(with_tables=True)

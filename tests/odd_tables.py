@@ -40,7 +40,10 @@ TIME_TEXTS = [
     *["0001-01-01 00:00:00", "1582-10-10 12:00:00", "2025-01-01 24:00:00", "2025-01-01 23:59:60", "2025-1-1 1:1:1"],
     *["2025-01-01 10:00:00Z", "2025-01-01 10:00:00.5", "2025-01-01t10:00:00", "2025-13-01 00:00:00"],
 ]
-VALUE_TEXTS = ["1.5", "-0", "+2E-3", ".5", "5.", "1,5", "NaN", "inf", "1e999", "1e-999", "1d", "0x1p3", "1\n", "9" * 400]
+VALUE_TEXTS = [
+    *["1.5", "-0", "+2E-3", ".5", "5.", "1,5", "NaN", "inf"],
+    *["1e999", "1e-999", "1d", "0x1p3", "1\n", "9" * 400],
+]
 
 
 class _Dice(random.Random):
@@ -50,6 +53,9 @@ class _Dice(random.Random):
     def or_null(self, value, chance=0.1):
         return None if self.random() < chance else value
 
+    def key(self):
+        return self.pick(-1, -1, None, self.choice(EXTREME_IDS), self.randrange(200), self.randrange(200))
+
     def time(self):
         ordinary = datetime(2025, 1, 15) + timedelta(minutes=self.randrange(40 * 24 * 60))
         return self.choice(TIMES) if self.random() < 0.3 else ordinary
@@ -114,12 +120,16 @@ def _raw(dice):
         landed = dice.time()
         for place, record in enumerate(records, start=1):
             delivery = {"feed_id": feed_id, "batch_id": batch_id, "line_no": place * 13}
-            arrival = {"ingested_at": dice.pick(landed, landed, dice.time()), "note": dice.or_null(dice.choice(CATEGORIES), 0.8)}
+            arrival = {
+                "ingested_at": dice.pick(landed, landed, dice.time()),
+                "note": dice.or_null(dice.choice(CATEGORIES), 0.8),
+            }
             rows.append(record | delivery | arrival)
 
     for batch_id in range(60):
-        keys = [dice.pick(-1, -1, None, dice.choice(EXTREME_IDS), dice.randrange(200), dice.randrange(200)) for _ in range(9)]
-        add_batch(batch_id, dice.pick(1, 1, 2, 3, 4, None), [dice.record(key, 0.1) for key in keys[: dice.randint(1, 9)]])
+        keys = [dice.key() for _ in range(9)]
+        feed_id = dice.pick(1, 1, 2, 3, 4, None)
+        add_batch(batch_id, feed_id, [dice.record(key, 0.1) for key in keys[: dice.randint(1, 9)]])
     days = [datetime(2025, 1, 28) + timedelta(hours=3 * step) for step in range(70)]
     # Feed 5 is stuck on one value but for a last spike, and feed 6 grows so fast that clipping never settles.
     add_batch(60, 5, [{"id": 7, "timestamp": day, "value": 0.1 if day < days[-1] else 0.2} for day in days])
@@ -131,7 +141,8 @@ def _raw(dice):
 
 def _manifest(dice, batch_id):
     declared = dice.pick(None, -1, 0, *range(1, 10))
-    return {"batch_id": batch_id, "sent_at": dice.time(), "declared_rows": declared, "rejected": dice.pick(None, True, False)}
+    sent_at, rejected = dice.time(), dice.pick(None, True, False)
+    return {"batch_id": batch_id, "sent_at": sent_at, "declared_rows": declared, "rejected": rejected}
 
 
 def _feed(dice, feed_id):
@@ -176,8 +187,10 @@ def _wide(dice):
         # m22 varies only on rows that lack m20, so it is constant beside m20.
         measures |= {"m20": None, "m22": dice.gauss(1e6, 1e5)} if key % 5 == 0 else {"m22": 0.3}
         origin = dice.pick(None, {"site": None, "rack": None}, {"site": "", "rack": 0})
-        rows.append(dice.record(key, 0.1) | measures | {"origin": origin, "tags": dice.pick(None, [], [None], ["a", "b"])})
-    changes = [{}, {}, {"value": 0.0}, {"value": -0.0}, {"tags": None}, {"tags": []}, {"tags": ["b", "a"]}, {"origin": None}]
+        record = dice.record(key, 0.1)
+        rows.append(record | measures | {"origin": origin, "tags": dice.pick(None, [], [None], ["a", "b"])})
+    other_tags = [{"tags": None}, {"tags": []}, {"tags": ["b", "a"]}]
+    changes = [{}, {}, {"value": 0.0}, {"value": -0.0}, *other_tags, {"origin": None}]
     return rows + [dice.choice(rows[:4]) | dice.choice(changes) | {"id": -key} for key in range(1, 60)]
 
 

@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tallyweir.cli import main
 from tallyweir.plans.environment import MAIN_TABLE
+from tallyweir.plans.incremental import LATEST_TABLE
 from tallyweir.plans.monitor import REPORTS_TABLE
+from tallyweir.plans.rule_gate import RULE_RESULTS_TABLE
+
 
+@pytest.fixture
+def place(environment, tmp_path):
+    """The arguments that name the test's environment."""
+    return ["--root", f"{tmp_path}/environments", "--schema-prefix", environment.schema.name.removesuffix("dev")]
 
-def test_two_days_of_processing_a_restore_and_the_monitor(spark, environment, tmp_path, capsys):
-    place = ["--root", f"{tmp_path}/environments", "--schema-prefix", environment.schema.name.removesuffix("dev")]
+
+def test_two_days_of_processing_a_restore_and_the_monitor(spark, place, environment, capsys):
     assert main(["process", *place, "--rows", "10", "--run-date", "2025-03-01"], spark) == 0
     assert main(["process", *place, "--rows", "20", "--run-date", "2025-03-02"], spark) == 0
     assert main(["restore", *place, "0"], spark) == 0
     assert main(["history", *place, MAIN_TABLE], spark) == 0
     assert "restore" in capsys.readouterr().out
 
+    assert main(["superseded", *place, "--keep-versions", "1"], spark) == 0
+    superseded, tables = set(capsys.readouterr().out.split()), environment.tables
+    assert len(superseded) == 4 and superseded >= set(tables.paths(tables.version(1).table(MAIN_TABLE)))
+
     environment.schema.drop(with_tables=True)
     assert main(["monitor", *place], spark) == 0
     assert environment.reports.read(REPORTS_TABLE).select("used_fallback", "total_records").collect() == [(False, 10)]
@@ -28,3 +41,20 @@ def test_bad_data_gives_a_failing_exit_status(spark, odd_dir):
 def test_a_query_can_write_its_whole_result(spark, odd_dir, tmp_path):
     assert main(["query", "null_profile", str(odd_dir), "--output", f"{tmp_path}/profile"], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 32
+
+
+def test_a_stream_fills_a_table_that_the_catalog_shows(spark, place, environment, odd_dir, tmp_path):
+    rows = spark.read.parquet(f"{odd_dir}/raw_records.parquet")
+    rows.write.parquet(f"{tmp_path}/landing")
+    assert main(["stream", *place, "latest", f"{tmp_path}/landing"], spark) == 0
+    latest = environment.streamed.schema.table(LATEST_TABLE).read()
+    assert latest.count() == rows.select("id").dropna().distinct().count()
+
+
+def test_only_a_failed_rule_fails_the_command_and_results_are_kept(spark, place, environment, odd_dir, tmp_path):
+    source, rules = f"{odd_dir}/raw_records.parquet", spark.read.parquet(f"{odd_dir}/quality_rules.parquet")
+    null_rules = rules.where("rule_type = 'not_null'")
+    null_rules.where("severity = 'warn'").write.parquet(f"{tmp_path}/mild")
+    null_rules.write.parquet(f"{tmp_path}/strict")
+    assert [main(["rules", *place, source, f"{tmp_path}/{name}"], spark) for name in ("mild", "strict")] == [0, 1]
+    assert environment.reports.read(RULE_RESULTS_TABLE).count() == null_rules.count()

@@ -55,7 +55,8 @@ def test_the_weekend_runs_from_midnight_to_midnight(evaluate):
 @pytest.mark.parametrize("decimals", [0, 2, 5])
 def test_rounding_follows_the_written_number_on_and_beside_every_half(evaluate, decimals):
     dice = random.Random(decimals)
-    halves = [float((Decimal(dice.randrange(10**digits)) + Decimal("0.5")).scaleb(-decimals)) for digits in range(15) for _ in range(40)]
+    wholes = [dice.randrange(10**digits) for digits in range(15) for _ in range(40)]
+    halves = [float((whole + Decimal("0.5")).scaleb(-decimals)) for whole in wholes]
     beside = [math.nextafter(half, side) for half in halves for side in (0, math.inf)]
     cells = [sign * cell for cell in [*halves, *beside, 0.29, 5e-324, 1e300] for sign in (1, -1)]
     step, wide = Decimal(1).scaleb(-decimals), Context(prec=400)

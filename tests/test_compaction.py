@@ -1,0 +1,34 @@
+"""Buckets and compaction keep the number of files down without changing what readers get."""
+
+from __future__ import annotations
+
+from tallyweir.plans.compaction import compact
+from tallyweir.sources.buckets import Buckets
+from tallyweir.sources.versions import Delivery
+from tests.comparing import assert_rows
+
+
+def test_only_small_parts_of_crowded_partitions_are_merged(frame, store):
+    buckets, deliveries = Buckets("id", span=10), [[1, 11, None], [2, None], [3, 4, 5], [6]]
+    for number, ids in enumerate(deliveries):
+        rows, base = frame("id long", [(key,) for key in ids]), store.current()
+        added = buckets.write(rows, store, buckets.touched(rows))
+        store.publish({"ids": base.table("ids") + added}, based_on=base, delivery=Delivery("feed", number))
+    before = store.current().table("ids")
+
+    assert compact(store, "ids", min_parts=3, small_rows=3) == 3
+    after = store.current().table("ids")
+    assert [(part.partition, part.rows) for part in set(after.parts) - set(before.parts)] == [("0", 3)]
+    assert after.has_applied(Delivery("feed", 3))
+    assert_rows(store.read("ids"), [(key,) for ids in deliveries for key in ids])
+
+
+def test_nothing_to_merge_publishes_nothing(spark, store):
+    assert compact(store, "absent", min_parts=1) == 0
+    version = store.overwrite("ids", spark.range(3))
+    assert compact(store, "ids", min_parts=1) == 0 and store.current() == version
+
+
+def test_rows_for_many_buckets_are_gathered_into_one_file_each(spark, store):
+    rows, buckets = spark.range(200).repartition(4), Buckets("id", span=10)
+    assert len(store.scan(buckets.write(rows, store, buckets.touched(rows))).inputFiles()) == 20

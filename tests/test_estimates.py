@@ -35,7 +35,8 @@ def test_quantiles_are_values_of_the_feed_near_their_place(spark, folder):
     statement = "SELECT feed_id, list(value ORDER BY value) FROM raw_records WHERE isfinite(value) GROUP BY ALL"
     feeds = dict(duckdb_over(folder).sql(statement).fetchall())
     found = estimates.approx_value_quantiles(spark, folder).collect()
-    assert_rows([line[:3] for line in found], [(feed, percent, len(feeds[feed])) for feed in feeds for percent in (1, 25, 50, 75, 99)])
+    expected = [(feed, percent, len(feeds[feed])) for feed in feeds for percent in (1, 25, 50, 75, 99)]
+    assert_rows([line[:3] for line in found], expected)
     for feed, percent, count, value in found:
         places = range(bisect_left(feeds[feed], value) + 1, bisect_right(feeds[feed], value) + 1)
         assert any(abs(place - count * percent / 100) <= count / 1000 + 1 for place in places)

@@ -20,7 +20,9 @@ def writes(frame):
     inputs |= {"ring0": ["ring2", "t5"], "ring1": ["ring0"], "ring2": ["ring1"], "after": ["ring1"]}
     inputs |= {"loop0": ["loop2"], "loop1": ["loop0"], "loop2": ["loop1"]}
     rows = [(1, name, read, datetime(2025, 1, 1), name not in ("t0", "side")) for name, read in inputs.items()]
-    schema = "write_id long, target_table string, input_tables array<string>, written_at timestamp_ntz, succeeded boolean"
+    schema = (
+        "write_id long, target_table string, input_tables array<string>, written_at timestamp_ntz, succeeded boolean"
+    )
     return frame(schema, rows)
 
 

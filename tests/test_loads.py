@@ -59,21 +59,26 @@ def test_unreadable_lines_keep_their_original_text(frame, store):
     schema = "line_id long, id string, timestamp string, value string, category string"
     ingest.ingest_text(frame(schema, [(1, " 7", "", "1.5", "a "), (2, " 8", None, "1,5", "")]), store)
     assert_rows(store.read(ingest.TYPED_TABLE), [(1, 7, None, 1.5, "a")])
-    assert_rows(store.read(ingest.UNREADABLE_TABLE).select("delivered.*", "bad_columns"), [(" 8", None, "1,5", "", "value")])
+    unreadable = store.read(ingest.UNREADABLE_TABLE).select("delivered.*", "bad_columns")
+    assert_rows(unreadable, [(" 8", None, "1,5", "", "value")])
 
 
 def test_staging_is_not_replaced_if_the_stored_totals_differ(spark, lines, tmp_path, monkeypatch):
     staging = Folder(spark, str(tmp_path))
     ingest.stage_feeds(lines((1, 1.0, 1)), staging)
     write = TableStore.write
-    monkeypatch.setattr(TableStore, "write", lambda store, rows, by: write(store, rows.withColumn("note", F.lit("")), by))
+
+    def write_without_notes(store, rows, partition_by):
+        return write(store, rows.withColumn("note", F.lit("")), partition_by)
+
+    monkeypatch.setattr(TableStore, "write", write_without_notes)
     with pytest.raises(VerificationError, match="2025-02-02"):
         ingest.stage_feeds(lines((2, 2.0, 2)), staging)
     assert_rows(staging.read().select("id", "ingest_date"), [(1, date(2025, 2, 1))])
 
 
 def test_an_upsert_rewrites_only_its_buckets_and_sets_keyless_rows_aside_once(lines, store):
-    def upsert(name, *triples, buckets=Buckets(span=10)):
+    def upsert(name, *triples, buckets=Buckets("id", span=10)):
         incremental.upsert_latest(lines(*triples), store, Delivery(name), buckets)
         return {part.partition: part.folder for part in store.current().table(incremental.LATEST_TABLE).parts}
 
@@ -86,7 +91,7 @@ def test_an_upsert_rewrites_only_its_buckets_and_sets_keyless_rows_aside_once(li
     assert_rows(latest, [(1, 1.0, 5, 1), (11, 1.0, 4, 2), (12, None, 5, 2)])
     assert store.current().table(incremental.KEYLESS_TABLE).rows == 1
     with pytest.raises(SchemaMismatchError):
-        upsert("third", (1, 1.0, 7), buckets=Buckets(span=5))
+        upsert("third", (1, 1.0, 7), buckets=Buckets("id", span=5))
 
 
 def test_a_merge_reports_its_changes_and_a_repeat_publishes_nothing(lines, store):

@@ -64,7 +64,8 @@ def test_imputation_halves_the_error_on_held_out_rows(spark, sample_dir):
 
 def test_spikes_and_gaps_do_not_bend_the_imputation(frame):
     good = [(3.0 * step, float(step), 0.1, None) for step in range(300)]
-    rows = frame("value double, a double, b double, c double", [*good, (1e300, 150.0, 0.1, None), (450.0, -1e300, np.nan, None)])
+    spikes = [(1e300, 150.0, 0.1, None), (450.0, -1e300, np.nan, None)]
+    rows = frame("value double, a double, b double, c double", good + spikes)
     model = ValueModel.fit(rows, ["a", "b", "c"])
     assert list(model.weights) == ["a"] and model.median_error(rows) < 15
     assert np.isfinite([line.predicted_value for line in model.fill(rows).collect()]).all()
@@ -104,7 +105,8 @@ def test_joint_scores_are_mahalanobis_distances(spark, request, tables):
     readings = wide[list(learned.MEASURES[:16])].to_numpy()
     complete = readings[np.isfinite(readings).all(axis=1)]
     inverse = np.linalg.inv(np.cov(complete.T))
-    scores = [float(line @ inverse @ line) if np.isfinite(line).all() else None for line in readings - complete.mean(axis=0)]
+    offsets = readings - complete.mean(axis=0)
+    scores = [float(line @ inverse @ line) if np.isfinite(line).all() else None for line in offsets]
     expected = [(key, score, score is not None and score > 39.25) for key, score in zip(wide.id.tolist(), scores)]
     assert_rows(learned.multivariate_outlier_scores(spark, str(folder)), expected)
 
@@ -146,7 +148,8 @@ def test_suggested_rules_hold_as_claimed_when_they_are_checked(spark, request, t
 
     accepted = accepted_rows(read_table(spark, folder, "raw_records"), read_table(spark, folder, "feed_batches"))
     checked = check_rules(accepted, report_frame(spark, lines, suggested.schema))
-    claimed = [(line.rule_id, line.checked_rows, line.violations, "warned" if line.violations else "passed") for line in lines]
+    status = {"fail": "passed", "warn": "warned"}
+    claimed = [(line.rule_id, line.checked_rows, line.violations, status[line.severity]) for line in lines]
     assert_rows(checked, claimed)
 
 

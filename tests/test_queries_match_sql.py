@@ -21,11 +21,16 @@ ROUTED_BY_SIZE = [
     "feed_freshness",
     "feed_range_check",
     "id_gaps",
+    "incremental_upsert",
+    "iterative_outlier_clipping",
     "key_conflicts",
     "lineage_failure_impact",
+    "lineage_rebuild_order",
     "quartile_outliers",
     "record_version_history",
     "rule_table_checks",
+    "stream_batch_completion",
+    "stream_deduplicate",
     "summary_rollup",
     "table_write_history",
     "top_values_per_feed",

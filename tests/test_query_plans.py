@@ -8,18 +8,19 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tallyweir.operators.changes import version_history
 from tallyweir.operators.derive import derive
 from tallyweir.operators.gates import rows_with_nulls
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.scoring import quality_report
-from tallyweir.queries import logs, outliers, profiles
+from tallyweir.queries import learned, logs, outliers, profiles
 from tallyweir.queries.support import read_table
 
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows):
-        rows.explain("formatted")
+    def explain(rows, mode="formatted"):
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -64,6 +65,15 @@ def test_dropping_copies_and_numbering_share_one_shuffle(plan_of, spark, sample_
     assert steps(plan_of(logs.table_write_history(spark, str(sample_dir))), "Exchange") == 1
 
 
+def test_finding_and_numbering_versions_share_one_shuffle(plan_of, spark, sample_dir):
+    assert steps(plan_of(version_history(read_table(spark, str(sample_dir), "raw_records"))), "Exchange") == 1
+
+
+def test_the_code_generated_for_a_prediction_is_short_enough_to_be_compiled(plan_of, spark, sample_dir):
+    plan = plan_of(learned.value_imputation_model(spark, str(sample_dir)), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8000
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(plan_of, spark, crowded_spark):
     small = plan_of(lookup_join(spark.range(100), spark.range(10), ["id"]))
     assert steps(small, "BroadcastHashJoin") == 1 and not steps(small, "Exchange")
@@ -72,4 +82,5 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(plan_of, spark, crowded_sp
 
 def test_one_date_of_a_stored_table_can_be_read_alone(plan_of, frame, store):
     store.overwrite("dated", frame("id int, day date", [(1, date(2025, 1, 1)), (2, date(2025, 1, 2))]), "day")
-    assert re.search(r"PartitionFilters: .*2025-01-02", plan_of(store.read("dated").where(F.col("day") == "2025-01-02")))
+    one_date = store.read("dated").where(F.col("day") == "2025-01-02")
+    assert re.search(r"PartitionFilters: .*2025-01-02", plan_of(one_date))

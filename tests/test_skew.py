@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyweir.operators.bitmaps import divide_by_ids
 from tallyweir.operators.lookup import lookup_join
-from tallyweir.operators.ordered import SLICE, OrderedGroups, exact_quantiles
+from tallyweir.operators.ordered import SLICE, OrderedGroups, running_totals
+from tallyweir.operators.quantiles import exact_quantiles
 from tallyweir.sources.frames import report_frame
 from tests.comparing import assert_rows
 
@@ -42,17 +44,40 @@ def test_a_large_lookup_joins_like_a_small_one(crowded_spark, rows, lopsided, ho
     assert_rows(joined, expected[how])
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_slices_are_small_and_give_what_one_window_would(rows, keys):
-    groups = OrderedGroups(rows, keys, ["at"])
-    assert groups.rows.groupBy(*keys, SLICE).count().agg(F.max("count")).first()[0] < rows.count() / 3
+def test_a_hot_key_finds_its_match_among_narrower_keys(crowded_spark, rows, lopsided):
+    joined = lookup_join(rows, report_frame(crowded_spark, [(1,), (1,)], "key int"), ["key"], "semi")
+    assert_rows(joined, [row for row in lopsided if row[0] == 1])
 
-    whole = Window.partitionBy(*keys).orderBy("at")
+
+@pytest.mark.parametrize("key", ["key", "everything"])
+def test_slices_are_small_and_give_what_one_window_would(rows, key):
+    rows = rows.withColumn("everything", F.col("at") >= 0)
+    groups = OrderedGroups.of(rows, [key], ["at"])
+    sizes = groups.whole.groupBy(key).count().union(groups.sliced.groupBy(key, SLICE).count().drop(SLICE))
+    assert sizes.agg(F.max("count")).first()[0] <= 5
+
+    whole = Window.partitionBy(key).orderBy("at")
     expected = rows.select("at", F.row_number().over(whole), F.lag("value").over(whole), F.lead("value").over(whole))
-    found = groups.with_neighbours(groups.rows, ["value"]).select("at", "place", "previous.value", "next.value")
+    found = groups.with_neighbours(["value"]).rows.select("at", "place", "previous.value", "next.value")
     assert_rows(found, expected)
 
 
+def test_running_totals_carry_across_slices_and_ties(rows):
+    so_far = F.sum("at").over(Window.partitionBy("key").orderBy("value"))
+    found = running_totals(rows, ["key"], ["value"], {"so_far": F.col("at")})
+    assert_rows(found, rows.select("key", "value", so_far).distinct())
+
+
+def test_stored_rows_are_told_apart_by_id_only_while_the_bitmap_is_small(spark, crowded_spark):
+    shared, others = [(None,), (-(2**63),), (-1,), (63,)], [(-65,), (0,), (62,), (127,), (2**63 - 1,)]
+
+    def divide(session):
+        return divide_by_ids(*(report_frame(session, ids, "id long") for ids in (shared + others, [*shared[1:], (5,)])))
+
+    for found, expected in zip([*divide(spark), *divide(crowded_spark)], [shared, others, shared + others, []]):
+        assert_rows(found, expected)
+
+
 def test_quantiles_are_exact_across_slices_and_ties(rows, lopsided):
     shares = {"low": Fraction(1, 100), "middle": Fraction(1, 2), "top": Fraction(1)}
     expected = []

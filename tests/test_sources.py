@@ -14,7 +14,7 @@ from tallyweir.errors import SchemaMismatchError, TallyweirError
 from tallyweir.plans.environment import Environment
 from tallyweir.queries.processing import extract_stage
 from tallyweir.sources.drops import read_drops, store_drop
-from tallyweir.sources.scratch import pin, shared_folder
+from tallyweir.sources.scratch import pin, shared_folder, temporary_pins
 from tests.comparing import assert_rows
 
 
@@ -22,7 +22,8 @@ def test_a_strict_overwrite_names_the_differences_and_ignores_order(frame, envir
     environment.tables.create_schema()
     table = environment.schema.table("strict")
     table.overwrite(frame("a int, b string", [(1, "x")]))
-    with pytest.raises(SchemaMismatchError, match="a is int but would become bigint; b is string but would become absent"):
+    differences = "a is int but would become bigint; b is string but would become absent"
+    with pytest.raises(SchemaMismatchError, match=differences):
         table.overwrite(frame("a long", [(2,)]))
     assert_rows(table.read(), [(1, "x")])
     table.overwrite(frame("b string, a int", [("y", 3)]))
@@ -68,6 +69,15 @@ def test_pinned_rows_lie_in_the_shared_folder_and_are_measured(spark, frame):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in pinned.rows.inputFiles())
 
 
+def test_temporary_pins_go_even_after_an_error_and_others_stay(spark):
+    earlier = pin(spark.range(1))
+    with pytest.raises(ZeroDivisionError), temporary_pins():
+        temporary = pin(earlier.rows)
+        raise ZeroDivisionError
+    later = pin(earlier.rows)
+    assert [pinned.folder.exists() for pinned in (earlier, temporary, later)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

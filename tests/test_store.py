@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyweir.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError, VerificationError
+from tallyweir.queries.support import read_table
 from tallyweir.queries.tables import publish_under_concurrent_use
 from tallyweir.sources.files import Location
 from tallyweir.sources.folders import Folder
@@ -106,7 +107,7 @@ def test_racing_writers_each_get_a_version_of_their_own(spark, store, tmp_path):
 
 
 def test_readers_see_matching_tables_while_loads_race(spark, odd_dir):
-    sizes = {name: spark.read.parquet(f"{odd_dir}/{name}.parquet").count() for name in ("source_records", "revised_records")}
+    sizes = {name: read_table(spark, str(odd_dir), name).count() for name in ("source_records", "revised_records")}
     loads = publish_under_concurrent_use(spark, str(odd_dir)).collect()
     assert sorted(load.load_no for load in loads) == [1, 2, 3]
     assert all(load.passed and load.total_records == sizes[load.input_table] for load in loads)

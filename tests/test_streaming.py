@@ -77,7 +77,8 @@ def test_rows_without_a_value_end_in_the_reject_table(spark, halves, tmp_path):
     landing = LandingFolder(spark, f"{tmp_path}/rows", RAW_RECORD_SCHEMA, max_bytes_per_batch=1)
     for half in halves:
         landing.deliver(half.coalesce(1))
-    catch_up(*loads.transform_and_load(landing.stream(), f"{tmp_path}/main", f"{tmp_path}/rejects", f"{tmp_path}/state"))
+    paths = (f"{tmp_path}/{name}" for name in ("main", "rejects", "state"))
+    catch_up(*loads.transform_and_load(landing.stream(), *paths))
     assert_rows(spark.read.parquet(f"{tmp_path}/rejects"), halves[0].union(halves[1]).where("value IS NULL"))
     assert len(list(tmp_path.glob("state/main/commits/[0-9]*"))) == 2
 
