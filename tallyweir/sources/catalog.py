@@ -6,6 +6,7 @@ another job's feet.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -16,6 +17,8 @@ from tallyweir.errors import SchemaMismatchError
 from tallyweir.functions.columns import quoted
 from tallyweir.sources.files import Location
 
+_PLAIN_FORMATS = ("parquet", "orc", "avro", "json", "csv", "text", "hive")
+
 
 def require_same_columns(subject: str, stored: StructType, offered: StructType) -> None:
     """Raise, naming every difference, unless names and types agree. Order and nullability are free."""
@@ -120,6 +123,10 @@ class Table:
 
     def history(self) -> DataFrame | None:
         """The change history that the table's format keeps, or None if it keeps none."""
+        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+        # Spark would log the refusal as an error, which is a false alarm for a format of its own.
+        if details.get("provider", "").lower() in _PLAIN_FORMATS:
+            return None
         try:
             return self.spark.sql(f"DESCRIBE HISTORY {self.name}")
         except AnalysisException:
