@@ -49,9 +49,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _process(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Extract, transform and load; repeating a run number resumes that run."""
+    """Extract, transform and load; naming an earlier run's number resumes that run."""
     environment = _environment(spark, options)
-    number = int(f"{options.run_date:%Y%m%d}") if options.run_no is None else options.run_no
+    number = environment.run_log.next_run_no() if options.run_no is None else options.run_no
+    log.info("this is run %d in %s", number, environment.name)
     run = Run(number, options.run_date, options.source or "generated")
     run_processing(_source(spark, options), environment, run, options.stop_after)
     if options.stop_after == STAGES[-1]:
@@ -158,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
 
     process = add(_process, place, source)
     process.add_argument("--run-date", type=date.fromisoformat, default=_now().date())
-    process.add_argument("--run-no", type=int, help="the run date as YYYYMMDD unless given")
+    process.add_argument("--run-no", type=int, help="the run to start or resume; without it a new one starts")
     process.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     monitor = add(_monitor, place)
     monitor.add_argument("--report-time", type=datetime.fromisoformat, default=_now())

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import flag
-from tallyweir.functions.numbers import finite
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.profiles import stack
+from tallyweir.operators.sketches import sketched_quantiles, value_sketches
 from tallyweir.records import RECORD_COLUMNS
 from tallyweir.sources.frames import union
 from tallyweir.sources.scratch import pin
 
 _TAIL_SHARE = 0.02
 _MARGIN_SHARE = 0.25
-_QUANTILE_ACCURACY = 1000
 _ALLOWED_ONE_IN = 200
 
 
@@ -56,13 +55,13 @@ def suggest_rules(accepted: DataFrame, declared: DataFrame, min_rows: int = 30,
 
 def _feed_profiles(rows: DataFrame) -> DataFrame:
     """Per feed, its filled cells and bounds that leave a margin around all but the tails of its values."""
-    tails = F.percentile_approx(finite("value"), [_TAIL_SHARE, 1 - _TAIL_SHARE], _QUANTILE_ACCURACY)
+    filled = {f"filled_{name}": F.count(name) for name in RECORD_COLUMNS}
+    tails = sketched_quantiles([_TAIL_SHARE, 1 - _TAIL_SHARE])
     margin = (tails[1] - tails[0]) * _MARGIN_SHARE
-    return rows.groupBy("feed_id").agg(
-        F.count("*").alias("checked_rows"),
-        *(F.count(name).alias(f"filled_{name}") for name in RECORD_COLUMNS),
-        (tails[0] - margin).alias("lower_bound"),
-        (tails[1] + margin).alias("upper_bound"),
+    return (
+        value_sketches(rows, ["feed_id"], checked_rows=F.count("*"), **filled)
+        .withColumns({"lower_bound": tails[0] - margin, "upper_bound": tails[1] + margin})
+        .drop("sketch")
     )
 
 

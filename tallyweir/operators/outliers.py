@@ -149,19 +149,21 @@ def clip_outliers(
     scan of two columns and a partial aggregate, and no row is shuffled. Groups that have converged
     drop out, and once few values are left the later passes read only those.
     """
+    limit, is_open = upper_limit(deviations), ~F.col("converged")
+    aggregates = [*moments(value), F.coalesce(F.max("_all"), F.count("*")).alias("_all")]
+    has_converged, count_open = ~flag(F.col("max_value") > limit), total(F.when(is_open, F.col("value_count")))
+
     values = rows.select(*by, value).where(is_finite(value))
     kept = values.withColumn("_all", F.lit(None).cast("long"))
-    is_open, finished, scanned = ~F.col("converged"), [], 0
+    finished, scanned = [], 0
     for passes in range(max_passes + 1):
-        described = kept.groupBy(*by).agg(*moments(value), F.coalesce(F.max("_all"), F.count("*")).alias("_all"))
-        described = described.withColumn("converged", ~flag(F.col("max_value") > upper_limit(deviations)))
-        state = pin(described, open_values=total(F.when(is_open, F.col("value_count"))))
+        state = pin(kept.groupBy(*by).agg(*aggregates).withColumn("converged", has_converged), open_values=count_open)
         open_values = state.metrics["open_values"]
         is_last = passes == max_passes or not open_values
-        finished.append(state.rows.where(~is_open | F.lit(is_last)).withColumn("rounds", F.lit(passes)))
+        finished.append((state.rows if is_last else state.rows.where("converged")).withColumn("rounds", F.lit(passes)))
         if is_last:
             break
-        limits = state.rows.where(is_open).select(*by, "_all", upper_limit(deviations).alias("_limit"))
+        limits = state.rows.where(is_open).select(*by, "_all", limit.alias("_limit"))
         kept = lookup_join(values, limits, by, size_bytes=state.size_bytes).where(F.col(value) <= F.col("_limit"))
         scanned = max(scanned, open_values)
         if scanned > settings.hot_group_rows(rows.sparkSession) and open_values <= scanned * _SHARE_WORTH_STORING:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from tallyweir.functions.score import ALERT_THRESHOLD, score_columns
 from tallyweir.functions.times import wall_time
 from tallyweir.operators.duplicates import with_short_texts
 from tallyweir.operators.outliers import OutlierRule
+from tallyweir.sources.frames import report_frame, union
 
 COPIES = "_copies"
 COUNTS = ("total_records", "null_cells", "duplicate_count")
@@ -27,10 +28,10 @@ def different_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
     return shortened.groupBy(*map(column, [*by, *judged])).agg(F.count("*").alias(COPIES))
 
 
-def _counts(columns: Sequence[str]) -> list[Column]:
+def _counts(nulls: Column) -> list[Column]:
     return [
         total(COPIES).alias("total_records"),
-        total(F.col(COPIES) * nulls_in_row(columns)).alias("null_cells"),
+        total(F.col(COPIES) * nulls).alias("null_cells"),
         total(F.col(COPIES) - 1).alias("duplicate_count"),
     ]
 
@@ -43,25 +44,40 @@ def quality_scores(
 ) -> DataFrame:
     """Counts, score and alert over `columns` (all by default), for each group or for the whole table."""
     columns = list(columns or rows.columns)
-    counted = different_rows(rows, columns, by).groupBy(*by).agg(*_counts(columns))
+    counted = different_rows(rows, columns, by).groupBy(*by).agg(*_counts(nulls_in_row(columns)))
     return counted.withColumns(score_columns(len(columns), threshold))
 
 
-def table_scorecard(rows: DataFrame, category: str = "category", threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """One row for a table of any shape: its width, score, and number of categories if it has any."""
-    columns, has_category = rows.columns, category in rows.columns
-    different = different_rows(rows, columns)
-    if has_category:
-        per_category = different.groupBy(category).agg(*_counts(columns))
-        counted = per_category.agg(*(total(name).alias(name) for name in COUNTS), F.count("*").alias("_categories"))
-    else:
-        counted = different.agg(*_counts(columns), F.lit(None).cast("long").alias("_categories"))
-    return counted.withColumns(score_columns(len(columns), threshold)).select(
-        F.lit(len(columns)).alias("column_count"),
-        *COUNTS,
-        "quality_score",
-        "alert",
-        F.col("_categories").alias("category_count"),
+def scorecard(
+    tables: Mapping[str, DataFrame], category: str = "category", threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
+    """One row for each named table, of any shape: its width, score, and number of categories if it has any."""
+    lines = union(_scorecard_lines(name, rows, category) for name, rows in tables.items())
+    per_category = lines.groupBy("table_name", "_category").agg(*_counts(F.col("_nulls")))
+    counted = per_category.groupBy("table_name").agg(
+        *(total(name).alias(name) for name in COUNTS), F.count("*").alias("_categories")
+    )
+    shapes = report_frame(
+        lines.sparkSession,
+        [(name, len(rows.columns), category in rows.columns) for name, rows in tables.items()],
+        "table_name string, column_count int, _has_category boolean",
+    )
+    return (
+        shapes.join(counted, "table_name", "left")
+        .fillna(0)
+        .withColumns(score_columns(F.col("column_count"), threshold))
+        .withColumn("category_count", F.when(F.col("_has_category"), F.col("_categories")))
+        .drop("_has_category", "_categories")
+    )
+
+
+def _scorecard_lines(name: str, rows: DataFrame, category: str) -> DataFrame:
+    """A table's different rows, brought into the shape that all tables share."""
+    return different_rows(rows, rows.columns).select(
+        F.lit(name).alias("table_name"),
+        (column(category) if category in rows.columns else F.lit(None)).cast("string").alias("_category"),
+        nulls_in_row(rows.columns).alias("_nulls"),
+        COPIES,
     )
 
 
@@ -79,7 +95,7 @@ def quality_report(
         rule = OutlierRule.fit(rows, value)
         statistics = {name: rule.statistics[name] for name in statistics}
         outliers = total(F.when(rule.is_outlier(), F.col(COPIES)))
-    total_records, null_cells, duplicate_count = _counts(rows.columns)
+    total_records, null_cells, duplicate_count = _counts(nulls_in_row(rows.columns))
     counted = different_rows(rows, rows.columns).agg(
         wall_time(report_time).alias("report_time"),
         total_records,

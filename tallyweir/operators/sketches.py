@@ -1,4 +1,8 @@
-"""Cheap answers for tables too large to count everything in."""
+"""Cheap answers for tables too large to count everything in.
+
+Where every task has a sketch of the same group, they are merged in two steps, so that no single
+task has to merge them all.
+"""
 
 from __future__ import annotations
 
@@ -8,24 +12,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import column
-from tallyweir.functions.numbers import is_finite, total
+from tallyweir.functions.numbers import finite, is_finite, quotient, total
 from tallyweir.operators.profiles import stack
 
 # HyperLogLog precisions: 2**14 registers err by about 0.8%, and 2**13 by about 1.1%.
 COLUMN_SKETCH_BITS = 14
 DAILY_SKETCH_BITS = 13
 
-_MERGE_GROUPS = 256
+# A KLL sketch of this size misplaces a value by less than 0.04% of its group in 99 cases of 100.
+QUANTILE_SKETCH_SIZE = 8192
+
+_TASKS_PER_MERGE = 1000
 _BUCKETS_PER_FREQUENT_VALUE = 32
 
 
 def distinct_profile(rows: DataFrame) -> DataFrame:
-    """Per column, the exact number of non-null cells and an estimate of the different values.
-
-    The tasks' sketches are merged in two steps, so that no single task has to merge them all.
-    """
+    """Per column, the exact number of non-null cells and an estimate of the different values."""
     cells = {f"_{place}": column(name) for place, name in enumerate(rows.columns)}
-    partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+    partial = rows.groupBy(_task_group()).agg(
         *(
             F.struct(F.count(cell).alias("cells"), _sketch(cell, COLUMN_SKETCH_BITS).alias("sketch")).alias(alias)
             for alias, cell in cells.items()
@@ -46,29 +50,41 @@ def distinct_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def _task_group() -> Column:
+    return quotient(F.spark_partition_id(), _TASKS_PER_MERGE)
+
+
 def _sketch(cell: Column, bits: int) -> Column:
     """Hashing first lets a sketch take any type, and the empty text that it would otherwise skip."""
     return F.hll_sketch_agg(F.when(cell.isNotNull(), F.xxhash64(cell)), bits)
 
 
+def value_sketches(rows: DataFrame, by: Sequence[str], value: str = "value", **counts: Column) -> DataFrame:
+    """Per group, the `value_count` and a KLL `sketch` of its finite values, and any further counts."""
+    counts = {"value_count": F.count(finite(value)), **counts}
+    partial = rows.groupBy(*by, _task_group()).agg(
+        F.kll_sketch_agg_double(finite(value), QUANTILE_SKETCH_SIZE).alias("sketch"),
+        *(count.alias(name) for name, count in counts.items()),
+    )
+    return partial.groupBy(*by).agg(
+        F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        *(F.sum(name).alias(name) for name in counts),
+    )
+
+
+def sketched_quantiles(shares: Sequence[float]) -> Column:
+    """For a row of `value_sketches`: the list of its values at the given shares, or null if it has none."""
+    return F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(list(shares))))
+
+
 def approximate_quantiles(
-    rows: DataFrame,
-    by: Sequence[str],
-    percents: Sequence[int] = (1, 25, 50, 75, 99),
-    value: str = "value",
-    accuracy: int = 5000,
+    rows: DataFrame, by: Sequence[str], percents: Sequence[int] = (1, 25, 50, 75, 99), value: str = "value"
 ) -> DataFrame:
-    """Per group and percent, a finite value whose place is off by about 1/`accuracy` of the group at most."""
-    described = (
-        rows.where(is_finite(value))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx(value, [percent / 100 for percent in percents], accuracy).alias("approx_value"),
-        )
-    )
-    pairs = F.inline(F.arrays_zip(F.lit(list(percents)).alias("percent"), "approx_value"))
-    return described.select(*by, "value_count", pairs).select(*by, "percent", "value_count", "approx_value")
+    """Per group and percent, one of the group's finite values that lies very close to that place."""
+    values = sketched_quantiles([percent / 100 for percent in percents])
+    pairs = F.inline(F.arrays_zip(F.lit(list(percents)).alias("percent"), values.alias("approx_value")))
+    described = value_sketches(rows.where(is_finite(value)), by, value).select(*by, "value_count", pairs)
+    return described.select(*by, "percent", "value_count", "approx_value")
 
 
 def daily_id_sketches(rows: DataFrame, by: Sequence[str], day: str, key: str = "id") -> DataFrame:

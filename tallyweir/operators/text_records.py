@@ -21,7 +21,7 @@ RECORD_PARSERS: Mapping[str, Parser] = {
 
 
 def parse_lines(lines: DataFrame, parsers: Mapping[str, Parser] = RECORD_PARSERS) -> DataFrame:
-    """The lines with their fields typed, the text as `delivered`, and the names of the `bad_columns`.
+    """The lines with their fields typed, the names of the `bad_columns`, and a bad line's text as `delivered`.
 
     An empty field becomes null without fault; a field that its parser refuses becomes null and is bad.
     """
@@ -29,4 +29,5 @@ def parse_lines(lines: DataFrame, parsers: Mapping[str, Parser] = RECORD_PARSERS
         {"delivered": F.struct(*parsers), **{name: parse(stripped(F.col(name))) for name, parse in parsers.items()}}
     )
     is_bad = {name: F.col(name).isNull() & stripped(F.col("delivered")[name]).isNotNull() for name in parsers}
-    return typed.withColumn("bad_columns", flagged_names(is_bad))
+    judged = typed.withColumn("bad_columns", flagged_names(is_bad))
+    return judged.withColumn("delivered", F.when(F.col("bad_columns") != "", F.col("delivered")))

@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyweir.sources.files import Location
 from tallyweir.sources.frames import report_frame
@@ -50,6 +51,10 @@ class RunLog:
         stored = map(json.loads, text.splitlines())
         return [LogEntry(**{**line, "processing_date": date.fromisoformat(line["processing_date"])}) for line in stored]
 
+    def next_run_no(self) -> int:
+        """One more than the greatest run number in the log."""
+        return (self.read().agg(F.max("run_no")).first()[0] or 0) + 1
+
     def read(self) -> DataFrame:
         """The whole log, one row per run and target."""
         if not self._folder.exists():

@@ -10,14 +10,7 @@ from tallyweir.plans.environment import MAIN_TABLE, Environment
 from tallyweir.plans.ingest import with_ingest_date
 from tallyweir.plans.monitor import REBUILT_HISTORY_TABLE, rebuild_history, run_monitor
 from tallyweir.queries.sql_parts import FINITE_VALUE, NULLS_IN_RECORD, RECORD, record_scores, score, table_score
-from tallyweir.queries.support import (
-    MONITOR_TIME,
-    labelled,
-    read_table,
-    scratch_environments,
-    scratch_store,
-    table_path,
-)
+from tallyweir.queries.support import MONITOR_TIME, read_table, scratch_environments, scratch_store, table_path
 from tallyweir.records import RECORD_COLUMNS
 from tallyweir.sources.frames import union
 
@@ -78,8 +71,7 @@ UNION ALL SELECT unnest(['test', 'prod']), true, 4, 100, 0, 0, 100, false
 
 def catalog_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score ten unlike tables in one Spark query, so that their scans run side by side."""
-    scorecards = {name: scoring.table_scorecard(read_table(spark, data_dir, name)) for name in SCORED_TABLES}
-    return labelled("table_name", scorecards)
+    return scoring.scorecard({name: read_table(spark, data_dir, name) for name in SCORED_TABLES})
 
 
 CATALOG_QUALITY_SCORECARD_SQL = " UNION ALL ".join(

@@ -22,7 +22,7 @@ from tallyweir.sources.files import Location, OwnedFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FIELD_BYTES = 8
-_application_folders: dict[str, OwnedFolder] = {}
+_application_folders: dict[tuple[str, str], OwnedFolder] = {}
 _temporary_pins: ContextVar[ExitStack | None] = ContextVar("temporary_pins", default=None)
 
 
@@ -39,12 +39,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
     """A new folder that lasts until it is removed or the program ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = OwnedFolder(Location(spark, shared_folder(spark)), "tallyweir-")
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _application_folders:
+        _application_folders[owner] = folder = OwnedFolder(Location(spark, shared), "tallyweir-")
         atexit.register(_remove_at_exit, folder)
-        _application_folders[application] = folder
-    return OwnedFolder(_application_folders[application], f"{label}-")
+    return OwnedFolder(_application_folders[owner], f"{label}-")
 
 
 def _remove_at_exit(folder: OwnedFolder) -> None:

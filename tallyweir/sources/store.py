@@ -98,6 +98,7 @@ class TableStore:
         refused if one of its tables has changed since. Its `delivery` is recorded in the same step.
         """
         if delivery:
+            based_on = based_on or self.current()
             applied = {delivery.source: delivery.sequence}
             tables = {
                 name: replace(snapshot, deliveries=based_on.table(name).deliveries | applied)
@@ -129,9 +130,14 @@ class TableStore:
             self.publish({name: stored + added}, "append", based_on=base, delivery=delivery)
 
     def restore(self, number: int) -> Version:
-        """Bring back the tables that an earlier version wrote, as a new version. No row is copied."""
+        """Bring back the tables that an earlier version wrote, as a new version.
+
+        No row is copied, but all are counted back, in case a retention job has removed them.
+        """
         earlier = self.version(number)
         tables = {name: earlier.table(name) for name in earlier.changed}
+        for name, snapshot in tables.items():
+            verify_equal(f"rows of {name} in version {number}", snapshot.rows, self.scan(snapshot).count())
         return self.publish(tables, "restore", restored_from=number)
 
     def create_schema(self) -> None:
@@ -235,21 +241,26 @@ class TableStore:
         if not snapshot.parts:
             fields = snapshot.select(*snapshot.columns).schema.toNullable().toDDL()
             return f"SELECT inline(CAST(array() AS array<struct<{fields}>>))"
-        columns = ", ".join(map(quoted, snapshot.columns))
-        if snapshot.partition_by is None:
-            sources = [f"parquet.{quoted(path)}" for path in self.paths(snapshot)]
-        else:
-            key = quoted(snapshot.partition_by)
-            key_type = snapshot.schema[snapshot.partition_by].dataType.simpleString()
-            columns = columns.replace(key, f"CAST({key} AS {key_type}) AS {key}")
-            kept = defaultdict(list)
-            for part in snapshot.parts:
-                kept[f"{self._data.path}/{_write_folder(part)}"].append(sql_text(part.partition))
-            sources = [
-                f"parquet.{quoted(path)} WHERE CAST({key} AS string) IN ({', '.join(values)})"
-                for path, values in kept.items()
-            ]
-        return " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources)
+        columns = {name: quoted(name) for name in snapshot.columns}
+        if snapshot.partition_by not in columns:
+            folders = "{" + ",".join(part.folder for part in snapshot.parts) + "}"
+            return self._select_from(folders, columns.values())
+
+        # Spark finds a partition column only when it reads the folder above the partitions.
+        key = quoted(snapshot.partition_by)
+        key_type = snapshot.schema[snapshot.partition_by].dataType.simpleString()
+        columns[snapshot.partition_by] = f"CAST({key} AS {key_type}) AS {key}"
+        kept = defaultdict(list)
+        for part in snapshot.parts:
+            kept[_write_folder(part)].append(sql_text(part.partition))
+        return " UNION ALL ".join(
+            f"{self._select_from(folder, columns.values())} WHERE CAST({key} AS string) IN ({', '.join(values)})"
+            for folder, values in kept.items()
+        )
+
+    def _select_from(self, folder: str, columns: Iterable[str]) -> str:
+        path = f"{self._data.path}/{folder}"
+        return f"SELECT {', '.join(columns)} FROM parquet.{quoted(path)}"
 
 
 def _entry_name(number: int) -> str:

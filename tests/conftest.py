@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
     # The jobs are so short that the JVM's optimizing compiler costs more than it saves.
     os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = build_session(
-        "local[*]",
+        # A task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",

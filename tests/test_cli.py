@@ -33,6 +33,13 @@ def test_two_days_of_processing_a_restore_and_the_monitor(spark, place, environm
     assert environment.reports.read(REPORTS_TABLE).select("used_fallback", "total_records").collect() == [(False, 10)]
 
 
+def test_a_failed_run_does_not_hold_up_the_next_and_a_stopped_one_resumes(spark, place, environment, odd_dir):
+    assert main(["process", *place, "--source", f"{odd_dir}/raw_records.parquet"], spark) == 1
+    assert main(["process", *place, "--rows", "7", "--stop-after", "extract"], spark) == 0
+    assert main(["process", *place, "--run-no", "2"], spark) == 0
+    assert environment.tables.read(MAIN_TABLE).count() == 7
+
+
 def test_bad_data_gives_a_failing_exit_status(spark, odd_dir):
     source = ["--source", f"{odd_dir}/raw_records.parquet"]
     assert [main([suite, *source], spark) for suite in ("validate", "integration", "smoke")] == [0, 1, 0]

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tallyweir.queries.support import read_table
 from tallyweir.queries.tables import publish_under_concurrent_use
 from tallyweir.sources.files import Location
 from tallyweir.sources.folders import Folder
+from tallyweir.sources.scratch import pin
 from tallyweir.sources.store import TableStore
 from tallyweir.sources.versions import Delivery, Part
 from tests.comparing import assert_rows
@@ -67,6 +69,28 @@ def test_restoring_brings_back_rows_and_columns_but_spares_other_tables(spark, f
     assert store.superseded_paths(keep_versions=2) == []
 
 
+def test_a_version_whose_files_are_gone_is_not_restored(spark, store, tmp_path):
+    store.overwrite("a", spark.range(3))
+    for file in tmp_path.glob("store/_data/*/*.parquet"):
+        file.unlink()
+    store.overwrite("a", spark.range(2))
+    with pytest.raises(VerificationError, match="expected 3, found 0"):
+        store.restore(0)
+    assert store.read("a").count() == 2
+
+
+def test_rows_of_a_retried_task_are_stored_and_counted_once(spark, store):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    rows = spark.range(100, numPartitions=2).mapInArrow(fail_first_attempt, "id long")
+    store.overwrite("numbers", rows)
+    assert_rows(store.read("numbers"), spark.range(100))
+    assert pin(rows).count == 100
+
+
 def test_a_delivery_is_appended_once_even_by_a_new_process(spark, store, tmp_path):
     store.append("numbers", spark.range(2), Delivery("monday"))
     reopened = TableStore(spark, str(tmp_path / "store"))
