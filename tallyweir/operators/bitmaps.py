@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyweir import settings
-from tallyweir.functions.columns import flag
-from tallyweir.functions.numbers import bit_of, word_of
-from tallyweir.sources.scratch import pin
+from tallyweir.functions.columns import column, flag
+from tallyweir.functions.numbers import bit_of, total, word_of
+from tallyweir.sources.scratch import Pinned, pin
 
 
 def pack_integers(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -31,12 +32,45 @@ def count_lines(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def divide_by_ids(stored: DataFrame, delivered: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
     """The stored rows that may share their id with a delivered row, and those that surely do not.
 
-    The delivered ids are broadcast as a bitmap, so a merge has to shuffle only the first kind. If
-    the bitmap is too large for that, all rows are of the first kind, as are those without an id.
+    A merge has to shuffle only the first kind.
     """
-    words = pin(pack_integers(delivered, key).select(F.col("word").alias("_word"), F.col("bits").alias("_bits")))
-    if words.size_bytes > settings.broadcast_bytes(stored.sparkSession):
-        return stored, stored.where(F.lit(False))
-    marked = stored.join(F.broadcast(words.rows), word_of(key) == F.col("_word"), "left")
-    is_shared = F.col(key).isNull() | flag(F.col("_bits").bitwiseAND(bit_of(key)) != 0)
-    return marked.where(is_shared).drop("_word", "_bits"), marked.where(~is_shared).drop("_word", "_bits")
+    return _divide(stored, pin(pack_integers(delivered, key).drop("rows")), key)
+
+
+def divide_by_repeats(rows: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """The rows whose id may occur again, and those whose id surely does not.
+
+    Only the first kind can have copies, and a clean table has none of it. Telling them apart scans
+    the id column. In a small table, in one of mostly repeats, or if ids are not integers, all rows are
+    taken to be of the first kind.
+    """
+    row_count = rows.count() if isinstance(rows.schema[key].dataType, IntegralType) else 0
+    if row_count <= settings.hot_group_rows(rows.sparkSession):
+        return _undivided(rows)
+
+    present, odd = F.bit_or(bit_of(key)), F.bit_xor(bit_of(key))
+    even = present.bitwiseXOR(odd)
+    # If one more row for each id of even count explains the word's rows, all its other ids occur once.
+    is_explained = F.count("*") == F.bit_count(present) + F.bit_count(even)
+    words = rows.groupBy(word_of(key).alias("word")).agg(
+        F.when(is_explained, even).otherwise(present).alias("bits"),
+        F.when(is_explained, F.bit_count(even) * 2).otherwise(F.count("*")).alias("rows"),
+    )
+    repeated = pin(words.where(F.col("rows") > 0), rows_in_doubt=total("rows"))
+    if not repeated.count:
+        return rows.where(F.lit(False)), rows
+    return _divide(rows, repeated, key) if repeated.metrics["rows_in_doubt"] < row_count / 2 else _undivided(rows)
+
+
+def _divide(rows: DataFrame, bitmap: Pinned, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is null or in the bitmap, and the rest, unless the bitmap is too large to broadcast."""
+    if bitmap.size_bytes > settings.broadcast_bytes(rows.sparkSession):
+        return _undivided(rows)
+    words = F.broadcast(bitmap.rows.select(F.col("word").alias("_word"), F.col("bits").alias("_bits")))
+    marked = rows.join(words, word_of(key) == F.col("_word"), "left")
+    is_listed = column(key).isNull() | flag(F.col("_bits").bitwiseAND(bit_of(key)) != 0)
+    return marked.where(is_listed).drop("_word", "_bits"), marked.where(~is_listed).drop("_word", "_bits")
+
+
+def _undivided(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows, rows.where(F.lit(False))

@@ -3,6 +3,9 @@
 Equality is that of Spark's grouping: null equals null, NaN equals NaN, -0.0 equals 0.0, text is
 compared exactly, lists in order and structs field by field. Copies are counted within each task
 before the shuffle, so a row that is repeated a billion times costs no more than any other.
+
+Most tables lead with an integer key. Rows whose key occurs once cannot be copies, and stay out of the
+shuffle.
 """
 
 from __future__ import annotations
@@ -16,9 +19,12 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 from tallyweir.functions.columns import column, flagged_names
 from tallyweir.functions.numbers import total
 from tallyweir.functions.text import text_key
+from tallyweir.operators.bitmaps import divide_by_repeats
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.sources.scratch import pin
 
+COPIES = "_copies"
+
 
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     """Each different row once and unchanged, with the number of times that it occurs."""
@@ -33,7 +39,7 @@ def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
 
 def drop_copies(rows: DataFrame) -> DataFrame:
     """Each different row once and unchanged."""
-    return count_copies(rows, "_copies").drop("_copies")
+    return count_copies(rows, COPIES).drop(COPIES)
 
 
 def with_short_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -42,20 +48,28 @@ def with_short_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: text_key(column(name)) for name in texts})
 
 
+def different_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Each group's different rows over `columns`, long texts shortened, with their `COPIES`."""
+    judged = [name for name in columns if name not in by]
+    compared = with_short_texts(rows.select(*map(column, [*judged, *by])), judged)
+    doubtful, single = divide_by_repeats(compared, compared.columns[0])
+    merged = doubtful.groupBy(*map(column, compared.columns)).agg(F.count("*").alias(COPIES))
+    return merged.unionByName(single.withColumn(COPIES, F.lit(1)))
+
+
 def duplicate_summary(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row: how many rows there are, how many differ in `columns` (all by default), and the surplus."""
-    columns = list(columns or rows.columns)
-    copies = count_copies(with_short_texts(rows.select(*map(column, columns)), columns), "_copies")
-    return copies.agg(
-        total("_copies").alias("total_records"),
+    return different_rows(rows, columns or rows.columns).agg(
+        total(COPIES).alias("total_records"),
         F.count("*").alias("distinct_records"),
-        total(F.col("_copies") - 1).alias("duplicate_count"),
+        total(F.col(COPIES) - 1).alias("duplicate_count"),
     )
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:
     """The rows that occur more than once, with their `copies` and the `surplus` over one."""
-    return count_copies(rows).where(F.col("copies") > 1).withColumn("surplus", F.col("copies") - 1)
+    doubtful, _ = divide_by_repeats(rows, rows.columns[0])
+    return count_copies(doubtful).where(F.col("copies") > 1).withColumn("surplus", F.col("copies") - 1)
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:

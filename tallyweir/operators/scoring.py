@@ -12,22 +12,14 @@ from tallyweir.functions.columns import column, nulls_in_row
 from tallyweir.functions.numbers import total
 from tallyweir.functions.score import ALERT_THRESHOLD, score_columns
 from tallyweir.functions.times import wall_time
-from tallyweir.operators.duplicates import with_short_texts
+from tallyweir.operators.duplicates import COPIES, different_rows, with_short_texts
 from tallyweir.operators.outliers import OutlierRule
 from tallyweir.sources.frames import report_frame, union
 
-COPIES = "_copies"
 COUNTS = ("total_records", "null_cells", "duplicate_count")
 MONITOR_TIME = timedelta(hours=8)
 
 
-def different_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The one shuffle of a score: each group's different rows, long texts shortened, with their `COPIES`."""
-    judged = [name for name in columns if name not in by]
-    shortened = with_short_texts(rows, judged)
-    return shortened.groupBy(*map(column, [*by, *judged])).agg(F.count("*").alias(COPIES))
-
-
 def _counts(nulls: Column) -> list[Column]:
     return [
         total(COPIES).alias("total_records"),
@@ -86,7 +78,7 @@ def quality_report(
 ) -> DataFrame:
     """The monitor's one-row report: copies, nulls per column, value statistics, outliers and score.
 
-    It takes one scan of the value column and one of the table, however many columns there are.
+    It takes the same few scans however many columns there are, and shuffles no row of a clean table.
     Statistics and outliers are null for a table without the value column.
     """
     statistics = dict.fromkeys(["min_value", "max_value", "avg_value", "stddev_value"])

@@ -20,5 +20,5 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def hot_group_rows(spark: SparkSession) -> int:
-    """The number of rows below which a group is never worth splitting over several tasks."""
+    """The rows that one task handles with ease: no smaller group is split, and no smaller table is pre-scanned."""
     return int(spark.conf.get(HOT_GROUP_ROWS, "250000"))

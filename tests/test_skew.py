@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyweir.operators.bitmaps import divide_by_ids
+from tallyweir import settings
+from tallyweir.operators.bitmaps import divide_by_ids, divide_by_repeats
+from tallyweir.operators.duplicates import duplicate_rows, duplicate_summary
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.ordered import SLICE, OrderedGroups, running_totals
 from tallyweir.operators.quantiles import exact_quantiles
@@ -78,6 +81,19 @@ def test_stored_rows_are_told_apart_by_id_only_while_the_bitmap_is_small(spark,
         assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("repeats", [[], [None], [-64, 63, 63], [5, 5, 5, 6, 700]])
+def test_copies_are_counted_exactly_with_most_rows_left_out_of_the_shuffle(spark, repeats):
+    session = spark.newSession()
+    session.conf.set(settings.HOT_GROUP_ROWS, "5")
+    lines = [(key, "same") for key in [*range(-500, 500), *repeats]] + [(key, "other") for key in repeats[:1]]
+    rows = report_frame(session, lines, "id long, text string")
+
+    doubtful = divide_by_repeats(rows)[0].collect()
+    assert len(doubtful) <= 64 * len(repeats)
+    assert duplicate_summary(rows).first() == (len(lines), len(set(lines)), len(lines) - len(set(lines)))
+    assert_rows(duplicate_rows(rows), [(*line, n, n - 1) for line, n in Counter(lines).items() if n > 1])
+
+
 def test_quantiles_are_exact_across_slices_and_ties(rows, lopsided):
     shares = {"low": Fraction(1, 100), "middle": Fraction(1, 2), "top": Fraction(1)}
     expected = []
