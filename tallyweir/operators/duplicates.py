@@ -97,7 +97,8 @@ def content_duplicates(rows: DataFrame, key: str = "id") -> DataFrame:
 def key_conflicts(rows: DataFrame, content: Sequence[str], key: str = "id", feed: str = "feed_id") -> DataFrame:
     """The non-null keys that arrived with more than one content, and the columns that disagree."""
     keyed = rows.where(F.col(key).isNotNull()).select(key, feed, *content)
-    repeated = with_short_texts(lookup_join(keyed, repeated_keys(keyed, key), [key], "semi"), content)
+    doubtful, _ = divide_by_repeats(rows.select(key), key)
+    repeated = with_short_texts(lookup_join(keyed, repeated_keys(doubtful.dropna(), key), [key], "semi"), content)
     # One line for each variant of a key, where the feed is null, and one for each feed, where the content is.
     lines = repeated.groupingSets([[key, *content], [key, feed]], key, feed, *content).agg(
         F.when(F.grouping(feed) == 1, F.count("*")).alias("_variant_rows")

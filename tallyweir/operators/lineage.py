@@ -13,6 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir import settings
 from tallyweir.functions.numbers import total
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.sources.frames import union
@@ -20,7 +21,9 @@ from tallyweir.sources.scratch import Pinned, pin, row_bytes
 
 _PLAIN_HOPS = 12
 _PLAIN_WAVES = 24
-_WAVES_PER_TURN = 4
+
+# While the links are few enough to broadcast, storing a turn costs more than its joins.
+_WAVES_PER_SMALL_TURN = 4
 
 # Lengths double without end around a cycle; no real path comes near this ceiling.
 _LONGEST_PATH = 1 << 60
@@ -65,8 +68,7 @@ def _step_downstream(edges: Pinned, reached: Pinned, everything: bool) -> DataFr
     """Offer the newly found distances, or all after the links changed, to the tables that read them."""
     frontier = reached.rows if everything else reached.rows.where("is_new")
     size_bytes = reached.size_bytes if everything else reached.metrics["new_bytes"]
-    offers = lookup_join(edges.rows, frontier.withColumnRenamed("table_name", "input"), ["input"], "inner", size_bytes)
-    offers = offers.select(
+    offers = _join_inputs(edges.rows, frontier, "inner", size_bytes).select(
         "table_name", (F.col("hops") + F.col("length")).alias("hops"), "nearest_broken", F.lit(True).alias("is_new")
     )
     # False sorts first, so an offer that only equals the known distance is not new.
@@ -82,9 +84,8 @@ def _shorten_chains(edges: Pinned, reached: Pinned) -> Pinned:
         .agg(F.count("*").alias("inputs"), F.max("input").alias("source"), F.max("length").alias("extra"))
         .where(F.col("inputs") == 1)
         .join(reached.rows, "table_name", "anti")
-        .withColumnRenamed("table_name", "input")
     )
-    shortened = lookup_join(edges.rows, passages, ["input"], "left").select(
+    shortened = _join_inputs(edges.rows, passages, "left").select(
         "table_name",
         F.coalesce("source", "input").alias("input"),
         _longer_by(F.coalesce("extra", F.lit(0))).alias("length"),
@@ -106,17 +107,20 @@ def rebuild_order(writes: DataFrame) -> DataFrame:
     edges = pin(links(writes).withColumn("wave", F.lit(1)))
     found = [_table_names(writes).withColumn("wave", F.lit(0)), edges.rows]
     wave, last_wave = F.col("wave"), 1
-    open_links, open_bytes, is_closing = edges.rows, edges.size_bytes, True
+    open_links, open_count, open_bytes, is_closing = edges.rows, edges.count, edges.size_bytes, True
     while is_closing and last_wave <= _PLAIN_WAVES:
-        last_wave += _WAVES_PER_TURN
+        steps = _WAVES_PER_SMALL_TURN if open_bytes <= settings.broadcast_bytes(writes.sparkSession) else 1
+        last_wave += steps
         turn = pin(
-            _next_waves(open_links, open_bytes),
-            is_closing=F.count_if(wave == last_wave).between(1, F.count_if(wave == last_wave - 1) - 1),
+            _next_waves(open_links, open_bytes, steps),
+            open_before=F.count_if(wave == last_wave - 1) if steps > 1 else F.lit(open_count),
+            open_count=F.count_if(wave == last_wave),
             open_bytes=_bytes_where(open_links, wave == last_wave),
         )
         found.append(turn.rows)
         open_links = turn.rows.where(wave == last_wave)
-        open_bytes, is_closing = turn.metrics["open_bytes"], turn.metrics["is_closing"]
+        open_count, open_bytes = turn.metrics["open_count"], turn.metrics["open_bytes"]
+        is_closing = 0 < open_count < turn.metrics["open_before"]
 
     final_wave = F.when(F.max(wave) < last_wave, F.max(wave))
     if is_closing:
@@ -134,12 +138,11 @@ def _table_names(writes: DataFrame) -> DataFrame:
     return writes.select("target_table").union(writes.select(F.explode("input_tables"))).toDF("table_name").dropna()
 
 
-def _next_waves(open_links: DataFrame, size_bytes: int) -> DataFrame:
+def _next_waves(open_links: DataFrame, size_bytes: int, steps: int) -> DataFrame:
     """The links that are still open at each of the following waves."""
     waves = [open_links]
-    for step in range(1, _WAVES_PER_TURN + 1):
-        waiting = waves[-1].select(F.col("table_name").alias("input"))
-        still_open = lookup_join(open_links, waiting, ["input"], "semi", size_bytes)
+    for step in range(1, steps + 1):
+        still_open = _join_inputs(open_links, waves[-1].select("table_name"), "semi", size_bytes)
         waves.append(still_open.withColumn("wave", F.col("wave") + step))
     return union(waves[1:])
 
@@ -156,14 +159,14 @@ def _longest_chains(edges: DataFrame) -> DataFrame:
     while True:
         simple = pin(_simple_tables(demands.rows), settled=F.count_if(F.col("source").isNull()))
         if simple.metrics["settled"] == settled:
-            return simple.rows.where(F.col("source").isNull()).select("input", "from_start").toDF("table_name", "depth")
+            return simple.rows.where(F.col("source").isNull()).select("table_name", F.col("from_start").alias("depth"))
         settled = simple.metrics["settled"]
         with simple.folder, demands.folder:
             demands = pin(_substitute(demands.rows, simple))
 
 
 def _simple_tables(demands: DataFrame) -> DataFrame:
-    """The tables that wait for one `source` at most, keyed as the `input` of others."""
+    """The tables that wait for one `source` at most."""
     has_input = F.col("input").isNotNull()
     return (
         demands.groupBy("table_name")
@@ -174,13 +177,13 @@ def _simple_tables(demands: DataFrame) -> DataFrame:
             F.max(F.when(~has_input, F.col("length"))).alias("from_start"),
         )
         .where(F.col("inputs") <= 1)
-        .select(F.col("table_name").alias("input"), "source", "from_source", "from_start")
+        .drop("inputs")
     )
 
 
 def _substitute(demands: DataFrame, simple: Pinned) -> DataFrame:
     """Replace each demand on a simple table by that table's own demands. Their number never grows."""
-    joined = lookup_join(demands, simple.rows, ["input"], "left", simple.size_bytes)
+    joined = _join_inputs(demands, simple.rows, "left", simple.size_bytes)
     inherited = F.array(
         F.struct(F.lit(None).cast("string").alias("input"), _longer_by(F.col("from_start")).alias("length")),
         F.struct(F.col("source").alias("input"), _longer_by(F.coalesce("from_source", "from_start")).alias("length")),
@@ -193,6 +196,12 @@ def _substitute(demands: DataFrame, simple: Pinned) -> DataFrame:
     )
 
 
+def _join_inputs(edges: DataFrame, tables: DataFrame, how: str, size_bytes: int | None = None) -> DataFrame:
+    """Join links to facts about their inputs, one of which may be read by a large share of all tables."""
+    inputs = tables.withColumnRenamed("table_name", "input")
+    return lookup_join(edges, inputs, ["input"], how, size_bytes, filled_keys=["input"])
+
+
 def _longer_by(extra: Column) -> Column:
     return F.least(F.col("length") + extra, F.lit(_LONGEST_PATH))
 

@@ -22,6 +22,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     size_bytes: int | None = None,
+    filled_keys: Collection[str] = (),
 ) -> DataFrame:
     """Join rows to a lookup that has few rows per key. Null keys match each other.
 
@@ -29,8 +30,8 @@ def lookup_join(
     A small one is broadcast and the rows are never shuffled. Of a large one only the hot keys are
     broadcast, of which there is a bounded number; the other rows take an even shuffle join.
     `how` is 'inner' or 'left', or else 'semi' or 'anti', for which keys may repeat at will.
+    For `filled_keys` see `null_safe_join`; measuring finds them by itself.
     """
-    filled_keys = []
     if size_bytes is None:
         measured = pin(lookup, null_keys=F.array(*(F.count_if(column(key).isNull()) for key in keys)))
         lookup, size_bytes = measured.rows, measured.size_bytes
