@@ -22,7 +22,7 @@ DEFAULTS = {
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Leave `master` unset under `spark-submit`.
 
-    Any other session works too: no result depends on these settings.
+    Any other session works too. With zone-less timestamps no result depends on these settings.
     """
     builder = SparkSession.builder.appName("tallyweir").config(map={**DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -10,7 +10,6 @@ visible, together with any other tables of the same change:
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -20,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegralType, StringType, StructField, StructType
 
 from tallyweir.errors import ConcurrentWriteError, MissingTableError, verify_equal
-from tallyweir.functions.columns import column, flag, quoted
-from tallyweir.sources.catalog import Schema, sql_text
+from tallyweir.functions.columns import column, flag
+from tallyweir.sources.catalog import Schema
 from tallyweir.sources.files import Location, OwnedFolder
 from tallyweir.sources.frames import report_frame
 from tallyweir.sources.versions import Delivery, Part, Snapshot, Version
+from tallyweir.sources.views import view_sql
 
 _WRITE = "_write"
 _SIDE = "_side"
@@ -158,7 +158,7 @@ class TableStore:
             self.create_schema()
             for name in behind:
                 shown[name] = head.table(name)
-                self.schema.table(name).point_at(self._select_sql(shown[name]))
+                self.schema.table(name).point_at(view_sql(shown[name], self._data.path))
 
     def current(self) -> Version:
         """The latest version, found in growing steps from the last one seen instead of by listing them all."""
@@ -237,39 +237,10 @@ class TableStore:
             Part(f"{folder.name}/{partition_by}={value}", rows, value) for value, rows in sorted(sizes.items())
         )
 
-    def _select_sql(self, snapshot: Snapshot) -> str:
-        if not snapshot.parts:
-            fields = snapshot.select(*snapshot.columns).schema.toNullable().toDDL()
-            return f"SELECT inline(CAST(array() AS array<struct<{fields}>>))"
-        columns = {name: quoted(name) for name in snapshot.columns}
-        if snapshot.partition_by not in columns:
-            folders = "{" + ",".join(part.folder for part in snapshot.parts) + "}"
-            return self._select_from(folders, columns.values())
-
-        # Spark finds a partition column only when it reads the folder above the partitions.
-        key = quoted(snapshot.partition_by)
-        key_type = snapshot.schema[snapshot.partition_by].dataType.simpleString()
-        columns[snapshot.partition_by] = f"CAST({key} AS {key_type}) AS {key}"
-        kept = defaultdict(list)
-        for part in snapshot.parts:
-            kept[_write_folder(part)].append(sql_text(part.partition))
-        return " UNION ALL ".join(
-            f"{self._select_from(folder, columns.values())} WHERE CAST({key} AS string) IN ({', '.join(values)})"
-            for folder, values in kept.items()
-        )
-
-    def _select_from(self, folder: str, columns: Iterable[str]) -> str:
-        path = f"{self._data.path}/{folder}"
-        return f"SELECT {', '.join(columns)} FROM parquet.{quoted(path)}"
-
 
 def _entry_name(number: int) -> str:
     return f"{number:010d}"
 
 
-def _write_folder(part: Part) -> str:
-    return part.folder.partition("/")[0]
-
-
 def _write_folders(snapshots: Iterable[Snapshot]) -> set[str]:
-    return {_write_folder(part) for snapshot in snapshots for part in snapshot.parts}
+    return {part.write_folder for snapshot in snapshots for part in snapshot.parts}

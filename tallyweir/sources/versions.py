@@ -32,6 +32,11 @@ class Part:
     rows: int
     partition: str | None = None
 
+    @property
+    def write_folder(self) -> str:
+        """The folder of the write that made this part, and perhaps other partitions too."""
+        return self.folder.partition("/")[0]
+
 
 @dataclass(frozen=True)
 class Snapshot:

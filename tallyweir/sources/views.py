@@ -1,0 +1,41 @@
+"""The SQL with which a catalog view shows a stored table."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+
+from tallyweir.functions.columns import quoted
+from tallyweir.sources.catalog import sql_text
+from tallyweir.sources.versions import Part, Snapshot
+
+
+def view_sql(snapshot: Snapshot, data_path: str) -> str:
+    """A query for the snapshot's rows, with one branch for each write that it draws on."""
+    if not snapshot.parts:
+        fields = snapshot.select(*snapshot.columns).schema.toNullable().toDDL()
+        return f"SELECT inline(CAST(array() AS array<struct<{fields}>>))"
+
+    parts_by_write = defaultdict(list)
+    for part in snapshot.parts:
+        folder = part.write_folder if snapshot.partition_by else part.folder
+        parts_by_write[f"{data_path}/{folder}"].append(part)
+    columns = ", ".join(_column_sql(snapshot, name) for name in snapshot.columns)
+    return " UNION ALL ".join(
+        f"SELECT {columns} FROM parquet.{quoted(path)}{_partition_filter(snapshot, parts)}"
+        for path, parts in parts_by_write.items()
+    )
+
+
+def _column_sql(snapshot: Snapshot, name: str) -> str:
+    """Spark guesses the type of a partition column from folder names, so that one is cast back."""
+    if name != snapshot.partition_by:
+        return quoted(name)
+    return f"CAST({quoted(name)} AS {snapshot.schema[name].dataType.simpleString()}) AS {quoted(name)}"
+
+
+def _partition_filter(snapshot: Snapshot, parts: list[Part]) -> str:
+    """Later writes may have replaced some of a write's partitions."""
+    if snapshot.partition_by is None:
+        return ""
+    partitions = ", ".join(sql_text(part.partition) for part in parts)
+    return f" WHERE CAST({quoted(snapshot.partition_by)} AS string) IN ({partitions})"

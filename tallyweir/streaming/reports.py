@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -23,7 +24,7 @@ from tallyweir.records import ARRIVAL_ORDER, RECORD_COLUMNS
 from tallyweir.sources.buckets import Buckets
 from tallyweir.sources.frames import union
 from tallyweir.sources.store import TableStore
-from tallyweir.sources.versions import Delivery
+from tallyweir.sources.versions import Delivery, Snapshot
 from tallyweir.streaming.loads import WEEK_BUCKETS, write_unseen
 from tallyweir.streaming.sinks import apply_deliveries, overwrite_on_change
 
@@ -35,6 +36,8 @@ ACTIVITY_TABLE = "feed_activity"
 
 BATCH_BUCKETS = Buckets("batch_id", span=1 << 20)
 
+log = logging.getLogger(__name__)
+
 
 def keep_summary(stream: DataFrame, store: TableStore, checkpoint: str) -> DataStreamWriter:
     """Keep the summary per category and band. Only finite values enter it, as one NaN would stay for good."""
@@ -60,9 +63,7 @@ def score_hours(
         counts = _hourly_changes(records, store.scan(unseen))
         if reports.exists:
             counts = union([counts, store.scan(reports)])
-        summed = counts.groupBy("window_start").agg(*(total(name).alias(name) for name in COUNTS))
-        scored = store.write(summed.withColumns(score_columns(len(RECORD_COLUMNS), threshold)))
-        changes = {HOURLY_TABLE: scored, SCORED_RECORDS_TABLE: seen + unseen}
+        changes = {HOURLY_TABLE: _write_hourly_scores(counts, store, threshold), SCORED_RECORDS_TABLE: seen + unseen}
         store.publish(changes, "refresh", based_on=base, delivery=delivery)
         compact(store, SCORED_RECORDS_TABLE)
 
@@ -77,10 +78,28 @@ def _hourly_changes(arrived: DataFrame, unseen: DataFrame) -> DataFrame:
         F.lit(1).alias("total_records"),
         nulls_in_row(RECORD_COLUMNS).alias("null_cells"),
         F.lit(1).alias("duplicate_count"),
+        F.lit(False).alias("alert"),
     )
     return union([as_copies, unseen.select(hour, F.lit(-1).alias("duplicate_count"))])
 
 
+def _write_hourly_scores(counts: DataFrame, store: TableStore, threshold: float) -> Snapshot:
+    """Sum up and score each hour, and log an alert for those that did not alert before."""
+    summed = counts.groupBy("window_start").agg(
+        *(total(name).alias(name) for name in COUNTS), F.some("alert").alias("_alerted_before")
+    )
+    is_new, alerts = F.col("alert") & ~F.col("_alerted_before"), Observation()
+    scored = summed.withColumns(score_columns(len(RECORD_COLUMNS), threshold)).observe(
+        alerts,
+        F.count_if(is_new).alias("hours"),
+        F.max(F.when(is_new, F.col("window_start"))).cast("string").alias("latest"),
+    )
+    written = store.write(scored.drop("_alerted_before"))
+    if alerts.get["hours"]:
+        log.warning("quality alert: %(hours)d more hours score too low, the latest from %(latest)s", alerts.get)
+    return written
+
+
 def track_batches(
     lines: DataFrame, manifests: DataFrame, store: TableStore, checkpoint: str, buckets: Buckets = BATCH_BUCKETS
 ) -> DataStreamWriter:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -83,6 +84,17 @@ def test_rows_without_a_value_end_in_the_reject_table(spark, halves, tmp_path):
     assert len(list(tmp_path.glob("state/main/commits/[0-9]*"))) == 2
 
 
+def test_an_hour_alerts_once_when_a_late_copy_spoils_it(spark, frame, store, tmp_path, caplog):
+    landing = LandingFolder(spark, f"{tmp_path}/rows", RAW_RECORD_SCHEMA)
+    schema = "id long, timestamp timestamp_ntz, value double, category string"
+    alerts = []
+    for _ in range(3):
+        landing.deliver(frame(schema, [(1, datetime(2025, 1, 1, 7, 30), 1.0, "A")]))
+        catch_up(reports.score_hours(landing.stream(), store, f"{tmp_path}/checkpoint"))
+        alerts.append(caplog.text.count("the latest from 2025-01-01 07:00:00"))
+    assert alerts == [0, 1, 1]
+
+
 def test_a_new_checkpoint_is_not_taken_for_a_repeat(spark, halves, store, tmp_path):
     for number, half in enumerate(halves):
         landing = LandingFolder(spark, f"{tmp_path}/rows{number}", RAW_RECORD_SCHEMA)
