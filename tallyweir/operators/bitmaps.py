@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +30,29 @@ def count_lines(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def divide_by_ids(stored: DataFrame, delivered: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
-    """The stored rows that may share their id with a delivered row, and those that surely do not.
+@dataclass(frozen=True)
+class IdSet:
+    """Some values of the integer column `key`. Sent to a large table, it spares all other rows a shuffle."""
 
-    A merge has to shuffle only the first kind.
-    """
-    return _divide(stored, pin(pack_integers(delivered, key).drop("rows")), key)
+    key: str
+    bitmap: Pinned
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str = "id") -> IdSet:
+        """The ids that the rows hold."""
+        return cls(key, pin(pack_integers(rows, key).drop("rows")))
+
+    def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose id may be in the set, and those whose id surely is not.
+
+        Rows without an id are of the first kind, and so are all rows if the set is too large to broadcast.
+        """
+        if self.bitmap.size_bytes > settings.broadcast_bytes(rows.sparkSession):
+            return rows, _none_of(rows)
+        words = F.broadcast(self.bitmap.rows.select(F.col("word").alias("_word"), F.col("bits").alias("_bits")))
+        marked = rows.join(words, word_of(self.key) == F.col("_word"), "left")
+        is_listed = column(self.key).isNull() | flag(F.col("_bits").bitwiseAND(bit_of(self.key)) != 0)
+        return marked.where(is_listed).drop("_word", "_bits"), marked.where(~is_listed).drop("_word", "_bits")
 
 
 def divide_by_repeats(rows: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
@@ -46,7 +64,7 @@ def divide_by_repeats(rows: DataFrame, key: str = "id") -> tuple[DataFrame, Data
     """
     row_count = rows.count() if isinstance(rows.schema[key].dataType, IntegralType) else 0
     if row_count <= settings.hot_group_rows(rows.sparkSession):
-        return _undivided(rows)
+        return rows, _none_of(rows)
 
     present, odd = F.bit_or(bit_of(key)), F.bit_xor(bit_of(key))
     even = present.bitwiseXOR(odd)
@@ -58,19 +76,11 @@ def divide_by_repeats(rows: DataFrame, key: str = "id") -> tuple[DataFrame, Data
     )
     repeated = pin(words.where(F.col("rows") > 0), rows_in_doubt=total("rows"))
     if not repeated.count:
-        return rows.where(F.lit(False)), rows
-    return _divide(rows, repeated, key) if repeated.metrics["rows_in_doubt"] < row_count / 2 else _undivided(rows)
-
-
-def _divide(rows: DataFrame, bitmap: Pinned, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose id is null or in the bitmap, and the rest, unless the bitmap is too large to broadcast."""
-    if bitmap.size_bytes > settings.broadcast_bytes(rows.sparkSession):
-        return _undivided(rows)
-    words = F.broadcast(bitmap.rows.select(F.col("word").alias("_word"), F.col("bits").alias("_bits")))
-    marked = rows.join(words, word_of(key) == F.col("_word"), "left")
-    is_listed = column(key).isNull() | flag(F.col("_bits").bitwiseAND(bit_of(key)) != 0)
-    return marked.where(is_listed).drop("_word", "_bits"), marked.where(~is_listed).drop("_word", "_bits")
+        return _none_of(rows), rows
+    if repeated.metrics["rows_in_doubt"] > row_count / 2:
+        return rows, _none_of(rows)
+    return IdSet(key, repeated).divide(rows)
 
 
-def _undivided(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return rows, rows.where(F.lit(False))
+def _none_of(rows: DataFrame) -> DataFrame:
+    return rows.where(F.lit(False))

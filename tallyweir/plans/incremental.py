@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyweir.errors import verify_equal
 from tallyweir.functions.columns import all_of
 from tallyweir.functions.numbers import finite
-from tallyweir.operators.bitmaps import divide_by_ids
+from tallyweir.operators.bitmaps import IdSet
 from tallyweir.operators.derive import derive, derived_columns, with_band
 from tallyweir.operators.moments import moments, pool_moments
 from tallyweir.plans.environment import MAIN_TABLE
@@ -56,7 +56,7 @@ def upsert_latest(
     touched = buckets.touched(sightings)
     outdated, untouched = base.table(LATEST_TABLE).divide(touched)
     if outdated.parts:
-        restated, unaffected = divide_by_ids(store.scan(outdated), sightings)
+        restated, unaffected = IdSet.of(sightings).divide(store.scan(outdated))
         merged = _latest(sightings.unionByName(restated)).unionByName(unaffected)
     else:
         merged = _latest(sightings)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyweir.operators.bitmaps import divide_by_ids
+from tallyweir.operators.bitmaps import IdSet
 from tallyweir.operators.derive import derive
 from tallyweir.plans.compaction import compact
 from tallyweir.plans.incremental import ID_BUCKETS, upsert_latest
@@ -82,7 +82,7 @@ def write_unseen(records: DataFrame, seen: Snapshot, store: TableStore, buckets:
     nearby, _ = seen.divide(touched)
     candidates = records.withColumn("_is_new", F.lit(True))
     if nearby.parts:
-        same_ids, _ = divide_by_ids(store.scan(nearby), records)
+        same_ids, _ = IdSet.of(records).divide(store.scan(nearby))
         candidates = candidates.unionByName(same_ids.withColumn("_is_new", F.lit(False)))
     different = candidates.groupBy(*records.columns).agg(F.every("_is_new").alias("_is_new"))
     return buckets.write(different.where("_is_new").drop("_is_new"), store, touched)

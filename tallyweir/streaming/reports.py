@@ -14,6 +14,7 @@ from tallyweir.functions.numbers import finite, total
 from tallyweir.functions.score import ALERT_THRESHOLD, score_columns
 from tallyweir.functions.times import hour_start
 from tallyweir.operators.activity import activity_periods
+from tallyweir.operators.bitmaps import IdSet
 from tallyweir.operators.completeness import batch_completion, pack_arrivals
 from tallyweir.operators.derive import with_band
 from tallyweir.operators.scoring import COUNTS
@@ -106,7 +107,7 @@ def track_batches(
     """Keep every announced batch's `batch_completion`, whichever of the two streams is ahead.
 
     A stream-to-stream join would hold every row in state for ever. Instead both streams are logged
-    in one table, lines as bitmaps, and the state of the buckets that they touch is worked out anew.
+    in one table, lines as bitmaps, and the state of the batches that they touch is worked out anew.
     """
     events = union([lines.select(*ARRIVAL_ORDER), manifests.select("batch_id", "sent_at", "declared_rows")])
 
@@ -117,8 +118,8 @@ def track_batches(
         touched = buckets.touched(rows)
         arrivals = base.table(BATCH_ARRIVALS_TABLE) + buckets.write(pack_arrivals(rows), store, touched)
         nearby, _ = arrivals.divide(touched)
-        _, untouched = base.table(BATCH_STATE_TABLE).divide(touched)
-        refreshed = buckets.write(batch_completion(store.scan(nearby), row_count=nearby.rows), store, touched)
+        outdated, untouched = base.table(BATCH_STATE_TABLE).divide(touched)
+        refreshed = buckets.write(_refresh_batches(outdated, nearby, rows, store), store, touched)
         changes = {BATCH_STATE_TABLE: untouched + refreshed, BATCH_ARRIVALS_TABLE: arrivals}
         store.publish(changes, "refresh", based_on=base, delivery=delivery)
         compact(store, BATCH_ARRIVALS_TABLE)
@@ -126,6 +127,16 @@ def track_batches(
     return apply_deliveries(events, update, checkpoint)
 
 
+def _refresh_batches(state: Snapshot, arrivals: Snapshot, delivered: DataFrame, store: TableStore) -> DataFrame:
+    """The state, with the delivered batches worked out anew from all that has arrived of them."""
+    if not state.parts:
+        return batch_completion(store.scan(arrivals), row_count=arrivals.rows)
+    batches = IdSet.of(delivered, "batch_id")
+    affected, _ = batches.divide(store.scan(arrivals))
+    _, unaffected = batches.divide(store.scan(state))
+    return batch_completion(affected, row_count=arrivals.rows).unionByName(unaffected)
+
+
 def track_activity(
     stream: DataFrame, store: TableStore, checkpoint: str, longest_pause: timedelta = timedelta(hours=1)
 ) -> DataStreamWriter:

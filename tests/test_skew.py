@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyweir import settings
-from tallyweir.operators.bitmaps import divide_by_ids, divide_by_repeats
+from tallyweir.operators.bitmaps import IdSet, divide_by_repeats
 from tallyweir.operators.duplicates import duplicate_rows, duplicate_summary
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.ordered import SLICE, OrderedGroups, running_totals
@@ -75,7 +75,8 @@ def test_stored_rows_are_told_apart_by_id_only_while_the_bitmap_is_small(spark,
     shared, others = [(None,), (-(2**63),), (-1,), (63,)], [(-65,), (0,), (62,), (127,), (2**63 - 1,)]
 
     def divide(session):
-        return divide_by_ids(*(report_frame(session, ids, "id long") for ids in (shared + others, [*shared[1:], (5,)])))
+        delivered = IdSet.of(report_frame(session, [*shared[1:], (5,)], "id long"))
+        return delivered.divide(report_frame(session, shared + others, "id long"))
 
     for found, expected in zip([*divide(spark), *divide(crowded_spark)], [shared, others, shared + others, []]):
         assert_rows(found, expected)
