@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallyweir.functions.columns import column, nulls_in_row
 from tallyweir.functions.numbers import total
@@ -14,10 +15,11 @@ from tallyweir.functions.score import ALERT_THRESHOLD, score_columns
 from tallyweir.functions.times import wall_time
 from tallyweir.operators.duplicates import COPIES, different_rows, with_short_texts
 from tallyweir.operators.outliers import OutlierRule
+from tallyweir.operators.profiles import columns_of_type
 from tallyweir.sources.frames import report_frame, union
 
 COUNTS = ("total_records", "null_cells", "duplicate_count")
-MONITOR_TIME = timedelta(hours=8)
+MONITOR_TIME_OF_DAY = timedelta(hours=8)
 
 
 def _counts(nulls: Column) -> list[Column]:
@@ -79,11 +81,11 @@ def quality_report(
     """The monitor's one-row report: copies, nulls per column, value statistics, outliers and score.
 
     It takes the same few scans however many columns there are, and shuffles no row of a clean table.
-    Statistics and outliers are null for a table without the value column.
+    Statistics and outliers are null for a table without a numeric value column.
     """
     statistics = dict.fromkeys(["min_value", "max_value", "avg_value", "stddev_value"])
     outliers = F.lit(None).cast("long")
-    if value in rows.columns:
+    if value in columns_of_type(rows, NumericType):
         rule = OutlierRule.fit(rows, value)
         statistics = {name: rule.statistics[name] for name in statistics}
         outliers = total(F.when(rule.is_outlier(), F.col(COPIES)))
@@ -105,7 +107,7 @@ def monitor_history(
     rows: DataFrame,
     columns: Sequence[str],
     arrival: str = "ingested_at",
-    monitor_time: timedelta = MONITOR_TIME,
+    time_of_day: timedelta = MONITOR_TIME_OF_DAY,
     threshold: float = ALERT_THRESHOLD,
 ) -> DataFrame:
     """The score that a growing table had at the monitor's time on each date on which it had grown.
@@ -113,7 +115,7 @@ def monitor_history(
     Every different row is counted once, on the date that first covers it. Running sums over the
     dates then give all reports from one shuffle, where replaying the monitor would take one a day.
     """
-    dated = rows.withColumn("report_date", F.date_add((F.col(arrival) - F.lit(monitor_time)).cast("date"), 1))
+    dated = rows.withColumn("report_date", F.date_add((F.col(arrival) - F.lit(time_of_day)).cast("date"), 1))
     arrivals = dated.groupBy("report_date").agg(
         F.count("*").alias("new_records"), total(nulls_in_row(columns)).alias("_new_nulls")
     )

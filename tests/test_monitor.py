@@ -57,6 +57,11 @@ def test_an_infinite_value_leaves_no_finite_limit(frame):
     assert report.avg_value == inf and isnan(report.stddev_value) and report.outlier_count == 0
 
 
+def test_values_that_are_text_are_scored_without_statistics(frame):
+    report = quality_report(frame("value string", [("1,5",), ("1,5",)]), MORNING).first()
+    assert (report.avg_value, report.outlier_count, report.quality_score) == (None, None, 50.0)
+
+
 def test_low_outliers_count_only_on_request(frame):
     rows = frame("value double", [(0.0,)] * 50 + [(-100.0,), (100.0,)])
     assert_rows(outlier_rows(rows).select("value"), [(100.0,)])
