@@ -140,15 +140,23 @@ def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _place_options() -> argparse.ArgumentParser:
     place = argparse.ArgumentParser(add_help=False)
     place.add_argument("--root", required=True, help="the folder that holds all environments")
     place.add_argument("--environment", help="dev unless spark.tallyweir.environment says otherwise")
     place.add_argument("--schema-prefix", default=SCHEMA_PREFIX)
+    return place
+
+
+def _source_options() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", help="Parquet records to read; without it records are generated")
     source.add_argument("--rows", type=int, default=1000, help="how many records to generate")
+    return source
 
+
+def _parser() -> argparse.ArgumentParser:
+    place, source = _place_options(), _source_options()
     parser = argparse.ArgumentParser(prog="tallyweir", description="Verified table loads and data-quality monitoring.")
     commands = parser.add_subparsers(required=True)
 

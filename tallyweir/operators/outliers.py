@@ -10,21 +10,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tallyweir import settings
-from tallyweir.functions.columns import column, flag
-from tallyweir.functions.numbers import is_finite, total
+from tallyweir.functions.columns import column
+from tallyweir.functions.numbers import is_finite
 from tallyweir.operators.duplicates import drop_copies
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.moments import OUTLIER_DEVIATIONS, moments, pool_moments, upper_limit
 from tallyweir.operators.quantiles import exact_quantiles
 from tallyweir.records import LINE_KEY
-from tallyweir.sources.frames import union
-from tallyweir.sources.scratch import pin
 
 QUARTILES = {"q1": Fraction(1, 4), "median_value": Fraction(1, 2), "q3": Fraction(3, 4)}
 
 _HEAPS_PER_PLACE = 8
-_SHARE_WORTH_STORING = 0.25
 
 
 def value_statistics(rows: DataFrame, value: str = "value") -> DataFrame:
@@ -46,10 +42,12 @@ class OutlierRule:
 
     @classmethod
     def fit(cls, rows: DataFrame, value: str = "value", **options) -> OutlierRule:
+        """Take the mean and deviation from one scan of the value column."""
         return cls(value, value_statistics(rows, value).first(), **options)
 
     @property
     def threshold(self) -> float | None:
+        """The upper limit, or None if the values have no finite spread."""
         if not self.statistics.stddev_value:
             return None
         limit = self.statistics.avg_value + self.deviations * self.statistics.stddev_value
@@ -134,48 +132,3 @@ def quartile_outliers(rows: DataFrame, by: Sequence[str], value: str = "value",
             F.count_if(F.col(value) > F.col("q3") + margin).alias("high_outliers"),
         )
     )
-
-
-def clip_outliers(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str = "value",
-    max_passes: int = 10,
-    deviations: float = OUTLIER_DEVIATIONS,
-) -> DataFrame:
-    """Per group, the statistics left after removing high outliers again and again.
-
-    Only high values go, so what is kept is known from one limit per group. A pass is therefore a
-    scan of two columns and a partial aggregate, and no row is shuffled. Groups that have converged
-    drop out, and once few values are left the later passes read only those.
-    """
-    limit, is_open = upper_limit(deviations), ~F.col("converged")
-    aggregates = [*moments(value), F.coalesce(F.max("_all"), F.count("*")).alias("_all")]
-    has_converged, count_open = ~flag(F.col("max_value") > limit), total(F.when(is_open, F.col("value_count")))
-
-    values = rows.select(*by, value).where(is_finite(value))
-    kept = values.withColumn("_all", F.lit(None).cast("long"))
-    finished, scanned = [], 0
-    for passes in range(max_passes + 1):
-        state = pin(kept.groupBy(*by).agg(*aggregates).withColumn("converged", has_converged), open_values=count_open)
-        open_values = state.metrics["open_values"]
-        is_last = passes == max_passes or not open_values
-        finished.append((state.rows if is_last else state.rows.where("converged")).withColumn("rounds", F.lit(passes)))
-        if is_last:
-            break
-        limits = state.rows.where(is_open).select(*by, "_all", limit.alias("_limit"))
-        kept = lookup_join(values, limits, by, size_bytes=state.size_bytes).where(F.col(value) <= F.col("_limit"))
-        scanned = max(scanned, open_values)
-        if scanned > settings.hot_group_rows(rows.sparkSession) and open_values <= scanned * _SHARE_WORTH_STORING:
-            kept = pin(kept.drop("_limit")).rows
-            values, scanned = kept.drop("_all"), open_values
-    return union(finished).select(
-        *by,
-        "rounds",
-        F.col("value_count").alias("kept_count"),
-        (F.col("_all") - F.col("value_count")).alias("removed_count"),
-        "avg_value",
-        "stddev_value",
-        "max_value",
-        "converged",
-    )

@@ -48,9 +48,11 @@ class CheckSuite:
 
     @property
     def failed_checks(self) -> list[str]:
+        """The names of the checks that did not pass, in the order in which they ran."""
         return [outcome.name for outcome in self.outcomes if not outcome.passed]
 
     def summary(self) -> str:
+        """One line with the passed checks out of all, and the names of the others."""
         failed = self.failed_checks
         tally = f"{self.name}: {len(self.outcomes) - len(failed)} of {len(self.outcomes)} checks passed"
         return f"{tally}; failed: {', '.join(failed)}" if failed else tally

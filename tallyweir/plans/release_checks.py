@@ -36,6 +36,7 @@ class ScratchArea(NamedTuple):
     path: str
 
     def create_schema(self) -> None:
+        """Create the schema if it is absent, with its managed tables inside the area."""
         self.schema.create(f"{self.path}/managed")
 
 

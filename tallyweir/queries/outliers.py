@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.operators import outliers
+from tallyweir.operators.clipping import clip_outliers
 from tallyweir.queries.monitoring import VALUE_STATS_SQL
 from tallyweir.queries.sql_parts import RECORD
 from tallyweir.queries.support import read_table
@@ -72,7 +73,7 @@ FROM (SELECT feed_id, count(*) AS value_count, list(value ORDER BY value) AS sor
 
 def iterative_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's statistics once outliers that hide one another have been removed."""
-    return outliers.clip_outliers(read_table(spark, data_dir, "raw_records"), ["feed_id"])
+    return clip_outliers(read_table(spark, data_dir, "raw_records"), ["feed_id"])
 
 
 ITERATIVE_OUTLIER_CLIPPING_SQL = """

@@ -64,10 +64,12 @@ class Schema:
         self.spark.sql(f"DROP SCHEMA IF EXISTS {quoted(self.name)} {mode}")
 
     def table_names(self) -> list[str]:
+        """The schema's tables and views, sorted."""
         listing = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
         return sorted(row.tableName for row in listing if not row.isTemporary)
 
     def table(self, name: str) -> Table:
+        """The table of that name in this schema."""
         return Table(self.spark, f"{quoted(self.name)}.{quoted(name)}")
 
 

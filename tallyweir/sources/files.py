@@ -26,6 +26,7 @@ class Location:
         return self._system.exists(self._handle)
 
     def children(self) -> list[str]:
+        """The names of the files and folders directly inside this one."""
         return [status.getPath().getName() for status in self._system.listStatus(self._handle)]
 
     def read_entry(self, name: str) -> str | None:
@@ -65,6 +66,7 @@ class OwnedFolder(Location):
         super().__init__(parent._spark, f"{parent.path}/{self.name}")
 
     def remove(self) -> None:
+        """Remove the folder and all that it holds; nothing happens if it is absent."""
         self._system.delete(self._handle, True)
 
     def __enter__(self) -> OwnedFolder:

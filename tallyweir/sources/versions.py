@@ -61,6 +61,7 @@ class Snapshot:
         return [name for name in self.schema.names if name != self.partition_by or name[0] != "_"]
 
     def has_applied(self, delivery: Delivery) -> bool:
+        """Whether the table holds this delivery, or a later one of the same source."""
         return self.deliveries.get(delivery.source, -1) >= delivery.sequence
 
     def select(self, *names: str) -> Snapshot:
@@ -104,6 +105,7 @@ class Version:
     tables: dict[str, Snapshot] = field(default_factory=dict)
 
     def table(self, name: str) -> Snapshot:
+        """The content of the named table, which need not exist."""
         return self.tables.get(name, Snapshot())
 
     def to_json(self) -> str:

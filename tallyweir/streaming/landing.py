@@ -24,6 +24,7 @@ class LandingFolder:
         rows.write.mode("append").parquet(self.path)
 
     def stream(self) -> DataFrame:
+        """The rows of all files that have landed or will land."""
         reader = self.spark.readStream.schema(self.schema)
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
