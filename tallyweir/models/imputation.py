@@ -6,6 +6,7 @@ import math
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from statistics import median
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import add_up, column
 from tallyweir.functions.numbers import finite, is_finite
+from tallyweir.operators.sketches import task_group
 
 _TAIL_SHARE = 0.05
 _QUANTILE_ACCURACY = 200
@@ -77,6 +79,13 @@ class ValueModel:
 
 
 def _usual_ranges(rows: DataFrame, names: Sequence[str]) -> dict[str, UsualRange]:
+    """Each group of tasks estimates the percentiles of its own rows, and the middle estimate is taken."""
     shares = [_TAIL_SHARE, 0.5, 1 - _TAIL_SHARE]
-    found = rows.agg(*(F.percentile_approx(finite(column(name)), shares, _QUANTILE_ACCURACY) for name in names)).first()
-    return {name: UsualRange(points[1], points[2] - points[0]) for name, points in zip(names, found) if points}
+    percentiles = (F.percentile_approx(finite(name), shares, _QUANTILE_ACCURACY).alias(name) for name in names)
+    groups = rows.groupBy(task_group()).agg(*percentiles).collect()
+    ranges = {}
+    for name in names:
+        if estimates := [group[name] for group in groups if group[name]]:
+            low, middle, high = map(median, zip(*estimates))
+            ranges[name] = UsualRange(middle, high - low)
+    return ranges

@@ -26,10 +26,15 @@ _TASKS_PER_MERGE = 1000
 _BUCKETS_PER_FREQUENT_VALUE = 32
 
 
+def task_group() -> Column:
+    """A number that a run of neighbouring tasks shares, by which to group the first step of a merge."""
+    return quotient(F.spark_partition_id(), _TASKS_PER_MERGE)
+
+
 def distinct_profile(rows: DataFrame) -> DataFrame:
     """Per column, the exact number of non-null cells and an estimate of the different values."""
     cells = {f"_{place}": column(name) for place, name in enumerate(rows.columns)}
-    partial = rows.groupBy(_task_group()).agg(
+    partial = rows.groupBy(task_group()).agg(
         *(
             F.struct(F.count(cell).alias("cells"), _sketch(cell, COLUMN_SKETCH_BITS).alias("sketch")).alias(alias)
             for alias, cell in cells.items()
@@ -50,10 +55,6 @@ def distinct_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def _task_group() -> Column:
-    return quotient(F.spark_partition_id(), _TASKS_PER_MERGE)
-
-
 def _sketch(cell: Column, bits: int) -> Column:
     """Hashing first lets a sketch take any type, and the empty text that it would otherwise skip."""
     return F.hll_sketch_agg(F.when(cell.isNotNull(), F.xxhash64(cell)), bits)
@@ -62,7 +63,7 @@ def _sketch(cell: Column, bits: int) -> Column:
 def value_sketches(rows: DataFrame, by: Sequence[str], value: str = "value", **counts: Column) -> DataFrame:
     """Per group, the `value_count` and a KLL `sketch` of its finite values, and any further counts."""
     counts = {"value_count": F.count(finite(value)), **counts}
-    partial = rows.groupBy(*by, _task_group()).agg(
+    partial = rows.groupBy(*by, task_group()).agg(
         F.kll_sketch_agg_double(finite(value), QUANTILE_SKETCH_SIZE).alias("sketch"),
         *(count.alias(name) for name, count in counts.items()),
     )

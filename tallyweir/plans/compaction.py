@@ -30,8 +30,9 @@ def compact(store: TableStore, name: str, min_parts: int = 32, small_rows: int =
 
     scattered = replace(table, parts=tuple(part for part in table.parts if part in chosen))
     kept = replace(table, parts=tuple(part for part in table.parts if part not in chosen))
-    partition_by = [table.partition_by] if table.partition_by else []
-    merged = store.write(store.scan(scattered, with_layout=True).hint("rebalance", *partition_by), *partition_by)
+    # The scan already packs small files together; only rows of different partitions have to be sorted out.
+    rows = store.scan(scattered, with_layout=True)
+    merged = store.write(rows.hint("rebalance", table.partition_by) if table.partition_by else rows, table.partition_by)
     verify_equal(f"rows of {name} after compaction", scattered.rows, merged.rows)
     store.publish({name: kept + merged}, "compact", based_on=base)
     log.info("merged %d parts of %s into %d", len(chosen), name, len(merged.parts))

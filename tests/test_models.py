@@ -18,7 +18,7 @@ from tallyweir.models.rule_suggestions import accepted_rows
 from tallyweir.operators.covariance import correlations
 from tallyweir.operators.rule_checks import check_rules
 from tallyweir.queries import learned
-from tallyweir.queries.support import read_table
+from tallyweir.queries.support import read_table, table_path
 from tallyweir.sources.frames import report_frame
 from tests.comparing import assert_rows, duckdb_over
 
@@ -62,6 +62,20 @@ def test_imputation_halves_the_error_on_held_out_rows(spark, sample_dir):
     assert missing.filled_value.equals(missing.predicted_value) and test.filled_value.equals(test.value)
 
 
+def test_held_out_values_and_later_verdicts_change_no_prediction(spark, odd_dir, tmp_path):
+    changes = {
+        "wide_records": ("value", "IF(timestamp < '2025-02-10', value, value + 50)"),
+        "feed_batches": ("rejected", "IF(sent_at < '2025-02-10', rejected, NOT rejected)"),
+        "raw_records": ("id", "id"),
+        "feeds": ("feed_id", "feed_id"),
+    }
+    for table, (name, changed) in changes.items():
+        rows = read_table(spark, str(odd_dir), table).withColumn(name, F.expr(changed))
+        rows.write.parquet(table_path(str(tmp_path), table))
+    for query in (learned.value_imputation_model, learned.batch_rejection_model):
+        assert_rows(*(query(spark, str(folder)).drop("filled_value") for folder in (odd_dir, tmp_path)))
+
+
 def test_spikes_and_gaps_do_not_bend_the_imputation(frame):
     good = [(3.0 * step, float(step), 0.1, None) for step in range(300)]
     spikes = [(1e300, 150.0, 0.1, None), (450.0, -1e300, np.nan, None)]
