@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from pathlib import Path
 from uuid import uuid4
 
@@ -16,11 +17,17 @@ from tallyweir.sources.store import TableStore
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
+def jvm_options() -> str:
+    """The jobs are so short that the JVM's optimizing compiler costs more than it saves."""
+    options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    # Without its native library Hadoop starts a process for every local file, which Linux can do more cheaply.
+    return f"{options} -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else options
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    # The jobs are so short that the JVM's optimizing compiler costs more than it saves.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", jvm_options())
     session = build_session(
         # A task gets a second attempt, as it would on a cluster.
         "local[*,2]",
