@@ -82,5 +82,16 @@ def divide_by_repeats(rows: DataFrame, key: str = "id") -> tuple[DataFrame, Data
     return IdSet(key, repeated).divide(rows)
 
 
+def divide_by_redeliveries(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The raw rows of batches in which a line may have come twice, and those of all other batches.
+
+    In a small table all rows are taken to be of the first kind.
+    """
+    if rows.count() <= settings.hot_group_rows(rows.sparkSession):
+        return rows, _none_of(rows)
+    crowded_words = pack_integers(rows, "line_no", ["batch_id"]).where(F.col("rows") > F.bit_count("bits"))
+    return IdSet.of(crowded_words, "batch_id").divide(rows)
+
+
 def _none_of(rows: DataFrame) -> DataFrame:
     return rows.where(F.lit(False))

@@ -12,6 +12,7 @@ from tallyweir.functions.columns import flag
 from tallyweir.functions.numbers import WORD_BITS, highest_bit, lowest_bit
 from tallyweir.functions.times import seconds_between, wall_time
 from tallyweir.operators.bitmaps import count_lines, pack_integers
+from tallyweir.operators.duplicates import merge_redeliveries
 from tallyweir.operators.ordered import running_totals
 from tallyweir.operators.quantiles import exact_quantiles
 from tallyweir.records import LINE_KEY
@@ -118,10 +119,8 @@ def feed_freshness(
 ) -> DataFrame:
     """Per registered feed: whether it has been silent too long, and how late its lines arrive."""
     delay = F.col("delay")
-    lines = rows.where(F.col("feed_id").isNotNull()).select(
-        *LINE_KEY, "feed_id", "ingested_at", seconds_between("timestamp", "ingested_at").alias("delay")
-    )
-    delays = pin(lines.distinct().drop(*LINE_KEY))
+    lines = rows.select(*LINE_KEY, "feed_id", "ingested_at", seconds_between("timestamp", "ingested_at").alias("delay"))
+    delays = pin(merge_redeliveries(lines).where(F.col("feed_id").isNotNull()).drop(*LINE_KEY, "copies"))
     counts = delays.rows.groupBy("feed_id").agg(
         F.count("*").alias("record_count"),
         F.max("ingested_at").alias("last_ingested_at"),

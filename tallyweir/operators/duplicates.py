@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 from tallyweir.functions.columns import column, flagged_names
 from tallyweir.functions.numbers import total
 from tallyweir.functions.text import text_key
-from tallyweir.operators.bitmaps import divide_by_repeats
+from tallyweir.operators.bitmaps import divide_by_redeliveries, divide_by_repeats
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.sources.scratch import pin
 
@@ -42,6 +42,12 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     return count_copies(rows, COPIES).drop(COPIES)
 
 
+def merge_redeliveries(rows: DataFrame) -> DataFrame:
+    """Each line of the raw rows once, with its `copies`. Only batches with a redelivered line are shuffled."""
+    doubtful, single = divide_by_redeliveries(rows)
+    return count_copies(doubtful).unionByName(single.withColumn("copies", F.lit(1)))
+
+
 def with_short_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Swap the text among `columns` for short keys, where rows are only compared and not returned."""
     texts = [name for name in columns if isinstance(rows.schema[name].dataType, StringType)]

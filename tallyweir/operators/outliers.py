@@ -10,9 +10,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tallyweir.functions.columns import column
+from tallyweir.functions.columns import any_null, column
 from tallyweir.functions.numbers import is_finite
-from tallyweir.operators.duplicates import drop_copies
+from tallyweir.operators.duplicates import drop_copies, merge_redeliveries
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.moments import OUTLIER_DEVIATIONS, moments, pool_moments, upper_limit
 from tallyweir.operators.quantiles import exact_quantiles
@@ -102,20 +102,16 @@ def trailing_outliers(
     Each date is summarized once and its summary lent to the dates after it, so no window slides
     over rows. Lines that were delivered again count once.
     """
-    lines = (
-        rows.select(*LINE_KEY, *by, "timestamp", "value")
-        .dropna(subset=[*by, "timestamp"])
-        .where(is_finite("value"))
-        .withColumn("_day", F.col("timestamp").cast("date"))
-    )
-    daily = lines.drop("timestamp").distinct().groupBy(*by, "_day").agg(*moments("value"))
+    lines = rows.select(*LINE_KEY, *by, "timestamp", "value", F.col("timestamp").cast("date").alias("_day"))
+    is_usable = is_finite("value") & ~any_null([*by, "_day"])
+    daily = merge_redeliveries(lines.drop("timestamp")).where(is_usable).groupBy(*by, "_day").agg(*moments("value"))
     lent = daily.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
     baselines = (
         pool_moments(lent.withColumn("_day", F.date_add("_day", "_ahead")), [*by, "_day"])
         .where(F.col("value_count") >= min_baseline_rows)
         .select(*by, "_day", F.col("value_count").alias("baseline_rows"), upper_limit(deviations).alias("threshold"))
     )
-    above = lookup_join(lines, baselines, [*by, "_day"]).where(F.col("value") > F.col("threshold"))
+    above = lookup_join(lines.where(is_usable), baselines, [*by, "_day"]).where(F.col("value") > F.col("threshold"))
     return drop_copies(above.drop("_day"))
 
 

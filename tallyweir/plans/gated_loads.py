@@ -11,11 +11,12 @@ from tallyweir.errors import verify_equal
 from tallyweir.functions.numbers import total
 from tallyweir.functions.rules import value_band
 from tallyweir.functions.score import ALERT_THRESHOLD
-from tallyweir.operators.duplicates import count_copies
+from tallyweir.operators.duplicates import merge_redeliveries
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.scoring import quality_scores
 from tallyweir.plans.environment import MAIN_TABLE
 from tallyweir.records import VALUE_RANGE
+from tallyweir.sources.scratch import temporary_pins
 from tallyweir.sources.store import TableStore
 
 QUARANTINE_TABLE = "quarantine"
@@ -33,12 +34,13 @@ def quarantine_reason(bounds: tuple[float, float] = VALUE_RANGE) -> Column:
     )
 
 
+@temporary_pins()
 def load_with_quarantine(rows: DataFrame, store: TableStore, bounds: tuple[float, float] = VALUE_RANGE) -> None:
     """Replace the main table with the good lines, banded, and the quarantine with the rest and their `reason`.
 
     Each line is stored once, with the number of its `copies`.
     """
-    lines = count_copies(rows)
+    lines = merge_redeliveries(rows)
     judged = lines.withColumns({"reason": quarantine_reason(bounds), "value_category": value_band("value")})
     written = Observation()
     good, bad = store.write_split(judged.observe(written, total("copies").alias("rows")), F.col("reason").isNull())
@@ -52,6 +54,7 @@ def load_with_quarantine(rows: DataFrame, store: TableStore, bounds: tuple[float
     log.info("loaded %d lines and quarantined %d", good.rows, bad.rows)
 
 
+@temporary_pins()
 def load_clean_batches(rows: DataFrame, store: TableStore) -> DataFrame:
     """Publish the batches without a null value and hold the others back whole; return each batch's verdict."""
     has_no_value = F.col("value").isNull()
@@ -69,6 +72,7 @@ def load_clean_batches(rows: DataFrame, store: TableStore) -> DataFrame:
     return verdicts.join(published, "batch_id", "left").fillna(0, ["published_rows"])
 
 
+@temporary_pins()
 def publish_if_sound(candidate: DataFrame, store: TableStore, threshold: float = ALERT_THRESHOLD) -> Row:
     """Store the candidate unseen, score it as stored, and make it the main table unless it alerts.
 

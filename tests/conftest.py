@@ -45,6 +45,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def busy_spark(spark):
+    """A session in which five rows make a hot group or a table worth pre-scanning, but lookups are still small."""
+    session = spark.newSession()
+    session.conf.set(settings.HOT_GROUP_ROWS, "5")
+    return session
+
+
 @pytest.fixture(scope="session")
 def crowded_spark(spark):
     """A session in which five rows make a hot group and no lookup is small, as on a very large table."""

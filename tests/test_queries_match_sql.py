@@ -38,9 +38,20 @@ ROUTED_BY_SIZE = [
     "value_drift",
 ]
 
+# The queries that first find out which rows of a large table can have copies at all.
+PRE_SCANNED = [
+    "catalog_quality_scorecard",
+    "duplicate_rows",
+    "feed_daily_quality",
+    "feed_freshness",
+    "quarantine_load",
+    "trailing_outliers",
+]
+
 CASES = [
     *((name, "spark", tables) for tables in ("sample_dir", "odd_dir", "empty_dir") for name in QUERIES),
     *((name, "crowded_spark", "odd_dir") for name in ROUTED_BY_SIZE),
+    *((name, "busy_spark", "sample_dir") for name in PRE_SCANNED),
 ]
 
 

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyweir import settings
 from tallyweir.operators.bitmaps import IdSet, divide_by_repeats
 from tallyweir.operators.duplicates import duplicate_rows, duplicate_summary
 from tallyweir.operators.lookup import lookup_join
@@ -83,11 +82,9 @@ def test_stored_rows_are_told_apart_by_id_only_while_the_bitmap_is_small(spark,
 
 
 @pytest.mark.parametrize("repeats", [[], [None], [-64, 63, 63], [5, 5, 5, 6, 700]])
-def test_copies_are_counted_exactly_with_most_rows_left_out_of_the_shuffle(spark, repeats):
-    session = spark.newSession()
-    session.conf.set(settings.HOT_GROUP_ROWS, "5")
+def test_copies_are_counted_exactly_with_most_rows_left_out_of_the_shuffle(busy_spark, repeats):
     lines = [(key, "same") for key in [*range(-500, 500), *repeats]] + [(key, "other") for key in repeats[:1]]
-    rows = report_frame(session, lines, "id long, text string")
+    rows = report_frame(busy_spark, lines, "id long, text string")
 
     doubtful = divide_by_repeats(rows)[0].collect()
     assert len(doubtful) <= 64 * len(repeats)
