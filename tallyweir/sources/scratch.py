@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import atexit
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -86,11 +87,15 @@ def pin(rows: DataFrame, **metrics: Column) -> Pinned:
 
 
 @contextmanager
-def temporary_pins() -> Iterator[None]:
-    """On leaving, remove what this thread pinned meanwhile, so that a job that runs for months leaves no litter."""
+def temporary_pins() -> Iterator[Callable[..., Pinned]]:
+    """On leaving, remove what this thread pinned meanwhile, so that finished steps leave no litter.
+
+    Gives a `pin` for the results that have to outlast the block.
+    """
+    outside = copy_context()
     with ExitStack() as cleanup:
         cleanup.callback(_temporary_pins.reset, _temporary_pins.set(cleanup))
-        yield
+        yield partial(outside.run, pin)
 
 
 def row_bytes(schema: StructType) -> Column:
