@@ -33,7 +33,9 @@ def exchange_classes(bigrams: np.ndarray, classes: int, fixed: int, sweeps: int)
             in_rows, in_columns = _growth(pairs[:classes], after), _growth(pairs.T[:classes], ahead)
             in_rows[own, own] = _growth(pairs[own, own], after[own] + ahead[own] + doubled)
             in_columns[own, own] = 0
-            gains = (in_rows + in_columns).sum(axis=1) - 2 * _growth(pairs[:classes].sum(axis=1), after.sum() + doubled)
+            # A class keeps its tokens that precede the word, though their pairs have been taken out.
+            sizes = pairs[:classes].sum(axis=1) + ahead[:classes]
+            gains = (in_rows + in_columns).sum(axis=1) - 2 * _growth(sizes, after.sum() + doubled)
             if gains.max() > gains[current] + _LEAST_GAIN:
                 assigned[word] = gains.argmax()
             _add_word(pairs, assigned[word], after, ahead, doubled)
