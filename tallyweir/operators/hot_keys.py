@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ MAX_HOT_KEYS = 10_000
 
 _SAMPLES_PER_HOT_KEY = 100
 
+log = logging.getLogger(__name__)
+
 
 def hot_key_condition(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> Column | None:
     """A condition that holds for all rows of the heavy keys, or None if no key is heavy.
@@ -32,4 +35,6 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str], row_count: int | Non
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
     counts = rows.select(*map(column, keys)).sample(fraction, seed=0).groupBy(key_hash.alias("hash")).count()
     heaviest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    if len(heaviest) == MAX_HOT_KEYS:
+        log.warning("further keys of up to %d rows go to one task each", heaviest[-1]["count"] / fraction)
     return key_hash.isin([key["hash"] for key in heaviest]) if heaviest else None

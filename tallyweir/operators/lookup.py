@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir import settings
-from tallyweir.functions.columns import all_of, column, quoted
+from tallyweir.functions.columns import column, quoted
 from tallyweir.operators.hot_keys import hot_key_condition
 from tallyweir.sources.scratch import pin
 
@@ -27,13 +27,14 @@ def lookup_join(
     """Join rows to a lookup that has few rows per key. Null keys match each other.
 
     The lookup is computed once and measured, unless the caller knows a bound on its `size_bytes`.
-    A small one is broadcast and the rows are never shuffled. Of a large one only the hot keys are
-    broadcast, of which there is a bounded number; the other rows take an even shuffle join.
+    A small one is broadcast and the rows are never shuffled. Of a large one the hot keys' part is
+    measured in turn, and broadcast or else salted; the other rows take an even shuffle join.
     `how` is 'inner' or 'left', or else 'semi' or 'anti', for which keys may repeat at will.
     For `filled_keys` see `null_safe_join`; measuring finds them by itself.
     """
     if size_bytes is None:
-        measured = pin(lookup, null_keys=F.array(*(F.count_if(column(key).isNull()) for key in keys)))
+        null_counts = ", ".join(f"count_if({quoted(key)} IS NULL)" for key in keys)
+        measured = pin(lookup, null_keys=F.expr(f"array({null_counts})"))
         lookup, size_bytes = measured.rows, measured.size_bytes
         filled_keys = [key for key, nulls in zip(keys, measured.metrics["null_keys"]) if not nulls]
     join = partial(null_safe_join, keys=keys, how=how, filled_keys=filled_keys)
@@ -45,7 +46,14 @@ def lookup_join(
     is_hot = hot_key_condition(rows, keys)
     if is_hot is None:
         return join(rows, lookup)
-    return join(rows.where(is_hot), F.broadcast(lookup.where(is_hot))).unionByName(join(rows.where(~is_hot), lookup))
+    hot_rows, hot_lookup = rows.where(is_hot), pin(lookup.where(is_hot))
+    if hot_lookup.size_bytes <= settings.broadcast_bytes(rows.sparkSession):
+        hot = join(hot_rows, F.broadcast(hot_lookup.rows))
+    else:
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        copies = hot_lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        hot = join(hot_rows.withColumn("_salt", F.spark_partition_id() % salts), copies, keys=[*keys, "_salt"])
+    return hot.drop("_salt").unionByName(join(rows.where(~is_hot), lookup))
 
 
 def null_safe_join(
@@ -55,12 +63,8 @@ def null_safe_join(
 
     `filled_keys` are never null on one of the sides, and so can take Spark's faster plain equality.
     """
-
     # Qualifying the keys, unlike renaming them, does not double Catalyst's constraints for each one.
-    def is_same(key: str) -> Column:
-        ours, theirs = F.col(f"_left.{quoted(key)}"), F.col(f"_right.{quoted(key)}")
-        return ours == theirs if key in filled_keys else ours.eqNullSafe(theirs)
-
+    same = (f"_left.{quoted(key)} {'=' if key in filled_keys else '<=>'} _right.{quoted(key)}" for key in keys)
     added = [] if how in _FILTERING_JOINS else [name for name in right.columns if name not in keys]
-    joined = left.alias("_left").join(right.alias("_right"), all_of(map(is_same, keys)), how)
-    return joined.select("_left.*", *(f"_right.{quoted(name)}" for name in added))
+    joined = left.alias("_left").join(right.alias("_right"), F.expr(" AND ".join(["true", *same])), how)
+    return joined.selectExpr("_left.*", *(f"_right.{quoted(name)}" for name in added))
