@@ -1,38 +1,32 @@
 """Walking the lineage graph of the write log, to any depth and through cycles.
 
-Both walks are loops of joins whose state is written to shared storage on every turn, so a lost
-executor costs one turn at most. Most lineage is shallow and is done after some plain steps. Beyond
-those the walks jump over tables that have a single input, which halves every chain on each turn: a
-chain of a million tables takes some twenty turns more.
+Both walks settle a *band* of levels in each turn, and store only that band and the links that are still
+open. A link stands for a path of `stride` steps, so it leads from one band of that many levels straight
+into the next. While joining the links to themselves keeps them few, the stride doubles on every turn:
+a chain or a ladder of a million levels takes some twenty turns.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir import settings
 from tallyweir.functions.numbers import total
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.sources.frames import union
-from tallyweir.sources.scratch import Pinned, pin, row_bytes
+from tallyweir.sources.scratch import Pinned, pin, temporary_pins
 
-_PLAIN_HOPS = 12
-_PLAIN_WAVES = 24
-
-# While the links are few enough to broadcast, storing a turn costs more than its joins.
-_WAVES_PER_SMALL_TURN = 4
-
-# Lengths double without end around a cycle; no real path comes near this ceiling.
-_LONGEST_PATH = 1 << 60
+# Longer links may be this many times as numerous as the given ones.
+_LINK_GROWTH = 4
 
 
 def links(writes: DataFrame) -> DataFrame:
-    """The different pairs of `table_name` and another table that is its `input`, each of `length` 1."""
+    """The different pairs of `table_name` and another table that is its `input`."""
     pairs = writes.select(F.col("target_table").alias("table_name"), F.explode("input_tables").alias("input"))
-    return pairs.where(F.col("input") != F.col("table_name")).distinct().withColumn("length", F.lit(1).cast("long"))
+    return pairs.where(F.col("input") != F.col("table_name")).distinct()
 
 
 def broken_tables(writes: DataFrame) -> DataFrame:
@@ -44,167 +38,74 @@ def broken_tables(writes: DataFrame) -> DataFrame:
 
 def failure_impact(writes: DataFrame) -> DataFrame:
     """Every table at or downstream of a broken one, with the least `hops` and the `nearest_broken`."""
-    edges = pin(links(writes))
-    start = broken_tables(writes).select(
-        "table_name", F.lit(0).cast("long").alias("hops"), F.col("table_name").alias("nearest_broken")
-    )
-    reached = _pin_reached(start.withColumn("is_new", F.lit(True)))
-    for step in count():
-        if not reached.metrics["new_bytes"]:
-            break
-        if step >= _PLAIN_HOPS:
-            edges = _shorten_chains(edges, reached)
-        with reached.folder:
-            reached = _pin_reached(_step_downstream(edges, reached, everything=step >= _PLAIN_HOPS))
-    edges.folder.remove()
-    return reached.rows.select("table_name", F.col("hops").cast("int"), "nearest_broken")
-
-
-def _pin_reached(reached: DataFrame) -> Pinned:
-    return pin(reached, new_bytes=_bytes_where(reached, F.col("is_new")))
-
-
-def _step_downstream(edges: Pinned, reached: Pinned, everything: bool) -> DataFrame:
-    """Offer the newly found distances, or all after the links changed, to the tables that read them."""
-    frontier = reached.rows if everything else reached.rows.where("is_new")
-    size_bytes = reached.size_bytes if everything else reached.metrics["new_bytes"]
-    offers = _join_inputs(edges.rows, frontier, "inner", size_bytes).select(
-        "table_name", (F.col("hops") + F.col("length")).alias("hops"), "nearest_broken", F.lit(True).alias("is_new")
-    )
-    # False sorts first, so an offer that only equals the known distance is not new.
-    best = F.min(F.struct("hops", "nearest_broken", "is_new"))
-    known = reached.rows.withColumn("is_new", F.lit(False))
-    return known.unionByName(offers).groupBy("table_name").agg(best.alias("best")).select("table_name", "best.*")
-
-
-def _shorten_chains(edges: Pinned, reached: Pinned) -> Pinned:
-    """Link past every table that is not reached yet and can only be reached through its one input."""
-    passages = (
-        edges.rows.groupBy("table_name")
-        .agg(F.count("*").alias("inputs"), F.max("input").alias("source"), F.max("length").alias("extra"))
-        .where(F.col("inputs") == 1)
-        .join(reached.rows, "table_name", "anti")
-    )
-    shortened = _join_inputs(edges.rows, passages, "left").select(
-        "table_name",
-        F.coalesce("source", "input").alias("input"),
-        _longer_by(F.coalesce("extra", F.lit(0))).alias("length"),
-    )
-    with edges.folder:
-        return pin(
-            shortened.where(F.col("input") != F.col("table_name"))
-            .groupBy("table_name", "input")
-            .agg(F.min("length").alias("length"))
-        )
+
+    def next_band(edges: DataFrame, band: list[Pinned], stride: int) -> DataFrame:
+        nearest = F.min(F.struct((F.col("level") + stride).alias("level"), "nearest_broken")).alias("nearest")
+        return _join(edges, "input", band, "inner").groupBy("table_name").agg(nearest).select("table_name", "nearest.*")
+
+    with temporary_pins() as keep:
+        broken = pin(broken_tables(writes).withColumns({"level": F.lit(0), "nearest_broken": F.col("table_name")}))
+        reached = _walk(pin(_join(links(writes), "table_name", [broken], "anti")), broken, next_band)
+        return keep(reached.withColumnRenamed("level", "hops")).rows
 
 
 def rebuild_order(writes: DataFrame) -> DataFrame:
-    """Every table's `wave`, the length of its longest chain of inputs, or `blocked` behind a cycle.
+    """Every table's `input_count` and `wave`, the length of its longest chain of inputs, or `blocked` behind a cycle."""
 
-    All links are open at wave 1, and a link stays open for another wave while its input has open links
-    of its own. A table's wave is the last at which it has one. Once no link closes, the rest never will.
-    """
-    edges = pin(links(writes).withColumn("wave", F.lit(1)))
-    found = [_table_names(writes).withColumn("wave", F.lit(0)), edges.rows]
-    wave, last_wave = F.col("wave"), 1
-    open_links, open_count, open_bytes, is_closing = edges.rows, edges.count, edges.size_bytes, True
-    while is_closing and last_wave <= _PLAIN_WAVES:
-        steps = _WAVES_PER_SMALL_TURN if open_bytes <= settings.broadcast_bytes(writes.sparkSession) else 1
-        last_wave += steps
-        turn = pin(
-            _next_waves(open_links, open_bytes, steps),
-            open_before=F.count_if(wave == last_wave - 1) if steps > 1 else F.lit(open_count),
-            open_count=F.count_if(wave == last_wave),
-            open_bytes=_bytes_where(open_links, wave == last_wave),
-        )
-        found.append(turn.rows)
-        open_links = turn.rows.where(wave == last_wave)
-        open_count, open_bytes = turn.metrics["open_count"], turn.metrics["open_bytes"]
-        is_closing = 0 < open_count < turn.metrics["open_before"]
-
-    final_wave = F.when(F.max(wave) < last_wave, F.max(wave))
-    if is_closing:
-        found.append(_longest_chains(open_links.drop("wave")))
-        final_wave = final_wave.otherwise((F.max("depth") + (last_wave - 1)).cast("int"))
-    return (
-        union(found)
-        .groupBy("table_name")
-        .agg(F.count_if(wave == 1).alias("input_count"), final_wave.alias("wave"))
-        .withColumn("blocked", wave.isNull())
-    )
-
-
-def _table_names(writes: DataFrame) -> DataFrame:
-    return writes.select("target_table").union(writes.select(F.explode("input_tables"))).toDF("table_name").dropna()
-
-
-def _next_waves(open_links: DataFrame, size_bytes: int, steps: int) -> DataFrame:
-    """The links that are still open at each of the following waves."""
-    waves = [open_links]
-    for step in range(1, steps + 1):
-        still_open = _join_inputs(open_links, waves[-1].select("table_name"), "semi", size_bytes)
-        waves.append(still_open.withColumn("wave", F.col("wave") + step))
-    return union(waves[1:])
-
-
-def _longest_chains(edges: DataFrame) -> DataFrame:
-    """The `depth` in links of every table that no cycle blocks.
-
-    The state is a set of demands: a table comes at least `length` links after `input`, or after the
-    start if that is null. A table whose demands name no input is settled. While any table can still
-    be ordered, each turn settles at least one.
+    def next_band(edges: DataFrame, band: list[Pinned], stride: int) -> DataFrame:
+        level = F.col("level")
+        waiting = _join(edges, "input", band, "left").groupBy("table_name")
+        waves = waiting.agg(F.when(F.every(level.isNotNull()), F.max(level) + stride).alias("level"))
+        return waves.where(level.isNotNull())
+
+    names = writes.select("target_table").union(writes.select(F.explode("input_tables"))).toDF("table_name").dropna()
+    with temporary_pins() as keep:
+        edges = pin(links(writes))
+        tables = pin(union([names, edges.rows]).groupBy("table_name").agg(F.count("input").alias("input_count")))
+        sources = pin(tables.rows.where("input_count = 0").select("table_name", F.lit(0).alias("level")))
+        facts = F.max("input_count").alias("input_count"), F.max("level").alias("wave")
+        ordered = union([tables.rows, _walk(edges, sources, next_band)]).groupBy("table_name").agg(*facts)
+        return keep(ordered.withColumn("blocked", F.col("wave").isNull())).rows
+
+
+def _walk(edges: Pinned, first: Pinned, next_band: Callable[[DataFrame, list[Pinned], int], DataFrame]) -> DataFrame:
+    """All tables that get a `level`, from those of level 0 on.
+
+    `edges` always lead into tables without a level, from such tables or from the latest band.
     """
-    tables = edges.select(F.explode(F.array("table_name", "input")).alias("table_name")).distinct()
-    demands, settled = pin(union([edges, tables.withColumn("length", F.lit(0))])), 0
-    while True:
-        simple = pin(_simple_tables(demands.rows), settled=F.count_if(F.col("source").isNull()))
-        if simple.metrics["settled"] == settled:
-            return simple.rows.where(F.col("source").isNull()).select("table_name", F.col("from_start").alias("depth"))
-        settled = simple.metrics["settled"]
-        with simple.folder, demands.folder:
-            demands = pin(_substitute(demands.rows, simple))
-
-
-def _simple_tables(demands: DataFrame) -> DataFrame:
-    """The tables that wait for one `source` at most."""
-    has_input = F.col("input").isNotNull()
-    return (
-        demands.groupBy("table_name")
-        .agg(
-            F.count("input").alias("inputs"),
-            F.max("input").alias("source"),
-            F.max(F.when(has_input, F.col("length"))).alias("from_source"),
-            F.max(F.when(~has_input, F.col("length"))).alias("from_start"),
-        )
-        .where(F.col("inputs") <= 1)
-        .drop("inputs")
-    )
-
-
-def _substitute(demands: DataFrame, simple: Pinned) -> DataFrame:
-    """Replace each demand on a simple table by that table's own demands. Their number never grows."""
-    joined = _join_inputs(demands, simple.rows, "left", simple.size_bytes)
-    inherited = F.array(
-        F.struct(F.lit(None).cast("string").alias("input"), _longer_by(F.col("from_start")).alias("length")),
-        F.struct(F.col("source").alias("input"), _longer_by(F.coalesce("from_source", "from_start")).alias("length")),
-    )
-    replaced = F.when(F.col("from_start").isNull(), F.array(F.struct("input", "length"))).otherwise(inherited)
-    return (
-        joined.select("table_name", F.inline(replaced))
-        .groupBy("table_name", "input")
-        .agg(F.max("length").alias("length"))
-    )
-
-
-def _join_inputs(edges: DataFrame, tables: DataFrame, how: str, size_bytes: int | None = None) -> DataFrame:
-    """Join links to facts about their inputs, one of which may be read by a large share of all tables."""
-    inputs = tables.withColumnRenamed("table_name", "input")
-    return lookup_join(edges, inputs, ["input"], how, size_bytes, filled_keys=["input"])
-
-
-def _longer_by(extra: Column) -> Column:
-    return F.least(F.col("length") + extra, F.lit(_LONGEST_PATH))
-
-
-def _bytes_where(rows: DataFrame, condition: Column) -> Column:
-    return total(F.when(condition, row_bytes(rows.schema)))
+    most_links = max(_LINK_GROWTH * edges.count, settings.hot_group_rows(edges.rows.sparkSession))
+    found, band, stride, deepest, refused_at = [first], [first], 1, 0, None
+    while edges.count:
+        new, deepest = pin(next_band(edges.rows, band, stride), deepest=F.max("level")), deepest + stride
+        found.append(new)
+        if new.metrics["deepest"] != deepest:
+            break
+        still_open = _join(_join(edges.rows, "table_name", [new], "anti"), "input", band, "anti")
+        # After a refusal, longer links are weighed again only once half of the links have been settled.
+        if refused_at is None or 2 * edges.count <= refused_at:
+            refused_at = edges.count if _joined_count(still_open, edges) > most_links else None
+        if refused_at is None:
+            still_open, band, stride = _joined(still_open, edges), [*band, new], 2 * stride
+        else:
+            band = [new]
+        with edges.folder:
+            edges = pin(still_open)
+    return union(part.rows for part in found)
+
+
+def _joined_count(later: DataFrame, earlier: Pinned) -> int:
+    """How many rows `_joined` would make before it drops repeats."""
+    inputs = earlier.rows.groupBy(F.col("table_name").alias("input")).count()
+    return lookup_join(later, inputs, ["input"], "inner", earlier.size_bytes, ["input"]).agg(total("count")).first()[0]
+
+
+def _joined(later: DataFrame, earlier: Pinned) -> DataFrame:
+    """Links for every earlier link that is followed by a later one."""
+    both = lookup_join(later, earlier.rows.toDF("input", "start"), ["input"], "inner", earlier.size_bytes, ["input"])
+    return both.select("table_name", F.col("start").alias("input")).distinct()
+
+
+def _join(edges: DataFrame, end: str, band: list[Pinned], how: str) -> DataFrame:
+    """Join one end of the links to the tables of a band, one of which may be read by a large share of all."""
+    tables = union(part.rows for part in band).withColumnRenamed("table_name", end)
+    return lookup_join(edges, tables, [end], how, sum(part.size_bytes for part in band), [end])

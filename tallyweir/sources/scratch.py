@@ -13,11 +13,10 @@ from functools import partial
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from tallyweir.errors import TallyweirError
-from tallyweir.functions.columns import add_up, column
-from tallyweir.functions.numbers import total
+from tallyweir.functions.columns import quoted
 from tallyweir.sources.files import Location, OwnedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -77,8 +76,8 @@ def pin(rows: DataFrame, **metrics: Column) -> Pinned:
     observation = Observation()
     rows.observe(
         observation,
-        F.count("*").alias("_count"),
-        total(row_bytes(rows.schema)).alias("_bytes"),
+        F.expr("count(*) AS _count"),
+        F.expr(f"{_bytes_sql(rows.schema)} AS _bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     ).write.parquet(folder.path)
     measured = dict(observation.get)
@@ -98,14 +97,16 @@ def temporary_pins() -> Iterator[Callable[..., Pinned]]:
         yield partial(outside.run, pin)
 
 
-def row_bytes(schema: StructType) -> Column:
-    """About how many bytes the row takes in memory."""
-    sizes = [F.lit(_FIELD_BYTES * (len(schema) + 1)).cast("long")]
+def _bytes_sql(schema: StructType) -> str:
+    """Aggregate: about how many bytes the rows take in memory. As text it costs one call to the JVM, not dozens."""
+    sizes = [f"{_FIELD_BYTES * (len(schema) + 1)}L"]
     for field in schema:
-        cell = column(field.name)
-        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            cell = F.to_json(cell)
-        elif not isinstance(field.dataType, (StringType, BinaryType)):
-            continue
-        sizes.append(F.coalesce(F.octet_length(cell), F.lit(0)).cast("long"))
-    return add_up(sizes)
+        if isinstance(field.dataType, (ArrayType, MapType, StructType, StringType, BinaryType)):
+            sizes.append(f"coalesce({_cell_bytes_sql(quoted(field.name), field.dataType)}, 0)")
+    return f"coalesce(sum({' + '.join(sizes)}), 0)"
+
+
+def _cell_bytes_sql(cell: str, kind: DataType) -> str:
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"{_FIELD_BYTES}L * array_size({cell})"
+    return f"octet_length({cell if isinstance(kind, (StringType, BinaryType)) else f'to_json({cell})'})"
