@@ -21,6 +21,7 @@ from tallyweir.sources.files import Location, OwnedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FIELD_BYTES = 8
 _application_folders: dict[tuple[str, str], OwnedFolder] = {}
 _temporary_pins: ContextVar[ExitStack | None] = ContextVar("temporary_pins", default=None)
@@ -97,6 +98,16 @@ def temporary_pins() -> Iterator[Callable[..., Pinned]]:
         yield partial(outside.run, pin)
 
 
+@contextmanager
+def temporary_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove each query's shuffle files as soon as it ends, for steps that pin or collect their results."""
+    with ExitStack() as cleanup:
+        if spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+            cleanup.callback(spark.conf.set, _SHUFFLE_CLEANUP_SETTING, "false")
+        yield
+
+
 def _bytes_sql(schema: StructType) -> str:
     """Aggregate: about how many bytes the rows take in memory. As text it costs one call to the JVM, not dozens."""
     sizes = [f"{_FIELD_BYTES * (len(schema) + 1)}L"]
