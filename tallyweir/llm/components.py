@@ -2,37 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.operators.lookup import lookup_join
-from tallyweir.sources.scratch import Pinned, pin
+from tallyweir.sources.scratch import pin
 
 
-def smallest_reachable(links: DataFrame) -> Pinned:
-    """`id` and `root`, the smallest id that it reaches, for every linked id that is not itself that smallest one.
+def smallest_reachable(links: DataFrame) -> tuple[DataFrame, int]:
+    """Every `id` that reaches a smaller one with its `root`, the smallest; and the size of those rows in bytes.
 
     `links` has two columns of ids. In each turn every id takes its smallest neighbour as its parent,
     moves on to its grandparent, and hands its other links to the parents of their ends: algorithm A of
     Liu and Tarjan, "Simple concurrent labeling algorithms for connected components" (2019). The links
     never multiply, and even a chain needs only a polylogarithmic number of turns.
     """
-    edges = pin(_downwards(links, *map(F.col, links.columns)))
+    edges = pin(_downwards(links))
     while True:
-        parents = pin(edges.rows.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("root")))
-        known = edges.rows.select("high", "low")
-        for end in ("high", "low"):
-            known = lookup_join(known, parents.rows.toDF(end, f"{end}_parent"), [end], "left", parents.size_bytes, [end])
-        to_parent = F.col("low") == F.col("high_parent")
-        settled = (to_parent & F.col("low_parent").isNull()).alias("settled")
-        ends = F.when(to_parent, F.col("high")).otherwise(F.col("high_parent")), F.coalesce("low_parent", "low")
-        earlier, edges = edges, pin(_downwards(known, *ends, settled), moved=F.count_if(~F.col("settled")))
-        earlier.folder.remove()
-        if not edges.metrics["moved"]:
+        ends = edges.rows.selectExpr("stack(2, high, low, low, NULL) AS (id, below)")
+        # Only stars are left once no id has two parents, or both a parent and a child.
+        facts = "min(below) AS root", "min(below) < max(below) OR count(below) < count(*) AS unsettled"
+        children = ends.groupBy("id").agg(*map(F.expr, facts)).where("root IS NOT NULL")
+        parents = pin(children, unsettled=F.expr("count_if(unsettled)"))
+        roots = parents.rows.drop("unsettled")
+        if not parents.metrics["unsettled"]:
             edges.folder.remove()
-            return parents
-        parents.folder.remove()
+            return roots, parents.size_bytes
+
+        known = edges.rows
+        for end in ("high", "low"):
+            known = lookup_join(known, roots.toDF(end, f"{end}_parent"), [end], "left", parents.size_bytes, [end])
+        with edges.folder, parents.folder:
+            moved = known.selectExpr("IF(low = high_parent, high, high_parent)", "coalesce(low_parent, low)")
+            edges = pin(_downwards(moved))
 
 
-def _downwards(rows: DataFrame, one: Column, other: Column, *more: Column) -> DataFrame:
-    return rows.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"), *more)
+def _downwards(links: DataFrame) -> DataFrame:
+    return links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")

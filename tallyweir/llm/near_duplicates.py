@@ -1,7 +1,7 @@
 """Near-duplicate detection by min-max hashing, with every link confirmed on the full shingle sets.
 
 1. Documents with equal sets are collapsed, and the others are dealt into one bucket for each band.
-2. Each document that shares a bucket is compared with one pivot: the best connected document that it
+2. Each document in a crowded bucket is compared with one pivot: the best connected document that it
    meets. That settles a group of near copies of any size in linear work, and leaves *stars*.
 3. Buckets that still hold several stars are compared exhaustively, but never a star with itself.
 4. The links give the components.
@@ -12,6 +12,8 @@ table of pairs is ever made. Only the texts of documents that share a bucket are
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,12 +24,14 @@ from tallyweir.llm.batches import by_chunk, readable
 from tallyweir.llm.components import smallest_reachable
 from tallyweir.llm.shingles import SIGNATURE_TYPE, Similarity
 from tallyweir.operators.lookup import lookup_join
+from tallyweir.sources.frames import union
 from tallyweir.sources.scratch import Pinned, pin, temporary_pins
 
 BLOCK_BYTES = 2 << 20
 
 # What a row weighs in a block besides its text, so that short texts make no endless tiles.
 _ROW_BYTES = 256
+_CROWDED = "crowd > 16"
 
 
 def near_duplicates(
@@ -50,19 +54,25 @@ def near_duplicates(
     """
     texts = docs.select(column(id_column).cast("long").alias("id"), readable(text_column).alias("text"))
     with temporary_pins() as keep:
-        signature = by_chunk(similarity.signatures, F.col("text"), SIGNATURE_TYPE).alias("signature")
-        weight = (F.octet_length("text").cast("long") + _ROW_BYTES).alias("weight")
-        signed = _with_originals(pin(texts.select("id", weight, signature).select("id", "weight", "signature.*")).rows)
-        candidates = _bucket_mates(signed.where((F.col("id") == F.col("original")) & (F.col("n_shingles") > 0)))
+        signature = by_chunk(similarity.signatures, F.col("text"), SIGNATURE_TYPE)
+        measures = "id", f"octet_length(text) + {_ROW_BYTES}L AS weight", "signature.*"
+        signed = _with_originals(pin(texts.withColumn("signature", signature).selectExpr(*measures)).rows)
+        candidates = _bucket_mates(signed.where("id = original AND n_shingles > 0"))
         wanted = lookup_join(texts, candidates.rows.select("id"), ["id"], "semi", 16 * candidates.count, ["id"])
-        compare = _Comparison(pin(wanted.distinct()).rows, similarity, block_bytes)
+        compare = partial(_confirmed_links, texts=pin(wanted.distinct()).rows, similarity=similarity)
+
+        links, starred = [], candidates.rows.selectExpr("*", "id AS star")
+        if candidates.metrics["crowded"]:
+            stars = pin(compare(_tiles_around_pivots(candidates.rows.where(_CROWDED), block_bytes)))
+            linked = lookup_join(candidates.rows, stars.rows.toDF("pivot", "id"), ["id"], "left", stars.size_bytes)
+            links, starred = [stars.rows], linked.selectExpr("*", "coalesce(pivot, id) AS star")
+        links.append(compare(_in_tiles(pin(_groups_of_stars(starred)).rows, block_bytes)))
 
-        stars = pin(compare.links(_around_pivots(candidates.rows)))
-        roots = smallest_reachable(stars.rows.union(compare.links(_between_stars(candidates.rows, stars))))
-        found = lookup_join(signed, roots.rows.toDF("original", "root"), ["original"], "left", roots.size_bytes)
-        component = F.coalesce("root", "original")
-        kept = component.eqNullSafe(F.col("id")).alias("kept")
-        return keep(found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), kept)).rows
+        roots, root_bytes = smallest_reachable(union(links))
+        found = lookup_join(signed, roots.toDF("original", "root"), ["original"], "left", root_bytes, ["original"])
+        component = "coalesce(root, original)"
+        result = found.selectExpr("id", "n_shingles", f"{component} AS component_id", f"{component} <=> id AS kept")
+        return keep(result.withColumnRenamed("id", id_column)).rows
 
 
 def drop_near_duplicates(
@@ -82,86 +92,80 @@ def drop_near_duplicates(
 
 def _with_originals(signed: DataFrame) -> DataFrame:
     """Add `original`, the smallest id with the same set."""
-    sets = signed.where(F.col("n_shingles") > 0).groupBy("fingerprint")
-    copied = sets.agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    original = F.when(F.col("id").isNotNull(), F.coalesce("first", "id"))
-    return lookup_join(signed, copied, ["fingerprint"], "left").withColumn("original", original)
+    sets = _aggregated(signed.where("n_shingles > 0"), "fingerprint", "min(id) AS least", "max(id) AS most")
+    known = lookup_join(signed, sets.where("least < most").drop("most"), ["fingerprint"], "left")
+    return known.selectExpr("*", "IF(id IS NULL, NULL, coalesce(least, id)) AS original")
 
 
-def _by_bucket(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("bucket", F.explode("buckets")).drop("buckets")
+def _bucket_mates(originals: DataFrame) -> Pinned:
+    """The documents that share `buckets`: their summed sizes are the `degree`, and the greatest is the `crowd`."""
+    placed = _by_bucket(originals)
+    shared = _aggregated(placed, "bucket", "count(*) AS size").where("size > 1")
+    facts = "max(weight) AS weight", "sum(size) AS degree", "max(size) AS crowd", "collect_set(bucket) AS buckets"
+    mates = _aggregated(lookup_join(placed, shared, ["bucket"]), "id", *facts)
+    return pin(mates, crowded=F.expr(f"count_if({_CROWDED})"))
+
+
+def _tiles_around_pivots(crowded: DataFrame, block_bytes: int) -> DataFrame:
+    """Tiles in which a pivot meets the documents that know no better connected one, salted by its crowd's weight."""
+    placed = _by_bucket(crowded)
+    leaders = _aggregated(placed, "bucket", "max(struct(degree, id, crowd * weight AS weight)) AS pivot")
+    chosen = _aggregated(lookup_join(placed, leaders, ["bucket"]), "id", "max(pivot) AS pivot")
+    followers = chosen.where("id != pivot.id")
+    members = followers.selectExpr(
+        "pivot.id AS group_id",
+        f"pmod(xxhash64(id), ceil(pivot.weight / {block_bytes})) AS block",
+        "inline(array(struct(id, false AS probes), struct(pivot.id AS id, true AS probes)))",
+    )
+    return members.distinct().selectExpr("*", "id AS star", "block AS probe_block", "block AS target_block")
+
+
+def _groups_of_stars(starred: DataFrame) -> DataFrame:
+    """Groups that cover every pair of bucket mates from different stars. Members outside the leading star probe.
 
+    A bucket joins the group of the star of its best connected document. The many buckets that near
+    copies share thus fall together, and a text is sent once for each group instead of for each band.
+    """
+    placed = _by_bucket(starred)
+    facts = "max(struct(degree, star)).star AS group_id", "min(star) < max(star) AS mixed"
+    buckets = _aggregated(placed, "bucket", *facts)
+    members = lookup_join(placed, buckets.where("mixed").drop("mixed"), ["bucket"])
+    return members.selectExpr("group_id", "id", "weight", "star", "star != group_id AS probes").distinct()
 
-def _bucket_mates(originals: DataFrame) -> Pinned:
-    """The documents that share a bucket: `id`, `weight`, those `buckets`, and their summed sizes as `degree`."""
-    placed = _by_bucket(originals.select("id", "weight", "buckets"))
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    by_id = lookup_join(placed, shared, ["bucket"]).groupBy("id")
-    facts = F.max("weight").alias("weight"), F.sum("size").alias("degree"), F.collect_set("bucket").alias("buckets")
-    return pin(by_id.agg(*facts))
 
+def _in_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+    """A small group is one tile. In a large one the blocks of probes meet every block, and the others only them."""
+    sizes = _aggregated(
+        members,
+        "group_id",
+        f"sum(weight) > {block_bytes} AS is_large",
+        f"ceil(sum(IF(probes, weight, 0)) / {block_bytes}) AS probing",
+        f"ceil(sum(IF(probes, 0, weight)) / {block_bytes}) AS others",
+    )
+    sized = lookup_join(members, sizes.where("is_large"), ["group_id"], "left")
+    block = "coalesce(IF(probes, pmod(xxhash64(id), probing), probing + pmod(xxhash64(id), others)), 0) AS block"
+    partner = "explode(sequence(0, coalesce(probing + IF(probes, others, 0), 1) - 1)) AS partner"
+    tile = "least(block, partner) AS probe_block", "greatest(block, partner) AS target_block"
+    return sized.selectExpr("*", block, partner).selectExpr("group_id", "id", "star", "probes", "block", *tile)
 
-def _around_pivots(candidates: DataFrame) -> DataFrame:
-    """Groups in which one pivot is compared with every document that meets no better connected one."""
-    placed = _by_bucket(candidates)
-    leaders = placed.groupBy("bucket").agg(F.max(F.struct("degree", "id", "weight")).alias("pivot"))
-    chosen = lookup_join(placed, leaders, ["bucket"]).groupBy("id", "weight").agg(F.max("pivot").alias("pivot"))
-    follower = F.struct("id", "weight", F.lit(False).alias("probes"))
-    pivot = F.struct("pivot.id", "pivot.weight", F.lit(True).alias("probes"))
-    members = chosen.where("id != pivot.id").select(F.col("pivot.id").alias("group"), F.inline(F.array(follower, pivot)))
-    return members.distinct().withColumn("star", F.col("id"))
 
+def _confirmed_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between stars, from comparing the probes of each tile's `probe_block` with all of its `target_block`."""
 
-def _between_stars(candidates: DataFrame, stars: Pinned) -> DataFrame:
-    """Groups that cover every pair of bucket mates from different stars.
+    def compare(tile: pa.Table) -> pa.Table:
+        probes, targets = (np.flatnonzero(tile[name].to_numpy()) for name in ("is_probe", "is_target"))
+        links = similarity.spanning_links(tile["text"].combine_chunks(), tile["star"].to_numpy(), probes, targets)
+        return pa.table(list(np.array(list(links), np.int64).reshape(-1, 2).T), ["probe", "target"])
 
-    A bucket joins the group of the star of its best connected document. The many buckets that near
-    copies share thus fall together, and a text is sent once for each group instead of for each band.
-    """
-    starred = lookup_join(candidates, stars.rows.toDF("pivot", "id"), ["id"], "left", stars.size_bytes, ["id"])
-    placed = _by_bucket(starred.withColumn("star", F.coalesce("pivot", "id")))
-    leading = F.max(F.struct("degree", "star"))["star"].alias("group")
-    buckets = placed.groupBy("bucket").agg(leading, (F.min("star") < F.max("star")).alias("mixed"))
-    members = lookup_join(placed, buckets.where("mixed").drop("mixed"), ["bucket"])
-    return members.select("group", "id", "weight", "star", (F.col("star") != F.col("group")).alias("probes")).distinct()
-
-
-class _Comparison:
-    """Confirms links within groups, tile by tile."""
-
-    def __init__(self, texts: DataFrame, similarity: Similarity, block_bytes: int):
-        self._texts = texts
-        self._similarity = similarity
-        self._block_bytes = block_bytes
-
-    def links(self, members: DataFrame) -> DataFrame:
-        """Links between stars, from comparing the members that are `probes` with all others of their `group`."""
-        similarity = self._similarity
-
-        def compare(tile: pa.Table) -> pa.Table:
-            block, first, second = (tile[name].to_numpy() for name in ("block", "first", "second"))
-            probes, targets = np.flatnonzero((block == first) & tile["probes"].to_numpy()), np.flatnonzero(block == second)
-            links = similarity.spanning_links(tile["text"].combine_chunks(), tile["star"].to_numpy(), probes, targets)
-            return pa.table(list(np.array(list(links), np.int64).reshape(-1, 2).T), ["probe", "target"])
-
-        blocked = self._in_blocks(pin(members).rows).join(self._texts, "id")
-        # Blocks with probes come first. They meet every block, and the others meet only them.
-        partners = F.when(F.col("block") < F.col("probe_blocks"), F.col("blocks")).otherwise(F.col("probe_blocks"))
-        met = blocked.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        tile = F.least("block", "partner").alias("first"), F.greatest("block", "partner").alias("second")
-        tiles = met.select("group", *tile, "block", "probes", "star", "text").groupBy("group", "first", "second")
-        return tiles.applyInArrow(compare, "probe long, target long")
-
-    def _in_blocks(self, members: DataFrame) -> DataFrame:
-        """Add each member's `block`. A small group is one block; a large one has its probes in blocks of their own."""
-        probes, weight = F.col("probes"), F.col("weight") / self._block_bytes
-        of_probes, of_others = (F.ceil(F.sum(F.when(side, weight).otherwise(0))) for side in (probes, ~probes))
-        sized = members.groupBy("group").agg(
-            F.sum(weight).alias("load"), of_probes.alias("probe_blocks"), (of_probes + of_others).alias("blocks")
-        )
-        large = lookup_join(members, sized.where("load > 1").drop("load"), ["group"], "left")
-        salt, probe_blocks = F.xxhash64("id"), F.col("probe_blocks")
-        block = F.when(probes, F.pmod(salt, probe_blocks)).otherwise(
-            probe_blocks + F.pmod(salt, F.col("blocks") - probe_blocks)
-        )
-        return large.withColumn("block", block).fillna({"block": 0, "probe_blocks": 1, "blocks": 1})
+    tile = "group_id", "probe_block", "target_block"
+    roles = "probes AND block = probe_block AS is_probe", "block = target_block AS is_target"
+    filled = tiles.join(texts, "id").selectExpr(*tile, *roles, "star", "text")
+    return filled.groupBy(*tile).applyInArrow(compare, "probe long, target long")
+
+
+def _by_bucket(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("*", "explode(buckets) AS bucket").drop("buckets")
+
+
+def _aggregated(rows: DataFrame, key: str, *aggregates: str) -> DataFrame:
+    return rows.groupBy(key).agg(*map(F.expr, aggregates))
