@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.functions.columns import column
+from tallyweir.functions.columns import column, quoted
 from tallyweir.functions.numbers import quotient
 from tallyweir.sources.scratch import Pinned, pin, temporary_pins
 
@@ -40,7 +40,7 @@ def hilbert_shards(
     # Packed into one column, the caller's names cannot collide with the working ones.
     packed = rows.select(F.struct(*map(column, rows.columns)).alias("row"))
     cells = _with_cells(packed, dimensions, _cell_floors(rows, dimensions, bits), bits)
-    indexed = with_hilbert_index(cells, len(dimensions), bits).select("row", "curve_index")
+    indexed = with_hilbert_index(cells, len(dimensions), bits)
     ordered = _in_order(indexed, ["curve_index", *(F.col("row")[name] for name in tie_break)])
 
     rank, total = F.col("earlier") + F.col("place"), max(ordered.count, 1)
@@ -72,75 +72,73 @@ def with_hilbert_index(cells: DataFrame, axes: int, bits: int) -> DataFrame:
     sub-cube's reflection or exchange of axes, then read the interleaved bits as a Gray code. Each step
     is a projection of its own, which keeps the generated code linear in the number of steps.
     """
+    coordinates = [f"x{axis}" for axis in range(axes)]
+    others = [quoted(name) for name in cells.columns if name not in coordinates]
     for level in range(bits - 1, 0, -1):
         finer = (1 << level) - 1
         for axis in range(axes):
             reflected, differing = f"bit_get(x{axis}, {level}) = 1", f"(x0 ^ x{axis}) & {finer}"
             turned = {f"x{axis}": f"x{axis} ^ if({reflected}, 0, {differing})"}
             turned["x0"] = f"x0 ^ if({reflected}, {finer}, {differing})"
-            cells = cells.withColumns({name: F.expr(step) for name, step in turned.items()})
+            cells = cells.selectExpr(*others, *(f"{turned.get(name, name)} AS {name}" for name in coordinates))
     interleaved = " | ".join(
         f"shiftleft(bigint(bit_get(x{axis}, {level})), {level * axes + axes - 1 - axis})"
         for level in range(bits)
         for axis in range(axes)
     )
-    cells = cells.withColumn("curve_index", F.expr(interleaved))
+    cells = cells.selectExpr(*others, f"{interleaved} AS curve_index")
     for doubling in range((axes * bits - 1).bit_length()):
-        cells = cells.withColumn("curve_index", F.expr(f"curve_index ^ shiftright(curve_index, {1 << doubling})"))
-    return cells.drop(*(f"x{axis}" for axis in range(axes)))
+        cells = cells.selectExpr(*others, f"curve_index ^ shiftright(curve_index, {1 << doubling}) AS curve_index")
+    return cells
 
 
-def _cell_floors(rows: DataFrame, dimensions: Sequence[str], bits: int) -> list[list[object]]:
-    """For each dimension and cell, the least value in that cell or a later one; null if there is none.
+def _cell_floors(rows: DataFrame, dimensions: Sequence[str], bits: int) -> DataFrame:
+    """One row with a sorted list for each dimension: every occupied `cell` and the least `value` in it.
 
     A value's cell is its share of smaller rows, times the number of cells. One pass counts all dimensions.
     """
     names = [f"value{axis}" for axis in range(len(dimensions))]
-    values = rows.select(*(column(dimension).alias(name) for dimension, name in zip(dimensions, names)))
-    axis = F.coalesce(*(F.when(F.grouping(name) == 0, number) for number, name in enumerate(names)))
-    counts = values.groupingSets([[name] for name in names], *names).agg(axis.alias("axis"), F.count("*").alias("weight"))
-    with temporary_pins():
+    values = rows.select(*map(column, dimensions)).toDF(*names)
+    axis = F.expr(f"array_position(array({', '.join(f'grouping({name})' for name in names)}), 0) - 1 AS axis")
+    counts = values.groupingSets([[name] for name in names], *names).agg(axis, F.expr("count(*) AS weight"))
+    with temporary_pins() as keep:
         ordered = _in_order(counts, ["axis", *names], weight=F.sum("weight"))
         total = (ordered.metrics["weight"] or len(names)) // len(names)
-        up_to = F.col("earlier") + F.sum("weight").over(Window.partitionBy("range").orderBy("place"))
-        smaller = up_to - F.col("weight") - F.col("axis").cast("long") * total
-        placed = _with_earlier(ordered.rows).withColumn("cell", quotient(smaller * (1 << bits), total))
-        filled = placed.groupBy("axis", "cell").agg(*(F.min(name).alias(name) for name in names)).collect()
-
-    floors = [[None] * (1 << bits) for _ in names]
-    for line in sorted(filled, key=lambda line: -line.cell):
-        floors[line.axis][: line.cell + 1] = [line[names[line.axis]]] * (line.cell + 1)
-    return floors
-
-
-def _with_cells(packed: DataFrame, dimensions: Sequence[str], floors: list[list[object]], bits: int) -> DataFrame:
-    """Add the coordinates `x0`, `x1`, ..., found bit by bit in a binary search over each dimension's floors."""
-    fields = packed.schema["row"].dataType
-    searched = {
-        f"x{axis}": (F.lit(floors[axis]).cast(f"array<{fields[name].dataType.simpleString()}>"), F.col("row")[name])
-        for axis, name in enumerate(dimensions)
-    }
-    cells = packed.withColumns(dict.fromkeys(searched, F.lit(0)))
-    for level in reversed(range(bits)):
-        further = {name: F.col(name) + (1 << level) for name in searched}
-        reached = {name: F.get(floor, further[name]) <= value for name, (floor, value) in searched.items()}
-        cells = cells.withColumns({name: F.when(reached[name], further[name]).otherwise(F.col(name)) for name in searched})
-    return cells
+        smaller = f"earlier + sum(weight) OVER (PARTITION BY task ORDER BY place) - weight - axis * {total}"
+        placed = _with_earlier(ordered.rows).selectExpr("*", f"int(({smaller}) * {1 << bits} div {total}) AS cell")
+        cells = placed.groupBy("axis", "cell").agg(*(F.min(name).alias(name) for name in names))
+        lists = (
+            F.expr(f"sort_array(collect_list(struct(cell, {name} AS value)) FILTER (WHERE axis = {axis})) AS x{axis}")
+            for axis, name in enumerate(names)
+        )
+        return keep(cells.agg(*lists)).rows
+
+
+def _with_cells(packed: DataFrame, dimensions: Sequence[str], floors: DataFrame, bits: int) -> DataFrame:
+    """Add the coordinates `x0`, `x1`, ..., each by a binary search in its dimension's at most `2 ** bits` floors."""
+    steps = ", ".join(str(1 << level) for level in reversed(range(bits)))
+
+    def search(floor: str, dimension: str) -> str:
+        reached = f"get({floor}, place + step).value <= row.{quoted(dimension)}"
+        return f"get({floor}, aggregate(array({steps}), 0, (place, step) -> IF({reached}, place + step, place))).cell"
+
+    listed = packed.withColumns({name: floors.select(name).scalar() for name in floors.columns})
+    return listed.selectExpr("row", *(f"{search(*pair)} AS {pair[0]}" for pair in zip(floors.columns, dimensions)))
 
 
 def _in_order(rows: DataFrame, order: Sequence, **metrics) -> Pinned:
-    """The rows sorted over many tasks, with the task's `range` and their `place` in it.
+    """The rows sorted over many tasks, with the number of their `task` and their `place` in it.
 
-    Spark draws the limits of the ranges anew in every run, so they are fixed by storing the result.
+    Spark draws the limits between the tasks anew in every run, so they are fixed by storing the result.
     """
     numbered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = numbered.withColumn("place", F.monotonically_increasing_id())
-    parts = {"range": F.shiftright("place", _PLACE_BITS), "place": F.col("place") % (1 << _PLACE_BITS)}
+    parts = {"task": F.shiftright("place", _PLACE_BITS), "place": F.col("place") % (1 << _PLACE_BITS)}
     return pin(numbered.withColumns(parts), **metrics)
 
 
 def _with_earlier(ordered: DataFrame) -> DataFrame:
-    """Add `earlier`, the summed `weight` of all earlier ranges. Window and broadcast see one row for each task."""
-    sums = ordered.groupBy("range").agg(F.sum("weight").alias("weight"))
-    earlier = F.sum("weight").over(Window.orderBy("range")) - F.col("weight")
-    return ordered.join(F.broadcast(sums.select("range", earlier.alias("earlier"))), "range")
+    """Add `earlier`, the summed `weight` of all earlier tasks. Window and broadcast see one row for each task."""
+    sums = ordered.groupBy("task").agg(F.sum("weight").alias("weight"))
+    earlier = F.sum("weight").over(Window.orderBy("task")) - F.col("weight")
+    return ordered.join(F.broadcast(sums.select("task", earlier.alias("earlier"))), "task")
