@@ -91,7 +91,8 @@ class Boosting:
             learned = False
             for term, places in zip(terms, cells):
                 residual, curvature = _histograms(term, places, _slopes(labels, log_odds))
-                leaves = self._stumps(residual, curvature) if residual.ndim == 1 else self._quadrants(residual, curvature)[1]
+                is_pair = len(term.features) == 2
+                leaves = self._quadrants(residual, curvature)[1] if is_pair else self._tree(residual, curvature)
                 if len(leaves) > 1:
                     change = np.zeros_like(term.table)
                     for leaf in leaves:
@@ -102,7 +103,7 @@ class Boosting:
             if not learned:
                 return
 
-    def _stumps(self, residual: np.ndarray, curvature: np.ndarray) -> list[slice]:
+    def _tree(self, residual: np.ndarray, curvature: np.ndarray) -> list[slice]:
         """The leaves of a tree on one feature's bins, each split at its best place, level by level."""
         leaves = [slice(0, len(residual))]
         for _ in range(self.depth):

@@ -51,7 +51,8 @@ class PairedRegression:
             nonlocal intercept
             before = weights.copy()
             for feature in features:
-                rows, lost, gained, old = self.texts[feature], self.loses[feature], self.gains[feature], weights[feature]
+                rows, lost, gained = self.texts[feature], self.loses[feature], self.gains[feature]
+                old = weights[feature]
                 # As a function of this weight, both penalties are `stiffness * w ** 2 / 2 + pull * w`.
                 paired = len(lost) + len(gained)
                 stiffness = ridge + 2 * pairing * paired

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,7 +31,8 @@ from tallyweir.sources.frames import report_frame
 from tallyweir.sources.scratch import pin, scratch_folder, temporary_pins
 
 LEAK_SCHEMA = (
-    "id long, item_id long, first_word long, last_word long, bm25 double, question_overlap double, answer_overlap double"
+    "id long, item_id long, first_word long, last_word long, bm25 double, question_overlap double, "
+    "answer_overlap double"
 )
 
 
@@ -94,14 +95,20 @@ def find_leaks(
         for number in range(parts):
             part = prepared.rows.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts)) == number)
             if len(indexed := part.toArrow()):
-                finder = _LeakFinder(indexed, rarity.join(part.select(terms), "term", "semi").toArrow(), mean_length, rule)
+                own_rarity = rarity.join(part.select(terms), "term", "semi").toArrow()
+                finder = _LeakFinder(indexed, own_rarity, mean_length, rule)
                 leaks = texts.mapInArrow(lambda batches, finder=finder: finder.leaks(batches, schema), LEAK_SCHEMA)
                 leaks.write.parquet(folder.path, mode="append")
     return spark.read.schema(LEAK_SCHEMA).parquet(folder.path).withColumnRenamed("id", id_column)
 
 
 def drop_leaks(
-    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), *, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    items: DataFrame,
+    rule: LeakRule = LeakRule(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """The documents that hold no item, with all their columns. Rows that share an id, null included, go together."""
     leaks = find_leaks(docs, items, rule, id_column=id_column, text_column=text_column)
@@ -118,10 +125,11 @@ def _with_entries(items: DataFrame, rule: LeakRule) -> DataFrame:
         words = plain_words(texts)
         return to_lists(words.vocabulary.take(words.ids), words.bounds)
 
-    def in_pieces(words):
+    def in_pieces(words: Column) -> Column:
         pieces = F.ceil(F.size(words) / rule.entry_words).cast("int")
         length = F.ceil(F.size(words) / pieces).cast("int")
-        starts = F.transform(F.sequence(F.lit(0), pieces - 1), lambda piece: F.least(piece * length, F.size(words) - length))
+        last_start = F.size(words) - length
+        starts = F.transform(F.sequence(F.lit(0), pieces - 1), lambda piece: F.least(piece * length, last_start))
         return F.transform(starts, lambda start: F.slice(words, start + 1, length))
 
     fields = (by_chunk(split, readable(name), "array<string>").alias(name) for name in ("question", "answer"))
@@ -193,7 +201,8 @@ class _LeakFinder:
         if not any(found >= max(needed, rule.min_overlap * length) for found, length in parts):
             return None
         # A run that occurs more than once is taken where the item as a whole lines up best.
-        shift = np.bincount([place - offset + len(item) for offset, own in shared for place in own]).argmax() - len(item)
+        votes = np.bincount([place - offset + len(item) for offset, own in shared for place in own])
+        shift = int(votes.argmax()) - len(item)
         lined_up = [min(own, key=lambda place, aim=offset + shift: abs(place - aim)) for offset, own in shared]
         return (
             len(covered),

@@ -42,7 +42,9 @@ NOTICE_TEMPLATES = (
         "hereby granted",
         ("with or without fee", "hereby granted"),
     ),
-    Template("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", ("Mozilla Public License", "2.0")),
+    Template(
+        "mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", ("Mozilla Public License", "2.0")
+    ),
     Template(
         "unlicense",
         "This is free and unencumbered software released into the public domain",

@@ -114,7 +114,9 @@ def _agreed_places(words: Column, index: dict[str, list[dict]], slack: int) -> C
         return F.transform(
             postings[words[place]],
             lambda posting: F.struct(
-                posting.template.alias("template"), (place - posting.offset).alias("start"), posting.leads.alias("leads")
+                posting.template.alias("template"),
+                (place - posting.offset).alias("start"),
+                posting.leads.alias("leads"),
             ),
         )
 
@@ -149,7 +151,9 @@ def _verified(words: Column, places: Column, templates: Column, slack: int, min_
 
     def notice(place: Column) -> Column:
         wording = templates[place.template].words
-        found = F.filter(wording, lambda word, at: F.exists(shifts, lambda shift: stands(word, place.start + at + shift)))
+        found = F.filter(
+            wording, lambda word, at: F.exists(shifts, lambda shift: stands(word, place.start + at + shift))
+        )
         return F.struct(
             F.greatest(place.start, F.lit(0)).cast("long").alias("first_word"),
             (F.least(place.start + F.size(wording), F.size(words)) - 1).cast("long").alias("last_word"),

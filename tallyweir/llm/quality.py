@@ -45,7 +45,8 @@ def fit_quality(
     that is repeated with the same label counts once, and without labels every score is 0.5.
     """
     sample = labelled_sample(docs, labels, label_column, max_rows, id_column, text_column)
-    measured = sample.select(by_chunk(_measure_lists, F.col("text"), "array<double>").alias("measures"), "label").toArrow()
+    measures = by_chunk(_measure_lists, F.col("text"), "array<double>")
+    measured = sample.select(measures.alias("measures"), "label").toArrow()
     if not len(measured):
         return AdditiveModel(0.0, ())
     rows = measured["measures"].combine_chunks().flatten().to_numpy().reshape(len(measured), -1)

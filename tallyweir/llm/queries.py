@@ -123,7 +123,8 @@ NEAR_DUPLICATE_COMPONENTS_SQL = f"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, {_SPACED_WORDS_SQL} AS words FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest(words[:greatest(len(words) - 1, 1)]) || ' ' || coalesce(unnest(words[2:]), '') AS shingle
+    SELECT DISTINCT doc_id,
+           unnest(words[:greatest(len(words) - 1, 1)]) || ' ' || coalesce(unnest(words[2:]), '') AS shingle
     FROM worded
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -197,7 +198,8 @@ WITH worded AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words FROM documents
 ), triples AS (
-    SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS a, unnest(words[2:]) AS b, unnest(words[3:]) AS c
+    SELECT doc_id, unnest(range(len(words))) AS place,
+           unnest(words) AS a, unnest(words[2:]) AS b, unnest(words[3:]) AS c
     FROM worded
 ), places AS (
     SELECT doc_id, place, CASE
@@ -235,7 +237,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("item_id").alias("n_items"), *(F.max(name).alias(name) for name in measures)
     )
     return lookup_join(documents.select("doc_id"), by_document, ["doc_id"], "left").select(
-        "doc_id", F.col("bm25").isNotNull().alias("contaminated"), F.coalesce("n_items", F.lit(0)).alias("n_items"), *measures
+        "doc_id",
+        F.col("bm25").isNotNull().alias("contaminated"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        *measures,
     )
 
 

@@ -79,7 +79,8 @@ def fit_toxicity(
     labels every score is near 0.
     """
     with temporary_pins():
-        sample = pin(labelled_sample(docs, labels, label_column, max_rows, id_column, text_column), toxic=F.sum("label"))
+        chosen = labelled_sample(docs, labels, label_column, max_rows, id_column, text_column)
+        sample = pin(chosen, toxic=F.sum("label"))
         if not sample.count:
             return ToxicityModel(_UNTRAINED_LOG_ODDS, {})
         features, entry_costs = _telling_features(sample, max_features)
@@ -94,7 +95,8 @@ def fit_toxicity(
     texts, marks = by_feature(found["features"].combine_chunks()), found["label"].to_numpy().astype(np.float64)
     regression = PairedRegression(marks, texts, len(pairs), *map(by_feature, pairs.flatten()))
     intercept, weights = regression.fit(pairing, ridge, entry_costs)
-    return ToxicityModel(intercept, {name: weight for name, weight in zip(features.tolist(), weights.tolist()) if weight})
+    learned = {name: weight for name, weight in zip(features.tolist(), weights.tolist()) if weight}
+    return ToxicityModel(intercept, learned)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
@@ -162,7 +164,8 @@ def _telling_features(sample: Pinned, limit: int) -> tuple[pa.Array, np.ndarray]
             words = plain_words(rows["text"]).distinct()
             present = words.replaced(_features_of(words.vocabulary)).distinct()
             toxic = np.repeat(rows["label"].to_numpy(), present.lengths)
-            counts = (np.bincount(ids, minlength=len(present.vocabulary)) for ids in (present.ids, present.ids[toxic > 0]))
+            size = len(present.vocabulary)
+            counts = (np.bincount(ids, minlength=size) for ids in (present.ids, present.ids[toxic > 0]))
             yield pa.record_batch([present.vocabulary, *counts], ["feature", "texts", "toxic"])
 
     texts, toxic, rate = F.col("texts"), F.col("toxic"), (sample.metrics["toxic"] + 0.5) / (sample.count + 1)
