@@ -18,7 +18,7 @@ WRITE_ORDER = ("written_at", "write_id")
 def write_history(writes: DataFrame, jump_factor: int = 2) -> DataFrame:
     """Each table's successful writes as versions from 0, flagging row counts that collapsed or jumped."""
     done = writes.where("succeeded").select("write_id", "target_table", "written_at", "rows_written")
-    groups = OrderedGroups.of(done, ["target_table"], WRITE_ORDER).distinct()
+    groups = OrderedGroups.of(done, ["target_table"], WRITE_ORDER, distinct=True)
     now, before = (F.col(name).cast("decimal(19,0)") for name in ("rows_written", "previous.rows_written"))
     return groups.with_neighbours(["rows_written"]).rows.select(
         "write_id",

@@ -38,23 +38,29 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+        distinct: bool = False,
     ) -> OrderedGroups:
-        """Set the hot groups apart. They lose their copies on the way, since no sort can spread those."""
+        """Set the hot groups apart. Groups of any size keep every copy of a row, or with `distinct` only one."""
         is_hot = hot_key_condition(rows, keys, row_count)
+        whole = rows if is_hot is None else rows.where(~is_hot)
+        if distinct:
+            # Within the shuffle that the windows need anyway.
+            whole = drop_copies(whole.repartition(*keys))
         if is_hot is None:
-            return cls(keys, order, rows)
-        return cls(keys, order, rows.where(~is_hot), _cut_into_slices(drop_copies(rows.where(is_hot)), keys, order))
+            return cls(keys, order, whole)
+        hot = rows.where(is_hot)
+        return cls(keys, order, whole, _cut_into_slices(drop_copies(hot) if distinct else hot, keys, order))
 
     @property
     def rows(self) -> DataFrame:
         """The rows of all groups."""
         return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))
 
-    def distinct(self) -> OrderedGroups:
-        """Drop the copies in the ordinary groups too, within the shuffle that their windows need anyway."""
-        return replace(self, whole=drop_copies(self.whole.repartition(*self.keys)))
-
     def where(self, condition: Column) -> OrderedGroups:
         """Keep the rows that meet the condition."""
         sliced = None if self.sliced is None else self.sliced.where(condition)
@@ -134,7 +140,11 @@ def _neighbours(content: Column, in_order: WindowSpec) -> dict[str, Column]:
 
 
 def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a `SLICE` number that rises with the order. It is stored, as another sort might cut elsewhere."""
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    """Add a `SLICE` number that rises with the order. It is stored, as another sort might cut elsewhere.
+
+    Copies of a row are told apart by the task that read them, so that any number of them is spread too.
+    """
+    marked = rows.withColumn(SLICE, F.spark_partition_id())
+    in_order = marked.repartitionByRange(*keys, *order, SLICE).sortWithinPartitions(*keys, *order)
     number = quotient(F.monotonically_increasing_id(), settings.hot_group_rows(rows.sparkSession))
     return pin(in_order.withColumn(SLICE, number)).rows

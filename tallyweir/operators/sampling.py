@@ -37,6 +37,6 @@ def stratified_sample(
         .withColumn("_ticket", uniform_draw(seed, *LINE_KEY))
         .where(F.col("_ticket") < F.col("_reach"))
     )
-    groups = OrderedGroups.of(contenders.rows, strata, ["_ticket", *LINE_KEY], contenders.count)
-    numbered = groups.distinct().with_neighbours(["_ticket"]).rows
+    groups = OrderedGroups.of(contenders.rows, strata, ["_ticket", *LINE_KEY], contenders.count, distinct=True)
+    numbered = groups.with_neighbours(["_ticket"]).rows
     return numbered.where(F.col("place") <= wanted).select(*rows.columns, "stratum_lines")

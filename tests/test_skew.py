@@ -64,6 +64,15 @@ def test_slices_are_small_and_give_what_one_window_would(rows, key):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("distinct, copies", [(False, 2), (True, 1)])
+def test_copies_fare_alike_in_hot_and_ordinary_groups(crowded_spark, distinct, copies):
+    once = crowded_spark.range(20).selectExpr("id = 0 AS key", "id AS at")
+    groups = OrderedGroups.of(once.union(once), ["key"], ["at"], distinct=distinct)
+    assert (groups.whole.count(), groups.sliced.count()) == (copies, 19 * copies)
+    expected = [(at, max(at - 1, 0) * copies + copy + 1) for at in range(20) for copy in range(copies)]
+    assert_rows(groups.with_neighbours(["at"]).rows.select("at", "place"), expected)
+
+
 def test_running_totals_carry_across_slices_and_ties(rows):
     so_far = F.sum("at").over(Window.partitionBy("key").orderBy("value"))
     found = running_totals(rows, ["key"], ["value"], {"so_far": F.col("at")})
