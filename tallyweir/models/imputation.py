@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from statistics import median
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -15,11 +14,16 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import add_up, column
 from tallyweir.functions.numbers import finite, is_finite
-from tallyweir.operators.sketches import task_group
+from tallyweir.operators.profiles import stack
+from tallyweir.operators.sketches import sketched_quantiles, value_sketches
 
 _TAIL_SHARE = 0.05
-_QUANTILE_ACCURACY = 200
 _RIDGE = 1e-4
+_REWEIGHTINGS = 3
+
+# In widths of the usual range: the error at which a row's weight halves, and the reading beyond which it falls.
+_ERROR_SCALE = 0.25
+_FAR_READING = 2.0
 
 
 @dataclass(frozen=True)
@@ -30,14 +34,13 @@ class UsualRange:
     width: float
 
     def scaled(self, name: str) -> Column:
-        """The reading's distance from the median in widths. One that is missing or over a width away counts as 0."""
-        offset = column(name) - self.median
-        return F.when(F.abs(offset) <= self.width, offset).otherwise(0.0) * (1 / self.width)
+        """The reading's distance from the median in widths; 0 if it is missing."""
+        return (F.coalesce(finite(name), F.lit(self.median)) - self.median) * (1 / self.width)
 
 
 @dataclass(frozen=True)
 class ValueModel:
-    """A ridge regression on the plausible readings, so that no spike can bend the fit or a prediction."""
+    """A linear model under the Cauchy loss: spikes are left as they are, but weigh too little to bend it."""
 
     intercept: float | None
     weights: Mapping[str, float]
@@ -55,18 +58,39 @@ class ValueModel:
         if target not in useful or not inputs:
             return cls(usual.median, {}, ranges)
 
-        examples = rows.select(
-            array_to_vector(F.array(*(ranges[name].scaled(name) for name in inputs))).alias("features"),
+        model = cls(usual.median, dict.fromkeys(inputs, 0.0), ranges)
+        for _ in range(_REWEIGHTINGS):
+            model = model._reweighted(rows, target)
+        return model
+
+    def _reweighted(self, rows: DataFrame, target: str) -> ValueModel:
+        """One pass of least squares, in which rows weigh less the larger their error and the further out they lie."""
+        usual = self.ranges[target]
+        scaled = rows.select(
+            F.array(F.lit(1.0), *(self.ranges[name].scaled(name) for name in self.weights)).alias("readings"),
             usual.scaled(target).alias("label"),
+            ((column(target) - self.prediction()) / (_ERROR_SCALE * usual.width)).alias("error"),
         )
-        fitted = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(examples)
-        weights = {name: weight * usual.width for name, weight in zip(inputs, fitted.coefficients.toArray().tolist())}
-        return cls(usual.median + fitted.intercept * usual.width, weights, ranges)
+        furthest = F.greatest(F.array_max("readings"), -F.array_min("readings"), F.lit(_FAR_READING))
+        # Multiplying each row by the root of its weight keeps every square finite.
+        weighted = scaled.withColumn("root", _FAR_READING / furthest / F.hypot(1.0, "error"))
+
+        def weigh(cell: Column) -> Column:
+            return F.nanvl(cell * F.col("root"), F.lit(0.0))
+
+        features = array_to_vector(F.transform("readings", weigh))
+        examples = weighted.select(features.alias("features"), weigh(F.col("label")).alias("label"))
+        fitted = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE, fitIntercept=False).fit(examples)
+        offset, *weights = (fitted.coefficients.toArray() * usual.width).tolist()
+        return replace(self, intercept=usual.median + offset, weights=dict(zip(self.weights, weights)))
 
     def prediction(self) -> Column:
-        """A finite value for any row; null only if there was nothing to learn from."""
-        terms = (self.ranges[name].scaled(name) * weight for name, weight in self.weights.items())
-        return F.lit(self.intercept).cast("double") + add_up(terms)
+        """A finite value for any row, the greatest double where it would overflow; null if nothing was learned."""
+        if self.intercept is None:
+            return F.lit(None).cast("double")
+        terms = (self.ranges[name].scaled(name) * weight for name, weight in self.weights.items() if weight)
+        largest = F.lit(sys.float_info.max)
+        return F.greatest(F.least(self.intercept + add_up(terms), largest), -largest)
 
     def median_error(self, held_out: DataFrame, target: str = "value") -> float | None:
         """The median absolute error on rows that the model has not seen."""
@@ -79,13 +103,9 @@ class ValueModel:
 
 
 def _usual_ranges(rows: DataFrame, names: Sequence[str]) -> dict[str, UsualRange]:
-    """Each group of tasks estimates the percentiles of its own rows, and the middle estimate is taken."""
-    shares = [_TAIL_SHARE, 0.5, 1 - _TAIL_SHARE]
-    percentiles = (F.percentile_approx(finite(name), shares, _QUANTILE_ACCURACY).alias(name) for name in names)
-    groups = rows.groupBy(task_group()).agg(*percentiles).collect()
-    ranges = {}
-    for name in names:
-        if estimates := [group[name] for group in groups if group[name]]:
-            low, middle, high = map(median, zip(*estimates))
-            ranges[name] = UsualRange(middle, high - low)
-    return ranges
+    """The ranges of the columns that have finite values, from sketches that are merged over all tasks."""
+    cells = stack(rows, {name: column(name).cast("double") for name in names}, "value")
+    shares = sketched_quantiles([_TAIL_SHARE, 0.5, 1 - _TAIL_SHARE])
+    found = value_sketches(cells, ["column_name"]).select("column_name", shares).dropna().collect()
+    ranges = {name: UsualRange(middle, high - low) for name, (low, middle, high) in found}
+    return {name: ranges[name] for name in names if name in ranges}

@@ -15,6 +15,7 @@ from tallyweir.models.imputation import ValueModel
 from tallyweir.models.mahalanobis import JointSpread
 from tallyweir.models.rejection import RejectionModel
 from tallyweir.models.rule_suggestions import accepted_rows
+from tallyweir.operators import sketches
 from tallyweir.operators.covariance import correlations
 from tallyweir.operators.rule_checks import check_rules
 from tallyweir.queries import learned
@@ -85,6 +86,22 @@ def test_spikes_and_gaps_do_not_bend_the_imputation(frame):
     assert np.isfinite([line.predicted_value for line in model.fill(rows).collect()]).all()
 
 
+def test_rare_but_true_readings_are_learned_and_predicted(frame):
+    readings = [90.0 + step % 3 if step % 25 == 0 else 10 + step % 97 / 10 for step in range(1000)]
+    model = ValueModel.fit(frame("value double, a double", zip(readings, readings)), ["a"])
+    filled = model.fill(frame("value double, a double", [(None, 90.0)])).first()
+    assert filled.filled_value == pytest.approx(90, abs=0.5)
+
+
+def test_the_usual_ranges_do_not_depend_on_how_tasks_are_grouped(spark, monkeypatch):
+    # The last of the two groups of tasks holds only the 100 greatest values.
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 4)
+    rows = spark.range(100_000, numPartitions=4).union(spark.range(100_000, 100_100, numPartitions=1))
+    for layout in (rows, rows.coalesce(2)):
+        usual = ValueModel.fit(layout.selectExpr("double(id) AS value"), []).ranges["value"]
+        assert (usual.median, usual.width) == pytest.approx((50_050, 90_090), abs=200)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_learned_bands_are_ordered_whole_and_nearly_optimal(spark, request, tables):
     folder = request.getfixturevalue(tables)
