@@ -1,14 +1,15 @@
 """Checks that are declared as rows of a rule table instead of in code.
 
-Rules are joined to the rows that they cover, so the number of scans depends on the kinds of rule in
-use and not on how many rules there are.
+One pass reduces the rows to a tally of what the rules can tell apart: the feed, the nulls, between which
+bounds a value lies, and which listed value it is. All rules but 'unique' are then checked on that tally.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -18,7 +19,7 @@ from tallyweir.operators.duplicates import with_short_texts
 from tallyweir.operators.lookup import lookup_join, null_safe_join
 from tallyweir.operators.profiles import stack
 from tallyweir.sources.frames import report_frame, union
-from tallyweir.sources.scratch import pin
+from tallyweir.sources.scratch import pin, temporary_pins
 
 # The columns that each type of rule may name.
 RULE_COLUMNS = {
@@ -28,6 +29,9 @@ RULE_COLUMNS = {
     "allowed": ("category",),
 }
 
+# The bounds and lists of so many bytes of rules become constants of one pass; more rules take more passes.
+_RULE_BYTES_PER_PASS = 256 * 1024
+
 
 def check_rules(
     rows: DataFrame, rules: DataFrame, rule_columns: Mapping[str, Sequence[str]] = RULE_COLUMNS
@@ -40,20 +44,15 @@ def check_rules(
     is_valid = any_of(
         (F.col("rule_type") == kind) & F.col("column_name").isin(*names) for kind, names in rule_columns.items()
     )
-    valid = pin(rules.where(is_valid), in_use=F.collect_set(F.struct("rule_type", "column_name")))
-    sound_cells = [report_frame(rows.sparkSession, [], "rule_id long, sound long")]
-    for kind, name in sorted(valid.metrics["in_use"]):
-        if kind in _SOUND_CELLS:
-            cells = rows.select("feed_id", column(name).alias("cell")).where(F.col("cell").isNotNull())
-            chosen = valid.rows.where((F.col("rule_type") == kind) & (F.col("column_name") == name))
-            sound_cells.append(_SOUND_CELLS[kind](cells, chosen, valid.size_bytes))
-
-    coverage = _coverage(rows, sorted({name for names in rule_columns.values() for name in names}))
-    counted = (
-        null_safe_join(rules, coverage, ["feed_id", "column_name"], "left")
-        .join(union(sound_cells), "rule_id", "left")
-        .fillna(0, ["covered", "filled", "sound"])
-    )
+    with temporary_pins() as keep:
+        valid = pin(rules.where(is_valid))
+        passes = math.ceil(valid.size_bytes / _RULE_BYTES_PER_PASS)
+        portions = (valid.rows.where(f"pmod(xxhash64(rule_id), {passes}) = {number}") for number in range(passes))
+        none = report_frame(rows.sparkSession, [], "rule_id long, covered long, filled long, sound long")
+        counts = keep(union([none, *(_count_for_rules(rows, portion, valid.size_bytes) for portion in portions)]))
+    sums = (F.sum(name).alias(name) for name in ("covered", "filled", "sound"))
+    counted = rules.join(counts.rows.groupBy("rule_id").agg(*sums), "rule_id", "left")
+    counted = counted.fillna(0, ["covered", "filled", "sound"])
     violations = F.when(F.col("rule_type") == "not_null", F.col("covered") - F.col("filled")).otherwise(
         F.col("filled") - F.col("sound")
     )
@@ -71,20 +70,68 @@ def check_rules(
     )
 
 
+def _count_for_rules(rows: DataFrame, rules: DataFrame, rule_bytes: int) -> DataFrame:
+    """Lines that add up to each rule's `covered` rows, and to the `filled` and the `sound` cells among them."""
+    bounds = F.flatten(F.collect_set(F.array("lower_bound", "upper_bound")))
+    in_use = rules.groupBy("rule_type", "column_name").agg(bounds, F.flatten(F.collect_set("allowed_values"))).collect()
+    stand_ins = {}
+    for kind, name, limits, listed in in_use:
+        if kind == "range":
+            stand_ins[f"{kind}_{name}"] = _stand_in(column(name).cast("double"), limits)
+        elif kind == "allowed":
+            stand_ins[f"{kind}_{name}"] = F.when(column(name).isin(sorted(set(listed) - {None})), column(name))
+
+    names = sorted({line.column_name for line in in_use})
+    alike = rows.groupBy("feed_id", *(cell.alias(alias) for alias, cell in stand_ins.items()))
+    filled = F.array(*(F.count(column(name)) for name in names))
+    tally = pin(alike.agg(F.count("*").alias("covered"), filled.alias("counts"))).rows
+
+    covered = lookup_join(_coverage(tally, names), rules, ["feed_id", "column_name"], "inner", rule_bytes)
+    parts = [covered.select("rule_id", "covered", "filled")]
+    for kind, name, *_ in in_use:
+        chosen = rules.where((F.col("rule_type") == kind) & (F.col("column_name") == name))
+        if kind == "unique":
+            cells = rows.select("feed_id", column(name).alias("cell")).where(F.col("cell").isNotNull())
+            parts.append(_different_cells(cells, chosen, rule_bytes))
+        elif kind != "not_null":
+            cells = tally.select("feed_id", column(f"{kind}_{name}").alias("cell"), F.col("covered").alias("sound"))
+            met = lookup_join(_in_scopes(cells.where("cell IS NOT NULL")), chosen, ["feed_id"], "inner", rule_bytes)
+            parts.append(met.where(_is_sound(kind)).select("rule_id", "sound"))
+    return union(parts)
+
+
+def _stand_in(value: Column, bounds: Sequence[float | None]) -> Column:
+    """The least double that compares with every bound as the value does, found by binary search."""
+    limits = {bound for bound in bounds if bound is not None and not math.isnan(bound)}
+
+    def search(steps: list[float]) -> Column:
+        if len(steps) == 1:
+            return F.lit(steps[0])
+        half = len(steps) // 2
+        return F.when(value < steps[half], search(steps[:half])).otherwise(search(steps[half:]))
+
+    steps = sorted({-math.inf, *limits, *(math.nextafter(limit, math.inf) for limit in limits)})
+    return F.when(value <= math.inf, search(steps)).otherwise(value)
+
+
+def _is_sound(kind: str) -> Column:
+    cell = F.col("cell")
+    if kind == "allowed":
+        return F.array_contains("allowed_values", cell)
+    return ~flag((cell < F.col("lower_bound")) | (cell > F.col("upper_bound")))
+
+
 def _in_scopes(rows: DataFrame) -> DataFrame:
     """Each row under the null `feed_id` that stands for all feeds, and again under its own if it has one."""
     scopes = F.when(F.col("feed_id").isNull(), F.array("feed_id")).otherwise(F.array(F.lit(None), "feed_id"))
     return rows.withColumn("feed_id", F.explode(scopes))
 
 
-def _coverage(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def _coverage(tally: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per scope and column, the `covered` rows and the `filled` cells among them."""
-    per_feed = rows.groupBy("feed_id").agg(
-        F.count("*").alias("covered"), F.array(*(F.count(column(name)) for name in names)).alias("counts")
-    )
     filled = {name: F.col("counts")[place] for place, name in enumerate(names)}
     return (
-        _in_scopes(stack(per_feed, filled, "filled", "feed_id", "covered"))
+        _in_scopes(stack(tally, filled, "filled", "feed_id", "covered"))
         .groupBy("feed_id", "column_name")
         .agg(F.sum("covered").alias("covered"), F.sum("filled").alias("filled"))
     )
@@ -98,20 +145,3 @@ def _different_cells(cells: DataFrame, rules: DataFrame, rule_bytes: int) -> Dat
         merged, count = covered.distinct(), F.count("*")
     different = merged.groupBy("feed_id").agg(count.alias("sound"))
     return null_safe_join(rules, different, ["feed_id"]).select("rule_id", "sound")
-
-
-def _cells_in_range(cells: DataFrame, rules: DataFrame, rule_bytes: int) -> DataFrame:
-    is_outside = flag((F.col("cell") < F.col("lower_bound")) | (F.col("cell") > F.col("upper_bound")))
-    covered = lookup_join(_in_scopes(cells), rules, ["feed_id"], "inner", rule_bytes)
-    return covered.groupBy("rule_id").agg(F.count_if(~is_outside).alias("sound"))
-
-
-def _allowed_cells(cells: DataFrame, rules: DataFrame, rule_bytes: int) -> DataFrame:
-    counts = _in_scopes(cells.groupBy("feed_id", "cell").count())
-    covered = lookup_join(counts, rules, ["feed_id"], "inner", rule_bytes)
-    allowed = covered.where(F.array_contains("allowed_values", F.col("cell")))
-    return allowed.groupBy("rule_id").agg(F.sum("count").alias("sound"))
-
-
-# For each type of rule but 'not_null': how many non-null cells satisfy each rule.
-_SOUND_CELLS = {"unique": _different_cells, "range": _cells_in_range, "allowed": _allowed_cells}
