@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import flag
-from tallyweir.functions.numbers import WORD_BITS, highest_bit, lowest_bit
+from tallyweir.functions.numbers import WORD_BITS, highest_bit, lowest_bit, share_rounded_up, total
 from tallyweir.functions.times import seconds_between, wall_time
 from tallyweir.operators.bitmaps import count_lines, pack_integers
 from tallyweir.operators.duplicates import merge_redeliveries
+from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.ordered import running_totals
-from tallyweir.operators.quantiles import exact_quantiles
+from tallyweir.operators.quantiles import value_cell
 from tallyweir.records import LINE_KEY
 from tallyweir.sources.frames import union
-from tallyweir.sources.scratch import pin
+from tallyweir.sources.scratch import Pinned, pin, temporary_pins
 
 # The columns that tell one arrival from another: a manifest fills the last two, and lines the second.
 ARRIVAL_KEY = ("batch_id", "ingested_at", "sent_at", "declared_rows")
@@ -39,7 +40,8 @@ def id_gaps(rows: DataFrame, key: str = "id") -> DataFrame:
     higher = F.call_function("shiftrightunsigned", bits, place + 1)
     ends_a_run = (F.getbit(bits, place) == 1) & (F.getbit(higher, F.lit(0)) == 0) & (higher != 0)
     neighbours = [
-        words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 2))))
+        words.where(F.bit_count(bits) <= highest_bit(bits) - lowest_bit(bits))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 2))))
         .where(ends_a_run)
         .select(base + place, base + place + 1 + lowest_bit(higher))
         .toDF("before", "after")
@@ -117,23 +119,44 @@ def feed_freshness(
     default_silence_hours: int = 24,
     late_after: timedelta = timedelta(hours=24),
 ) -> DataFrame:
-    """Per registered feed: whether it has been silent too long, and how late its lines arrive."""
-    delay = F.col("delay")
+    """Per registered feed: whether it has been silent too long, and how late its lines arrive.
+
+    One aggregate per feed and `value_cell` of the delay gives all counts, and shows which cell holds each
+    feed's 95th percentile. Only the lines of that cell are stored and sorted.
+    """
+    delay, cell = F.col("delay"), ["feed_id", "cell"]
     lines = rows.select(*LINE_KEY, "feed_id", "ingested_at", seconds_between("timestamp", "ingested_at").alias("delay"))
-    delays = pin(merge_redeliveries(lines).where(F.col("feed_id").isNotNull()).drop(*LINE_KEY, "copies"))
-    counts = delays.rows.groupBy("feed_id").agg(
-        F.count("*").alias("record_count"),
-        F.max("ingested_at").alias("last_ingested_at"),
-        F.count_if(delay > late_after.total_seconds()).alias("late_rows"),
-        F.count_if(delay < 0).alias("future_rows"),
-    )
-    slowest = exact_quantiles(delays.rows, ["feed_id"], "delay", {"p95_delay_seconds": Fraction(95, 100)})
+    counts = {
+        "record_count": F.count("*"),
+        "late_rows": F.count_if(delay > late_after.total_seconds()),
+        "future_rows": F.count_if(delay < 0),
+        "timed_rows": F.count(delay),
+    }
     silence = seconds_between("last_ingested_at", wall_time(check_time))
     allowed_silence = F.coalesce("max_silence_hours", F.lit(default_silence_hours)).cast("long") * _HOUR_SECONDS
-    return (
-        feeds.join(counts, "feed_id", "left")
-        .join(slowest, "feed_id", "left")
-        .fillna(0, ["record_count", "late_rows", "future_rows"])
-        .withColumn("stale", ~flag(silence <= allowed_silence))
-        .select("feed_id", "record_count", "last_ingested_at", "stale", "late_rows", "future_rows", "p95_delay_seconds")
-    )
+    with temporary_pins() as keep:
+        registered = lookup_join(lines, feeds.select("feed_id"), ["feed_id"], "semi")
+        celled = registered.withColumn("cell", value_cell("delay"))
+        latest = F.max("ingested_at").alias("last_ingested_at")
+        by_cell = merge_redeliveries(celled).groupBy(*cell)
+        cells = pin(by_cell.agg(latest, *(count.alias(name) for name, count in counts.items())))
+        parts = [feeds.select("feed_id", "max_silence_hours"), cells.rows, _slow_delays(celled, cells)]
+        by_feed = union(parts).groupBy("feed_id").agg(
+            *(total(name).alias(name) for name in counts),
+            *(F.max(name).alias(name) for name in ("last_ingested_at", "max_silence_hours")),
+            F.min(delay).alias("p95_delay_seconds"),
+        )
+        stale = (~flag(silence <= allowed_silence)).alias("stale")
+        names = "feed_id", "record_count", "last_ingested_at", stale, "late_rows", "future_rows", "p95_delay_seconds"
+        return keep(by_feed.select(*names)).rows
+
+
+def _slow_delays(lines: DataFrame, cells: Pinned) -> DataFrame:
+    """For each feed, the delays from its 95th percentile to the end of that cell."""
+    feed, timed, cell = Window.partitionBy("feed_id"), F.col("timed_rows"), ["feed_id", "cell"]
+    before = F.sum(timed).over(feed.orderBy("cell")) - timed
+    placed = cells.rows.withColumn("place", share_rounded_up(F.sum(timed).over(feed), Fraction(95, 100)) - before)
+    chosen = placed.where(F.col("place").between(1, timed)).select(*cell, "place")
+    inside = pin(lookup_join(lines.drop("ingested_at"), chosen, cell, "inner", cells.size_bytes, cell).distinct())
+    steps = running_totals(inside.rows, ["feed_id", "place"], ["delay"], {"so_far": F.lit(1)}, inside.count)
+    return steps.where(F.col("so_far") >= F.col("place")).select("feed_id", "delay")

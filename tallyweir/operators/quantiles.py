@@ -16,14 +16,20 @@ from tallyweir.operators.ordered import running_totals
 from tallyweir.sources.scratch import pin
 
 
+def value_cell(value: str, fineness: int = 64) -> Column:
+    """The narrow range that a finite value lies in, as a number that rises with the value.
+
+    Cells widen with distance from 0, each by one part in `fineness`, so any values need a bounded number of them.
+    """
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * fineness)
+
+
 @dataclass(frozen=True)
 class CumulativeCounts:
     """For each named condition, how many rows of a group meet it and have a finite value up to some point.
 
-    `by_cell` answers at the edges of narrow ranges of values, from one scan whose shuffle does not
-    grow with the rows. The caller keeps the few cells that can hold its answer, and `by_value` sorts
-    only their rows. Cells widen with distance from 0, each by one part in `fineness`, so values of any
-    magnitude need a bounded number of them.
+    `by_cell` answers at the edges of each `value_cell`, from one scan whose shuffle does not grow with
+    the rows. The caller keeps the few cells that can hold its answer, and `by_value` sorts only their rows.
     """
 
     rows: DataFrame
@@ -54,7 +60,7 @@ class CumulativeCounts:
         return steps.withColumns({f"{name}_through": F.col(f"{name}_before") + F.col(name) for name in amounts})
 
     def _celled(self) -> DataFrame:
-        cell = F.floor(F.signum(self.value) * F.log1p(F.abs(self.value)) * self.fineness)
+        cell = value_cell(self.value, self.fineness)
         met = (condition.cast("long").alias(name) for name, condition in self.conditions.items())
         return self.rows.where(is_finite(self.value)).select(*self.keys, self.value, cell.alias("_cell"), *met)
 
