@@ -13,7 +13,7 @@ from tallyweir.functions.numbers import is_finite, total
 from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.moments import OUTLIER_DEVIATIONS, moments, upper_limit
 from tallyweir.sources.frames import union
-from tallyweir.sources.scratch import pin
+from tallyweir.sources.scratch import pin, temporary_pins
 
 _SHARE_WORTH_STORING = 0.25
 
@@ -31,7 +31,9 @@ def clip_outliers(
     scan of two columns and a partial aggregate, and no row is shuffled.
     """
     values = rows.where(is_finite(value)).select(*by, F.col(value).alias("_value"))
-    return union(_finished_groups(values, by, max_passes, deviations)).select(
+    with temporary_pins() as keep:
+        finished = keep(union(_finished_groups(values, by, max_passes, deviations)))
+    return finished.rows.select(
         *by,
         F.col("_passes").alias("rounds"),
         F.col("value_count").alias("kept_count"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,15 +12,26 @@ from tallyweir.functions.numbers import is_finite
 
 OUTLIER_DEVIATIONS = 3.0
 
+# Divided by this power of two, the squares of the greatest doubles can still be added up.
+_RESCALING = 2.0**600
+
 
 def moments(value: Column | str) -> list[Column]:
     """Aggregates: `value_count`, `min_value`, `max_value`, `avg_value` and the sample `stddev_value`.
 
     Nulls are left out. Equal values have exactly their own mean and deviation 0, whatever rounding
-    the sums picked up, so that none of them can pass for an outlier.
+    the sums picked up, so that none of them can pass for an outlier. Where finite values overflow those
+    sums, the figures come from the same values on a smaller scale.
     """
     value = column(value)
-    return _described(F.count(value), F.min(value), F.max(value), F.avg(value), F.stddev_samp(value))
+    least, greatest = F.min(value), F.max(value)
+    are_finite = is_finite(least.cast("double")) & is_finite(greatest.cast("double"))
+
+    def safely(statistic: Callable[[Column], Column]) -> Column:
+        rescaled = statistic(value * (1 / _RESCALING)) * _RESCALING
+        return F.when(are_finite & ~is_finite(statistic(value)), rescaled).otherwise(statistic(value))
+
+    return _described(F.count(value), least, greatest, safely(F.avg), safely(F.stddev_samp))
 
 
 def pool_moments(parts: DataFrame, keys: Sequence[str], *other_aggregates: Column) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,8 @@ from tallyweir.sources.scratch import pin
 
 SUMMARY_KEYS = ("category", "value_category")
 
+_RANK_BYTES = 32
+
 
 def group_summary(rows: DataFrame, keys: Sequence[str] = SUMMARY_KEYS, value: Column | str = "value") -> DataFrame:
     """Row count, mean, least and greatest value per group. Null is a group of its own."""
@@ -60,7 +63,8 @@ def ranked_distribution(rows: DataFrame, name: str = "category") -> DataFrame:
         (F.col("record_count") / counts.metrics["rows_in_all"]).alias("share"),
         (F.sum("_tied").over(Window.orderBy(F.desc("record_count"))) - F.col("_tied") + 1).alias("count_rank"),
     )
-    return lookup_join(counts.rows, ranks, ["record_count"])
+    most_ranks = math.isqrt(2 * counts.metrics["rows_in_all"])
+    return lookup_join(counts.rows, ranks, ["record_count"], "inner", most_ranks * _RANK_BYTES, ["record_count"])
 
 
 def histogram(
