@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
 import pytest
 
 from tallyweir.operators import lineage
 from tests.comparing import assert_rows
+from tests.measuring import jobs_of
 
 DEPTH = 300
 
 
+def write_log(frame, inputs, broken):
+    schema = (
+        "write_id long, target_table string, input_tables array<string>, written_at timestamp_ntz, succeeded boolean"
+    )
+    return frame(schema, [(1, name, read, datetime(2025, 1, 1), name not in broken) for name, read in inputs.items()])
+
+
 @pytest.fixture
 def writes(frame):
     """A long chain from the broken t0, a side entrance from another broken table, and a ring that t5 feeds."""
@@ -19,11 +28,7 @@ def writes(frame):
     inputs |= {"t0": None, "side": [None, "side"], "t200": ["t199", "side"]}
     inputs |= {"ring0": ["ring2", "t5"], "ring1": ["ring0"], "ring2": ["ring1"], "after": ["ring1"]}
     inputs |= {"loop0": ["loop2"], "loop1": ["loop0"], "loop2": ["loop1"]}
-    rows = [(1, name, read, datetime(2025, 1, 1), name not in ("t0", "side")) for name, read in inputs.items()]
-    schema = (
-        "write_id long, target_table string, input_tables array<string>, written_at timestamp_ntz, succeeded boolean"
-    )
-    return frame(schema, rows)
+    return write_log(frame, inputs, broken=("t0", "side"))
 
 
 @pytest.fixture
@@ -38,7 +43,7 @@ def test_failures_are_followed_to_the_end_of_a_long_chain(writes, turns):
     expected = [(f"t{step}", step, "t0") if step < 200 else (f"t{step}", step - 199, "side") for step in range(DEPTH)]
     expected += [("side", 0, "side"), ("ring0", 6, "t0"), ("ring1", 7, "t0"), ("ring2", 8, "t0"), ("after", 8, "t0")]
     assert_rows(lineage.failure_impact(writes), expected)
-    assert len(turns) < 40
+    assert len(turns) < 25
 
 
 def test_a_long_chain_is_ordered_and_rings_block(writes, turns):
@@ -46,4 +51,36 @@ def test_a_long_chain_is_ordered_and_rings_block(writes, turns):
     expected += [("side", 0, 0, False), ("ring0", 2, None, True)]
     expected += [(name, 1, None, True) for name in ("ring1", "ring2", "after", "loop0", "loop1", "loop2")]
     assert_rows(lineage.rebuild_order(writes), expected)
+    assert len(turns) < 25
+
+
+def test_sixty_levels_with_two_inputs_each_take_few_turns_and_jobs(spark, frame, turns):
+    levels = {f"{side}{level}": level for level in range(60) for side in "ab"}
+    inputs = {name: [f"a{level - 1}", f"b{level - 1}"] if level else [] for name, level in levels.items()}
+    writes = write_log(frame, inputs, broken=("a0", "b0"))
+    reached = [(name, level, "a0" if level else name) for name, level in levels.items()]
+    waves = [(name, 2 if level else 0, level, False) for name, level in levels.items()]
+    assert jobs_of(spark, lambda: assert_rows(lineage.failure_impact(writes), reached)) < 100
+    assert jobs_of(spark, lambda: assert_rows(lineage.rebuild_order(writes), waves)) < 100
     assert len(turns) < 30
+
+
+@pytest.mark.parametrize("growth", [0, 2])
+def test_a_tangled_graph_matches_brute_force_whether_or_not_links_are_lengthened(frame, monkeypatch, growth):
+    monkeypatch.setattr(lineage, "_LINK_GROWTH", growth)
+    monkeypatch.setattr(lineage.settings, "hot_group_rows", lambda spark: 0)
+    draw, names = random.Random(3), [f"t{number:02}" for number in range(40)]
+    inputs = {name: set(draw.sample(names[max(0, at - 12) : at], min(at, 2))) for at, name in enumerate(names)}
+    inputs["t30"].add("t39")
+    inputs["t39"].add("t30")
+    nearest, waves = {name: (0, name) for name in ("t01", "t04")}, {}
+    for name in names * len(names):
+        offers = [(nearest[read][0] + 1, nearest[read][1]) for read in inputs[name] & nearest.keys()]
+        if offers:
+            nearest[name] = min([*offers, nearest.get(name, offers[0])])
+        if inputs[name] <= waves.keys():
+            waves[name] = max((waves[read] + 1 for read in inputs[name]), default=0)
+
+    writes = write_log(frame, {name: sorted(read) for name, read in inputs.items()}, broken=("t01", "t04"))
+    assert_rows(lineage.failure_impact(writes), [(name, *found) for name, found in nearest.items()])
+    assert_rows(lineage.rebuild_order(writes), [(t, len(inputs[t]), waves.get(t), t not in waves) for t in names])
