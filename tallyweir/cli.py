@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyweir.errors import TallyweirError
 from tallyweir.functions.score import ALERT_THRESHOLD
 from tallyweir.plans.environment import SCHEMA_PREFIX, SUMMARY_TABLE, Environment
-from tallyweir.plans.monitor import keep_report, run_monitor
+from tallyweir.plans.monitor import run_monitor
 from tallyweir.plans.processing import STAGES, Run, run_processing
 from tallyweir.plans.release_checks import run_integration, run_smoke, run_validation
 from tallyweir.plans.rule_gate import enforce_rules
+from tallyweir.plans.stages import load_live
 from tallyweir.queries.listing import ready_made_queries
 from tallyweir.records import RAW_RECORD_SCHEMA
 from tallyweir.session import build_session
@@ -51,19 +52,17 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _process(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract, transform and load; naming an earlier run's number resumes that run."""
     environment = _environment(spark, options)
-    number = environment.run_log.next_run_no() if options.run_no is None else options.run_no
+    number = environment.run_log.last_run_no() + 1 if options.run_no is None else options.run_no
     log.info("this is run %d in %s", number, environment.name)
-    run = Run(number, options.run_date, options.source or "generated")
+    run = Run(number, options.run_date, options.source or "generated", options.format)
     run_processing(_source(spark, options), environment, run, options.stop_after)
     if options.stop_after == STAGES[-1]:
-        environment.tables.read(SUMMARY_TABLE).show()
+        environment.find_table(SUMMARY_TABLE).read().show()
 
 
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the main table and keep the report; an alert does not fail the command."""
-    environment = _environment(spark, options)
-    report = run_monitor(environment, options.report_time, options.threshold)
-    keep_report(report, environment.reports)
+    report = run_monitor(_environment(spark, options), options.report_time, options.threshold)
     report.details.show(vertical=True, truncate=False)
 
 
@@ -99,21 +98,20 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         catch_up(writer)
 
 
-def _history(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show the latest versions of a table."""
-    _environment(spark, options).tables.history(options.table).orderBy("version", ascending=False).show(truncate=False)
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Switch the live schema's main and summary tables, together, to the rows of the processed folder."""
+    environment = _environment(spark, options)
+    load_live(environment.processed, environment, _now().date())
 
 
-def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Bring back the tables that an earlier version wrote."""
-    version = _environment(spark, options).tables.restore(options.version)
-    log.info("restored %s as version %d", ", ".join(version.changed), version.number)
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the latest versions of the live schema."""
+    _environment(spark, options).live.history().orderBy("version", ascending=False).show(truncate=False)
 
 
-def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders that only old versions use, for a retention job to remove."""
-    for path in _environment(spark, options).superseded_paths(options.keep_versions):
-        print(path)
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Switch the live schema back to an earlier version."""
+    _environment(spark, options).live.restore(options.version)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -126,10 +124,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _environment(spark: SparkSession, options: argparse.Namespace) -> Environment:
-    environment = Environment(spark, options.root, options.environment, options.schema_prefix)
-    # A session without a metastore starts with an empty catalog.
-    environment.tables.expose()
-    return environment
+    return Environment(spark, options.root, options.environment, options.schema_prefix)
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -169,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--run-date", type=date.fromisoformat, default=_now().date())
     process.add_argument("--run-no", type=int, help="the run to start or resume; without it a new one starts")
     process.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    process.add_argument("--format", default="parquet", help="the storage format of the two tables")
     monitor = add(_monitor, place)
     monitor.add_argument("--report-time", type=datetime.fromisoformat, default=_now())
     monitor.add_argument("--threshold", type=float, default=ALERT_THRESHOLD)
@@ -182,9 +178,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing", help="the folder in which Parquet deliveries land")
     stream.add_argument("--every", help="an interval such as '1 minute'; without it the job catches up and stops")
     stream.add_argument("--max-bytes-per-batch", type=int)
-    add(_history, place).add_argument("table")
+    add(_publish, place)
+    add(_history, place)
     add(_restore, place).add_argument("version", type=int)
-    add(_superseded, place).add_argument("--keep-versions", type=int, default=7)
     query = add(_query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")

@@ -26,11 +26,11 @@ class SchemaMismatchError(TallyweirError):
 
 
 class MissingTableError(TallyweirError):
-    """A store holds no such table or version."""
+    """A table or version that should be there is not."""
 
 
-class ConcurrentWriteError(TallyweirError):
-    """Another writer changed a table while a change based on it was being prepared."""
+class OvertakenRunError(TallyweirError):
+    """A run cannot go on, because it would put its rows over those of a later one."""
 
 
 class CheckFailedError(TallyweirError):

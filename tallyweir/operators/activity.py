@@ -11,15 +11,14 @@ from tallyweir.functions.numbers import quotient
 from tallyweir.functions.times import seconds_between, wall_time
 
 
-def activity_periods(rows: DataFrame, longest_pause: timedelta, known: DataFrame | None = None) -> DataFrame:
-    """Per feed, the periods in which no row follows the one before by more than the pause.
+def active_slots(rows: DataFrame, longest_pause: timedelta) -> DataFrame:
+    """Per feed, the stretch of activity within each time slot that is as long as the pause.
 
-    `known` are the periods of earlier rows, which the new ones may lengthen or join. Rows within one
-    time slot as long as the pause always share a period, so only one line per feed and slot is
-    shuffled. A session window would send all rows of the busiest feed to one task.
+    Rows within such a slot always share a period, so only one line per feed and slot is shuffled. A
+    session window would send all rows of the busiest feed to one task.
     """
     slot = quotient(F.col("ingested_at") - wall_time(datetime.min), longest_pause)
-    stretches = (
+    return (
         rows.where(F.col("feed_id").isNotNull())
         .groupBy("feed_id", slot.alias("slot"))
         .agg(
@@ -30,9 +29,10 @@ def activity_periods(rows: DataFrame, longest_pause: timedelta, known: DataFrame
         )
         .drop("slot")
     )
-    if known is not None:
-        stretches = stretches.unionByName(known.drop("silence_seconds"))
 
+
+def join_periods(stretches: DataFrame, longest_pause: timedelta) -> DataFrame:
+    """Join `active_slots` and earlier periods into those in which no row follows the last by more than the pause."""
     in_order = Window.partitionBy("feed_id").orderBy("started_at")
     last_seen = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     is_silence = F.col("pause") > longest_pause.total_seconds()

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tallyweir import settings
+from tallyweir.errors import MissingTableError
+from tallyweir.plans.editions import Editions
 from tallyweir.plans.run_log import RunLog
-from tallyweir.sources.catalog import Schema
+from tallyweir.sources.catalog import Schema, Table
+from tallyweir.sources.files import Location
 from tallyweir.sources.folders import Folder
-from tallyweir.sources.store import TableStore
 
 SCHEMA_PREFIX = "tallyweir_"
 
@@ -21,7 +23,7 @@ SUMMARY_TABLE = "data_summary"
 class Environment:
     """Everything that one environment's jobs read and write, kept under `<root>/<name>`.
 
-    Making one creates nothing; the schema and the folders appear with the first load.
+    Making one creates nothing; the schemas and the folders appear with the first load.
     """
 
     def __init__(
@@ -35,17 +37,46 @@ class Environment:
     ):
         self.spark = spark
         self.name = name or settings.environment_name(spark)
-        home = f"{root}/{self.name}"
+        home = Folder(spark, f"{root}/{self.name}")
         self.schema = Schema(spark, schema_prefix + self.name)
-        self.tables = TableStore(spark, f"{home}/tables", self.schema)
-        self.staging = Folder(spark, staging_path or f"{home}/staging/{STAGING_FOLDER}")
-        self.processed = Folder(spark, processed_path or f"{home}/processed/{PROCESSED_FOLDER}")
-        self.run_log = RunLog(spark, f"{home}/run_log")
-        self.reports = TableStore(spark, f"{home}/reports")
-        self.streamed = TableStore(spark, f"{home}/streamed", Schema(spark, f"{self.schema.name}_streamed"))
-        self.checkpoints = f"{home}/checkpoints"
-
-    def superseded_paths(self, keep_versions: int) -> list[str]:
-        """The folders that a retention job may remove, sparing so many latest versions of each store and folder."""
-        holders = (self.staging, self.processed, self.tables, self.reports, self.streamed)
-        return [path for holder in holders for path in holder.superseded_paths(keep_versions)]
+        self.tables = home / "tables"
+        self.staging = Folder(spark, staging_path) if staging_path else home / f"staging/{STAGING_FOLDER}"
+        self.processed = Folder(spark, processed_path) if processed_path else home / f"processed/{PROCESSED_FOLDER}"
+        self.live = Editions(Schema(spark, f"{self.schema.name}_live"), home / "live")
+        self.run_log = RunLog(home / "run_log")
+        self.reports = home / "reports"
+        self.streamed = home / "streamed"
+        self.checkpoints = f"{home.path}/checkpoints"
+
+    def create_schema(self) -> None:
+        """Create the catalog schema if it is absent."""
+        self.schema.create(self.tables.path)
+
+    def find_table(self, name: str) -> Table | None:
+        """The environment's table of that name, or None if there is no trace of it.
+
+        A session without a metastore starts with an empty catalog, so stored files are registered again.
+        """
+        table, folder = self.schema.table(name), self.tables / name
+        if table.exists():
+            return table
+        if not folder.exists():
+            return None
+        if folder.finished_at() is None:
+            raise MissingTableError(f"{folder.path} is only half written")
+        self.create_schema()
+        formats = {file.rpartition(".")[2] for file in folder.children() if file.startswith("part-")}
+        table.register(folder.path, min(formats, default=None))
+        return table
+
+    def replace_table(self, name: str, successor: Table, file_format: str) -> None:
+        """Put a managed table of this schema in the place of the named one, whoever made or changed that."""
+        table, folder = self.schema.table(name), self.tables / name
+        table.drop()
+        if folder.exists():
+            # Spark puts no managed table over files that the catalog has lost track of.
+            path = Location(self.spark, folder.path).path
+            successor.read().write.saveAsTable(table.name, file_format, "overwrite", path=path)
+            successor.drop()
+        else:
+            self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {table.name}")

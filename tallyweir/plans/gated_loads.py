@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyweir.errors import verify_equal
@@ -16,8 +16,8 @@ from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.scoring import quality_scores
 from tallyweir.plans.environment import MAIN_TABLE
 from tallyweir.records import VALUE_RANGE
-from tallyweir.sources.scratch import temporary_pins
-from tallyweir.sources.store import TableStore
+from tallyweir.sources.folders import Folder
+from tallyweir.sources.scratch import pin, temporary_pins
 
 QUARANTINE_TABLE = "quarantine"
 HELD_BATCHES_TABLE = "held_batches"
@@ -35,32 +35,27 @@ def quarantine_reason(bounds: tuple[float, float] = VALUE_RANGE) -> Column:
 
 
 @temporary_pins()
-def load_with_quarantine(rows: DataFrame, store: TableStore, bounds: tuple[float, float] = VALUE_RANGE) -> None:
+def load_with_quarantine(rows: DataFrame, tables: Folder, bounds: tuple[float, float] = VALUE_RANGE) -> None:
     """Replace the main table with the good lines, banded, and the quarantine with the rest and their `reason`.
 
     Each line is stored once, with the number of its `copies`.
     """
-    lines = merge_redeliveries(rows)
-    judged = lines.withColumns({"reason": quarantine_reason(bounds), "value_category": value_band("value")})
-    written = Observation()
-    good, bad = store.write_split(judged.observe(written, total("copies").alias("rows")), F.col("reason").isNull())
-    verify_equal("rows behind the main and quarantine tables", rows.count(), written.get["rows"])
-    store.publish(
-        {
-            MAIN_TABLE: good.select(*lines.columns, "value_category"),
-            QUARANTINE_TABLE: bad.select(*lines.columns, "reason"),
-        }
-    )
-    log.info("loaded %d lines and quarantined %d", good.rows, bad.rows)
+    lines, reason = merge_redeliveries(rows), quarantine_reason(bounds)
+    main, quarantine = tables / MAIN_TABLE, tables / QUARANTINE_TABLE
+    bad = quarantine.replace(lines.withColumn("reason", reason).where(reason.isNotNull()))
+    good = main.replace(lines.where(reason.isNull()).withColumn("value_category", value_band("value")))
+    copies = main.read("copies long").union(quarantine.read("copies long")).agg(total("copies")).first()[0]
+    verify_equal("rows behind the main and quarantine tables", rows.count(), copies)
+    log.info("loaded %d lines and quarantined %d", good, bad)
 
 
 @temporary_pins()
-def load_clean_batches(rows: DataFrame, store: TableStore) -> DataFrame:
+def load_clean_batches(rows: DataFrame, tables: Folder) -> DataFrame:
     """Publish the batches without a null value and hold the others back whole; return each batch's verdict."""
     has_no_value = F.col("value").isNull()
-    refused = rows.where(has_no_value).select("batch_id", F.lit(True).alias("_is_held")).distinct()
-    held, clean = store.write_split(lookup_join(rows, refused, ["batch_id"], "left"), F.col("_is_held"))
-    store.publish({MAIN_TABLE: clean.select(*rows.columns), HELD_BATCHES_TABLE: held.select(*rows.columns)})
+    refused = pin(rows.where(has_no_value).select("batch_id").distinct())
+    for name, how in ((HELD_BATCHES_TABLE, "semi"), (MAIN_TABLE, "anti")):
+        (tables / name).replace(lookup_join(rows, refused.rows, ["batch_id"], how, refused.size_bytes))
 
     verdicts = rows.groupBy("batch_id").agg(
         F.count("*").alias("row_count"),
@@ -68,21 +63,20 @@ def load_clean_batches(rows: DataFrame, store: TableStore) -> DataFrame:
         F.every(~has_no_value).alias("passed"),
         F.min(F.when(has_no_value, F.col("line_no"))).alias("first_bad_line"),
     )
-    published = store.scan(clean).groupBy("batch_id").agg(F.count("*").alias("published_rows"))
+    published = (tables / MAIN_TABLE).read(rows.schema).groupBy("batch_id").agg(F.count("*").alias("published_rows"))
     return verdicts.join(published, "batch_id", "left").fillna(0, ["published_rows"])
 
 
 @temporary_pins()
-def publish_if_sound(candidate: DataFrame, store: TableStore, threshold: float = ALERT_THRESHOLD) -> Row:
+def publish_if_sound(candidate: DataFrame, tables: Folder, threshold: float = ALERT_THRESHOLD) -> Row:
     """Store the candidate unseen, score it as stored, and make it the main table unless it alerts.
 
     Returns its `quality_scores`. A refused candidate is removed and the main table stays as it was.
     """
-    snapshot = store.write(candidate)
-    scored = quality_scores(store.scan(snapshot), threshold=threshold).first()
+    stored = pin(candidate).rows
+    scored = quality_scores(stored, threshold=threshold).first()
     if scored.alert:
         log.warning("not published: the candidate scores only %.2f", scored.quality_score)
-        store.discard(snapshot)
     else:
-        store.publish({MAIN_TABLE: snapshot})
+        (tables / MAIN_TABLE).replace(stored)
     return scored

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,58 +14,53 @@ from pyspark.sql import functions as F
 from tallyweir.errors import verify_equal
 from tallyweir.functions.columns import all_of
 from tallyweir.functions.numbers import finite
-from tallyweir.operators.bitmaps import IdSet
 from tallyweir.operators.derive import derive, derived_columns, with_band
 from tallyweir.operators.moments import moments, pool_moments
 from tallyweir.plans.environment import MAIN_TABLE
+from tallyweir.plans.merging import KeyedTable, apply_once
 from tallyweir.records import ARRIVAL_ORDER, CONTENT_COLUMNS, RECORD_COLUMNS
-from tallyweir.sources.buckets import Buckets
-from tallyweir.sources.scratch import temporary_pins
-from tallyweir.sources.store import TableStore
-from tallyweir.sources.versions import Delivery
+from tallyweir.sources.divided import Division
+from tallyweir.sources.folders import Folder
+from tallyweir.sources.scratch import pin, temporary_pins
 
 LATEST_TABLE = "latest_records"
 KEYLESS_TABLE = "records_without_id"
 RUNNING_SUMMARY_TABLE = "running_summary"
 DATED_TABLE = "records_by_date"
 
-ID_BUCKETS = Buckets("id", span=1 << 24)
+ID_RANGES = Division.by_range("id", bits=20)
 
 log = logging.getLogger(__name__)
 
 
-@temporary_pins()
-def upsert_latest(
-    rows: DataFrame, store: TableStore, delivery: Delivery, buckets: Buckets = ID_BUCKETS, keep_keyless: bool = True
-) -> None:
-    """Merge a delivery into the table of each id's latest row by `ARRIVAL_ORDER`, in whatever order it comes.
-
-    The table also keeps each id's `first_ingested_at` and `times_seen`. Only the buckets that the
-    delivery touches are rewritten, and of their rows only those that it restates are shuffled. Rows
-    without an id are set aside in the same version.
-    """
-    base = store.current()
-    if base.table(LATEST_TABLE).has_applied(delivery):
-        log.info("%s was merged before", delivery)
-        return
+def latest_table(tables: Folder, division: Division = ID_RANGES) -> KeyedTable:
+    """Each id's latest row by `ARRIVAL_ORDER`, with its `first_ingested_at` and `times_seen`."""
+    return KeyedTable(tables / LATEST_TABLE, division, ["id"])
+
+
+def merge_latest(rows: DataFrame, latest: KeyedTable, delivery: str) -> None:
+    """Merge the rows that have an id into a `latest_table`; an older row never replaces a newer one."""
     sightings = rows.where(F.col("id").isNotNull()).select(
         *RECORD_COLUMNS,
         *ARRIVAL_ORDER,
         F.col("ingested_at").alias("first_ingested_at"),
         F.lit(1).cast("long").alias("times_seen"),
     )
-    touched = buckets.touched(sightings)
-    outdated, untouched = base.table(LATEST_TABLE).divide(touched)
-    if outdated.parts:
-        restated, unaffected = IdSet.of(sightings).divide(store.scan(outdated))
-        merged = _latest(sightings.unionByName(restated)).unionByName(unaffected)
-    else:
-        merged = _latest(sightings)
+    latest.merge(sightings, _latest, delivery)
+
+
+def upsert_latest(rows: DataFrame, tables: Folder, delivery: str, division: Division = ID_RANGES) -> None:
+    """Merge a named delivery into the `latest_table` once, however late or often it comes.
+
+    Rows without an id are set aside, in one partition for each delivery.
+    """
 
-    changes = {LATEST_TABLE: untouched + buckets.write(merged, store, touched)}
-    if keep_keyless:
-        changes[KEYLESS_TABLE] = base.table(KEYLESS_TABLE) + store.write(rows.where(F.col("id").isNull()))
-    store.publish(changes, "upsert", based_on=base, delivery=delivery)
+    def apply() -> None:
+        merge_latest(rows, latest_table(tables, division), delivery)
+        (tables / KEYLESS_TABLE / f"delivery={quote(delivery, safe='')}").write(rows.where(F.col("id").isNull()))
+
+    if not apply_once(tables, LATEST_TABLE, delivery, apply):
+        log.info("%s was merged before", delivery)
 
 
 def _latest(sightings: DataFrame) -> DataFrame:
@@ -86,71 +82,71 @@ class MergeReport:
     deleted: int
 
 
-def merge_snapshot(extract: DataFrame, store: TableStore, run_date: date) -> MergeReport:
-    """Make the main table match a full extract with unique ids, in one change.
+@temporary_pins()
+def merge_snapshot(extract: DataFrame, tables: Folder, run_date: date) -> MergeReport:
+    """Make the main table match a full extract with unique ids, in one write.
 
     New and changed rows are derived for the run date; unchanged rows keep what they had. If nothing
-    differs, no version is published.
+    differs, the table is not touched.
     """
-    records, base = extract.select(*RECORD_COLUMNS), store.current()
-    stored = base.table(MAIN_TABLE)
-    if not stored.exists:
-        first = store.write(derive(records, run_date))
-        store.publish({MAIN_TABLE: first}, "merge", based_on=base)
-        return MergeReport(first.rows, 0, 0)
+    records, main = extract.select(*RECORD_COLUMNS), tables / MAIN_TABLE
+    if main.finished_at() is None:
+        return MergeReport(main.replace(derive(records, run_date)), 0, 0)
 
     fresh = {name: F.col(name) for name in CONTENT_COLUMNS} | derived_columns(run_date)
     earlier = F.col("_earlier")
     is_unchanged = earlier.isNotNull() & all_of(earlier[name].eqNullSafe(F.col(name)) for name in CONTENT_COLUMNS)
-    tally = Observation()
-    written = store.write(
-        records.join(store.scan(stored).select("id", F.struct(*fresh).alias("_earlier")), "id", "left")
+    stored, tally = main.read(), Observation()
+    merged = pin(
+        records.join(stored.select("id", F.struct(*fresh).alias("_earlier")), "id", "left")
         .observe(tally, F.count(earlier).alias("matched"), F.count_if(is_unchanged).alias("unchanged"))
         .withColumns({name: F.when(is_unchanged, earlier[name]).otherwise(new) for name, new in fresh.items()})
         .drop("_earlier")
     )
-    verify_equal("rows after the merge", records.count(), written.rows)
+    verify_equal("rows after the merge", records.count(), merged.count)
 
     matched, unchanged = tally.get["matched"], tally.get["unchanged"]
-    report = MergeReport(written.rows - matched, matched - unchanged, stored.rows - matched)
-    if report == MergeReport(0, 0, 0):
-        store.discard(written)
-    else:
-        store.publish({MAIN_TABLE: written}, "merge", based_on=base)
+    report = MergeReport(merged.count - matched, matched - unchanged, stored.count() - matched)
+    if report != MergeReport(0, 0, 0):
+        main.replace(merged.rows)
     log.info("merged: %s", report)
     return report
 
 
-def refresh_summary(rows: DataFrame, by: Sequence[str], store: TableStore, delivery: Delivery) -> None:
-    """Fold a delivery into the stored `record_count` and `moments` of the finite values per group."""
-    base = store.current()
-    stored = base.table(RUNNING_SUMMARY_TABLE)
-    if stored.has_applied(delivery):
-        log.info("%s was summarized before", delivery)
-        return
+def running_summary(tables: Folder, by: Sequence[str]) -> KeyedTable:
+    """The `record_count` and the `moments` of the finite values per group, over all deliveries so far."""
+    return KeyedTable(tables / RUNNING_SUMMARY_TABLE, Division.by_hash(by), by)
+
+
+def refresh_summary(rows: DataFrame, by: Sequence[str], tables: Folder, delivery: str) -> None:
+    """Fold a named delivery into the `running_summary` once, without reading earlier ones again."""
+
+    def pooled(parts: DataFrame) -> DataFrame:
+        return pool_moments(parts, by, F.sum("record_count").alias("record_count"))
+
     summary = rows.groupBy(*by).agg(F.count("*").alias("record_count"), *moments(finite("value")))
-    if stored.exists:
-        both = summary.unionByName(store.scan(stored))
-        summary = pool_moments(both, by, F.sum("record_count").alias("record_count"))
-    store.publish({RUNNING_SUMMARY_TABLE: store.write(summary)}, "refresh", based_on=base, delivery=delivery)
+    stored = running_summary(tables, by)
+    if not apply_once(tables, RUNNING_SUMMARY_TABLE, delivery, lambda: stored.merge(summary, pooled, delivery)):
+        log.info("%s was summarized before", delivery)
 
 
-def load_by_date(records: DataFrame, store: TableStore, run_date: date) -> None:
+def load_by_date(records: DataFrame, tables: Folder, run_date: date) -> None:
     """Replace the table that is divided by `record_date`."""
-    store.overwrite(DATED_TABLE, _dated(records, run_date), "record_date")
+    (tables / DATED_TABLE).replace(_dated(records, run_date), "record_date")
 
 
-def backfill_dates(records: DataFrame, store: TableStore, first: date, last: date, run_date: date) -> None:
-    """Replace the dates from `first` to `last` inclusive, at once; one without records ends up empty.
+def backfill_dates(records: DataFrame, tables: Folder, first: date, last: date, run_date: date) -> None:
+    """Replace the dates from `first` to `last` inclusive; one without records ends up empty.
 
     The files of all other dates are neither read nor rewritten.
     """
-    base = store.current()
-    dates = [first + timedelta(days) for days in range((last - first).days + 1)]
-    _, kept = base.table(DATED_TABLE).divide(dates)
-    in_range = records.where(F.col("timestamp").cast("date").between(first, last))
-    corrected = store.write(_dated(in_range, run_date), "record_date")
-    store.publish({DATED_TABLE: kept + corrected}, "backfill", based_on=base)
+    table, day = tables / DATED_TABLE, F.col("timestamp").cast("date")
+    in_range = records.where(day.between(first, last))
+    corrected, filled = _dated(in_range, run_date), {line[0] for line in in_range.select(day).distinct().collect()}
+    table.replace_partitions(corrected, "record_date")
+    for emptied in {first + timedelta(days) for days in range((last - first).days + 1)} - filled:
+        if (partition := table / f"record_date={emptied}").exists():
+            partition.write(corrected.drop("record_date").limit(0))
 
 
 def _dated(records: DataFrame, run_date: date) -> DataFrame:

@@ -11,7 +11,6 @@ from tallyweir.operators.summaries import control_totals
 from tallyweir.operators.text_records import parse_lines
 from tallyweir.sources.folders import Folder
 from tallyweir.sources.frames import report_frame
-from tallyweir.sources.store import TableStore
 
 TYPED_TABLE = "typed_records"
 UNREADABLE_TABLE = "unreadable_lines"
@@ -25,20 +24,16 @@ def with_ingest_date(rows: DataFrame) -> DataFrame:
 def stage_feeds(rows: DataFrame, staging: Folder) -> DataFrame:
     """Replace staging with the rows, divided by ingest date, and return its control totals per date.
 
-    The folder is replaced only if the totals of what was stored equal those of the input. Rows lie in
+    Raises `VerificationError` unless the totals of what was stored equal those of the input. Rows lie in
     about the order in which they landed, so each task meets few dates and no row has to be shuffled.
     """
     dated = with_ingest_date(rows)
     expected = _daily_totals(dated)
-    found = []
-
-    def compare_totals(stored: DataFrame) -> None:
-        found.extend(_daily_totals(stored).collect())
-        differing = {line.ingest_date for line in set(found) ^ set(expected.collect())}
-        if differing:
-            raise VerificationError(f"control totals differ on {', '.join(map(str, sorted(differing)))}")
-
-    staging.replace(dated, "ingest_date", compare_totals)
+    wanted = expected.collect()
+    staging.replace(dated, "ingest_date")
+    found = _daily_totals(staging.read(dated.schema)).collect()
+    if differing := {line.ingest_date for line in set(found) ^ set(wanted)}:
+        raise VerificationError(f"control totals differ on {', '.join(map(str, sorted(differing)))}")
     return report_frame(rows.sparkSession, found, expected.schema)
 
 
@@ -52,8 +47,9 @@ def _daily_totals(dated: DataFrame) -> DataFrame:
     )
 
 
-def ingest_text(lines: DataFrame, store: TableStore) -> None:
+def ingest_text(lines: DataFrame, tables: Folder) -> None:
     """Stage the lines whose fields all parse, typed, and quarantine the others with their original text."""
-    accepted, refused = store.write_split(parse_lines(lines), F.col("bad_columns") == "")
-    verify_equal("typed and quarantined lines", lines.count(), accepted.rows + refused.rows)
-    store.publish({TYPED_TABLE: accepted.select(*lines.columns), UNREADABLE_TABLE: refused})
+    parsed, is_sound = parse_lines(lines), F.col("bad_columns") == ""
+    refused = (tables / UNREADABLE_TABLE).replace(parsed.where(~is_sound))
+    accepted = (tables / TYPED_TABLE).replace(parsed.where(is_sound).select(*lines.columns))
+    verify_equal("typed and quarantined lines", lines.count(), accepted + refused)

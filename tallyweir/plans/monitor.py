@@ -8,19 +8,21 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from tallyweir.errors import MissingTableError
 from tallyweir.functions.score import ALERT_THRESHOLD
+from tallyweir.operators.gates import group_total_check
 from tallyweir.operators.schemas import describe_columns
 from tallyweir.operators.scoring import monitor_history, quality_report
 from tallyweir.operators.summaries import distribution
-from tallyweir.plans.environment import MAIN_TABLE, Environment
+from tallyweir.plans.environment import MAIN_TABLE, SUMMARY_TABLE, Environment
+from tallyweir.sources.folders import Folder
 from tallyweir.sources.frames import report_frame, stand_in_records
-from tallyweir.sources.store import TableStore
-from tallyweir.sources.versions import Delivery
 
 REPORTS_TABLE = "quality_reports"
+CATEGORIES_TABLE = "category_reports"
 REBUILT_HISTORY_TABLE = "quality_history"
-LOGGED_CATEGORIES = 20
 
 _VERDICT_SCHEMA = (
     "environment string, report_time timestamp_ntz, used_fallback boolean, column_count int, "
@@ -47,40 +49,52 @@ class MonitorReport:
 
 
 def run_monitor(environment: Environment, report_time: datetime, threshold: float = ALERT_THRESHOLD) -> MonitorReport:
-    """Check the main table. A low score is logged as an alert and does not fail the job.
+    """Check the main table and store the report. A low score is logged as an alert and does not fail the job.
 
-    Where the schema or the table does not exist yet, stand-in rows are checked instead and nothing
-    is created. A table that exists but cannot be read is an error.
+    Where nothing has been loaded yet, stand-in rows are checked instead and nothing is created. A table
+    that was loaded but cannot be found or read is an error.
     """
-    spark, table = environment.spark, environment.schema.table(MAIN_TABLE)
-    used_fallback = not table.exists()
-    if used_fallback:
-        log.warning("%s does not exist; checking stand-in rows", table.name)
-    rows = stand_in_records(spark) if used_fallback else table.read()
+    spark, table = environment.spark, environment.find_table(MAIN_TABLE)
+    name = f"{environment.schema.name}.{MAIN_TABLE}"
+    if table is None:
+        if not environment.run_log.read().where(F.col("target") == MAIN_TABLE).isEmpty():
+            raise MissingTableError(f"{name} was loaded but is gone")
+        log.warning("%s does not exist; checking stand-in rows", name)
+    rows = table.read() if table else stand_in_records(spark)
 
     details = quality_report(rows, report_time, threshold=threshold)
     found = details.first()
-    nulls = {name: found[f"nulls_{name}"] for name in rows.columns}
-    categories = distribution(rows) if "category" in rows.columns else None
-    _log_findings(table.name, rows, found, nulls, categories)
+    nulls = {column: found[f"nulls_{column}"] for column in rows.columns}
+    _log_findings(name, rows, found, nulls)
 
     verdict = (
-        (environment.name, report_time, used_fallback, len(nulls))
+        (environment.name, report_time, table is None, len(nulls))
         + (found.total_records, sum(nulls.values()), found.duplicate_count, found.quality_score, found.alert)
     )
-    return MonitorReport(
+    report = MonitorReport(
         alert=found.alert,
         verdict=report_frame(spark, [verdict], _VERDICT_SCHEMA),
         details=report_frame(spark, [found], details.schema),
         columns=describe_columns(rows),
-        categories=categories,
+        categories=distribution(rows) if "category" in rows.columns else None,
     )
+    if table:
+        _store(report, rows, environment.reports, f"report={report_time:%Y%m%dT%H%M%S}")
+    return report
 
 
-def _log_findings(table: str, rows: DataFrame, found: Row, nulls: dict[str, int], categories: DataFrame | None) -> None:
+def _store(report: MonitorReport, rows: DataFrame, reports: Folder, partition: str) -> None:
+    """Keep the verdict with the table's columns, and all categories, each in the partition of this report."""
+    columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    (reports / REPORTS_TABLE / partition).write(report.verdict.withColumn("columns", F.lit(columns)))
+    if report.categories is not None:
+        folder = reports / CATEGORIES_TABLE / partition
+        folder.write(report.categories)
+        log.info("the rows per category, most frequent first, are in %s", folder.path)
+
+
+def _log_findings(table: str, rows: DataFrame, found: Row, nulls: dict[str, int]) -> None:
     log.info("%s has the columns %s", table, rows.schema.simpleString())
-    if categories is not None:
-        log.info("most frequent categories: %s", dict(categories.take(LOGGED_CATEGORIES)))
     defects = {f"nulls in {name}": count for name, count in nulls.items()}
     defects |= {"outliers": found.outlier_count, "duplicates": found.duplicate_count}
     log.info("defects in %d rows: %s", found.total_records, {name: count for name, count in defects.items() if count})
@@ -90,12 +104,14 @@ def _log_findings(table: str, rows: DataFrame, found: Row, nulls: dict[str, int]
         log.info("%s scores %.2f", table, found.quality_score)
 
 
-def keep_report(report: MonitorReport, store: TableStore) -> None:
-    """Append the verdict to the table of reports, once for each environment and report time."""
-    verdict = report.verdict.first()
-    store.append(REPORTS_TABLE, report.verdict, Delivery(f"{verdict.environment} {verdict.report_time}"))
+def check_published_pair(environment: Environment) -> DataFrame:
+    """The `group_total_check` of the two tables as the catalog has them now, after whatever users did to them."""
+    tables = [environment.find_table(name) for name in (SUMMARY_TABLE, MAIN_TABLE)]
+    if None in tables:
+        raise MissingTableError(f"{environment.schema.name} lacks its main or its summary table")
+    return group_total_check(*(table.read() for table in tables))
 
 
-def rebuild_history(rows: DataFrame, columns: Sequence[str], store: TableStore) -> None:
+def rebuild_history(rows: DataFrame, columns: Sequence[str], reports: Folder) -> None:
     """Store the report of every past morning, worked out from the rows' ingest times."""
-    store.overwrite(REBUILT_HISTORY_TABLE, monitor_history(rows, columns))
+    (reports / REBUILT_HISTORY_TABLE).replace(monitor_history(rows, columns))

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyweir.errors import TallyweirError
+from tallyweir.errors import OvertakenRunError, TallyweirError
 from tallyweir.plans import stages
 from tallyweir.plans.environment import PROCESSED_FOLDER, STAGING_FOLDER, Environment
 from tallyweir.plans.run_log import LogEntry
@@ -25,6 +25,7 @@ class Run:
     number: int
     run_date: date
     source_name: str = "source"
+    table_format: str = "parquet"
 
 
 class StageFailedError(TallyweirError):
@@ -40,40 +41,54 @@ def run_processing(
 ) -> dict[str, str]:
     """Take the source through the stages that the run has not finished, and return each one's status.
 
-    A stage is finished once its verified writes are in the run log, so a half-written output is
-    never mistaken for one. The log also supplies what a restart must not take from the present: the
-    run date, and the version of each folder, which a later run may have replaced meanwhile.
+    A stage is finished while the run log has it and its folder is still the one that it wrote, so a
+    half-written or replaced output is made again. A restart takes its run date from the log. A run that has
+    loaded changes nothing more, and an unfinished one that a later run has overtaken is refused.
     """
+    wanted = STAGES[: STAGES.index(stop_after) + 1]
+    logged = {stage: writes[0] for stage in STAGES if (writes := environment.run_log.writes_of(run.number, stage))}
+    finished = _finished_stages(logged, environment)
+    if finished < len(wanted) and (later := environment.run_log.last_run_no()) > run.number:
+        raise OvertakenRunError(f"run {run.number} has been overtaken by run {later}; start a new run instead")
+    if logged:
+        run = replace(run, run_date=next(iter(logged.values())).processing_date)
+
     statuses = dict.fromkeys(STAGES, "skipped")
-    input_version = None
-    for stage in STAGES[: STAGES.index(stop_after) + 1]:
-        if environment.run_log.writes_of(run.number, stage):
+    for place, stage in enumerate(wanted):
+        if place < finished:
             log.info("run %d has already finished %s", run.number, stage)
         else:
             try:
-                environment.run_log.record(_run_stage(stage, source, environment, run, input_version))
+                environment.run_log.record(_run_stage(stage, source, environment, run))
             except Exception as error:
                 raise StageFailedError(stage, statuses | {stage: "failed"}, error) from error
-        logged = environment.run_log.writes_of(run.number, stage)[0]
-        run, input_version = replace(run, run_date=logged.processing_date), logged.version
         statuses[stage] = "succeeded"
     return statuses
 
 
-def _run_stage(
-    stage: str, source: DataFrame, environment: Environment, run: Run, input_version: int | None
-) -> list[LogEntry]:
-    def entry(target: str, read_from: str, rows: int, version: int) -> LogEntry:
-        return LogEntry(run.number, target, stage, read_from, environment.name, rows, run.run_date, version)
+def _finished_stages(logged: dict[str, LogEntry], environment: Environment) -> int:
+    """How many of the leading stages need not be done again."""
+    if "load" in logged:
+        return len(STAGES)
+    for stage, folder in (("transform", environment.processed), ("extract", environment.staging)):
+        finished_at = folder.finished_at() if stage in logged else None
+        if finished_at is not None and finished_at == logged[stage].finished_at:
+            return STAGES.index(stage) + 1
+    return 0
+
+
+def _run_stage(stage: str, source: DataFrame, environment: Environment, run: Run) -> list[LogEntry]:
+    def entry(target: str, read_from: str, rows: int, finished_at: int | None = None) -> LogEntry:
+        return LogEntry(run.number, target, stage, read_from, environment.name, rows, run.run_date, finished_at)
 
+    staging, processed = environment.staging, environment.processed
     if stage == "extract":
-        staged = stages.extract(source, environment.staging)
-        return [entry(STAGING_FOLDER, run.source_name, staged.rows, staged.version)]
+        return [entry(STAGING_FOLDER, run.source_name, stages.extract(source, staging), staging.finished_at())]
     if stage == "transform":
-        processed = stages.transform(environment.staging, environment.processed, run.run_date, input_version)
-        return [entry(PROCESSED_FOLDER, STAGING_FOLDER, processed.rows, processed.version)]
-    loaded = stages.load(environment.processed, environment, run.run_date, input_version)
+        transformed = stages.transform(staging, processed, run.run_date)
+        return [entry(PROCESSED_FOLDER, STAGING_FOLDER, transformed.rows, processed.finished_at())]
+    loaded = stages.load(processed, environment, run.run_date, run.table_format)
     return [
-        entry(loaded.main_table, PROCESSED_FOLDER, loaded.main_rows, loaded.version),
-        entry(loaded.summary_table, PROCESSED_FOLDER, loaded.summary_rows, loaded.version),
+        entry(loaded.main_table, PROCESSED_FOLDER, loaded.main_rows),
+        entry(loaded.summary_table, PROCESSED_FOLDER, loaded.summary_rows),
     ]

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from tallyweir.errors import CheckFailedError
 from tallyweir.operators.rule_checks import check_rules
-from tallyweir.sources.store import TableStore
+from tallyweir.sources.folders import Folder
 
 RULE_RESULTS_TABLE = "rule_results"
 
 log = logging.getLogger(__name__)
 
 
-def enforce_rules(rows: DataFrame, rules: DataFrame, store: TableStore) -> None:
+def enforce_rules(rows: DataFrame, rules: DataFrame, reports: Folder) -> None:
     """Store every rule's result, and only then raise `CheckFailedError` if one failed. Other faults only warn."""
-    version = store.overwrite(RULE_RESULTS_TABLE, check_rules(rows, rules))
-    statuses = dict(store.read(RULE_RESULTS_TABLE, version.number).groupBy("status").agg(F.count("*")).collect())
+    results = reports / RULE_RESULTS_TABLE
+    results.replace(check_rules(rows, rules))
+    statuses = dict(results.read().groupBy("status").agg(F.count("*")).collect())
     summary = "rules: " + ", ".join(f"{count} {status}" for status, count in sorted(statuses.items()))
     if "failed" in statuses:
         raise CheckFailedError(summary)

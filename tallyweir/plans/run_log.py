@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyweir.sources.files import Location
+from tallyweir.sources.folders import Folder
 from tallyweir.sources.frames import report_frame
 
 _SCHEMA = (
     "run_no int, target string, stage string, read_from string, environment string, "
-    "row_count bigint, processing_date date, version int"
+    "row_count bigint, processing_date date, finished_at bigint"
 )
+_RUN = "run_no="
 
 
-@dataclass(frozen=True)
-class LogEntry:
-    """One verified write: `version` is the version of the target that holds its rows."""
+class LogEntry(NamedTuple):
+    """One verified write. A folder's `finished_at` shows later on whether it still holds this very write."""
 
     run_no: int
     target: str
@@ -30,37 +28,35 @@ class LogEntry:
     environment: str
     row_count: int
     processing_date: date
-    version: int
+    finished_at: int | None
 
 
 class RunLog:
-    """A folder with one entry for each finished stage of each run. Entries never change."""
+    """A Parquet table with one partition for each finished stage of each run."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._folder = Location(spark, path)
+    def __init__(self, folder: Folder):
+        self._folder = folder
 
     def record(self, entries: Sequence[LogEntry]) -> None:
-        """Mark a stage as finished by logging all its writes at once, unless it is marked already."""
-        lines = "\n".join(json.dumps(asdict(entry), default=str) for entry in entries)
-        self._folder.add_entry(_entry_name(entries[0].run_no, entries[0].stage), lines)
+        """Mark a stage as finished by logging all its writes at once."""
+        lines = report_frame(self._folder.spark, entries, _SCHEMA).drop("run_no", "stage")
+        self._partition(entries[0].run_no, entries[0].stage).write(lines.coalesce(1))
 
     def writes_of(self, run_no: int, stage: str) -> list[LogEntry]:
         """What a stage wrote; nothing if it has not finished."""
-        text = self._folder.read_entry(_entry_name(run_no, stage)) or ""
-        stored = map(json.loads, text.splitlines())
-        return [LogEntry(**{**line, "processing_date": date.fromisoformat(line["processing_date"])}) for line in stored]
+        partition = self._partition(run_no, stage)
+        lines = partition.read().collect() if partition.finished_at() is not None else []
+        return [LogEntry(run_no=run_no, stage=stage, **line.asDict()) for line in lines]
 
-    def next_run_no(self) -> int:
-        """One more than the greatest run number in the log."""
-        return (self.read().agg(F.max("run_no")).first()[0] or 0) + 1
+    def last_run_no(self) -> int:
+        """The greatest run number in the log, or 0."""
+        numbers = (name.removeprefix(_RUN) for name in self._folder.children() if name.startswith(_RUN))
+        return max(map(int, numbers), default=0)
 
     def read(self) -> DataFrame:
         """The whole log, one row per run and target."""
-        if not self._folder.exists():
-            return report_frame(self._spark, [], _SCHEMA)
-        return self._spark.read.json(self._folder.path, _SCHEMA, recursiveFileLookup=True)
+        stored = self._folder.read(_SCHEMA) if self._folder.exists() else report_frame(self._folder.spark, [], _SCHEMA)
+        return stored.select(*LogEntry._fields)
 
-
-def _entry_name(run_no: int, stage: str) -> str:
-    return f"run-{run_no}-{stage}"
+    def _partition(self, run_no: int, stage: str) -> Folder:
+        return self._folder / f"{_RUN}{run_no}/stage={stage}"

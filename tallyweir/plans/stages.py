@@ -1,6 +1,6 @@
 """The three stages of batch processing. They share nothing but what the one before has stored.
 
-Every write is counted back before it is published, and any error is left to fail the stage.
+Every write is counted back, and any error is left to fail the stage.
 """
 
 from __future__ import annotations
@@ -8,16 +8,17 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
 from tallyweir.errors import verify_equal
 from tallyweir.functions.numbers import total
 from tallyweir.operators.derive import derive
-from tallyweir.operators.gates import enforce_no_nulls
+from tallyweir.operators.gates import enforce_no_nulls, group_total_check
 from tallyweir.operators.summaries import group_summary
 from tallyweir.plans.environment import MAIN_TABLE, SUMMARY_TABLE, Environment
-from tallyweir.sources.folders import Folder, Replacement
+from tallyweir.sources.folders import Folder
 from tallyweir.sources.frames import numbered_records
 
 PREVIEW_ROWS = 5
@@ -30,7 +31,6 @@ class TransformReport:
     """What a transform left in the processed folder."""
 
     rows: int
-    version: int
     preview: list[Row]
 
 
@@ -44,47 +44,72 @@ class LoadReport:
     processing_date: date
     main_rows: int
     summary_rows: int
-    version: int
 
 
-def extract(source: DataFrame, staging: Folder) -> Replacement:
-    """Replace the staging folder with the source's rows."""
-    staged = staging.replace(source)
-    log.info("staged %d rows in %s", staged.rows, staging.path)
-    return staged
+def extract(source: DataFrame, staging: Folder) -> int:
+    """Replace the staging folder with the source's rows, and return their number."""
+    rows = staging.replace(source)
+    log.info("staged %d rows in %s", rows, staging.path)
+    return rows
 
 
-def extract_numbered(spark: SparkSession, size: int, run_time: datetime, staging: Folder) -> Replacement:
+def extract_numbered(spark: SparkSession, size: int, run_time: datetime, staging: Folder) -> int:
     """Stage `size` generated records, to drive the later stages where no source is connected yet."""
     return extract(numbered_records(spark, size, run_time), staging)
 
 
-def transform(staging: Folder, processed: Folder, run_date: date, staged_version: int | None = None) -> TransformReport:
+def transform(staging: Folder, processed: Folder, run_date: date) -> TransformReport:
     """Replace the processed folder with the staged rows and their derived columns.
 
-    Raises `NullGateError` before anything is written if a value is null.
+    Raises `NullGateError` before the processed folder is touched if a value is null.
     """
-    staged = staging.read(staged_version)
+    staged = staging.read()
     enforce_no_nulls(staged, ["value"])
-    written = processed.replace(derive(staged, run_date))
-    preview = processed.read(written.version).take(PREVIEW_ROWS)
-    log.info("transformed %d rows into %s, such as:\n%s", written.rows, processed.path, "\n".join(map(str, preview)))
-    return TransformReport(written.rows, written.version, preview)
-
-
-def load(
-    processed: Folder, environment: Environment, run_date: date, processed_version: int | None = None
-) -> LoadReport:
-    """Publish the processed rows as the main table, and their summary beside it, in one version."""
-    rows, tables = processed.read(processed_version), environment.tables
-    main = tables.write(rows)
-    summarized = Observation()
-    summary = tables.write(group_summary(rows).observe(summarized, total("record_count").alias("rows")))
-    verify_equal(f"rows counted in {SUMMARY_TABLE}", main.rows, summarized.get["rows"])
-    version = tables.publish({MAIN_TABLE: main, SUMMARY_TABLE: summary})
-
-    report = LoadReport(
-        environment.schema.name, MAIN_TABLE, SUMMARY_TABLE, run_date, main.rows, summary.rows, version.number
-    )
+    derived = derive(staged, run_date)
+    rows = processed.replace(derived)
+    preview = processed.read(derived.schema).take(PREVIEW_ROWS)
+    log.info("transformed %d rows into %s, such as:\n%s", rows, processed.path, "\n".join(map(str, preview)))
+    return TransformReport(rows, preview)
+
+
+def load(processed: Folder, environment: Environment, run_date: date, file_format: str = "parquet") -> LoadReport:
+    """Replace the managed main table with the processed rows, and the summary table with their summary.
+
+    Both are written and verified under other names first, so a failed write leaves the earlier tables.
+    They then take their places one after the other; readers who must never notice need `load_live`.
+    """
+    rows, summarized = processed.read(), Observation()
+    environment.create_schema()
+    incoming = {name: environment.schema.table(f"{name}_{uuid4().hex}") for name in (MAIN_TABLE, SUMMARY_TABLE)}
+    try:
+        main_rows = incoming[MAIN_TABLE].create_verified(rows, file_format)
+        summary = group_summary(rows).observe(summarized, total("record_count").alias("rows"))
+        summary_rows = incoming[SUMMARY_TABLE].create_verified(summary, file_format)
+        verify_equal(f"rows counted in {SUMMARY_TABLE}", main_rows, summarized.get["rows"])
+        for name in list(incoming):
+            environment.replace_table(name, incoming.pop(name), file_format)
+    finally:
+        for table in incoming.values():
+            table.drop()
+    return _reported(environment.schema.name, run_date, main_rows, summary_rows)
+
+
+def load_live(processed: Folder, environment: Environment, run_date: date) -> LoadReport:
+    """Publish the processed rows and their summary in the environment's live schema, in one catalog change.
+
+    Whoever reads or loads meanwhile, a statement over both names always meets a whole and matching pair.
+    """
+
+    def audit(main: DataFrame, summary: DataFrame) -> None:
+        totals = group_total_check(summary, main).first()
+        verify_equal(f"rows counted in {SUMMARY_TABLE}", totals.total_records, totals.summarized_rows)
+
+    rows = processed.read()
+    row_counts = environment.live.publish({MAIN_TABLE: rows, SUMMARY_TABLE: group_summary(rows)}, audit)
+    return _reported(environment.live.schema.name, run_date, *row_counts)
+
+
+def _reported(schema: str, run_date: date, main_rows: int, summary_rows: int) -> LoadReport:
+    report = LoadReport(schema, MAIN_TABLE, SUMMARY_TABLE, run_date, main_rows, summary_rows)
     log.info("loaded: %s", report)
     return report

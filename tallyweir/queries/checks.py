@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tallyweir.operators import gates
 from tallyweir.operators.rule_checks import check_rules
 from tallyweir.operators.schemas import validate_schemas
-from tallyweir.operators.summaries import group_summary
+from tallyweir.plans import stages
+from tallyweir.plans.monitor import check_published_pair
 from tallyweir.plans.release_checks import check_integration, run_smoke, run_validation
 from tallyweir.queries.sql_parts import ID_SUM
-from tallyweir.queries.support import RUN_DATE, labelled, read_table
+from tallyweir.queries.support import RUN_DATE, labelled, read_table, scratch_environments, table_path
 from tallyweir.records import RECORD_COLUMNS
+from tallyweir.sources.scratch import pin
 
 INTEGRATION_INPUTS = ("source_records", "raw_records")
 VALIDATED_TABLES = (
@@ -166,9 +168,11 @@ ANY_NULL_ROWS_SQL = "SELECT * FROM processed_records WHERE value IS NULL OR valu
 
 
 def group_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the summary of the inherited rows accounts for all of them, null groups included."""
-    rows = read_table(spark, data_dir, "processed_records")
-    return gates.group_total_check(group_summary(rows), rows)
+    """Whether the stored summary table accounts for all rows of the stored main table, null groups included."""
+    with scratch_environments(spark) as make_environment:
+        environment = make_environment(processed_path=table_path(data_dir, "processed_records"))
+        stages.load(environment.processed, environment, RUN_DATE)
+        return pin(check_published_pair(environment)).rows
 
 
 GROUP_TOTAL_CHECK_SQL = """

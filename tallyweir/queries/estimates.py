@@ -8,7 +8,7 @@ from tallyweir.operators import sketches
 from tallyweir.operators.derive import with_band
 from tallyweir.operators.sampling import stratified_sample
 from tallyweir.plans.ingest import with_ingest_date
-from tallyweir.queries.support import read_table, scratch_store
+from tallyweir.queries.support import read_table, scratch_tables
 from tallyweir.records import LINE_KEY
 
 KEY_AND_TEXT_COLUMNS = ("id", "feed_id", "batch_id", "category", "note")
@@ -26,9 +26,9 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of ids per feed and date, and estimate days, weeks and all time from those alone."""
-    rows, store = with_ingest_date(read_table(spark, data_dir, "raw_records")), scratch_store(spark)
-    store.overwrite("id_sketches", sketches.daily_id_sketches(rows, ["feed_id"], "ingest_date"))
-    return sketches.rolling_distinct_ids(store.read("id_sketches"), ["feed_id"], "ingest_date")
+    rows, stored = with_ingest_date(read_table(spark, data_dir, "raw_records")), scratch_tables(spark)
+    stored.replace(sketches.daily_id_sketches(rows, ["feed_id"], "ingest_date"))
+    return sketches.rolling_distinct_ids(stored.read(), ["feed_id"], "ingest_date")
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

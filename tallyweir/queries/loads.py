@@ -12,22 +12,21 @@ from tallyweir.operators.derive import with_band
 from tallyweir.plans import gated_loads, incremental
 from tallyweir.plans.environment import MAIN_TABLE
 from tallyweir.queries.sql_parts import BAND, FINITE_VALUE, RECORD, derived, table_score
-from tallyweir.queries.support import NEXT_RUN_DATE, RUN_DATE, deliveries, read_table, scratch_store
+from tallyweir.queries.support import NEXT_RUN_DATE, RUN_DATE, deliveries, read_table, scratch_tables
 from tallyweir.records import LINE_KEY, RECORD_COLUMNS
+from tallyweir.sources.folders import Folder
 from tallyweir.sources.frames import report_frame
 from tallyweir.sources.scratch import scratch_folder
-from tallyweir.sources.store import TableStore
-from tallyweir.sources.versions import Delivery
 
 BACKFILL_DATES = (date(2025, 2, 1), date(2025, 2, 7))
 
 
 def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw lines into a main and a quarantine table, and read both back."""
-    store = scratch_store(spark)
-    gated_loads.load_with_quarantine(read_table(spark, data_dir, "raw_records"), store)
-    main = store.read(MAIN_TABLE).withColumn("destination", F.lit("main"))
-    quarantine = store.read(gated_loads.QUARANTINE_TABLE).withColumn("destination", F.lit("quarantine"))
+    tables = scratch_tables(spark)
+    gated_loads.load_with_quarantine(read_table(spark, data_dir, "raw_records"), tables)
+    main = (tables / MAIN_TABLE).read().withColumn("destination", F.lit("main"))
+    quarantine = (tables / gated_loads.QUARANTINE_TABLE).read().withColumn("destination", F.lit("quarantine"))
     return main.unionByName(quarantine, allowMissingColumns=True).select(
         *LINE_KEY, *RECORD_COLUMNS, "copies", "destination", "reason", "value_category"
     )
@@ -47,10 +46,10 @@ def quality_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer three candidates for one main table, and show which of them scored well enough."""
     lines = []
     with scratch_folder(spark, "tables") as folder:
-        store = TableStore(spark, folder.path)
+        tables = Folder(spark, folder.path)
         for attempt_no, name in enumerate(["source_records", "raw_records", "processed_records"], start=1):
-            *figures, alert = gated_loads.publish_if_sound(read_table(spark, data_dir, name), store)
-            lines.append((attempt_no, *figures, not alert, store.read(MAIN_TABLE).count()))
+            *figures, alert = gated_loads.publish_if_sound(read_table(spark, data_dir, name), tables)
+            lines.append((attempt_no, *figures, not alert, (tables / MAIN_TABLE).read().count()))
     return report_frame(
         spark,
         lines,
@@ -70,7 +69,7 @@ FROM (SELECT 1 AS attempt_no, * FROM ({table_score("source_records")})
 
 def batch_null_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the batches that have no null value, hold back the rest, and give each batch's verdict."""
-    return gated_loads.load_clean_batches(read_table(spark, data_dir, "raw_records"), scratch_store(spark))
+    return gated_loads.load_clean_batches(read_table(spark, data_dir, "raw_records"), scratch_tables(spark))
 
 
 BATCH_NULL_GATE_SQL = """
@@ -83,10 +82,11 @@ FROM raw_records GROUP BY batch_id
 
 def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert three deliveries, one late and one twice, and read the table back."""
-    store, numbered = scratch_store(spark), deliveries(read_table(spark, data_dir, "raw_records"))
+    tables, numbered = scratch_tables(spark), deliveries(read_table(spark, data_dir, "raw_records"))
     for number in (1, 3, 2, 3):
-        incremental.upsert_latest(numbered[number], store, Delivery(f"delivery {number}"))
-    return store.read(incremental.LATEST_TABLE).select(*RECORD_COLUMNS, *LINE_KEY, "ingested_at", "first_ingested_at")
+        incremental.upsert_latest(numbered[number], tables, f"delivery {number}")
+    latest = incremental.latest_table(tables).read()
+    return latest.select(*RECORD_COLUMNS, *LINE_KEY, "ingested_at", "first_ingested_at")
 
 
 INCREMENTAL_UPSERT_SQL = f"""
@@ -116,10 +116,10 @@ FROM source_records old FULL JOIN revised_records new USING (id) WHERE changed_c
 
 def snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one extract, merge the next into it on two days running, and read the table back."""
-    store = scratch_store(spark)
+    tables = scratch_tables(spark)
     for days, name in enumerate(["source_records", "revised_records", "revised_records"]):
-        incremental.merge_snapshot(read_table(spark, data_dir, name), store, RUN_DATE + timedelta(days))
-    return store.read(MAIN_TABLE)
+        incremental.merge_snapshot(read_table(spark, data_dir, name), tables, RUN_DATE + timedelta(days))
+    return (tables / MAIN_TABLE).read()
 
 
 SNAPSHOT_MERGE_SQL = f"""
@@ -133,11 +133,11 @@ FROM (SELECT {RECORD} FROM revised_records EXCEPT SELECT {RECORD} FROM source_re
 
 def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold three deliveries, one of them replayed, into a summary per feed and band, and read it back."""
-    store, numbered = scratch_store(spark), deliveries(with_band(read_table(spark, data_dir, "raw_records")))
+    tables, numbered = scratch_tables(spark), deliveries(with_band(read_table(spark, data_dir, "raw_records")))
     by = ["feed_id", "value_category"]
     for number in (1, 2, 2, 3):
-        incremental.refresh_summary(numbered[number], by, store, Delivery(f"delivery {number}"))
-    summary = store.read(incremental.RUNNING_SUMMARY_TABLE).withColumnRenamed("value_count", "finite_count")
+        incremental.refresh_summary(numbered[number], by, tables, f"delivery {number}")
+    summary = incremental.running_summary(tables, by).read().withColumnRenamed("value_count", "finite_count")
     return summary.select(*by, "record_count", "finite_count", "avg_value", "stddev_value", "min_value", "max_value")
 
 
@@ -150,10 +150,10 @@ FROM (SELECT feed_id, {BAND} AS value_category, {FINITE_VALUE} AS usable FROM ra
 
 def date_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the source by date, replace one week from the corrected extract, and read the table back."""
-    store = scratch_store(spark)
-    incremental.load_by_date(read_table(spark, data_dir, "source_records"), store, RUN_DATE)
-    incremental.backfill_dates(read_table(spark, data_dir, "revised_records"), store, *BACKFILL_DATES, NEXT_RUN_DATE)
-    return store.read(incremental.DATED_TABLE).select(
+    tables = scratch_tables(spark)
+    incremental.load_by_date(read_table(spark, data_dir, "source_records"), tables, RUN_DATE)
+    incremental.backfill_dates(read_table(spark, data_dir, "revised_records"), tables, *BACKFILL_DATES, NEXT_RUN_DATE)
+    return (tables / incremental.DATED_TABLE).read().select(
         "id", "record_date", "timestamp", "value", "category", "value_category", "processing_date"
     )
 
@@ -168,9 +168,9 @@ WHERE corrected = (record_date BETWEEN '{BACKFILL_DATES[0]}' AND '{BACKFILL_DATE
 
 def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every id's versions with their periods of validity, and read them back."""
-    store = scratch_store(spark)
-    store.overwrite("record_history", changes.version_history(read_table(spark, data_dir, "raw_records")))
-    return store.read("record_history").withColumn("version", F.col("version").cast("int"))
+    history = scratch_tables(spark)
+    history.replace(changes.version_history(read_table(spark, data_dir, "raw_records")))
+    return history.read().withColumn("version", F.col("version").cast("int"))
 
 
 RECORD_VERSION_HISTORY_SQL = """

@@ -10,7 +10,7 @@ from tallyweir.plans.environment import MAIN_TABLE, Environment
 from tallyweir.plans.ingest import with_ingest_date
 from tallyweir.plans.monitor import REBUILT_HISTORY_TABLE, rebuild_history, run_monitor
 from tallyweir.queries.sql_parts import FINITE_VALUE, NULLS_IN_RECORD, RECORD, record_scores, score, table_score
-from tallyweir.queries.support import MONITOR_TIME, read_table, scratch_environments, scratch_store, table_path
+from tallyweir.queries.support import MONITOR_TIME, read_table, scratch_environments, scratch_tables, table_path
 from tallyweir.records import RECORD_COLUMNS
 from tallyweir.sources.frames import union
 
@@ -20,12 +20,12 @@ SCORED_TABLES = (*CATEGORIZED_TABLES, "table_writes", "events", "lineitem", "doc
 
 def quality_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monitor on an environment whose main table is the inherited hand-off."""
-    with scratch_environments(spark, keep_files=False) as make_environment:
+    with scratch_environments(spark) as make_environment:
         return run_monitor(_with_main_table(make_environment(), data_dir), MONITOR_TIME).details
 
 
 def _with_main_table(environment: Environment, data_dir: str) -> Environment:
-    environment.tables.create_schema()
+    environment.create_schema()
     environment.schema.table(MAIN_TABLE).register(table_path(data_dir, "processed_records"), "parquet")
     return environment
 
@@ -56,10 +56,10 @@ FROM scored POSITIONAL JOIN nulls POSITIONAL JOIN statistics
 
 def quality_monitor_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor a loaded dev, a test that has only its schema, and a prod that has nothing yet."""
-    with scratch_environments(spark, keep_files=False) as make_environment:
+    with scratch_environments(spark) as make_environment:
         dev, test, prod = map(make_environment, ("dev", "test", "prod"))
         _with_main_table(dev, data_dir)
-        test.tables.create_schema()
+        test.create_schema()
         return union(run_monitor(each, MONITOR_TIME).verdict for each in (dev, test, prod)).drop("report_time")
 
 
@@ -84,9 +84,9 @@ CATALOG_QUALITY_SCORECARD_SQL = " UNION ALL ".join(
 
 def daily_monitor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the report that the monitor would have made each morning of the growing table, and read it back."""
-    store = scratch_store(spark)
-    rebuild_history(read_table(spark, data_dir, "raw_records"), RECORD_COLUMNS, store)
-    return store.read(REBUILT_HISTORY_TABLE)
+    reports = scratch_tables(spark)
+    rebuild_history(read_table(spark, data_dir, "raw_records"), RECORD_COLUMNS, reports)
+    return (reports / REBUILT_HISTORY_TABLE).read()
 
 
 DAILY_MONITOR_HISTORY_SQL = f"""

@@ -26,7 +26,7 @@ from tallyweir.records import RECORD_COLUMNS
 from tallyweir.sources.catalog import list_schemas
 from tallyweir.sources.folders import Folder
 from tallyweir.sources.frames import report_frame, union
-from tallyweir.sources.scratch import scratch_folder
+from tallyweir.sources.scratch import pin, scratch_folder
 
 
 def extract_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def load_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_environments(spark) as make_environment:
         environment = make_environment(processed_path=table_path(data_dir, "processed_records"))
         stages.load(environment.processed, environment, RUN_DATE)
-        return environment.schema.table(SUMMARY_TABLE).read()
+        return pin(environment.schema.table(SUMMARY_TABLE).read()).rows
 
 
 LOAD_STAGE_SQL = f"SELECT category, value_category, {SUMMARY} FROM processed_records GROUP BY ALL"
@@ -62,7 +62,7 @@ def data_processing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_environments(spark) as make_environment:
         environment = make_environment("dev")
         run_processing(read_table(spark, data_dir, "source_records"), environment, Run(1, RUN_DATE, "source_records"))
-        return environment.schema.table(SUMMARY_TABLE).read()
+        return pin(environment.schema.table(SUMMARY_TABLE).read()).rows
 
 
 DATA_PROCESSING_JOB_SQL = f"SELECT category, {BAND} AS value_category, {SUMMARY} FROM source_records GROUP BY ALL"
@@ -71,7 +71,7 @@ DATA_PROCESSING_JOB_SQL = f"SELECT category, {BAND} AS value_category, {SUMMARY}
 def data_processing_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job on clean rows and then on raw ones, and show what each stage's output holds after each."""
     lines = []
-    with scratch_environments(spark, keep_files=False) as make_environment:
+    with scratch_environments(spark) as make_environment:
         environment = make_environment("dev")
         for number, name in enumerate(["source_records", "raw_records"], start=1):
             source = read_table(spark, data_dir, name).select(*RECORD_COLUMNS)
@@ -124,7 +124,7 @@ def data_processing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         run_processing(revised, environment, second_run, stop_after="transform")
         run_processing(revised, environment, second_run)
         run_processing(revised, environment, second_run)
-        return environment.schema.table(MAIN_TABLE).read()
+        return pin(environment.schema.table(MAIN_TABLE).read()).rows
 
 
 DATA_PROCESSING_RESTART_SQL = f"""SELECT {RECORD}, {derived(f"DATE '{NEXT_RUN_DATE}'")} FROM revised_records"""
@@ -137,7 +137,7 @@ def run_lineage_log(spark: SparkSession, data_dir: str) -> DataFrame:
         environment = make_environment("dev")
         for run in (first, second, second):
             run_processing(read_table(spark, data_dir, run.source_name), environment, run)
-        return environment.run_log.read().drop("version")
+        return pin(environment.run_log.read().drop("finished_at")).rows
 
 
 RUN_LINEAGE_LOG_SQL = f"""
@@ -169,12 +169,13 @@ def environment_catalog_inventory(spark: SparkSession, data_dir: str) -> DataFra
             stages.load(environment.processed, environment, RUN_DATE)
 
         schemas = list_schemas(spark)
-        return union(
+        sizes = union(
             _table_size(environment, name)
             for environment in (default, test, prod)
             if environment.schema.name in schemas
             for name in environment.schema.table_names()
         )
+        return pin(sizes).rows
 
 
 def _table_size(environment: Environment, name: str) -> DataFrame:

@@ -11,13 +11,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyweir.plans.environment import SUMMARY_TABLE
-from tallyweir.plans.incremental import LATEST_TABLE
+from tallyweir.plans.incremental import latest_table
 from tallyweir.queries.sql_parts import BAND, FINITE_VALUE, RECORD, SUMMARY, derived, record_scores
-from tallyweir.queries.support import RUN_DATE, deliveries, read_table, scratch_store
+from tallyweir.queries.support import RUN_DATE, deliveries, read_table, scratch_tables
 from tallyweir.records import ARRIVAL_ORDER, LINE_KEY, MANIFEST_SCHEMA, RAW_RECORD_SCHEMA, RECORD_COLUMNS
+from tallyweir.sources.folders import Folder
 from tallyweir.sources.scratch import scratch_folder
-from tallyweir.sources.store import TableStore
 from tallyweir.streaming import loads, reports
 from tallyweir.streaming.landing import LandingFolder
 from tallyweir.streaming.sinks import catch_up
@@ -36,10 +35,10 @@ def _replay(rows: DataFrame, start: Callable[[DataFrame, str], Sequence[DataStre
             catch_up(*start(landing.stream(), f"{folder.path}/checkpoint"))
 
 
-def _replay_into_store(rows: DataFrame, job: Callable[[DataFrame, TableStore, str], DataStreamWriter]) -> TableStore:
-    store = scratch_store(rows.sparkSession)
-    _replay(rows, lambda stream, checkpoint: [job(stream, store, checkpoint)])
-    return store
+def _replayed(rows: DataFrame, job: Callable[[DataFrame, Folder, str], DataStreamWriter]) -> Folder:
+    tables = scratch_tables(rows.sparkSession)
+    _replay(rows, lambda stream, checkpoint: [job(stream, tables, checkpoint)])
+    return tables
 
 
 def stream_transform_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ SELECT batch_id, line_no, {RECORD}, {derived(f"DATE '{RUN_DATE}'")} FROM raw_rec
 def stream_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the summary per category and band current, and read its final state."""
     rows = read_table(spark, data_dir, "raw_records").select("value", "category", "ingested_at")
-    return _replay_into_store(rows, reports.keep_summary).read(SUMMARY_TABLE)
+    return reports.summary_table(_replayed(rows, reports.keep_summary)).read()
 
 
 STREAM_SUMMARY_TABLE_SQL = f"""
@@ -73,7 +72,7 @@ FROM (SELECT category, {BAND} AS value_category, {FINITE_VALUE} AS value FROM ra
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each record of the stream once, and read the table back."""
     rows = read_table(spark, data_dir, "raw_records").select(*RECORD_COLUMNS, "ingested_at")
-    return _replay_into_store(rows, loads.deduplicate).read(loads.UNIQUE_TABLE)
+    return loads.unique_table(_replayed(rows, loads.deduplicate)).read()
 
 
 STREAM_DEDUPLICATE_SQL = f"SELECT DISTINCT {RECORD} FROM raw_records"
@@ -82,7 +81,7 @@ STREAM_DEDUPLICATE_SQL = f"SELECT DISTINCT {RECORD} FROM raw_records"
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every hour of event time as rows come, and read the final reports."""
     rows = read_table(spark, data_dir, "raw_records").select(*RECORD_COLUMNS, "ingested_at")
-    return _replay_into_store(rows, reports.score_hours).read(reports.HOURLY_TABLE)
+    return reports.hourly_table(_replayed(rows, reports.score_hours)).read()
 
 
 STREAM_HOURLY_QUALITY_SQL = record_scores("date_trunc('hour', timestamp) AS window_start")
@@ -91,7 +90,7 @@ STREAM_HOURLY_QUALITY_SQL = record_scores("date_trunc('hour', timestamp) AS wind
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each id's latest row from the stream, and read the final table."""
     rows = read_table(spark, data_dir, "raw_records").select(*RECORD_COLUMNS, *ARRIVAL_ORDER)
-    latest = _replay_into_store(rows, loads.keep_latest).read(LATEST_TABLE)
+    latest = latest_table(_replayed(rows, loads.keep_latest)).read()
     return latest.select(*RECORD_COLUMNS, *LINE_KEY, "ingested_at", "times_seen")
 
 
@@ -106,7 +105,7 @@ def stream_batch_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match rows with manifests that land before, with and after them, and read each batch's final state."""
     rows = deliveries(read_table(spark, data_dir, "raw_records").select(*ARRIVAL_ORDER))
     manifests = deliveries(read_table(spark, data_dir, "feed_batches"), "sent_at")
-    store = scratch_store(spark)
+    tables = scratch_tables(spark)
     with scratch_folder(spark, "replay") as folder:
         row_landing = LandingFolder(spark, f"{folder.path}/rows", RAW_RECORD_SCHEMA)
         manifest_landing = LandingFolder(spark, f"{folder.path}/manifests", MANIFEST_SCHEMA)
@@ -114,8 +113,8 @@ def stream_batch_completion(spark: SparkSession, data_dir: str) -> DataFrame:
             row_landing.deliver(rows[row_number])
             manifest_landing.deliver(manifests[manifest_number])
             checkpoint = f"{folder.path}/checkpoint"
-            catch_up(reports.track_batches(row_landing.stream(), manifest_landing.stream(), store, checkpoint))
-    return store.read(reports.BATCH_STATE_TABLE)
+            catch_up(reports.track_batches(row_landing.stream(), manifest_landing.stream(), tables, checkpoint))
+    return reports.batch_table(tables).read()
 
 
 STREAM_BATCH_COMPLETION_SQL = """
@@ -132,7 +131,7 @@ FROM feed_batches LEFT JOIN (
 def stream_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each feed's periods of activity on the stream, and read the final periods."""
     rows = read_table(spark, data_dir, "raw_records").select("feed_id", "value", "ingested_at")
-    return _replay_into_store(rows, reports.track_activity).read(reports.ACTIVITY_TABLE)
+    return reports.activity_table(_replayed(rows, reports.track_activity)).read()
 
 
 STREAM_FEED_ACTIVITY_SQL = """

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.times import wall_time
 from tallyweir.plans.environment import Environment
+from tallyweir.sources.folders import Folder
 from tallyweir.sources.frames import union
 from tallyweir.sources.scratch import scratch_folder
-from tallyweir.sources.store import TableStore
 
 RUN_DATE = date(2025, 3, 1)
 NEXT_RUN_DATE = date(2025, 3, 2)
@@ -49,16 +49,16 @@ def labelled(label: str, frames: Mapping[object, DataFrame]) -> DataFrame:
     return union(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())
 
 
-def scratch_store(spark: SparkSession) -> TableStore:
-    """An empty store that lasts until the program ends."""
-    return TableStore(spark, scratch_folder(spark, "tables").path)
+def scratch_tables(spark: SparkSession) -> Folder:
+    """An empty folder that lasts until the program ends."""
+    return Folder(spark, scratch_folder(spark, "tables").path)
 
 
 @contextmanager
-def scratch_environments(spark: SparkSession, keep_files: bool = True) -> Iterator[Callable[..., Environment]]:
-    """Give a maker of empty environments with a common root and prefix, and drop their schemas afterwards.
+def scratch_environments(spark: SparkSession) -> Iterator[Callable[..., Environment]]:
+    """Give a maker of empty environments with a common root and prefix, and remove them afterwards.
 
-    A DataFrame that was read from one stays usable as long as the files are kept.
+    Their tables and folders go with them, so `pin` whatever is read from one and has to last.
     """
     root, made = scratch_folder(spark, "environments"), []
 
@@ -70,6 +70,6 @@ def scratch_environments(spark: SparkSession, keep_files: bool = True) -> Iterat
         yield make
     finally:
         for environment in made:
-            environment.schema.drop(with_tables=True)
-        if not keep_files:
-            root.remove()
+            for schema in (environment.schema, environment.live.schema):
+                schema.drop(with_tables=True)
+        root.remove()

@@ -3,39 +3,26 @@
 from __future__ import annotations
 
 import logging
-from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.errors import SchemaMismatchError, VerificationError
-from tallyweir.operators.gates import group_total_check
+from tallyweir.errors import SchemaMismatchError
 from tallyweir.operators.summaries import control_totals
 from tallyweir.plans import stages
-from tallyweir.plans.compaction import compact
-from tallyweir.plans.environment import MAIN_TABLE, SUMMARY_TABLE, Environment
+from tallyweir.plans.environment import MAIN_TABLE, SUMMARY_TABLE
 from tallyweir.plans.ingest import TYPED_TABLE, UNREADABLE_TABLE, ingest_text, stage_feeds
 from tallyweir.plans.release_checks import scratch_area
-from tallyweir.queries.sql_parts import ID_SUM, RECORD
-from tallyweir.queries.support import (
-    RUN_DATE,
-    deliveries,
-    labelled,
-    read_table,
-    scratch_environments,
-    scratch_store,
-    table_path,
-)
+from tallyweir.queries.sql_parts import BAND, ID_SUM, RECORD
+from tallyweir.queries.support import RUN_DATE, labelled, read_table, scratch_environments, scratch_tables, table_path
 from tallyweir.records import RECORD_COLUMNS
 from tallyweir.sources.catalog import list_schemas
 from tallyweir.sources.drops import read_drops, store_drop
 from tallyweir.sources.files import Location
 from tallyweir.sources.folders import Folder
 from tallyweir.sources.frames import report_frame
-from tallyweir.sources.scratch import scratch_folder
-from tallyweir.sources.store import TableStore
-from tallyweir.sources.versions import Delivery
+from tallyweir.sources.scratch import pin, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -72,10 +59,10 @@ UNION ALL SELECT 2, {RECORD}, unit FROM revised_records
 
 def typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the records that came as text, and read back both the staged and the quarantined lines."""
-    store = scratch_store(spark)
-    ingest_text(read_table(spark, data_dir, "untyped_records"), store)
-    staged = store.read(TYPED_TABLE).withColumns({"bad_columns": F.lit(""), "accepted": F.lit(True)})
-    return staged.unionByName(store.read(UNREADABLE_TABLE).drop("delivered").withColumn("accepted", F.lit(False)))
+    tables = scratch_tables(spark)
+    ingest_text(read_table(spark, data_dir, "untyped_records"), tables)
+    staged = (tables / TYPED_TABLE).read().withColumns({"bad_columns": F.lit(""), "accepted": F.lit(True)})
+    return staged.unionByName((tables / UNREADABLE_TABLE).read().drop("delivered").withColumn("accepted", F.lit(False)))
 
 
 TYPED_INGEST_SQL = r"""
@@ -179,18 +166,16 @@ FROM (SELECT unnest([1, 2, 3, 4, 5, 6]) AS step_no, count(*) AS records FROM pro
 
 def table_history_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite a table three times, undo the bad last load, and describe every version as it reads now."""
-    store = scratch_store(spark)
-    for name in ("source_records", "revised_records", "raw_records"):
-        store.overwrite(MAIN_TABLE, read_table(spark, data_dir, name).select(*RECORD_COLUMNS))
-    store.restore(1)
-
-    current = store.current().number
-    versions = range(current + 1)
-    totals = labelled("version", {number: control_totals(store.read(MAIN_TABLE, number)) for number in versions})
-    changes = store.history(MAIN_TABLE).select(
-        "version", "operation", "restored_from", (F.col("version") == current).alias("is_current")
-    )
-    return changes.join(totals, "version")
+    inputs = ("source_records", "revised_records", "raw_records")
+    with scratch_environments(spark) as make_environment:
+        editions = make_environment().live
+        for name in inputs:
+            editions.publish({MAIN_TABLE: read_table(spark, data_dir, name).select(*RECORD_COLUMNS)})
+        editions.restore(1)
+
+        versions = {number: control_totals(editions.read(MAIN_TABLE, number)) for number in range(len(inputs) + 1)}
+        changes = editions.history().select("version", "operation", "restored_from", "is_current")
+        return pin(changes.join(labelled("version", versions), "version")).rows
 
 
 TABLE_HISTORY_AND_RESTORE_SQL = " UNION ALL ".join(
@@ -203,65 +188,32 @@ TABLE_HISTORY_AND_RESTORE_SQL = " UNION ALL ".join(
 )
 
 
-def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append three deliveries to a table and merge its small parts; its control totals must not change."""
-    store = scratch_store(spark)
-    for number, rows in deliveries(read_table(spark, data_dir, "raw_records")).items():
-        store.append(MAIN_TABLE, rows.select(*RECORD_COLUMNS), Delivery(f"delivery {number}"))
-    appended = store.read(MAIN_TABLE)
-    compact(store, MAIN_TABLE, min_parts=2)
-    compacted = store.read(MAIN_TABLE)
-    return labelled("state", {"appended": control_totals(appended), "compacted": control_totals(compacted)})
-
-
-TABLE_COMPACTION_SQL = f"""
-SELECT unnest(['appended', 'compacted']) AS state, count(*) AS row_count, {ID_SUM} AS id_sum,
-       count(*) - count(value) AS null_values
-FROM raw_records
-"""
-
-
 def publish_under_concurrent_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let two loads race each other while a reader keeps checking the main and summary tables.
+    """Load two extracts into the live schema while a reader of each load is still at work.
 
-    The reader raises on a missing, partial or mismatched pair. The result has one row per load,
-    checking the pair that it published as that reads after all loads are over.
+    After each load a reader opens one statement over both names in the catalog, and it is executed only
+    when all loads are over. The result has one row per load, telling whether its reader met a matching pair.
     """
-    inputs = {1: "source_records", 2: "revised_records", 3: "source_records"}
-    with scratch_environments(spark) as make_environment, ThreadPoolExecutor() as pool:
-
-        def load(load_no: int) -> stages.LoadReport:
-            processed = Folder(spark, scratch_folder(spark, "processed").path)
-            stages.transform(Folder(spark, table_path(data_dir, inputs[load_no])), processed, RUN_DATE)
-            return stages.load(processed, make_environment("prod"), RUN_DATE)
-
-        reader = make_environment("prod")
-        reports = {1: load(1)}
-        racing = {load_no: pool.submit(load, load_no) for load_no in (2, 3)}
-        sizes_seen = _read_while_loading(reader, list(racing.values()))
-        reports |= {load_no: done.result() for load_no, done in racing.items()}
-
-    if not sizes_seen <= {report.main_rows for report in reports.values()}:
-        raise VerificationError(f"a reader saw a partial main table, of one of {sorted(sizes_seen)} rows")
-    checks = {
-        load_no: _pair_check(reader.tables, report.version).select(F.lit(inputs[load_no]).alias("input_table"), "*")
-        for load_no, report in reports.items()
-    }
-    return labelled("load_no", checks)
-
-
-def _read_while_loading(environment: Environment, loads: list[Future]) -> set[int]:
-    """Check pairs until the loads are over; return the sizes that the main table had in the catalog."""
-    sizes = set()
-    while True:
-        is_last_look = all(load.done() for load in loads)
-        sizes.add(environment.schema.table(MAIN_TABLE).read().count())
-        pair = _pair_check(environment.tables).first()
-        if not pair.passed:
-            raise VerificationError(f"a reader saw a mismatched pair: {pair}")
-        if is_last_look:
-            return sizes
-
-
-def _pair_check(tables: TableStore, version: int | None = None) -> DataFrame:
-    return group_total_check(*tables.read_together([SUMMARY_TABLE, MAIN_TABLE], version))
+    readers = {}
+    with scratch_environments(spark) as make_environment:
+        environment = make_environment("prod")
+        main, summary = (environment.live.schema.table(name).name for name in (MAIN_TABLE, SUMMARY_TABLE))
+        for load_no, name in enumerate(["source_records", "revised_records"], start=1):
+            stages.transform(Folder(spark, table_path(data_dir, name)), environment.processed, RUN_DATE)
+            stages.load_live(environment.processed, environment, RUN_DATE)
+            readers[load_no] = spark.sql(
+                f"""SELECT '{name}' AS input_table, *, summarized_rows = total_records AS passed FROM (
+                    SELECT count(*) AS group_count, coalesce(sum(record_count), 0) AS summarized_rows,
+                           (SELECT count(*) FROM {main}) AS total_records
+                    FROM {summary})"""
+            )
+        return pin(labelled("load_no", readers)).rows
+
+
+PUBLISH_UNDER_CONCURRENT_USE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT {load_no} AS load_no, '{name}' AS input_table, count(DISTINCT (category, {BAND})) AS group_count,
+           count(*) AS summarized_rows, count(*) AS total_records, true AS passed
+    FROM {name}"""
+    for load_no, name in enumerate(["source_records", "revised_records"], start=1)
+)

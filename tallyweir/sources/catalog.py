@@ -10,10 +10,11 @@ import json
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyweir.errors import SchemaMismatchError
+from tallyweir.errors import SchemaMismatchError, verify_equal
 from tallyweir.functions.columns import quoted
 from tallyweir.sources.files import Location
 
@@ -94,12 +95,19 @@ class Table:
         """Replace the rows of a managed table. Other columns are refused without `replace_schema`.
 
         Spark empties a Parquet table before it refills it. Tables that are read while they are
-        loaded belong in a `TableStore`.
+        loaded belong in `Editions`.
         """
         if not replace_schema and self.exists():
             require_same_columns(self.name, self.read().schema, rows.schema)
         rows.write.saveAsTable(self.name, mode="overwrite", overwriteSchema=replace_schema)
 
+    def create_verified(self, rows: DataFrame, file_format: str | None = None) -> int:
+        """Write a new managed table, verify that as many rows can be read back, and return that number."""
+        written = Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.saveAsTable(self.name, file_format)
+        verify_equal(f"rows in {self.name}", written.get["rows"], self.read().count())
+        return written.get["rows"]
+
     def create_external(self, rows: DataFrame, path: str) -> None:
         """Write a new table into an empty folder, whose files will outlive the table."""
         rows.write.saveAsTable(self.name, path=Location(self.spark, path).path)
@@ -123,11 +131,14 @@ class Table:
         """Drop the table if it exists. An external table leaves its files behind."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
+    def details(self) -> dict:
+        """What the catalog knows about the table, such as its `type` and its format, the `provider`."""
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+
     def history(self) -> DataFrame | None:
         """The change history that the table's format keeps, or None if it keeps none."""
-        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
         # Spark would log the refusal as an error, which is a false alarm for a format of its own.
-        if details.get("provider", "").lower() in _PLAIN_FORMATS:
+        if self.details().get("provider", "").lower() in _PLAIN_FORMATS:
             return None
         try:
             return self.spark.sql(f"DESCRIBE HISTORY {self.name}")

@@ -1,4 +1,4 @@
-"""Small bookkeeping files, on whichever file system Spark reads and writes."""
+"""Paths on whichever file system Spark reads and writes."""
 
 from __future__ import annotations
 
@@ -6,8 +6,6 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_ENTRY_FILE = "entry.json"
-
 
 class Location:
     """A path on HDFS, an object store or the local disk, reached through Spark's Hadoop client."""
@@ -19,43 +17,23 @@ class Location:
         self._handle = self._system.makeQualified(given)
         self.path: str = self._handle.toString()
 
-    def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.path}/{name}")
-
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
+    def modified_at(self) -> int | None:
+        """The time of the last change in milliseconds, or None if there is nothing at this path."""
+        return self._system.getFileStatus(self._handle).getModificationTime() if self.exists() else None
+
     def children(self) -> list[str]:
-        """The names of the files and folders directly inside this one."""
-        return [status.getPath().getName() for status in self._system.listStatus(self._handle)]
-
-    def read_entry(self, name: str) -> str | None:
-        """The text of an entry of this folder, or None if there is no such entry."""
-        file = self / f"{name}/{_ENTRY_FILE}"
-        if not file.exists():
-            return None
-        stream = self._system.open(file._handle)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def add_entry(self, name: str, text: str) -> bool:
-        """Add an entry unless the name is taken, and tell whether the entry now holds this text.
-
-        The entry is drafted in a hidden folder that is then renamed, so it appears whole or not
-        at all. Renaming a folder never replaces a filled one, so of two writers only one wins.
-        """
-        draft = OwnedFolder(self, "_draft-")
-        stream = self._system.create((draft / _ENTRY_FILE)._handle, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        target = self / name
-        if target.exists() or not self._system.rename(draft._handle, target._handle):
-            draft.remove()
-        return self.read_entry(name) == text
+        """The names of the files and folders directly inside this one; none if it is absent."""
+        return [status.getPath().getName() for status in self._statuses()]
+
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside this one."""
+        return [status.getPath().getName() for status in self._statuses() if status.isDirectory()]
+
+    def _statuses(self) -> list:
+        return list(self._system.listStatus(self._handle)) if self.exists() else []
 
 
 class OwnedFolder(Location):

@@ -1,58 +1,60 @@
-"""The Parquet folders through which one stage hands its rows to the next."""
+"""Plain Parquet folders, which any other program may read or write at their paths."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyweir.sources.store import TableStore
-
-_CONTENT = "rows"
-
-
-class Replacement(NamedTuple):
-    """The verified row count of a folder's new content, and the version that holds it."""
-
-    rows: int
-    version: int
+from tallyweir.errors import verify_equal
+from tallyweir.sources.files import Location
 
 
+@dataclass(frozen=True)
 class Folder:
-    """A folder whose content is replaced whole. A failed replacement leaves it as it was."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path)
-        self._store = TableStore(spark, path)
-
-    def replace(
-        self,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
-    ) -> Replacement:
-        """Replace the content. `audit` sees the rows as stored and may raise to refuse them."""
-        snapshot = self._store.write(rows, partition_by)
-        if audit:
-            try:
-                audit(self._store.scan(snapshot))
-            except Exception:
-                self._store.discard(snapshot)
-                raise
-        return Replacement(snapshot.rows, self._store.publish({_CONTENT: snapshot}).number)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The content with its stored schema. Until it is first replaced, that is plain Parquet."""
-        if self._store.current().table(_CONTENT).exists:
-            return self._store.read(_CONTENT, version)
-        return self._store.spark.read.parquet(self.path)
-
-    def parquet_paths(self) -> list[str]:
-        """Where any other Parquet reader finds the current content."""
-        content = self._store.current().table(_CONTENT)
-        return self._store.paths(content) if content.exists else [self.path]
-
-    def superseded_paths(self, keep_versions: int) -> list[str]:
-        """Where the contents before the latest `keep_versions` still lie."""
-        return self._store.superseded_paths(keep_versions)
+    """A folder of Parquet files, or of such folders, which need not exist yet."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return Location(self.spark, self.path).exists()
+
+    def children(self) -> list[str]:
+        """The names of the files and folders directly inside."""
+        return Location(self.spark, self.path).children()
+
+    def finished_at(self) -> int | None:
+        """When Spark finished writing the folder, in milliseconds; None while it is absent or half written."""
+        return Location(self.spark, f"{self.path}/_SUCCESS").modified_at()
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The rows, with the stored schema unless one is given."""
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path)
+
+    def write(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Let Spark overwrite the folder, whoever wrote it. It empties it first, so check the rows beforehand."""
+        rows.write.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", partition_by)
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> int:
+        """`write` the rows, verify that as many can be read back, and return that number.
+
+        They are counted as they pass into the writer, so the input is computed only once.
+        """
+        written = Observation()
+        self.write(rows.observe(written, F.count("*").alias("rows")), partition_by)
+        count = written.get["rows"]
+        if partition_by and not count:
+            # Without any file, no reader could tell the columns.
+            self.write(rows.limit(0))
+        verify_equal(f"rows in {self.path}", count, self.read(rows.schema).count())
+        return count
+
+    def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
+        """Overwrite the partitions that the rows fall in, and no other. Spark swaps them in once all are written."""
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", partition_by)

@@ -1,7 +1,7 @@
 """Streams that end in tables of records.
 
 None sets a watermark: rows come days late and must still count. What would be unbounded stream
-state is therefore kept in the stored tables, of which a micro-batch reads only the buckets it meets.
+state is therefore kept in the stored tables, of which a micro-batch reads only the partitions it meets.
 """
 
 from __future__ import annotations
@@ -12,19 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyweir.operators.bitmaps import IdSet
+from tallyweir.functions.columns import any_of
 from tallyweir.operators.derive import derive
-from tallyweir.plans.compaction import compact
-from tallyweir.plans.incremental import ID_BUCKETS, upsert_latest
+from tallyweir.operators.lookup import lookup_join
+from tallyweir.plans.incremental import ID_RANGES, latest_table, merge_latest
 from tallyweir.records import LINE_KEY, RECORD_COLUMNS
-from tallyweir.sources.buckets import Buckets
-from tallyweir.sources.store import TableStore
-from tallyweir.sources.versions import Delivery, Snapshot
+from tallyweir.sources.divided import DividedTable, Division
+from tallyweir.sources.folders import Folder
+from tallyweir.sources.scratch import Pinned, pin
 from tallyweir.streaming.sinks import apply_deliveries
 
 UNIQUE_TABLE = "unique_records"
 
-WEEK_BUCKETS = Buckets("unix_date(date(timestamp))", span=7)
+EVENT_DAYS = Division("event_day", "unix_date(date(timestamp))")
 
 
 def transform_and_load(
@@ -45,44 +45,56 @@ def transform_and_load(
     ]
 
 
-def keep_latest(
-    stream: DataFrame, store: TableStore, checkpoint: str, buckets: Buckets = ID_BUCKETS
-) -> DataStreamWriter:
-    """Keep each id's latest row, so that an older row read late never replaces a newer one."""
+def keep_latest(stream: DataFrame, tables: Folder, checkpoint: str, division: Division = ID_RANGES) -> DataStreamWriter:
+    """Keep the `latest_table` current, so that an older row read late never replaces a newer one."""
+    latest = latest_table(tables, division)
+    return apply_deliveries(stream, lambda rows, delivery: merge_latest(rows, latest, delivery), checkpoint)
 
-    def merge(rows: DataFrame, delivery: Delivery) -> None:
-        upsert_latest(rows, store, delivery, buckets, keep_keyless=False)
 
-    return apply_deliveries(stream, merge, checkpoint)
+def unique_table(tables: Folder, division: Division = EVENT_DAYS) -> DividedTable:
+    """Every different record once. A very busy stream is better divided by hours than by days."""
+    return DividedTable(tables / UNIQUE_TABLE, division)
 
 
 def deduplicate(
-    stream: DataFrame, store: TableStore, checkpoint: str, buckets: Buckets = WEEK_BUCKETS
+    stream: DataFrame, tables: Folder, checkpoint: str, division: Division = EVENT_DAYS
 ) -> DataStreamWriter:
-    """Append each record once, however long after the first its copies come."""
+    """Append each record to the `unique_table` once, however long after the first its copies come."""
+    seen = unique_table(tables, division)
 
-    def append_unseen(records: DataFrame, delivery: Delivery) -> None:
-        base = store.current()
-        seen = base.table(UNIQUE_TABLE)
-        if not seen.has_applied(delivery):
-            unseen = write_unseen(records, seen, store, buckets)
-            store.publish({UNIQUE_TABLE: seen + unseen}, "append", based_on=base, delivery=delivery)
-            compact(store, UNIQUE_TABLE)
+    def append_unseen(records: DataFrame, _: str) -> None:
+        remember(unseen_records(records, seen), seen)
 
     return apply_deliveries(stream.select(*RECORD_COLUMNS), append_unseen, checkpoint)
 
 
-def write_unseen(records: DataFrame, seen: Snapshot, store: TableStore, buckets: Buckets) -> Snapshot:
-    """Write the different records that `seen` does not hold yet.
+def unseen_records(records: DataFrame, seen: DividedTable) -> Pinned:
+    """The different records that `seen` does not hold yet.
 
-    Copies share their bucket and their id. So only the buckets of the given records are read, and
-    only the stored records with one of their ids join them in the one shuffle.
+    Copies share their partition and their id. So only the partitions of the given records are read, and
+    the reader skips whatever lies outside the range of their ids, or of their negative placeholders.
     """
-    touched = buckets.touched(records)
-    nearby, _ = seen.divide(touched)
-    candidates = records.withColumn("_is_new", F.lit(True))
-    if nearby.parts:
-        same_ids, _ = IdSet.of(records).divide(store.scan(nearby))
-        candidates = candidates.unionByName(same_ids.withColumn("_is_new", F.lit(False)))
-    different = candidates.groupBy(*records.columns).agg(F.every("_is_new").alias("_is_new"))
-    return buckets.write(different.where("_is_new").drop("_is_new"), store, touched)
+    key = F.col("id")
+    sides = (F.when(key < 0, key), F.when(key >= 0, key))
+    different = pin(
+        records.distinct(),
+        touched=seen.division.touched(),
+        id_ranges=F.array(*(F.array(F.min(ids), F.max(ids)) for ids in sides)),
+        keyless=F.count_if(key.isNull()),
+    )
+    if not (nearby := seen.existing(different.metrics["touched"])):
+        return different
+    wanted = [key.between(least, most) for least, most in different.metrics["id_ranges"] if least is not None]
+    if different.metrics["keyless"]:
+        wanted.append(key.isNull())
+    stored = seen.read_partitions(nearby, records.schema).where(any_of(wanted))
+    copies = lookup_join(stored, different.rows, records.columns, "semi", different.size_bytes)
+    return pin(lookup_join(different.rows, copies, records.columns, "anti", different.size_bytes))
+
+
+def remember(unseen: Pinned, seen: DividedTable) -> None:
+    """Append the result of `unseen_records`."""
+    if unseen.count:
+        seen.append(unseen.rows)
+    else:
+        seen.create_empty(unseen.rows.schema)

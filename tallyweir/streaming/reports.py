@@ -13,21 +13,21 @@ from tallyweir.functions.columns import nulls_in_row
 from tallyweir.functions.numbers import finite, total
 from tallyweir.functions.score import ALERT_THRESHOLD, score_columns
 from tallyweir.functions.times import hour_start
-from tallyweir.operators.activity import activity_periods
-from tallyweir.operators.bitmaps import IdSet
+from tallyweir.operators.activity import active_slots, join_periods
 from tallyweir.operators.completeness import batch_completion, pack_arrivals
 from tallyweir.operators.derive import with_band
+from tallyweir.operators.lookup import lookup_join
 from tallyweir.operators.scoring import COUNTS
-from tallyweir.operators.summaries import group_summary
-from tallyweir.plans.compaction import compact
+from tallyweir.operators.summaries import SUMMARY_KEYS, group_summary
 from tallyweir.plans.environment import SUMMARY_TABLE
+from tallyweir.plans.merging import KeyedTable
 from tallyweir.records import ARRIVAL_ORDER, RECORD_COLUMNS
-from tallyweir.sources.buckets import Buckets
+from tallyweir.sources.divided import DividedTable, Division
+from tallyweir.sources.folders import Folder
 from tallyweir.sources.frames import union
-from tallyweir.sources.store import TableStore
-from tallyweir.sources.versions import Delivery, Snapshot
-from tallyweir.streaming.loads import WEEK_BUCKETS, write_unseen
-from tallyweir.streaming.sinks import apply_deliveries, overwrite_on_change
+from tallyweir.sources.scratch import pin
+from tallyweir.streaming.loads import EVENT_DAYS, remember, unseen_records
+from tallyweir.streaming.sinks import apply_deliveries
 
 HOURLY_TABLE = "hourly_quality"
 SCORED_RECORDS_TABLE = "scored_records"
@@ -35,38 +35,52 @@ BATCH_STATE_TABLE = "batch_state"
 BATCH_ARRIVALS_TABLE = "batch_arrivals"
 ACTIVITY_TABLE = "feed_activity"
 
-BATCH_BUCKETS = Buckets("batch_id", span=1 << 20)
+SUMMARY_HASHES = Division.by_hash(SUMMARY_KEYS[:1])
+BATCH_RANGES = Division.by_range("batch_id", bits=12)
+FEED_RANGES = Division.by_range("feed_id", bits=6)
 
 log = logging.getLogger(__name__)
 
 
-def keep_summary(stream: DataFrame, store: TableStore, checkpoint: str) -> DataStreamWriter:
-    """Keep the summary per category and band. Only finite values enter it, as one NaN would stay for good."""
+def summary_table(tables: Folder, division: Division = SUMMARY_HASHES) -> KeyedTable:
+    """The `group_summary` per category and band."""
+    return KeyedTable(tables / SUMMARY_TABLE, division, SUMMARY_KEYS)
+
+
+def keep_summary(
+    stream: DataFrame, tables: Folder, checkpoint: str, division: Division = SUMMARY_HASHES
+) -> DataStreamWriter:
+    """Keep the `summary_table` current from the groups that each micro-batch changes.
+
+    Only finite values enter it, as one NaN would stay for good.
+    """
     summary = group_summary(with_band(stream), value=finite("value"))
-    return overwrite_on_change(summary, store, SUMMARY_TABLE, checkpoint)
+    return apply_deliveries(summary, summary_table(tables, division).put, checkpoint).outputMode("update")
+
+
+def hourly_table(tables: Folder) -> KeyedTable:
+    """The counts and the quality score of each hour of event time; rows without a time share one report."""
+    division = Division("days_per_32", "shiftright(unix_date(date(window_start)), 5)")
+    return KeyedTable(tables / HOURLY_TABLE, division, ["window_start"])
 
 
 def score_hours(
     stream: DataFrame,
-    store: TableStore,
+    tables: Folder,
     checkpoint: str,
     threshold: float = ALERT_THRESHOLD,
-    buckets: Buckets = WEEK_BUCKETS,
+    division: Division = EVENT_DAYS,
 ) -> DataStreamWriter:
-    """Keep the quality score of each hour of event time; rows without a time share one report."""
-
-    def update(records: DataFrame, delivery: Delivery) -> None:
-        base = store.current()
-        reports, seen = base.table(HOURLY_TABLE), base.table(SCORED_RECORDS_TABLE)
-        if reports.has_applied(delivery):
-            return
-        unseen = write_unseen(records, seen, store, buckets)
-        counts = _hourly_changes(records, store.scan(unseen))
-        if reports.exists:
-            counts = union([counts, store.scan(reports)])
-        changes = {HOURLY_TABLE: _write_hourly_scores(counts, store, threshold), SCORED_RECORDS_TABLE: seen + unseen}
-        store.publish(changes, "refresh", based_on=base, delivery=delivery)
-        compact(store, SCORED_RECORDS_TABLE)
+    """Keep the `hourly_table` current, and log an alert for the hours that did not alert before."""
+    reports, seen = hourly_table(tables), DividedTable(tables / SCORED_RECORDS_TABLE, division)
+
+    def update(records: DataFrame, delivery: str) -> None:
+        unseen, alerts = unseen_records(records, seen), Observation()
+        reports.merge(_hourly_changes(records, unseen.rows), lambda both: _scored(both, threshold, alerts), delivery)
+        if alerts.get.get("hours"):
+            log.warning("quality alert: %(hours)d more hours score too low, the latest from %(latest)s", alerts.get)
+        # Only now, so that a repeat of the micro-batch finds the same records unseen for every hour that is left.
+        remember(unseen, seen)
 
     return apply_deliveries(stream.select(*RECORD_COLUMNS), update, checkpoint)
 
@@ -81,72 +95,68 @@ def _hourly_changes(arrived: DataFrame, unseen: DataFrame) -> DataFrame:
         F.lit(1).alias("duplicate_count"),
         F.lit(False).alias("alert"),
     )
-    return union([as_copies, unseen.select(hour, F.lit(-1).alias("duplicate_count"))])
+    return _summed(union([as_copies, unseen.select(hour, F.lit(-1).alias("duplicate_count"))]))
 
 
-def _write_hourly_scores(counts: DataFrame, store: TableStore, threshold: float) -> Snapshot:
-    """Sum up and score each hour, and log an alert for those that did not alert before."""
-    summed = counts.groupBy("window_start").agg(
-        *(total(name).alias(name) for name in COUNTS), F.some("alert").alias("_alerted_before")
-    )
-    is_new, alerts = F.col("alert") & ~F.col("_alerted_before"), Observation()
+def _summed(counts: DataFrame) -> DataFrame:
+    sums = (total(name).alias(name) for name in COUNTS)
+    return counts.groupBy("window_start").agg(*sums, F.some("alert").alias("alert"))
+
+
+def _scored(counts: DataFrame, threshold: float, alerts: Observation) -> DataFrame:
+    """Sum up and score each hour, observing those that alert now and did not before."""
+    summed = _summed(counts).withColumnRenamed("alert", "_alerted_before")
+    is_new = F.col("alert") & ~F.col("_alerted_before")
     scored = summed.withColumns(score_columns(len(RECORD_COLUMNS), threshold)).observe(
         alerts,
         F.count_if(is_new).alias("hours"),
         F.max(F.when(is_new, F.col("window_start"))).cast("string").alias("latest"),
     )
-    written = store.write(scored.drop("_alerted_before"))
-    if alerts.get["hours"]:
-        log.warning("quality alert: %(hours)d more hours score too low, the latest from %(latest)s", alerts.get)
-    return written
+    return scored.drop("_alerted_before")
+
+
+def batch_table(tables: Folder, division: Division = BATCH_RANGES) -> KeyedTable:
+    """Every announced batch's `batch_completion`."""
+    return KeyedTable(tables / BATCH_STATE_TABLE, division, ["batch_id"])
 
 
 def track_batches(
-    lines: DataFrame, manifests: DataFrame, store: TableStore, checkpoint: str, buckets: Buckets = BATCH_BUCKETS
+    lines: DataFrame, manifests: DataFrame, tables: Folder, checkpoint: str, division: Division = BATCH_RANGES
 ) -> DataStreamWriter:
-    """Keep every announced batch's `batch_completion`, whichever of the two streams is ahead.
+    """Keep the `batch_table` current, whichever of the two streams is ahead.
 
-    A stream-to-stream join would hold every row in state for ever. Instead both streams are logged
-    in one table, lines as bitmaps, and the state of the batches that they touch is worked out anew.
+    A stream-to-stream join would hold every row in state for ever. Instead both streams are logged in
+    one table, lines as bitmaps, and the delivered batches are worked out anew from all that has arrived
+    of them. Logging an arrival twice changes nothing.
     """
     events = union([lines.select(*ARRIVAL_ORDER), manifests.select("batch_id", "sent_at", "declared_rows")])
-
-    def update(rows: DataFrame, delivery: Delivery) -> None:
-        base = store.current()
-        if base.table(BATCH_STATE_TABLE).has_applied(delivery):
-            return
-        touched = buckets.touched(rows)
-        arrivals = base.table(BATCH_ARRIVALS_TABLE) + buckets.write(pack_arrivals(rows), store, touched)
-        nearby, _ = arrivals.divide(touched)
-        outdated, untouched = base.table(BATCH_STATE_TABLE).divide(touched)
-        refreshed = buckets.write(_refresh_batches(outdated, nearby, rows, store), store, touched)
-        changes = {BATCH_STATE_TABLE: untouched + refreshed, BATCH_ARRIVALS_TABLE: arrivals}
-        store.publish(changes, "refresh", based_on=base, delivery=delivery)
-        compact(store, BATCH_ARRIVALS_TABLE)
+    states, arrivals = batch_table(tables, division), DividedTable(tables / BATCH_ARRIVALS_TABLE, division)
+
+    def update(rows: DataFrame, delivery: str) -> None:
+        key = F.col("batch_id")
+        new = pin(pack_arrivals(rows), touched=division.touched(), least=F.min(key), most=F.max(key))
+        nearby = arrivals.read_partitions(new.metrics["touched"], new.rows.schema)
+        nearby = nearby.where(key.between(new.metrics["least"], new.metrics["most"]))
+        earlier = lookup_join(nearby, new.rows.select(key), ["batch_id"], "semi", new.size_bytes, ["batch_id"])
+        known = pin(new.rows.unionByName(earlier))
+        states.put(batch_completion(known.rows, row_count=known.count), delivery)
+        arrivals.append(new.rows)
 
     return apply_deliveries(events, update, checkpoint)
 
 
-def _refresh_batches(state: Snapshot, arrivals: Snapshot, delivered: DataFrame, store: TableStore) -> DataFrame:
-    """The state, with the delivered batches worked out anew from all that has arrived of them."""
-    if not state.parts:
-        return batch_completion(store.scan(arrivals), row_count=arrivals.rows)
-    batches = IdSet.of(delivered, "batch_id")
-    affected, _ = batches.divide(store.scan(arrivals))
-    _, unaffected = batches.divide(store.scan(state))
-    return batch_completion(affected, row_count=arrivals.rows).unionByName(unaffected)
+def activity_table(tables: Folder) -> KeyedTable:
+    """Each feed's periods of activity."""
+    return KeyedTable(tables / ACTIVITY_TABLE, FEED_RANGES, ["feed_id"])
 
 
 def track_activity(
-    stream: DataFrame, store: TableStore, checkpoint: str, longest_pause: timedelta = timedelta(hours=1)
+    stream: DataFrame, tables: Folder, checkpoint: str, longest_pause: timedelta = timedelta(hours=1)
 ) -> DataStreamWriter:
-    """Keep each feed's `activity_periods`. The stored periods are all the state that this needs."""
-
-    def update(rows: DataFrame, delivery: Delivery) -> None:
-        base = store.current()
-        stored = base.table(ACTIVITY_TABLE)
-        if not stored.has_applied(delivery):
-            periods = activity_periods(rows, longest_pause, store.scan(stored) if stored.exists else None)
-            store.publish({ACTIVITY_TABLE: store.write(periods)}, "refresh", based_on=base, delivery=delivery)
+    """Keep the `activity_table` current. The stored periods of the delivering feeds are all the state it needs."""
+    periods = activity_table(tables)
+
+    def update(rows: DataFrame, delivery: str) -> None:
+        periods.merge(active_slots(rows, longest_pause), lambda both: join_periods(both, longest_pause), delivery)
 
     return apply_deliveries(stream.select("feed_id", "value", "ingested_at"), update, checkpoint)

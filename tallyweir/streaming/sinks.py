@@ -13,39 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyweir.sources.scratch import temporary_pins
-from tallyweir.sources.store import TableStore
-from tallyweir.sources.versions import Delivery
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
-def apply_deliveries(
-    stream: DataFrame, apply: Callable[[DataFrame, Delivery], None], checkpoint: str
-) -> DataStreamWriter:
-    """Hand each micro-batch to a job that records its `Delivery` in the version that it publishes.
+def apply_deliveries(stream: DataFrame, apply: Callable[[DataFrame, str], None], checkpoint: str) -> DataStreamWriter:
+    """Hand each micro-batch to a job, under a name by which the job can tell what it has done already.
 
-    After a crash Spark repeats the last micro-batch under the same number, and the job passes over
-    it. The source is the id kept in the checkpoint, so a new checkpoint that counts from 0 again is
-    not mistaken for a repeat.
+    After a crash Spark repeats the last micro-batch under the same number. The name also holds the id
+    kept in the checkpoint, so a new checkpoint that counts from 0 again is not mistaken for a repeat.
     """
 
     @temporary_pins()
     def apply_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        apply(rows, Delivery(f"stream {query_id or checkpoint}", number))
+        apply(rows, f"stream {query_id or checkpoint} batch {number}")
 
     return stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
 
 
-def overwrite_on_change(totals: DataFrame, store: TableStore, name: str, checkpoint: str) -> DataStreamWriter:
-    """Overwrite a table with a streaming aggregate's whole state after each micro-batch, so repeats do no harm."""
-
-    def overwrite(rows: DataFrame, _: int) -> None:
-        store.overwrite(name, rows.hint("rebalance"))
-
-    return totals.writeStream.outputMode("complete").foreachBatch(overwrite).option("checkpointLocation", checkpoint)
-
-
 def catch_up(*writers: DataStreamWriter) -> None:
     """Start the streams side by side, process all that has landed since their checkpoints, and stop."""
     with ExitStack() as running:

@@ -12,8 +12,8 @@ import pytest
 from tallyweir import settings
 from tallyweir.plans.environment import Environment
 from tallyweir.session import build_session
+from tallyweir.sources.folders import Folder
 from tallyweir.sources.frames import report_frame
-from tallyweir.sources.store import TableStore
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
@@ -67,6 +67,8 @@ def crowded_spark(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
@@ -87,13 +89,13 @@ def frame(spark):
 
 
 @pytest.fixture
-def store(spark, tmp_path) -> TableStore:
-    return TableStore(spark, str(tmp_path / "store"))
+def tables(spark, tmp_path) -> Folder:
+    return Folder(spark, str(tmp_path / "tables"))
 
 
 @pytest.fixture
 def environment(spark, tmp_path):
     made = Environment(spark, str(tmp_path / "environments"), schema_prefix=f"test_{uuid4().hex}_")
     yield made
-    for schema in (made.schema, made.streamed.schema):
+    for schema in (made.schema, made.live.schema):
         schema.drop(with_tables=True)

@@ -6,7 +6,7 @@ import pytest
 
 from tallyweir.cli import main
 from tallyweir.plans.environment import MAIN_TABLE
-from tallyweir.plans.incremental import LATEST_TABLE
+from tallyweir.plans.incremental import latest_table
 from tallyweir.plans.monitor import REPORTS_TABLE
 from tallyweir.plans.rule_gate import RULE_RESULTS_TABLE
 
@@ -17,27 +17,27 @@ def place(environment, tmp_path):
     return ["--root", f"{tmp_path}/environments", "--schema-prefix", environment.schema.name.removesuffix("dev")]
 
 
-def test_two_days_of_processing_a_restore_and_the_monitor(spark, place, environment, capsys):
-    assert main(["process", *place, "--rows", "10", "--run-date", "2025-03-01"], spark) == 0
-    assert main(["process", *place, "--rows", "20", "--run-date", "2025-03-02"], spark) == 0
+def test_two_days_of_publishing_and_a_restore(spark, place, environment, capsys):
+    for rows, day in (("10", "2025-03-01"), ("20", "2025-03-02")):
+        assert main(["process", *place, "--rows", rows, "--run-date", day, "--stop-after", "transform"], spark) == 0
+        assert main(["publish", *place], spark) == 0
     assert main(["restore", *place, "0"], spark) == 0
-    assert main(["history", *place, MAIN_TABLE], spark) == 0
-    assert "restore" in capsys.readouterr().out
+    assert main(["history", *place], spark) == 0
+    assert "restore" in capsys.readouterr().out and environment.live.read(MAIN_TABLE).count() == 10
 
-    assert main(["superseded", *place, "--keep-versions", "1"], spark) == 0
-    superseded, tables = set(capsys.readouterr().out.split()), environment.tables
-    assert len(superseded) == 4 and superseded >= set(tables.paths(tables.version(1).table(MAIN_TABLE)))
 
-    environment.schema.drop(with_tables=True)
+def test_the_monitor_keeps_its_report(spark, place, environment):
+    assert main(["process", *place, "--rows", "10", "--format", "orc"], spark) == 0
     assert main(["monitor", *place], spark) == 0
-    assert environment.reports.read(REPORTS_TABLE).select("used_fallback", "total_records").collect() == [(False, 10)]
+    kept = (environment.reports / REPORTS_TABLE).read()
+    assert kept.select("used_fallback", "total_records").collect() == [(False, 10)]
 
 
 def test_a_failed_run_does_not_hold_up_the_next_and_a_stopped_one_resumes(spark, place, environment, odd_dir):
     assert main(["process", *place, "--source", f"{odd_dir}/raw_records.parquet"], spark) == 1
     assert main(["process", *place, "--rows", "7", "--stop-after", "extract"], spark) == 0
     assert main(["process", *place, "--run-no", "2"], spark) == 0
-    assert environment.tables.read(MAIN_TABLE).count() == 7
+    assert environment.find_table(MAIN_TABLE).read().count() == 7
 
 
 def test_bad_data_gives_a_failing_exit_status(spark, odd_dir):
@@ -50,11 +50,11 @@ def test_a_query_can_write_its_whole_result(spark, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 32
 
 
-def test_a_stream_fills_a_table_that_the_catalog_shows(spark, place, environment, odd_dir, tmp_path):
+def test_a_stream_fills_a_table(spark, place, environment, odd_dir, tmp_path):
     rows = spark.read.parquet(f"{odd_dir}/raw_records.parquet")
     rows.write.parquet(f"{tmp_path}/landing")
     assert main(["stream", *place, "latest", f"{tmp_path}/landing"], spark) == 0
-    latest = environment.streamed.schema.table(LATEST_TABLE).read()
+    latest = latest_table(environment.streamed).read()
     assert latest.count() == rows.select("id").dropna().distinct().count()
 
 
@@ -64,4 +64,4 @@ def test_only_a_failed_rule_fails_the_command_and_results_are_kept(spark, place,
     null_rules.where("severity = 'warn'").write.parquet(f"{tmp_path}/mild")
     null_rules.write.parquet(f"{tmp_path}/strict")
     assert [main(["rules", *place, source, f"{tmp_path}/{name}"], spark) for name in ("mild", "strict")] == [0, 1]
-    assert environment.reports.read(RULE_RESULTS_TABLE).count() == null_rules.count()
+    assert (environment.reports / RULE_RESULTS_TABLE).read().count() == null_rules.count()

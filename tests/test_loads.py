@@ -12,11 +12,10 @@ from tallyweir.errors import SchemaMismatchError, VerificationError
 from tallyweir.plans import gated_loads, incremental, ingest
 from tallyweir.plans.environment import MAIN_TABLE
 from tallyweir.records import RAW_RECORD_SCHEMA
-from tallyweir.sources.buckets import Buckets
+from tallyweir.sources.divided import DividedTable, Division
 from tallyweir.sources.folders import Folder
-from tallyweir.sources.store import TableStore
-from tallyweir.sources.versions import Delivery
 from tests.comparing import assert_rows
+from tests.measuring import rows_by_file, rows_written
 
 MARCH_1, MARCH_2 = date(2025, 3, 1), date(2025, 3, 2)
 
@@ -35,85 +34,100 @@ def lines(frame):
     return build
 
 
-def test_quarantined_lines_are_kept_whole_and_zeros_keep_their_sign(lines, store):
+def test_quarantined_lines_are_kept_whole_and_zeros_keep_their_sign(lines, tables):
     rows = lines((1, -0.0, 1), (2, 101.0, 1))
-    gated_loads.load_with_quarantine(rows.union(rows), store)
-    assert_rows(store.read(gated_loads.QUARANTINE_TABLE), [(*rows.collect()[1], 2, "out_of_range")])
-    assert math.copysign(1, store.read(MAIN_TABLE).first().value) == -1
+    gated_loads.load_with_quarantine(rows.union(rows), tables)
+    assert_rows((tables / gated_loads.QUARANTINE_TABLE).read(), [(*rows.collect()[1], 2, "out_of_range")])
+    assert math.copysign(1, (tables / MAIN_TABLE).read().first().value) == -1
 
 
-def test_a_batch_with_one_null_is_held_whole(lines, store):
+def test_a_batch_with_one_null_is_held_whole(lines, tables):
     rows = lines((1, 1.0, 1), (2, None, 1), (None, math.nan, 2))
-    gated_loads.load_clean_batches(rows, store)
-    assert_rows(store.read(gated_loads.HELD_BATCHES_TABLE), rows.collect()[:2])
-    assert_rows(store.read(MAIN_TABLE), rows.collect()[2:])
+    gated_loads.load_clean_batches(rows, tables)
+    assert_rows((tables / gated_loads.HELD_BATCHES_TABLE).read(), rows.collect()[:2])
+    assert_rows((tables / MAIN_TABLE).read(), rows.collect()[2:])
 
 
-def test_a_candidate_of_exactly_90_is_published_and_a_worse_one_removed(spark, store, tmp_path):
-    assert not gated_loads.publish_if_sound(spark.range(9).union(spark.range(1)), store).alert
-    assert gated_loads.publish_if_sound(spark.range(8).union(spark.range(1)), store).alert
-    assert store.current().table(MAIN_TABLE).rows == 10 and len(list(tmp_path.glob("store/_data/*"))) == 1
+def test_a_candidate_of_exactly_90_is_published_and_a_worse_one_removed(spark, tables):
+    assert not gated_loads.publish_if_sound(spark.range(9).union(spark.range(1)), tables).alert
+    assert gated_loads.publish_if_sound(spark.range(8).union(spark.range(1)), tables).alert
+    assert sum(rows_by_file(tables.path).values()) == (tables / MAIN_TABLE).read().count() == 10
 
 
-def test_unreadable_lines_keep_their_original_text(frame, store):
+def test_unreadable_lines_keep_their_original_text(frame, tables):
     schema = "line_id long, id string, timestamp string, value string, category string"
-    ingest.ingest_text(frame(schema, [(1, " 7", "", "1.5", "a "), (2, " 8", None, "1,5", "")]), store)
-    assert_rows(store.read(ingest.TYPED_TABLE), [(1, 7, None, 1.5, "a")])
-    unreadable = store.read(ingest.UNREADABLE_TABLE).select("delivered.*", "bad_columns")
+    ingest.ingest_text(frame(schema, [(1, " 7", "", "1.5", "a "), (2, " 8", None, "1,5", "")]), tables)
+    assert_rows((tables / ingest.TYPED_TABLE).read(), [(1, 7, None, 1.5, "a")])
+    unreadable = (tables / ingest.UNREADABLE_TABLE).read().select("delivered.*", "bad_columns")
     assert_rows(unreadable, [(" 8", None, "1,5", "", "value")])
 
 
-def test_staging_is_not_replaced_if_the_stored_totals_differ(spark, lines, tmp_path, monkeypatch):
-    staging = Folder(spark, str(tmp_path))
-    ingest.stage_feeds(lines((1, 1.0, 1)), staging)
-    write = TableStore.write
+def test_staging_fails_if_the_stored_totals_differ(lines, tables, monkeypatch):
+    write = Folder.write
 
-    def write_without_notes(store, rows, partition_by):
-        return write(store, rows.withColumn("note", F.lit("")), partition_by)
+    def write_without_notes(folder, rows, partition_by):
+        return write(folder, rows.withColumn("note", F.lit("")), partition_by)
 
-    monkeypatch.setattr(TableStore, "write", write_without_notes)
+    monkeypatch.setattr(Folder, "write", write_without_notes)
     with pytest.raises(VerificationError, match="2025-02-02"):
-        ingest.stage_feeds(lines((2, 2.0, 2)), staging)
-    assert_rows(staging.read().select("id", "ingest_date"), [(1, date(2025, 2, 1))])
-
-
-def test_an_upsert_rewrites_only_its_buckets_and_sets_keyless_rows_aside_once(lines, store):
-    def upsert(name, *triples, buckets=Buckets("id", span=10)):
-        incremental.upsert_latest(lines(*triples), store, Delivery(name), buckets)
-        return {part.partition: part.folder for part in store.current().table(incremental.LATEST_TABLE).parts}
-
-    before = upsert("first", (1, 1.0, 5), (11, 1.0, 5), (12, 1.0, 5))
-    late_and_new = [(11, 2.0, 4), (12, None, 6), (None, 3.0, 6)]
-    after = upsert("second", *late_and_new)
-    assert after["0"] == before["0"] and after["1"] != before["1"]
-    assert upsert("second", *late_and_new) == after
-    latest = store.read(incremental.LATEST_TABLE).select("id", "value", F.day("first_ingested_at"), "times_seen")
-    assert_rows(latest, [(1, 1.0, 5, 1), (11, 1.0, 4, 2), (12, None, 5, 2)])
-    assert store.current().table(incremental.KEYLESS_TABLE).rows == 1
+        ingest.stage_feeds(lines((2, 2.0, 2)), tables)
+
+
+def test_an_upsert_rewrites_only_partitions_with_a_restated_id(lines, tables):
+    def upsert(name, *triples, bits=7):
+        folder, division = tables / incremental.LATEST_TABLE, Division.by_range("id", bits)
+        return rows_written(folder.path, lambda: incremental.upsert_latest(lines(*triples), tables, name, division))
+
+    assert upsert("first", *((key, 1.0, 5) for key in range(-1, 1000))) == 1001
+    late_and_new = [(11, 2.0, 4), (12, None, 6), (-1, 4.0, 6), (1000, 5.0, 6), (5000, 6.0, 6), (None, 3.0, 6)]
+    assert upsert("second", *late_and_new) == 128 + 3
+    assert upsert("second", *late_and_new) == 0
+    latest = incremental.latest_table(tables).read().select("id", "value", F.day("first_ingested_at"), "times_seen")
+    changed = [(-1, 4.0, 5, 2), (11, 1.0, 4, 2), (12, None, 5, 2), (1000, 5.0, 6, 1), (5000, 6.0, 6, 1)]
+    assert_rows(latest, changed + [(key, 1.0, 5, 1) for key in range(1000) if key not in (11, 12)])
+    assert (tables / incremental.KEYLESS_TABLE).read().count() == 1
     with pytest.raises(SchemaMismatchError):
-        upsert("third", (1, 1.0, 7), buckets=Buckets("id", span=5))
+        upsert("third", (1, 1.0, 7), bits=5)
 
 
-def test_a_merge_reports_its_changes_and_a_repeat_publishes_nothing(lines, store):
-    incremental.merge_snapshot(lines((1, math.nan, 1), (2, 0.0, 1), (3, 3.0, 1), (4, 4.0, 1)), store, MARCH_1)
+def test_an_upsert_that_dies_between_its_writes_can_be_repeated(lines, tables, monkeypatch):
+    def upsert(name, *keys):
+        incremental.upsert_latest(lines(*((key, 1.0, 5) for key in keys)), tables, name, Division.by_range("id", 2))
+
+    def die(*arguments):
+        raise OSError("the process died")
+
+    upsert("first", 0, 4)
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(DividedTable, "append", die)
+        upsert("second", 0, 5)
+    upsert("second", 0, 5)
+    assert_rows(incremental.latest_table(tables).read().select("id", "times_seen"), [(0, 2), (4, 1), (5, 1)])
+
+
+def test_a_merge_reports_its_changes_and_a_repeat_publishes_nothing(lines, tables):
+    incremental.merge_snapshot(lines((1, math.nan, 1), (2, 0.0, 1), (3, 3.0, 1), (4, 4.0, 1)), tables, MARCH_1)
     extract = lines((1, math.nan, 1), (2, -0.0, 1), (3, 30.0, 1), (5, 5.0, 1), (6, 6.0, 1))
-    assert incremental.merge_snapshot(extract, store, MARCH_2) == incremental.MergeReport(2, 1, 1)
-    assert incremental.merge_snapshot(extract, store, MARCH_2) == incremental.MergeReport(0, 0, 0)
-    assert store.current().number == 1
+    assert incremental.merge_snapshot(extract, tables, MARCH_2) == incremental.MergeReport(2, 1, 1)
+    files = rows_by_file(tables.path)
+    assert incremental.merge_snapshot(extract, tables, MARCH_2) == incremental.MergeReport(0, 0, 0)
+    assert rows_by_file(tables.path) == files
 
 
-def test_a_backfill_empties_dates_without_records_and_touches_no_other(lines, store):
-    incremental.load_by_date(lines((1, 1.0, 1), (2, 1.0, 2), (3, 1.0, 3)), store, MARCH_1)
-    first_day = store.current().table(incremental.DATED_TABLE).parts[0]
+def test_a_backfill_empties_dates_without_records_and_touches_no_other(lines, tables):
+    incremental.load_by_date(lines((1, 1.0, 1), (2, 1.0, 2), (3, 1.0, 3)), tables, MARCH_1)
+    first_day = f"{tables.path}/{incremental.DATED_TABLE}/record_date=2025-02-01"
+    files = rows_by_file(first_day)
     for _ in range(2):
-        incremental.backfill_dates(lines((1, 9.0, 1), (2, 9.0, 2)), store, date(2025, 2, 2), date(2025, 2, 3), MARCH_2)
-    assert first_day in store.current().table(incremental.DATED_TABLE).parts
-    stored = store.read(incremental.DATED_TABLE).select("id", "value", "processing_date")
+        incremental.backfill_dates(lines((1, 9.0, 1), (2, 9.0, 2)), tables, date(2025, 2, 2), date(2025, 2, 3), MARCH_2)
+    assert files and rows_by_file(first_day) == files
+    stored = (tables / incremental.DATED_TABLE).read().select("id", "value", "processing_date")
     assert_rows(stored, [(1, 1.0, MARCH_1), (2, 9.0, MARCH_2)])
 
 
-def test_a_running_deviation_survives_a_large_mean(lines, store):
+def test_a_running_deviation_survives_a_large_mean(lines, tables):
     for number, offsets in enumerate([(1, 2), (3, 4, 5)]):
         rows = lines(*((1, 1e12 + offset, 1) for offset in offsets))
-        incremental.refresh_summary(rows, ["feed_id"], store, Delivery(str(number)))
-    assert store.read(incremental.RUNNING_SUMMARY_TABLE).first().stddev_value == pytest.approx(2.5**0.5)
+        incremental.refresh_summary(rows, ["feed_id"], tables, str(number))
+    summary = incremental.running_summary(tables, ["feed_id"]).read()
+    assert summary.first().stddev_value == pytest.approx(2.5**0.5)

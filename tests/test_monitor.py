@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from math import inf, isnan
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from tallyweir.errors import MissingTableError
+from tallyweir.operators.clipping import clip_outliers
 from tallyweir.operators.duplicates import duplicate_summary
 from tallyweir.operators.outliers import outlier_rows
 from tallyweir.operators.scoring import quality_report
 from tallyweir.plans.environment import MAIN_TABLE
-from tallyweir.plans.monitor import REPORTS_TABLE, keep_report, run_monitor
+from tallyweir.plans.monitor import CATEGORIES_TABLE, REPORTS_TABLE, check_published_pair, run_monitor
+from tallyweir.plans.processing import Run, run_processing
+from tallyweir.sources.frames import numbered_records
 from tallyweir.sources.scratch import scratch_folder
 from tests.comparing import assert_rows
 
@@ -20,16 +24,41 @@ MORNING = datetime(2025, 3, 1, 8)
 
 
 def test_an_alert_is_logged_and_kept_but_not_raised(frame, environment, caplog):
-    environment.tables.overwrite(MAIN_TABLE, frame("category string, `a.b` int", [("x", 1), (None, 1), (None, 1)]))
+    (environment.tables / MAIN_TABLE).write(frame("category string, `a.b` int", [("x", 1), (None, 1), (None, 1)]))
     report = run_monitor(environment, MORNING)
     assert report.alert and "quality alert" in caplog.text
     assert report.categories.collect() == [(None, 2), ("x", 1)]
     assert report.columns.collect() == [(1, "category", "string", True), (2, "a.b", "int", True)]
     assert report.details.select("avg_value", "outlier_count", "nulls_category").first() == (None, None, 2)
 
-    keep_report(report, environment.reports)
-    keep_report(report, environment.reports)
-    assert_rows(environment.reports.read(REPORTS_TABLE), [("dev", MORNING, False, 2, 3, 2, 1, 100 / 3, True)])
+    run_monitor(environment, MORNING)
+    kept = (environment.reports / REPORTS_TABLE).read().drop("report")
+    assert_rows(kept, [("dev", MORNING, False, 2, 3, 2, 1, 100 / 3, True, "category string, a.b int")])
+
+
+def test_the_stored_report_has_every_category(frame, environment):
+    counts = [(f"c{size}", size) for size in range(1, 27)]
+    (environment.tables / MAIN_TABLE).write(frame("category string", [(name,) for name, n in counts for _ in range(n)]))
+    run_monitor(environment, MORNING)
+    assert_rows((environment.reports / CATEGORIES_TABLE).read().drop("report"), counts)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_stored_rows_are_found_although_the_catalog_is_empty(spark, environment, file_format):
+    spark.range(5).union(spark.range(5)).write.save((environment.tables / MAIN_TABLE).path, file_format)
+    found = run_monitor(environment, MORNING).verdict.first()
+    assert (found.used_fallback, found.total_records, found.alert) == (False, 10, True)
+
+
+def test_a_user_who_adds_to_or_drops_the_main_table_is_noticed(spark, environment):
+    run_processing(numbered_records(spark, 1, MORNING), environment, Run(1, date(2025, 3, 1)))
+    main = environment.schema.table(MAIN_TABLE)
+    assert check_published_pair(environment).first() == (1, 1, 1, True)
+    environment.processed.read().write.insertInto(main.name)
+    assert check_published_pair(environment).first() == (1, 1, 2, False)
+    main.drop()
+    with pytest.raises(MissingTableError, match="was loaded but is gone"):
+        run_monitor(environment, MORNING)
 
 
 def test_a_missing_schema_is_not_created(environment):
@@ -40,7 +69,7 @@ def test_a_missing_schema_is_not_created(environment):
 def test_an_unreadable_table_is_an_error_and_no_reason_to_fall_back(spark, environment):
     with scratch_folder(spark, "doomed") as folder:
         spark.range(1).write.parquet(folder.path)
-        environment.tables.create_schema()
+        environment.create_schema()
         environment.schema.table(MAIN_TABLE).point_at(f"SELECT * FROM parquet.`{folder.path}`")
     with pytest.raises(AnalysisException):
         run_monitor(environment, MORNING)
@@ -57,6 +86,13 @@ def test_an_infinite_value_leaves_no_finite_limit(frame):
     assert report.avg_value == inf and isnan(report.stddev_value) and report.outlier_count == 0
 
 
+@pytest.mark.parametrize("spike", [1e200, 1.7e308])
+def test_one_huge_finite_value_is_an_outlier(frame, spike):
+    rows = frame("feed int, value double", [(1, float(step % 10)) for step in range(999)] + [(1, spike)])
+    assert_rows(outlier_rows(rows).select("value", "z_score"), [(spike, 999 / 1000**0.5)])
+    assert_rows(clip_outliers(rows, ["feed"]).select("removed_count", "max_value", "converged"), [(1, 9.0, True)])
+
+
 def test_values_that_are_text_are_scored_without_statistics(frame):
     report = quality_report(frame("value string", [("1,5",), ("1,5",)]), MORNING).first()
     assert (report.avg_value, report.outlier_count, report.quality_score) == (None, None, 50.0)

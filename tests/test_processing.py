@@ -6,11 +6,13 @@ from datetime import date, datetime
 from math import nan
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyweir.errors import NullGateError
+from tallyweir.errors import NullGateError, OvertakenRunError
 from tallyweir.plans import stages
 from tallyweir.plans.environment import MAIN_TABLE, SUMMARY_TABLE
 from tallyweir.plans.processing import Run, StageFailedError, run_processing
+from tallyweir.sources.catalog import Table
 from tests.comparing import assert_rows
 
 MARCH_1, MARCH_2, MARCH_9 = date(2025, 3, 1), date(2025, 3, 2), date(2025, 3, 9)
@@ -31,7 +33,7 @@ def published(environment):
 
 def test_the_stages_report_what_they_did(spark, environment):
     stages.extract_numbered(spark, 3, datetime(2025, 3, 1), environment.staging)
-    assert stages.extract_numbered(spark, 20, datetime(2025, 3, 1), environment.staging).rows == 20
+    assert stages.extract_numbered(spark, 20, datetime(2025, 3, 1), environment.staging) == 20
     transformed = stages.transform(environment.staging, environment.processed, MARCH_1)
     assert transformed.rows == 20 and [row.is_weekend for row in transformed.preview] == [True] * 5
     loaded = stages.load(environment.processed, environment, MARCH_1)
@@ -48,10 +50,18 @@ def test_null_values_stop_a_first_run_before_anything_is_published(records, envi
     assert_rows(environment.run_log.read().select("target", "row_count"), [("raw_data", 3)])
 
 
+def test_a_refused_run_leaves_the_processed_folder_and_the_tables(spark, records, environment):
+    run_processing(records(1.0), environment, Run(1, MARCH_1))
+    with pytest.raises(StageFailedError):
+        run_processing(records(None, 2.0), environment, Run(2, MARCH_2))
+    assert_rows(spark.read.parquet(environment.processed.path).select("value"), [(1.0,)])
+    assert_rows(published(environment), [(1.0, MARCH_1)])
+    assert {environment.schema.table(name).details()["type"] for name in (MAIN_TABLE, SUMMARY_TABLE)} == {"MANAGED"}
+
+
 def test_a_restart_uses_its_own_rows_and_date_and_redoes_nothing(records, environment, tmp_path):
     run_processing(records(1.0), environment, Run(1, MARCH_1))
     run_processing(records(2.0), environment, Run(2, MARCH_2), stop_after="extract")
-    run_processing(records(3.0), environment, Run(3, MARCH_9), stop_after="transform")
     assert_rows(published(environment), [(1.0, MARCH_1)])
 
     run_processing(records(None), environment, Run(2, MARCH_9))
@@ -63,16 +73,48 @@ def test_a_restart_uses_its_own_rows_and_date_and_redoes_nothing(records, enviro
     assert set(tmp_path.rglob("*")) == files
 
 
-def test_a_stage_that_dies_before_it_is_logged_is_done_again(records, environment, monkeypatch):
-    def die(*arguments, **options):
-        raise OSError("the process died")
+def test_a_run_that_a_later_one_has_overtaken_is_refused(records, environment):
+    run_processing(records(2.0), environment, Run(2, MARCH_2), stop_after="transform")
+    run_processing(records(3.0), environment, Run(3, MARCH_9))
+    with pytest.raises(OvertakenRunError, match="by run 3"):
+        run_processing(records(2.0), environment, Run(2, MARCH_2))
+    assert_rows(published(environment), [(3.0, MARCH_9)])
+
 
+def test_a_half_written_or_replaced_folder_is_made_again(records, environment):
     run_processing(records(1.0), environment, Run(1, MARCH_1), stop_after="transform")
+    environment.processed.write(records(7.0))
+    with pytest.raises(StageFailedError, match="extract failed"):
+        failing = records(2.0).repartition(1).withColumn("value", F.raise_error("the source broke").cast("double"))
+        run_processing(failing, environment, Run(2, MARCH_2))
+    assert environment.staging.finished_at() is None
+
+    run_processing(records(1.0), environment, Run(1, MARCH_1))
+    assert_rows(published(environment), [(1.0, MARCH_1)])
+
+
+def test_a_load_that_dies_leaves_the_earlier_tables_and_is_done_again(records, environment, monkeypatch):
+    create = Table.create_verified
+
+    def die_at_the_summary(table, *arguments):
+        if SUMMARY_TABLE in table.name:
+            raise OSError("the process died")
+        return create(table, *arguments)
+
+    run_processing(records(1.0), environment, Run(1, MARCH_1))
     with monkeypatch.context() as patched, pytest.raises(StageFailedError, match="load failed"):
-        patched.setattr(environment.tables, "publish", die)
-        run_processing(records(1.0), environment, Run(1, MARCH_1))
-    assert not environment.tables.current().tables
+        patched.setattr(Table, "create_verified", die_at_the_summary)
+        run_processing(records(2.0), environment, Run(2, MARCH_2))
+    assert_rows(published(environment), [(1.0, MARCH_1)])
+    assert environment.schema.table_names() == [SUMMARY_TABLE, MAIN_TABLE]
 
+    run_processing(records(2.0), environment, Run(2, MARCH_2))
+    assert_rows(published(environment), [(2.0, MARCH_2)])
+    assert environment.run_log.read().count() == 8
+
+
+def test_a_load_replaces_files_that_the_catalog_has_lost_track_of(records, environment):
+    (environment.tables / MAIN_TABLE).write(records(7.0))
     run_processing(records(1.0), environment, Run(1, MARCH_1))
     assert_rows(published(environment), [(1.0, MARCH_1)])
-    assert environment.run_log.read().count() == 4
+    assert environment.schema.table_names() == [SUMMARY_TABLE, MAIN_TABLE]

@@ -36,6 +36,7 @@ ROUTED_BY_SIZE = [
     "top_values_per_feed",
     "trailing_outliers",
     "value_drift",
+    "write_outages",
 ]
 
 # The queries that first find out which rows of a large table can have copies at all.

@@ -80,7 +80,7 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(plan_of, spark, crowded_sp
     assert "Broadcast" not in plan_of(lookup_join(crowded_spark.range(100), crowded_spark.range(10), ["id"]))
 
 
-def test_one_date_of_a_stored_table_can_be_read_alone(plan_of, frame, store):
-    store.overwrite("dated", frame("id int, day date", [(1, date(2025, 1, 1)), (2, date(2025, 1, 2))]), "day")
-    one_date = store.read("dated").where(F.col("day") == "2025-01-02")
+def test_one_date_of_a_stored_table_can_be_read_alone(plan_of, frame, tables):
+    tables.replace(frame("id int, day date", [(1, date(2025, 1, 1)), (2, date(2025, 1, 2))]), "day")
+    one_date = tables.read().where(F.col("day") == "2025-01-02")
     assert re.search(r"PartitionFilters: .*2025-01-02", plan_of(one_date))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime
+from math import inf, nan
 from types import SimpleNamespace
 
 import pytest
@@ -13,13 +14,14 @@ from tallyweir import settings
 from tallyweir.errors import SchemaMismatchError, TallyweirError
 from tallyweir.plans.environment import Environment
 from tallyweir.queries.processing import extract_stage
+from tallyweir.sources.delivered import DeliveredFiles, read_delivered
 from tallyweir.sources.drops import read_drops, store_drop
 from tallyweir.sources.scratch import pin, shared_folder, temporary_pins
 from tests.comparing import assert_rows
 
 
 def test_a_strict_overwrite_names_the_differences_and_ignores_order(frame, environment):
-    environment.tables.create_schema()
+    environment.create_schema()
     table = environment.schema.table("strict")
     table.overwrite(frame("a int, b string", [(1, "x")]))
     differences = "a is int but would become bigint; b is string but would become absent"
@@ -78,6 +80,36 @@ def test_temporary_pins_go_even_after_an_error_and_others_stay(spark):
     assert [pinned.folder.exists() for pinned in (earlier, temporary, later)] == [True, False, True]
 
 
+def test_a_kept_pin_outlasts_its_own_block_but_not_an_outer_one(spark):
+    with temporary_pins():
+        with temporary_pins() as keep:
+            step = pin(spark.range(1))
+            result = keep(step.rows)
+        assert result.folder.exists() and not step.folder.exists()
+    assert not result.folder.exists()
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
+def test_delivered_files_keep_every_value(spark, frame, tmp_path, file_format):
+    # Made-up texts that a careless reader would alter.
+    texts = [None, "", "NULL", " a ", 'a,"b"', '"', "a\\", "a\nb", "a\r\nb", "\r", "#é漢", "x" * 20_000]
+    values = [None, nan, inf, -inf, 0.1 + 0.2, 5e-324]
+    schema = "id long, at timestamp_ntz, value double, text string"
+    rows = [(2**63 - 1 - n, datetime(2025, 3, 9, 2, 30, 0, n), values[n % 6], text) for n, text in enumerate(texts)]
+    rows.append((None, None, None, None))
+    files = DeliveredFiles(str(tmp_path), file_format)
+    files.deliver(frame(schema, rows))
+    assert_rows(read_delivered(spark, [files], schema), [(file_format, *row) for row in rows])
+
+
+# Deliberately corrupted records, made up for the test.
+@pytest.mark.parametrize("file_format, content", [("csv", "id\nseven\n"), ("json", '{"id": 7'), ("orc", "seven")])
+def test_an_unreadable_delivery_fails(spark, tmp_path, file_format, content):
+    (tmp_path / "delivery").write_text(content)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        DeliveredFiles(str(tmp_path), file_format).read(spark, "id long").collect()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -8,33 +8,27 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyweir.plans.environment import SUMMARY_TABLE
-from tallyweir.plans.incremental import LATEST_TABLE
+from tallyweir.plans.incremental import latest_table
 from tallyweir.queries import streams
 from tallyweir.records import MANIFEST_SCHEMA, RAW_RECORD_SCHEMA
+from tallyweir.sources.divided import DividedTable, Division
+from tallyweir.sources.folders import Folder
 from tallyweir.sources.frames import report_frame
-from tallyweir.sources.store import TableStore
-from tallyweir.streaming import loads, reports
+from tallyweir.streaming import loads, reports, sinks
 from tallyweir.streaming.landing import LandingFolder
 from tallyweir.streaming.sinks import catch_up
 from tests.comparing import assert_matches_sql, assert_rows, duckdb_over
+from tests.measuring import rows_by_file, rows_written
 
 JOBS = {
-    SUMMARY_TABLE: (reports.keep_summary, streams.STREAM_SUMMARY_TABLE_SQL),
-    loads.UNIQUE_TABLE: (loads.deduplicate, streams.STREAM_DEDUPLICATE_SQL),
-    reports.HOURLY_TABLE: (reports.score_hours, streams.STREAM_HOURLY_QUALITY_SQL),
-    LATEST_TABLE: (loads.keep_latest, streams.STREAM_UPSERT_LATEST_SQL),
-    reports.ACTIVITY_TABLE: (reports.track_activity, streams.STREAM_FEED_ACTIVITY_SQL),
-    reports.BATCH_STATE_TABLE: (reports.track_batches, streams.STREAM_BATCH_COMPLETION_SQL),
+    reports.keep_summary: (reports.summary_table, streams.STREAM_SUMMARY_TABLE_SQL),
+    loads.deduplicate: (loads.unique_table, streams.STREAM_DEDUPLICATE_SQL),
+    reports.score_hours: (reports.hourly_table, streams.STREAM_HOURLY_QUALITY_SQL),
+    loads.keep_latest: (latest_table, streams.STREAM_UPSERT_LATEST_SQL),
+    reports.track_activity: (reports.activity_table, streams.STREAM_FEED_ACTIVITY_SQL),
+    reports.track_batches: (reports.batch_table, streams.STREAM_BATCH_COMPLETION_SQL),
 }
-
-
-class CrashingStore(TableStore):
-    """Dies right after publishing, before Spark has noted the micro-batch as done."""
-
-    def publish(self, *arguments, **options):
-        super().publish(*arguments, **options)
-        raise OSError("the process died")
+RECORD_SCHEMA = "id long, timestamp timestamp_ntz, value double, category string"
 
 
 @pytest.fixture(scope="module")
@@ -45,33 +39,44 @@ def halves(spark, odd_dir):
 
 @pytest.fixture(scope="module")
 def crashed_runs(spark, halves, odd_dir, tmp_path_factory):
-    """Each job's table after a crash on the first half and a restart that also finds the second."""
+    """Each job's table after both halves, each of which died once: after its writes, before Spark noted it as done."""
+    died = set()
+
+    def crashing(stream, apply, checkpoint):
+        def apply_and_die(rows, delivery):
+            apply(rows, delivery)
+            if delivery not in died:
+                died.add(delivery)
+                raise OSError("the process died")
+
+        return sinks.apply_deliveries(stream, apply_and_die, checkpoint)
 
-    def run(table, home):
-        job = JOBS[table][0]
-        landings = [LandingFolder(spark, f"{home}/rows", RAW_RECORD_SCHEMA)]
+    def run(job, home):
+        tables, landings = Folder(spark, f"{home}/tables"), [LandingFolder(spark, f"{home}/rows", RAW_RECORD_SCHEMA)]
         if job is reports.track_batches:
             landings.append(LandingFolder(spark, f"{home}/manifests", MANIFEST_SCHEMA))
             landings[1].deliver(spark.read.parquet(f"{odd_dir}/feed_batches.parquet"))
 
-        def resume(store):
-            catch_up(job(*(landing.stream() for landing in landings), store, f"{home}/checkpoint"))
-            return store
+        def resume():
+            catch_up(job(*(landing.stream() for landing in landings), tables, f"{home}/checkpoint"))
 
-        landings[0].deliver(halves[0])
-        with pytest.raises(StreamingQueryException, match="the process died"):
-            resume(CrashingStore(spark, f"{home}/store"))
-        landings[0].deliver(halves[1])
-        return resume(TableStore(spark, f"{home}/store")).read(table)
+        for half in halves:
+            landings[0].deliver(half)
+            with pytest.raises(StreamingQueryException, match="the process died"):
+                resume()
+        resume()
+        return JOBS[job][0](tables).read()
 
-    with ThreadPoolExecutor(len(JOBS)) as pool:
-        yield {table: pool.submit(run, table, tmp_path_factory.mktemp(table)) for table in JOBS}
+    with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(len(JOBS)) as pool:
+        for module in (loads, reports):
+            patched.setattr(module, "apply_deliveries", crashing)
+        return {job: pool.submit(run, job, tmp_path_factory.mktemp(job.__name__)) for job in JOBS}
 
 
-@pytest.mark.parametrize("table", JOBS)
-def test_a_repeated_micro_batch_is_counted_once(crashed_runs, odd_dir, table):
-    connection, statement = duckdb_over(odd_dir), JOBS[table][1]
-    assert_matches_sql(crashed_runs[table].result().select(connection.sql(statement).columns), connection, statement)
+@pytest.mark.parametrize("job", JOBS)
+def test_a_repeated_micro_batch_is_counted_once(crashed_runs, odd_dir, job):
+    connection, statement = duckdb_over(odd_dir), JOBS[job][1]
+    assert_matches_sql(crashed_runs[job].result().select(connection.sql(statement).columns), connection, statement)
 
 
 def test_rows_without_a_value_end_in_the_reject_table(spark, halves, tmp_path):
@@ -84,21 +89,67 @@ def test_rows_without_a_value_end_in_the_reject_table(spark, halves, tmp_path):
     assert len(list(tmp_path.glob("state/main/commits/[0-9]*"))) == 2
 
 
-def test_an_hour_alerts_once_when_a_late_copy_spoils_it(spark, frame, store, tmp_path, caplog):
+def test_an_hour_alerts_once_when_a_late_copy_spoils_it(spark, frame, tables, tmp_path, caplog):
     landing = LandingFolder(spark, f"{tmp_path}/rows", RAW_RECORD_SCHEMA)
-    schema = "id long, timestamp timestamp_ntz, value double, category string"
     alerts = []
     for _ in range(3):
-        landing.deliver(frame(schema, [(1, datetime(2025, 1, 1, 7, 30), 1.0, "A")]))
-        catch_up(reports.score_hours(landing.stream(), store, f"{tmp_path}/checkpoint"))
+        landing.deliver(frame(RECORD_SCHEMA, [(1, datetime(2025, 1, 1, 7, 30), 1.0, "A")]))
+        catch_up(reports.score_hours(landing.stream(), tables, f"{tmp_path}/checkpoint"))
         alerts.append(caplog.text.count("the latest from 2025-01-01 07:00:00"))
     assert alerts == [0, 1, 1]
 
 
-def test_a_new_checkpoint_is_not_taken_for_a_repeat(spark, halves, store, tmp_path):
-    for number, half in enumerate(halves):
+def test_a_new_checkpoint_is_not_taken_for_a_repeat(spark, frame, tables, tmp_path):
+    for number in range(2):
         landing = LandingFolder(spark, f"{tmp_path}/rows{number}", RAW_RECORD_SCHEMA)
-        landing.deliver(half)
-        catch_up(loads.deduplicate(landing.stream(), store, f"{tmp_path}/checkpoint"))
+        landing.deliver(frame(RECORD_SCHEMA, [(1, None, 1.0, "A")]))
+        catch_up(loads.keep_latest(landing.stream(), tables, f"{tmp_path}/checkpoint"))
         (tmp_path / "checkpoint").rename(tmp_path / f"checkpoint{number}")
-    assert len(store.current().table(loads.UNIQUE_TABLE).deliveries) == 2
+    assert latest_table(tables).read().first().times_seen == 2
+
+
+def test_looking_for_copies_reads_only_the_days_and_ids_of_the_delivery(frame, tables, monkeypatch, capsys):
+    def records(*pairs):
+        return frame(RECORD_SCHEMA, [(key, datetime(2025, 1, day), 1.0, "A") for key, day in pairs])
+
+    seen, searched, join = loads.unique_table(tables), [], loads.lookup_join
+    seen.append(records((-1, 6), *((key, 1 + key // 100) for key in range(1000))))
+    monkeypatch.setattr(loads, "lookup_join", lambda rows, *others: searched.append(rows) or join(rows, *others))
+    unseen = loads.unseen_records(records((-1, 6), (550, 6), (552, 6), (551, 20)), seen)
+    assert_rows(unseen.rows, records((551, 20)))
+    searched[0].explain("formatted")
+    assert "GreaterThanOrEqual(id,550)" in capsys.readouterr().out
+    assert searched[0].count() == 4 and len(searched[0].inputFiles()) == 1 and len(rows_by_file(tables.path)) == 10
+
+
+def test_the_summary_rewrites_only_the_partitions_of_changed_groups(spark, frame, tables, tmp_path):
+    landing = LandingFolder(spark, f"{tmp_path}/rows", RAW_RECORD_SCHEMA)
+
+    def deliver(categories):
+        landing.deliver(frame(RECORD_SCHEMA, [(1, None, 1.0, str(name)) for name in categories]))
+        writer = reports.keep_summary(landing.stream(), tables, f"{tmp_path}/checkpoint")
+        return rows_written(tables.path, lambda: catch_up(writer))
+
+    assert deliver(range(800)) == 800 and deliver([7]) < 150
+    assert reports.summary_table(tables).read().where("record_count = 2").first().category == "7"
+
+
+def test_one_late_line_touches_only_the_partition_of_its_batch(spark, frame, tables, tmp_path, monkeypatch):
+    lines = LandingFolder(spark, f"{tmp_path}/rows", RAW_RECORD_SCHEMA)
+    manifests, noon = LandingFolder(spark, f"{tmp_path}/manifests", MANIFEST_SCHEMA), datetime(2025, 1, 1, 12)
+    division, asked, read = Division.by_range("batch_id", bits=6), set(), DividedTable.read_partitions
+
+    def resume():
+        catch_up(reports.track_batches(lines.stream(), manifests.stream(), tables, f"{tmp_path}/checkpoint", division))
+
+    def noting_read(table, numbers, schema):
+        asked.update(numbers)
+        return read(table, numbers, schema)
+
+    manifests.deliver(frame(MANIFEST_SCHEMA, [(batch, 1, noon, 1, None) for batch in range(512)]))
+    lines.deliver(frame(RAW_RECORD_SCHEMA, []))
+    resume()
+    lines.deliver(frame("batch_id long, line_no int, ingested_at timestamp_ntz", [(70, 1, noon)]))
+    monkeypatch.setattr(DividedTable, "read_partitions", noting_read)
+    assert rows_written(tables.path, resume) == 64 + 1 and asked == {1}
+    assert_rows(reports.batch_table(tables, division).read().where("on_time"), [(70, 1, 1, noon, True)])
