@@ -106,6 +106,6 @@ def _usual_ranges(rows: DataFrame, names: Sequence[str]) -> dict[str, UsualRange
     """The ranges of the columns that have finite values, from sketches that are merged over all tasks."""
     cells = stack(rows, {name: column(name).cast("double") for name in names}, "value")
     shares = sketched_quantiles([_TAIL_SHARE, 0.5, 1 - _TAIL_SHARE])
-    found = value_sketches(cells, ["column_name"]).select("column_name", shares).dropna().collect()
+    found = value_sketches(cells, ["column_name"]).where("value_count > 0").select("column_name", shares).collect()
     ranges = {name: UsualRange(middle, high - low) for name, (low, middle, high) in found}
     return {name: ranges[name] for name in names if name in ranges}

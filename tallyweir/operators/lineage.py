@@ -50,7 +50,7 @@ def failure_impact(writes: DataFrame) -> DataFrame:
 
 
 def rebuild_order(writes: DataFrame) -> DataFrame:
-    """Every table's `input_count` and `wave`, the length of its longest chain of inputs, or `blocked` behind a cycle."""
+    """Every table's `wave`, the length of its longest chain of inputs, or `blocked` behind a cycle."""
 
     def next_band(edges: DataFrame, band: list[Pinned], stride: int) -> DataFrame:
         level = F.col("level")

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tallyweir.sources.frames import union
 
-# Left to itself, Spark rounds times to milliseconds, trims texts, escapes with backslashes and nulls bad records.
-_TEXT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "lineSep": "\n", "mode": "FAILFAST"}
+# Left to itself, Spark rounds times to milliseconds, trims texts and escapes with backslashes.
+_TEXT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "lineSep": "\n"}
 _CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _OPTIONS = {"json": _TEXT_OPTIONS, "csv": _TEXT_OPTIONS | _CSV_OPTIONS | _UNTRIMMED}
+_FAIL_ON_FAULTS = {"mode": "FAILFAST", "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class DeliveredFiles:
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows. A file or a record that cannot be read fails the job."""
         # Spark takes a quoted field for null too if it equals the spelling of null, so that is one that never occurs.
-        strict = {"nullValue": uuid4().hex, "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+        strict = {"nullValue": uuid4().hex, **_FAIL_ON_FAULTS}
         return spark.read.load(self.path, self.file_format, schema, **(strict | self._options()))
 
     def deliver(self, rows: DataFrame) -> None:
