@@ -111,7 +111,7 @@ def _cell_floors(rows: DataFrame, dimensions: Sequence[str], bits: int) -> DataF
             F.expr(f"sort_array(collect_list(struct(cell, {name} AS value)) FILTER (WHERE axis = {axis})) AS x{axis}")
             for axis, name in enumerate(names)
         )
-        return keep(cells.agg(*lists)).rows
+        return keep(cells.coalesce(1).agg(*lists)).rows
 
 
 def _with_cells(packed: DataFrame, dimensions: Sequence[str], floors: DataFrame, bits: int) -> DataFrame:
@@ -139,6 +139,6 @@ def _in_order(rows: DataFrame, order: Sequence, **metrics) -> Pinned:
 
 def _with_earlier(ordered: DataFrame) -> DataFrame:
     """Add `earlier`, the summed `weight` of all earlier tasks. Window and broadcast see one row for each task."""
-    sums = ordered.groupBy("task").agg(F.sum("weight").alias("weight"))
+    sums = ordered.groupBy("task").agg(F.sum("weight").alias("weight")).coalesce(1)
     earlier = F.sum("weight").over(Window.orderBy("task")) - F.col("weight")
     return ordered.join(F.broadcast(sums.select("task", earlier.alias("earlier"))), "task")
