@@ -40,7 +40,8 @@ def chunks(batches: Iterable[pa.RecordBatch], by: str = "text", limit: int = CHU
 def by_chunk(function: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
     """The function's result for each value. It is called with one chunk of values at a time."""
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (function(batch[rows]) for batch in batches for rows in chunk_slices(batch))
+    # Spark runs several such functions of the same rows in one worker, which it would not do for iterators.
+    def apply(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(batch[rows]) for rows in chunk_slices(batch)])
 
     return F.arrow_udf(apply, result_type)(values)
