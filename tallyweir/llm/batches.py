@@ -34,7 +34,10 @@ def chunk_slices(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 def chunks(batches: Iterable[pa.RecordBatch], by: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of a task in chunks that hold about `limit` bytes in the named column."""
-    return (batch[rows] for batch in batches for rows in chunk_slices(batch[by], limit))
+    for batch in batches:
+        yield from (batch[rows] for rows in chunk_slices(batch[by], limit))
+        # Workers outlive their tasks, and Arrow would keep the memory of the largest chunk for good.
+        pa.default_memory_pool().release_unused()
 
 
 def by_chunk(function: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:

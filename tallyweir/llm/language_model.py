@@ -21,7 +21,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ from tallyweir.llm.exchange import class_bigrams, exchange_classes, gain_per_nei
 from tallyweir.llm.runs import bounds_of, byte_runs, changes, owners, reduce_runs, to_binaries, to_lists
 from tallyweir.llm.words import Words, spaced_words
 from tallyweir.sources.frames import report_frame
-from tallyweir.sources.scratch import pin, temporary_pins
+from tallyweir.sources.scratch import pin, temporary_pins, temporary_shuffles
 
 _BLOCK_SCHEMA = (
     "ids array<long>, trained array<boolean>, lengths array<long>, words array<string>, counts array<long>, "
@@ -113,7 +112,7 @@ def score_corpus(
         (F.lit(True) if train is None else flag(train)).alias("trained"),
         readable(text_column).alias("text"),
     )
-    with temporary_pins() as keep:
+    with temporary_pins() as keep, temporary_shuffles(docs.sparkSession):
         blocks = pin(_in_blocks(texts, model.block_bytes)).rows
         vocabulary = keep(_clustered_vocabulary(blocks, model)).rows
         sequences = keep(_class_sequences(blocks, vocabulary, model)).rows
@@ -194,7 +193,8 @@ def _clustered_vocabulary(blocks: DataFrame, model: ClassModel) -> DataFrame:
             cells = [words.vocabulary.take(present), to_binaries(around, 2 * bounds_of(occurrences[present]))]
             yield pa.record_batch(cells, ["word", "around"])
 
-    by_word = training.mapInArrow(neighbours, "word string, around binary").repartition("word").sortWithinPartitions("word")
+    by_block = training.mapInArrow(neighbours, "word string, around binary")
+    by_word = by_block.repartition("word").sortWithinPartitions("word")
     others = by_word.mapInArrow(lambda batches: _exchange_step(batches, gains), _VOCABULARY_SCHEMA)
     settled = [(*line, int(word_class)) for line, word_class in zip(frequent, assigned)]
     return others.union(report_frame(blocks.sparkSession, settled, _VOCABULARY_SCHEMA).coalesce(1))
@@ -291,7 +291,12 @@ def _smoothed(counts: np.ndarray, masses: np.ndarray, model: ClassModel) -> np.n
 
 
 def _scores(
-    sequences: DataFrame, transitions: np.ndarray, tokens: np.ndarray, types: np.ndarray, model: ClassModel, id_column: str
+    sequences: DataFrame,
+    transitions: np.ndarray,
+    tokens: np.ndarray,
+    types: np.ndarray,
+    model: ClassModel,
+    id_column: str,
 ) -> DataFrame:
     masses, ends = tokens + types, int(tokens[model.end])
     # An emission is the word's count plus one, summed up in `log_counts`, over the mass of its class.
