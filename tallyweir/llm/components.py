@@ -17,25 +17,25 @@ def smallest_reachable(links: DataFrame) -> tuple[DataFrame, int]:
     Liu and Tarjan, "Simple concurrent labeling algorithms for connected components" (2019). The links
     never multiply, and even a chain needs only a polylogarithmic number of turns.
     """
-    edges = pin(_downwards(links))
-    while True:
-        ends = edges.rows.selectExpr("stack(2, high, low, low, NULL) AS (id, below)")
-        # Only stars are left once no id has two parents, or both a parent and a child.
-        facts = "min(below) AS root", "min(below) < max(below) OR count(below) < count(*) AS unsettled"
-        children = ends.groupBy("id").agg(*map(F.expr, facts)).where("root IS NOT NULL")
-        parents = pin(children, unsettled=F.expr("count_if(unsettled)"))
-        roots = parents.rows.drop("unsettled")
-        if not parents.metrics["unsettled"]:
-            edges.folder.remove()
-            return roots, parents.size_bytes
-
-        known = edges.rows
+    edges = pin(_downwards(links.toDF("a", "b")))
+    while edges.metrics.get("moved", edges.count):
+        known, parents = edges.rows.select("high", "low"), _parents(edges.rows)
         for end in ("high", "low"):
-            known = lookup_join(known, roots.toDF(end, f"{end}_parent"), [end], "left", parents.size_bytes, [end])
-        with edges.folder, parents.folder:
-            moved = known.selectExpr("IF(low = high_parent, high, high_parent)", "coalesce(low_parent, low)")
-            edges = pin(_downwards(moved))
+            known = lookup_join(known, parents.toDF(end, f"{end}_parent"), [end], "left", edges.size_bytes, [end])
+        moved = known.selectExpr(
+            "IF(low = high_parent, high, high_parent) AS a",
+            "coalesce(low_parent, low) AS b",
+            "low != high_parent OR low_parent IS NOT NULL AS moved",
+        )
+        with edges.folder:
+            edges = pin(_downwards(moved), moved=F.expr("count_if(moved)"))
+    return _parents(edges.rows), edges.size_bytes
+
+
+def _parents(edges: DataFrame) -> DataFrame:
+    """No more rows than there are edges, so the edges' measured size bounds them."""
+    return edges.groupBy("high").min("low").toDF("id", "root")
 
 
 def _downwards(links: DataFrame) -> DataFrame:
-    return links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    return links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low", "*").drop("a", "b")

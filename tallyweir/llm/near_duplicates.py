@@ -32,6 +32,8 @@ BLOCK_BYTES = 2 << 20
 # What a row weighs in a block besides its text, so that short texts make no endless tiles.
 _ROW_BYTES = 256
 _CROWDED = "crowd > 16"
+# No row of facts about a bucket or a group is larger, so counts that are known anyway bound those lookups.
+_FACT_BYTES = 64
 
 
 def near_duplicates(
@@ -62,11 +64,12 @@ def near_duplicates(
         compare = partial(_confirmed_links, texts=pin(wanted.distinct()).rows, similarity=similarity)
 
         links, starred = [], candidates.rows.selectExpr("*", "id AS star")
+        bucket_bytes = candidates.metrics["buckets"] * _FACT_BYTES
         if candidates.metrics["crowded"]:
-            stars = pin(compare(_tiles_around_pivots(candidates.rows.where(_CROWDED), block_bytes)))
+            stars = pin(compare(_tiles_around_pivots(candidates.rows.where(_CROWDED), bucket_bytes, block_bytes)))
             linked = lookup_join(candidates.rows, stars.rows.toDF("pivot", "id"), ["id"], "left", stars.size_bytes)
             links, starred = [stars.rows], linked.selectExpr("*", "coalesce(pivot, id) AS star")
-        links.append(compare(_in_tiles(pin(_groups_of_stars(starred)).rows, block_bytes)))
+        links.append(compare(_in_tiles(pin(_groups_of_stars(starred, bucket_bytes)), block_bytes)))
 
         roots, root_bytes = smallest_reachable(union(links))
         found = lookup_join(signed, roots.toDF("original", "root"), ["original"], "left", root_bytes, ["original"])
@@ -98,19 +101,22 @@ def _with_originals(signed: DataFrame) -> DataFrame:
 
 
 def _bucket_mates(originals: DataFrame) -> Pinned:
-    """The documents that share `buckets`: their summed sizes are the `degree`, and the greatest is the `crowd`."""
+    """The documents that share `buckets`: their summed sizes are the `degree`, and the greatest is the `crowd`.
+
+    A bucket's members have equal shares in it, so all shares add up to the number of buckets.
+    """
     placed = _by_bucket(originals)
     shared = _aggregated(placed, "bucket", "count(*) AS size").where("size > 1")
     facts = "max(weight) AS weight", "sum(size) AS degree", "max(size) AS crowd", "collect_set(bucket) AS buckets"
-    mates = _aggregated(lookup_join(placed, shared, ["bucket"]), "id", *facts)
-    return pin(mates, crowded=F.expr(f"count_if({_CROWDED})"))
+    mates = _aggregated(lookup_join(placed, shared, ["bucket"]), "id", *facts, "sum(1 / size) AS share")
+    return pin(mates, crowded=F.expr(f"count_if({_CROWDED})"), buckets=F.expr("ceil(coalesce(sum(share), 0))"))
 
 
-def _tiles_around_pivots(crowded: DataFrame, block_bytes: int) -> DataFrame:
+def _tiles_around_pivots(crowded: DataFrame, bucket_bytes: int, block_bytes: int) -> DataFrame:
     """Tiles in which a pivot meets the documents that know no better connected one, salted by its crowd's weight."""
     placed = _by_bucket(crowded)
     leaders = _aggregated(placed, "bucket", "max(struct(degree, id, crowd * weight AS weight)) AS pivot")
-    chosen = _aggregated(lookup_join(placed, leaders, ["bucket"]), "id", "max(pivot) AS pivot")
+    chosen = _aggregated(lookup_join(placed, leaders, ["bucket"], "inner", bucket_bytes), "id", "max(pivot) AS pivot")
     followers = chosen.where("id != pivot.id")
     members = followers.selectExpr(
         "pivot.id AS group_id",
@@ -120,7 +126,7 @@ def _tiles_around_pivots(crowded: DataFrame, block_bytes: int) -> DataFrame:
     return members.distinct().selectExpr("*", "id AS star", "block AS probe_block", "block AS target_block")
 
 
-def _groups_of_stars(starred: DataFrame) -> DataFrame:
+def _groups_of_stars(starred: DataFrame, bucket_bytes: int) -> DataFrame:
     """Groups that cover every pair of bucket mates from different stars. Members outside the leading star probe.
 
     A bucket joins the group of the star of its best connected document. The many buckets that near
@@ -129,20 +135,20 @@ def _groups_of_stars(starred: DataFrame) -> DataFrame:
     placed = _by_bucket(starred)
     facts = "max(struct(degree, star)).star AS group_id", "min(star) < max(star) AS mixed"
     buckets = _aggregated(placed, "bucket", *facts)
-    members = lookup_join(placed, buckets.where("mixed").drop("mixed"), ["bucket"])
+    members = lookup_join(placed, buckets.where("mixed").drop("mixed"), ["bucket"], "inner", bucket_bytes)
     return members.selectExpr("group_id", "id", "weight", "star", "star != group_id AS probes").distinct()
 
 
-def _in_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+def _in_tiles(members: Pinned, block_bytes: int) -> DataFrame:
     """A small group is one tile. In a large one the blocks of probes meet every block, and the others only them."""
     sizes = _aggregated(
-        members,
+        members.rows,
         "group_id",
         f"sum(weight) > {block_bytes} AS is_large",
         f"ceil(sum(IF(probes, weight, 0)) / {block_bytes}) AS probing",
         f"ceil(sum(IF(probes, 0, weight)) / {block_bytes}) AS others",
     )
-    sized = lookup_join(members, sizes.where("is_large"), ["group_id"], "left")
+    sized = lookup_join(members.rows, sizes.where("is_large"), ["group_id"], "left", members.count * _FACT_BYTES)
     block = "coalesce(IF(probes, pmod(xxhash64(id), probing), probing + pmod(xxhash64(id), others)), 0) AS block"
     partner = "explode(sequence(0, coalesce(probing + IF(probes, others, 0), 1) - 1)) AS partner"
     tile = "least(block, partner) AS probe_block", "greatest(block, partner) AS target_block"
