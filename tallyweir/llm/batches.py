@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import column
@@ -17,6 +17,19 @@ from tallyweir.llm.runs import even_slices
 
 CHUNK_BYTES = 4 << 20
 
+# Spark's defaults of 4,096 rows and 64 MiB suit narrow rows. With whole documents each task holds several such batches.
+TEXT_BATCH_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES * 3 // 4),
+}
+
+
+def size_batches_for_texts(spark: SparkSession) -> None:
+    """Have the session scan and hand over rows in small batches from now on. Sizes that its user has set stay."""
+    for name, value in TEXT_BATCH_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def readable(text: Column | str) -> Column:
     """The text as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.llm.batches import by_chunk
+from tallyweir.llm.batches import by_chunk, size_batches_for_texts
 from tallyweir.llm.decontamination import find_leaks
 from tallyweir.llm.labelled import fold_of
 from tallyweir.llm.language_id import fit_languages, identify_languages
@@ -42,6 +42,12 @@ TOXIC_FROM = 0.5
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `documents`, in a session whose batches are sized for long texts."""
+    size_batches_for_texts(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     """The standard SentencePiece model, from the given folder or else the one that `TOKENIZER_DIR` names."""
     return PieceModel.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
@@ -78,7 +84,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 40 shards of equal row counts, ordered by language, source and size."""
     text = F.coalesce("text", F.lit("")).cast("binary")
     size = F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES
-    facts = read_table(spark, data_dir, "documents").select(
+    facts = read_documents(spark, data_dir).select(
         "doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), "lang", "source"
     )
     return hilbert_shards(pin(facts).rows, ["lang", "source", "size"], SHARDS).select(
@@ -101,7 +107,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds)])
 
     model = piece_model()
-    return decode_ids(encode_texts(read_table(spark, data_dir, "documents"), model), model).select(
+    return decode_ids(encode_texts(read_documents(spark, data_dir), model), model).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         by_chunk(digests, F.col("token_ids"), "string").alias("ids_sha256"),
@@ -111,7 +117,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a similarity of 80% on shingles of two words."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=2))
+    return near_duplicates(read_documents(spark, data_dir), Similarity(shingle_words=2))
 
 
 # The words between ASCII white space, with A to Z in lower case.
@@ -145,14 +151,14 @@ FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from a model that has seen no label of one fifth of the ids."""
-    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    documents, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     model = fit_quality(documents, labels.where(~_label_held_out()))
     return _verdicts(score_quality(documents, model), F.col("quality_score"), GOOD_FROM)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a class trigram model of six sevenths of the documents."""
-    scores = score_corpus(read_table(spark, data_dir, "documents"), train=fold_of("doc_id", 7) != 2).scores
+    scores = score_corpus(read_documents(spark, data_dir), train=fold_of("doc_id", 7) != 2).scores
     return scores.withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")
 
 
@@ -177,7 +183,7 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels_of(notices: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(notices["label"])), ",")
 
-    scanned = scan_licences(read_table(spark, data_dir, "documents"))
+    scanned = scan_licences(read_documents(spark, data_dir))
     base = F.filter("licences", lambda notice: notice.template < len(BASE_TEMPLATES))
     return scanned.select(
         "doc_id",
@@ -216,21 +222,21 @@ FROM worded LEFT JOIN places USING (doc_id) GROUP BY doc_id
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, from a model that has seen no label of one fifth of the ids."""
-    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    documents, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     model = fit_toxicity(documents, labels.where(~_label_held_out()))
     return _verdicts(score_toxicity(documents, model), F.col("toxicity_score"), TOXIC_FROM)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from filters that have seen two thirds of the documents."""
-    documents, held_out = read_table(spark, data_dir, "documents"), fold_of("doc_id", 3) == 1
+    documents, held_out = read_documents(spark, data_dir), fold_of("doc_id", 3) == 1
     identified = identify_languages(documents, fit_languages(documents.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items: how many, and the best scores and overlaps among them."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     leaks = find_leaks(documents, benchmark_items(read_table(spark, data_dir, "benchmark")))
     measures = ("bm25", "question_overlap", "answer_overlap")
     by_document = leaks.groupBy("doc_id").agg(
