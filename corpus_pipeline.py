@@ -17,7 +17,7 @@ from tallyweir.llm.decontamination import drop_leaks
 from tallyweir.llm.language_id import UNDETERMINED, fit_languages, identify_languages
 from tallyweir.llm.near_duplicates import drop_near_duplicates
 from tallyweir.llm.pieces import decode_ids, encode_texts
-from tallyweir.llm.queries import TOXIC_FROM, benchmark_items, piece_model
+from tallyweir.llm.queries import TOXIC_FROM, benchmark_items, piece_model, read_documents
 from tallyweir.llm.toxicity import fit_toxicity, score_toxicity
 from tallyweir.queries.support import read_table
 from tallyweir.sources.scratch import temporary_pins
@@ -27,7 +27,7 @@ MIN_LANGUAGE_SCORE = 0.4
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier of the labelled documents scores 0.5 or more. Null and empty texts stay."""
-    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    model = fit_toxicity(read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
     return _kept(docs, lambda texts: score_toxicity(texts, model), F.col("toxicity_score") < TOXIC_FROM)
 
 
@@ -80,7 +80,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is stored as Parquet in shared space until the next one is."""
-    docs, stored = read_table(spark, sf_dir, "documents"), None
+    docs, stored = read_documents(spark, sf_dir), None
     for _, stage in STAGES:
         with temporary_pins() as keep:
             earlier, stored = stored, keep(stage(spark, docs, sf_dir))
