@@ -8,7 +8,7 @@ from bisect import bisect_right
 from datetime import datetime, timedelta
 from itertools import pairwise
 
-from tallyweir.operators.activity import activity_periods
+from tallyweir.operators.activity import active_slots, join_periods
 from tallyweir.operators.completeness import id_gaps
 from tallyweir.operators.drift import value_drift
 from tests.comparing import assert_rows
@@ -52,9 +52,10 @@ def test_a_late_row_joins_two_periods_only_if_no_pause_is_too_long(frame):
         return frame("feed_id long, value double, ingested_at timestamp_ntz", [(1, None, moment) for moment in moments])
 
     just_too_late = JANUARY + 3 * HOUR + timedelta(microseconds=1)
-    known = activity_periods(rows(JANUARY, JANUARY + 2 * HOUR, just_too_late), HOUR)
+    known = join_periods(active_slots(rows(JANUARY, JANUARY + 2 * HOUR, just_too_late), HOUR), HOUR)
     assert known.count() == 3
+    late = active_slots(rows(JANUARY + HOUR), HOUR)
     assert_rows(
-        activity_periods(rows(JANUARY + HOUR), HOUR, known),
+        join_periods(late.unionByName(known, allowMissingColumns=True), HOUR),
         [(1, JANUARY, JANUARY + 2 * HOUR, 3, 3, None), (1, just_too_late, just_too_late, 1, 1, 3600.000001)],
     )
