@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from tallyweir.functions.columns import column
 from tallyweir.llm.licence_templates import TEMPLATES, Template
 
-# Digits, lower-case letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Lower-case letters, digits and everything beyond ASCII. The ranges are tried in this order.
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Beyond ASCII, all but small and caseless letters, marks, punctuation and spaces.
+_MAYBE_OTHER_CAPITAL = r"[\x80-\x{10FFFF}&&[^\p{Ll}\p{Lo}\p{M}\p{P}\p{Z}]]"
 _INDEX_TYPE = "map<string, array<struct<template: int, offset: int, leads: boolean>>>"
 _TEMPLATES_TYPE = (
     "array<struct<label: string, words: array<string>, phrases: array<struct<offset: int, words: array<string>>>>>"
@@ -68,7 +70,10 @@ def scan_licences(
 
 def words_of(text: Column | str) -> Column:
     """The words of a text, with A to Z in lower case."""
-    lowered = F.translate(F.coalesce(column(text).cast("string"), F.lit("")), _CAPITALS, _CAPITALS.lower())
+    text = F.coalesce(column(text).cast("string"), F.lit(""))
+    # `translate` looks up each character in a map, so it gets only the texts in which `lower` could change too much.
+    letter_by_letter = F.translate(text, _CAPITALS, _CAPITALS.lower())
+    lowered = F.when(text.rlike(_MAYBE_OTHER_CAPITAL), letter_by_letter).otherwise(F.lower(text))
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+import sys
+
 import pytest
 
 from tallyweir.llm.licence_templates import BASE_TEMPLATES, TEMPLATES, Template
-from tallyweir.llm.licences import scan_licences
+from tallyweir.llm.licences import scan_licences, words_of
 from tests.llm.conftest import CLASHING_COLUMNS, ODD_ROWS
 
 CASES = {
@@ -49,3 +52,10 @@ def test_odd_rows_keep_their_columns(odd_docs, no_docs):
 def test_a_key_phrase_must_be_part_of_its_template(no_docs):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licences(no_docs, [Template("own", "free for all", ("all free",))])
+
+
+def test_only_a_to_z_are_lowered_whichever_other_characters_a_text_holds(docs_of):
+    cased = [letter for letter in map(chr, range(sys.maxunicode + 1)) if letter.lower() != letter.upper()]
+    texts = [f"Ab{letter}Z, {letter}" for letter in (*map(chr, range(256)), *cased, "漢", chr(sys.maxunicode))]
+    expected = {text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode()) for text in texts}
+    assert dict(docs_of(texts).select("text", words_of("text")).collect()) == expected
