@@ -24,7 +24,7 @@ from tallyweir.llm.language_model import score_corpus
 from tallyweir.llm.licence_templates import BASE_TEMPLATES
 from tallyweir.llm.licences import scan_licences
 from tallyweir.llm.near_duplicates import near_duplicates
-from tallyweir.llm.pieces import PieceModel, decode_ids, encode_texts
+from tallyweir.llm.pieces import PieceModel, encode_texts
 from tallyweir.llm.quality import fit_quality, score_quality
 from tallyweir.llm.runs import bounds_of
 from tallyweir.llm.sharding import hilbert_shards
@@ -101,18 +101,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with SHA-256 digests of the ids and of their decoded text."""
-
-    def digests(id_lists: pa.ListArray) -> pa.Array:
-        ids, bounds = id_lists.flatten().to_numpy().astype("<u4"), bounds_of(id_lists.value_lengths().to_numpy())
-        return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds)])
-
     model = piece_model()
-    return decode_ids(encode_texts(read_documents(spark, data_dir), model), model).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        by_chunk(digests, F.col("token_ids"), "string").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+
+    # Spark repeats the encoder for each function that reads its ids, so one function takes all that is needed.
+    def digests(id_lists: pa.ListArray) -> pa.StructArray:
+        lengths = id_lists.value_lengths().cast(pa.int64())
+        ids, bounds = id_lists.flatten().to_numpy().astype("<u4"), bounds_of(lengths.to_numpy())
+        hashes = pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds)])
+        return pa.StructArray.from_arrays([lengths, hashes, model.decode(id_lists)], ["n_tokens", "ids_sha256", "text"])
+
+    digest = by_chunk(digests, F.col("token_ids"), "struct<n_tokens: long, ids_sha256: string, text: string>")
+    digested = encode_texts(read_documents(spark, data_dir), model).withColumn("digest", digest)
+    decoded_sha256 = F.sha2("digest.text", 256).alias("decoded_sha256")
+    return digested.select("doc_id", "digest.n_tokens", "digest.ids_sha256", decoded_sha256)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
