Read each delivery once in incremental_upsert

Symptom: upsert_latest computed every delivery twice, once to merge it and once more to set aside the few rows without an id.
Evidence: On 1,960,480 raw rows, incremental_upsert scanned the source 6 times for three deliveries, which was 11,762,880 of its 22,140,604 rows read.
Fix: The scratch copy that the merge made anyway now also holds the rows without an id, and both steps read it. Notes and other extra columns are copied only for those rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 835 -> 702 s, shuffle 3.71 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 3.19 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2908 -> 2266 s, shuffle 22.79 -> 17.81 GB, spill 0.00 -> 0.00 GB, read 26.93 -> 18.96 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 816 -> 713 s, shuffle 3.71 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 3.21 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyweir.errors import verify_equal
-from tallyweir.functions.columns import all_of
+from tallyweir.functions.columns import all_of, column
 from tallyweir.functions.numbers import finite
 from tallyweir.operators.derive import derive, derived_columns, with_band
 from tallyweir.operators.moments import moments, pool_moments
@@ -21,7 +21,7 @@ from tallyweir.plans.merging import KeyedTable, apply_once
 from tallyweir.records import ARRIVAL_ORDER, CONTENT_COLUMNS, RECORD_COLUMNS
 from tallyweir.sources.divided import Division
 from tallyweir.sources.folders import Folder
-from tallyweir.sources.scratch import pin, temporary_pins
+from tallyweir.sources.scratch import Pinned, pin, temporary_pins
 
 LATEST_TABLE = "latest_records"
 KEYLESS_TABLE = "records_without_id"
@@ -38,26 +38,34 @@ def latest_table(tables: Folder, division: Division = ID_RANGES) -> KeyedTable:
     return KeyedTable(tables / LATEST_TABLE, division, ["id"])
 
 
-def merge_latest(rows: DataFrame, latest: KeyedTable, delivery: str) -> None:
-    """Merge the rows that have an id into a `latest_table`; an older row never replaces a newer one."""
+def merge_latest(rows: DataFrame, latest: KeyedTable, delivery: str, origin: Pinned | None = None) -> None:
+    """Merge the rows that have an id into a `latest_table`; an older row never replaces a newer one.
+
+    For `origin` see `KeyedTable.merge`.
+    """
     sightings = rows.where(F.col("id").isNotNull()).select(
         *RECORD_COLUMNS,
         *ARRIVAL_ORDER,
         F.col("ingested_at").alias("first_ingested_at"),
         F.lit(1).cast("long").alias("times_seen"),
     )
-    latest.merge(sightings, _latest, delivery)
+    latest.merge(sightings, _latest, delivery, origin)
 
 
 def upsert_latest(rows: DataFrame, tables: Folder, delivery: str, division: Division = ID_RANGES) -> None:
     """Merge a named delivery into the `latest_table` once, however late or often it comes.
 
-    Rows without an id are set aside, in one partition for each delivery.
+    Rows without an id are set aside, in one partition for each delivery. The delivery's source is read once.
     """
 
+    @temporary_pins()
     def apply() -> None:
-        merge_latest(rows, latest_table(tables, division), delivery)
-        (tables / KEYLESS_TABLE / f"delivery={quote(delivery, safe='')}").write(rows.where(F.col("id").isNull()))
+        is_keyless = F.col("id").isNull()
+        # Only the rows that are set aside need the other columns, which may hold long texts.
+        others = {name: F.when(is_keyless, column(name)) for name in rows.drop(*RECORD_COLUMNS, *ARRIVAL_ORDER).columns}
+        arrived = pin(rows.withColumns(others), touched=division.touched(where=~is_keyless))
+        merge_latest(arrived.rows, latest_table(tables, division), delivery, origin=arrived)
+        (tables / KEYLESS_TABLE / f"delivery={quote(delivery, safe='')}").write(arrived.rows.where(is_keyless))
 
     if not apply_once(tables, LATEST_TABLE, delivery, apply):
         log.info("%s was merged before", delivery)

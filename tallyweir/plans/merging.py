@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
@@ -45,13 +45,18 @@ class KeyedTable(DividedTable):
         return super().read().drop(CHANGED_BY)
 
     @temporary_pins()
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], delivery: str) -> None:
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], delivery: str, origin: Pinned | None = None
+    ) -> None:
         """Replace the rows of each key of `changes` by what `combine` makes of its stored and its changed rows.
 
         Only partitions that hold one of these keys are rewritten; rows for all others are appended. Keys that
         this delivery has changed already are passed over, so after a failure repeat it before any other.
+
+        Changes that are merely selected from a pin are not pinned again if it is given as their `origin`. Its
+        metric `touched` must list the partitions of the changes.
         """
-        delivered = self._measured(changes)
+        delivered = replace(origin, rows=changes) if origin else self._measured(changes)
         stamped = changes.withColumn(CHANGED_BY, F.lit(delivery)).schema
         both, restated = delivered.rows, []
         if nearby := self.existing(delivered.metrics["touched"]):

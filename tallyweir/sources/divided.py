@@ -40,9 +40,10 @@ class Division:
     def of_row(self) -> Column:
         return F.expr(self.sql).cast("long")
 
-    def touched(self) -> Column:
-        """Aggregate: the partitions that the rows fall in, the null one included."""
-        return F.collect_set(F.struct(self.of_row.alias("number"))).getField("number")
+    def touched(self, where: Column | None = None) -> Column:
+        """Aggregate: the partitions that the rows fall in, the null one included. `where` selects the rows."""
+        partition = F.struct(self.of_row.alias("number"))
+        return F.collect_set(partition if where is None else F.when(where, partition)).getField("number")
 
 
 @dataclass(frozen=True)

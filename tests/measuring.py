@@ -7,7 +7,8 @@ from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def jobs_of(spark: SparkSession, step: Callable[[], object]) -> int:
@@ -21,6 +22,18 @@ def jobs_of(spark: SparkSession, step: Callable[[], object]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def passes_over(rows: DataFrame, step: Callable[[DataFrame], object]) -> float:
+    """How many times the step computes the rows that it is given."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def note_row() -> bool:
+        seen.add(1)
+        return True
+
+    step(rows.where(F.udf(note_row, "boolean").asNondeterministic()()))
+    return seen.value / rows.count()
+
+
 def rows_by_file(folder: str | Path) -> dict[Path, int]:
     """The row count of every Parquet file beneath a folder."""
     return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet")}

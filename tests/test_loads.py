@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tallyweir.records import RAW_RECORD_SCHEMA
 from tallyweir.sources.divided import DividedTable, Division
 from tallyweir.sources.folders import Folder
 from tests.comparing import assert_rows
-from tests.measuring import rows_by_file, rows_written
+from tests.measuring import passes_over, rows_by_file, rows_written
 
 MARCH_1, MARCH_2 = date(2025, 3, 1), date(2025, 3, 2)
 
@@ -105,6 +106,29 @@ def test_an_upsert_that_dies_between_its_writes_can_be_repeated(lines, tables, m
     assert_rows(incremental.latest_table(tables).read().select("id", "times_seen"), [(0, 2), (4, 1), (5, 1)])
 
 
+def test_an_upsert_reads_its_delivery_once_and_keeps_no_copy(spark, lines, tables):
+    def upsert(rows):
+        incremental.upsert_latest(rows, tables, "first")
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    folders, delivery = set(shared.glob("*/*")), lines((1, 1.0, 5), (None, 2.0, 5))
+    assert [passes_over(delivery, upsert) for _ in range(2)] == [1, 0]
+    assert set(shared.glob("*/*")) == folders
+
+
+@pytest.mark.parametrize("division", [incremental.ID_RANGES, Division.by_hash(["id"])], ids=["range", "hash"])
+def test_an_upsert_takes_empty_keyless_and_repeated_rows(lines, tables, division):
+    latest = incremental.latest_table(tables, division)
+    keyless, mixed = lines((None, math.nan, 4)), lines((1, 1.0, 5), (None, None, 5), (1, None, 6))
+    for name, rows in {"keyless": keyless, "empty": lines()}.items():
+        incremental.upsert_latest(rows, tables, name, division)
+        assert_rows(latest.read(), [])
+    incremental.upsert_latest(mixed.union(mixed), tables, "mixed", division)
+    assert_rows(latest.read().select("id", "value", F.day("first_ingested_at"), "times_seen"), [(1, None, 5, 4)])
+    set_aside = [(*keyless.first(), "keyless"), *[(*mixed.collect()[1], "mixed")] * 2]
+    assert_rows((tables / incremental.KEYLESS_TABLE).read(), set_aside)
+
+
 def test_a_merge_reports_its_changes_and_a_repeat_publishes_nothing(lines, tables):
     incremental.merge_snapshot(lines((1, math.nan, 1), (2, 0.0, 1), (3, 3.0, 1), (4, 4.0, 1)), tables, MARCH_1)
     extract = lines((1, math.nan, 1), (2, -0.0, 1), (3, 30.0, 1), (5, 5.0, 1), (6, 6.0, 1))
