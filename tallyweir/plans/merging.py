Write merged rows straight to the table in stream_upsert_latest

Symptom: Each micro-batch stored its merged rows in scratch space and read them back, twice if a partition was rewritten. That partition was joined against every delivered id, though only restated ids can match.
Evidence: On 1,960,480 raw rows, stream_upsert_latest read 19,385,485 rows in 35 stages. In one micro-batch the join had 645,147 ids to remove 277 rows, was too large to broadcast, and so sampled and shuffled the stored rows.
Fix: KeyedTable.merge takes the partitions to write from the delivery, and removes only the keys that it has already found stored. Repeated and empty deliveries still measure their result first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 895 -> 712 s, shuffle 3.73 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.14 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3337 -> 2516 s, shuffle 22.92 -> 17.90 GB, spill 0.00 -> 0.00 GB, read 22.83 -> 18.65 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 868 -> 715 s, shuffle 3.73 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.14 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -20,6 +20,8 @@ from tallyweir.sources.scratch import Pinned, pin, temporary_pins
 CHANGED_BY = "changed_by"
 APPLIED_TABLE = "applied_deliveries"
 
+Partitions = Collection[int | None]
+
 
 def apply_once(tables: Folder, table: str, delivery: str, apply: Callable[[], None]) -> bool:
     """Apply a delivery unless `applied_deliveries` lists it for the table, then list it; tell whether it was new."""
@@ -52,42 +54,57 @@ class KeyedTable(DividedTable):
 
         Only partitions that hold one of these keys are rewritten; rows for all others are appended. Keys that
         this delivery has changed already are passed over, so after a failure repeat it before any other.
+        `combine` must treat each key by itself, and neither drop nor add one.
 
         Changes that are merely selected from a pin are not pinned again if it is given as their `origin`. Its
         metric `touched` must list the partitions of the changes.
         """
         delivered = replace(origin, rows=changes) if origin else self._measured(changes)
-        stamped = changes.withColumn(CHANGED_BY, F.lit(delivery)).schema
-        both, restated = delivered.rows, []
-        if nearby := self.existing(delivered.metrics["touched"]):
+        stamped = _stamp(changes, delivery).schema
+        both, touched = delivered.rows, delivered.metrics["touched"]
+        stored, restated, done = None, [], 0
+        if nearby := self.existing(touched):
             is_done = F.col(CHANGED_BY) == delivery
             same_keys = self._by_keys(self.read_partitions(nearby, stamped), delivered, "semi")
             stored = self._measured(same_keys, done=F.count_if(is_done))
             both, restated = both.unionByName(stored.rows.drop(CHANGED_BY)), stored.metrics["touched"]
-            if stored.metrics["done"]:
+            if done := stored.metrics["done"]:
                 both = lookup_join(both, stored.rows.where(is_done), self.keys, "anti", stored.size_bytes)
-        self._store(combine(both), delivery, restated)
+        changed = _stamp(combine(both), delivery)
+        if touched and not done:
+            self._store(changed, touched, restated, replaced=stored)
+        else:
+            # Only the result tells what a repeat has left to write. Callers may observe it even if it is empty.
+            self._measure_and_store(changed, restated)
 
     @temporary_pins()
     def put(self, rows: DataFrame, delivery: str) -> None:
         """Make these the rows of their keys, rewriting only the partitions that they fall in."""
-        self._store(rows, delivery)
+        self._measure_and_store(_stamp(rows, delivery))
+
+    def _measure_and_store(self, rows: DataFrame, restated: Partitions | None = None) -> None:
+        changed = self._measured(rows)
+        self._store(changed.rows, changed.metrics["touched"], restated, replaced=changed)
 
-    def _store(self, rows: DataFrame, delivery: str, restated: Collection[int | None] | None = None) -> None:
-        changed = self._measured(rows.withColumn(CHANGED_BY, F.lit(delivery)))
-        touched = set(changed.metrics["touched"])
+    def _store(
+        self, rows: DataFrame, touched: Partitions, restated: Partitions | None, replaced: Pinned | None
+    ) -> None:
+        """Write rows into the `touched` partitions, rewriting the `restated` ones without the keys of `replaced`."""
         existing = self.existing(touched)
         if not existing:
             self._require_own_division()
-        rewritten = touched.intersection(existing if restated is None else restated)
+        rewritten = set(touched).intersection(existing if restated is None else restated)
         appended = set(existing) - rewritten
         is_appended = self._lies_in(appended)
-        if touched - appended:
-            unchanged = self._by_keys(self.read_partitions(rewritten, changed.rows.schema), changed, "anti")
-            self.overwrite_partitions(changed.rows.where(~is_appended).unionByName(unchanged))
+        if set(touched) - appended:
+            content = rows.where(~is_appended)
+            if rewritten:
+                unchanged = self._by_keys(self.read_partitions(rewritten, rows.schema), replaced, "anti")
+                content = content.unionByName(unchanged)
+            self.overwrite_partitions(content)
         if appended:
-            self.append(changed.rows.where(is_appended))
-        self.create_empty(changed.rows.schema)
+            self.append(rows.where(is_appended))
+        self.create_empty(rows.schema)
 
     def _require_own_division(self) -> None:
         others = {name.partition("=")[0] for name in self.folder.children() if "=" in name} - {self.division.name}
@@ -100,7 +117,11 @@ class KeyedTable(DividedTable):
     def _by_keys(self, rows: DataFrame, keyed: Pinned, how: str) -> DataFrame:
         return lookup_join(rows, keyed.rows.select(*self.keys), self.keys, how, keyed.size_bytes)
 
-    def _lies_in(self, partitions: Collection[int | None]) -> Column:
+    def _lies_in(self, partitions: Partitions) -> Column:
         number = self.division.of_row
         is_named = flag(number.isin([each for each in partitions if each is not None]))
         return is_named | number.isNull() if None in partitions else is_named
+
+
+def _stamp(rows: DataFrame, delivery: str) -> DataFrame:
+    return rows.withColumn(CHANGED_BY, F.lit(delivery))

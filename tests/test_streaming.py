@@ -8,7 +8,8 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyweir.plans.incremental import latest_table
+from tallyweir.plans import merging
+from tallyweir.plans.incremental import latest_table, merge_latest
 from tallyweir.queries import streams
 from tallyweir.records import MANIFEST_SCHEMA, RAW_RECORD_SCHEMA
 from tallyweir.sources.divided import DividedTable, Division
@@ -99,6 +100,17 @@ def test_an_hour_alerts_once_when_a_late_copy_spoils_it(spark, frame, tables, tm
     assert alerts == [0, 1, 1]
 
 
+def test_one_alert_counts_both_rewritten_and_appended_hours(spark, frame, tables, tmp_path, caplog):
+    landing = LandingFolder(spark, f"{tmp_path}/rows", RAW_RECORD_SCHEMA)
+    january, june = datetime(2025, 1, 1, 7), datetime(2025, 6, 1, 7)
+    for value, times in ((1.0, [january, june]), (None, [january, june.replace(hour=8), None])):
+        landing.deliver(frame(RECORD_SCHEMA, [(1, time, value, "A") for time in times]))
+        catch_up(reports.score_hours(landing.stream(), tables, f"{tmp_path}/checkpoint"))
+    assert caplog.text.count("3 more hours score too low, the latest from 2025-06-01 08:00:00") == 1
+    hours = reports.hourly_table(tables).read().select("window_start", "total_records")
+    assert_rows(hours, [(january, 2), (june, 1), (june.replace(hour=8), 1), (None, 1)])
+
+
 def test_a_new_checkpoint_is_not_taken_for_a_repeat(spark, frame, tables, tmp_path):
     for number in range(2):
         landing = LandingFolder(spark, f"{tmp_path}/rows{number}", RAW_RECORD_SCHEMA)
@@ -108,6 +120,48 @@ def test_a_new_checkpoint_is_not_taken_for_a_repeat(spark, frame, tables, tmp_pa
     assert latest_table(tables).read().first().times_seen == 2
 
 
+def test_a_micro_batch_is_copied_once_and_only_restated_ids_are_removed(spark, frame, tables, tmp_path, monkeypatch):
+    landing, division = LandingFolder(spark, f"{tmp_path}/rows", RAW_RECORD_SCHEMA), Division.by_range("id", bits=6)
+    pinned, looked_up, pin, join = [], [], merging.pin, merging.lookup_join
+
+    def deliver(keys):
+        landing.deliver(frame(RECORD_SCHEMA, [(key, None, 1.0, "A") for key in keys]))
+        catch_up(loads.keep_latest(landing.stream(), tables, f"{tmp_path}/checkpoint", division))
+
+    def noting_pin(rows, **metrics):
+        pinned.append(pin(rows, **metrics))
+        return pinned[-1]
+
+    def noting_join(rows, lookup, keys, how, size_bytes):
+        looked_up.append((how, lookup.count()))
+        return join(rows, lookup, keys, how, size_bytes)
+
+    monkeypatch.setattr(merging, "pin", noting_pin)
+    monkeypatch.setattr(merging, "lookup_join", noting_join)
+    deliver(range(100))
+    deliver([3, 4, *range(100, 150)])
+    assert [copy.count for copy in pinned] == [100, 52, 2] and looked_up == [("semi", 52), ("anti", 2)]
+    latest = latest_table(tables, division).read().select("id", "times_seen")
+    assert_rows(latest, [(key, 2 if key in (3, 4) else 1) for key in range(150)])
+
+
+@pytest.mark.parametrize("session", ["spark", "crowded_spark"])
+def test_odd_micro_batches_are_merged_once_and_a_repeat_writes_nothing(request, session, tmp_path):
+    spark = request.getfixturevalue(session)
+    latest = latest_table(Folder(spark, str(tmp_path)), Division.by_range("id", bits=2))
+
+    def merge(day, *pairs):
+        lines = [(key, None, value, None, 1, day, 1, datetime(2025, 1, day), None) for key, value in pairs]
+        rows = report_frame(spark, lines, RAW_RECORD_SCHEMA)
+        return rows_written(tmp_path, lambda: merge_latest(rows, latest, f"day {day}"))
+
+    late = [(0, 9.0), (0, 9.0), (5, None), (-1, 9.0), (None, 9.0)]
+    assert [merge(1), merge(2, (None, 1.0)), merge(4, (0, None), (1, 1.0), (4, 4.0))] == [0, 0, 3]
+    assert [merge(3, *late), merge(3, *late), merge(5)] == [4, 0, 0]
+    merged = [(-1, 9.0, 1), (0, None, 3), (1, 1.0, 1), (4, 4.0, 1), (5, None, 1)]
+    assert_rows(latest.read().select("id", "value", "times_seen"), merged)
+
+
 def test_looking_for_copies_reads_only_the_days_and_ids_of_the_delivery(frame, tables, monkeypatch, capsys):
     def records(*pairs):
         return frame(RECORD_SCHEMA, [(key, datetime(2025, 1, day), 1.0, "A") for key, day in pairs])
