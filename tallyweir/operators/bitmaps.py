@@ -55,14 +55,16 @@ class IdSet:
         return marked.where(is_listed).drop("_word", "_bits"), marked.where(~is_listed).drop("_word", "_bits")
 
 
-def divide_by_repeats(rows: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
+def divide_by_repeats(rows: DataFrame, key: str = "id", row_count: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows whose id may occur again, and those whose id surely does not.
 
     Only the first kind can have copies, and a clean table has none of it. Telling them apart scans
     the id column. In a small table, in one of mostly repeats, or if ids are not integers, all rows are
-    taken to be of the first kind.
+    taken to be of the first kind. A known `row_count` spares counting them.
     """
-    row_count = rows.count() if isinstance(rows.schema[key].dataType, IntegralType) else 0
+    if not isinstance(rows.schema[key].dataType, IntegralType):
+        return rows, _none_of(rows)
+    row_count = rows.count() if row_count is None else row_count
     if row_count <= settings.hot_group_rows(rows.sparkSession):
         return rows, _none_of(rows)
 

@@ -54,11 +54,16 @@ def with_short_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: text_key(column(name)) for name in texts})
 
 
-def different_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Each group's different rows over `columns`, long texts shortened, with their `COPIES`."""
+def different_rows(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), row_count: int | None = None
+) -> DataFrame:
+    """Each group's different rows over `columns`, long texts shortened, with their `COPIES`.
+
+    A known `row_count` spares counting the rows.
+    """
     judged = [name for name in columns if name not in by]
     compared = with_short_texts(rows.select(*map(column, [*judged, *by])), judged)
-    doubtful, single = divide_by_repeats(compared, compared.columns[0])
+    doubtful, single = divide_by_repeats(compared, compared.columns[0], row_count)
     merged = doubtful.groupBy(*map(column, compared.columns)).agg(F.count("*").alias(COPIES))
     return merged.unionByName(single.withColumn(COPIES, F.lit(1)))
 

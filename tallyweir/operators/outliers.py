@@ -23,9 +23,9 @@ QUARTILES = {"q1": Fraction(1, 4), "median_value": Fraction(1, 2), "q3": Fractio
 _HEAPS_PER_PLACE = 8
 
 
-def value_statistics(rows: DataFrame, value: str = "value") -> DataFrame:
+def value_statistics(rows: DataFrame, value: str = "value", *other_aggregates: Column) -> DataFrame:
     """One row with the count, range, mean and sample deviation of the non-null values."""
-    return rows.agg(*moments(column(value).cast("double")))
+    return rows.agg(*moments(column(value).cast("double")), *other_aggregates)
 
 
 @dataclass(frozen=True)
@@ -41,9 +41,9 @@ class OutlierRule:
     both_tails: bool = False
 
     @classmethod
-    def fit(cls, rows: DataFrame, value: str = "value", **options) -> OutlierRule:
-        """Take the mean and deviation from one scan of the value column."""
-        return cls(value, value_statistics(rows, value).first(), **options)
+    def fit(cls, rows: DataFrame, value: str = "value", *other_aggregates: Column, **options) -> OutlierRule:
+        """Take the mean and deviation from one scan, which adds any other aggregates to the `statistics`."""
+        return cls(value, value_statistics(rows, value, *other_aggregates).first(), **options)
 
     @property
     def threshold(self) -> float | None:

@@ -81,24 +81,34 @@ def quality_report(
     """The monitor's one-row report: copies, nulls per column, value statistics, outliers and score.
 
     It takes the same few scans however many columns there are, and shuffles no row of a clean table.
+    The first scan gives all figures but copies and outliers, so later ones look for those alone.
     Statistics and outliers are null for a table without a numeric value column.
     """
-    statistics = dict.fromkeys(["min_value", "max_value", "avg_value", "stddev_value"])
-    outliers = F.lit(None).cast("long")
-    if value in columns_of_type(rows, NumericType):
-        rule = OutlierRule.fit(rows, value)
-        statistics = {name: rule.statistics[name] for name in statistics}
-        outliers = total(F.when(rule.is_outlier(), F.col(COPIES)))
     total_records, null_cells, duplicate_count = _counts(nulls_in_row(rows.columns))
-    counted = different_rows(rows, rows.columns).agg(
+    nulls = {f"nulls_{name}": F.count_if(column(name).isNull()) for name in rows.columns}
+    counts = total_records, null_cells, *(count.alias(name) for name, count in nulls.items())
+    each_row, is_defect = rows.withColumn(COPIES, F.lit(1)), F.col(COPIES) > 1
+    if value in columns_of_type(rows, NumericType):
+        rule = OutlierRule.fit(each_row, value, *counts)
+        found, outliers = rule.statistics.asDict(), total(F.when(rule.is_outlier(), F.col(COPIES)))
+        if rule.threshold is not None and found["max_value"] > rule.threshold:
+            is_defect |= rule.is_outlier()
+    else:
+        found, outliers = each_row.agg(*counts).first().asDict(), F.lit(None).cast("long")
+
+    def known(name: str, kind: str = "long") -> Column:
+        return F.lit(found.get(name)).cast(kind).alias(name)
+
+    defects = different_rows(rows, rows.columns, row_count=found["total_records"]).where(is_defect)
+    counted = defects.agg(duplicate_count, outliers.alias("outlier_count")).select(
         wall_time(report_time).alias("report_time"),
-        total_records,
-        F.count("*").alias("distinct_records"),
-        duplicate_count,
-        *(total(F.when(column(name).isNull(), F.col(COPIES))).alias(f"nulls_{name}") for name in rows.columns),
-        *(F.lit(figure).cast("double").alias(name) for name, figure in statistics.items()),
-        outliers.alias("outlier_count"),
-        null_cells,
+        known("total_records"),
+        (found["total_records"] - F.col("duplicate_count")).alias("distinct_records"),
+        "duplicate_count",
+        *map(known, nulls),
+        *(known(name, "double") for name in ("min_value", "max_value", "avg_value", "stddev_value")),
+        "outlier_count",
+        known("null_cells"),
     )
     return counted.withColumns(score_columns(len(rows.columns), threshold)).drop("null_cells")
 

@@ -32,7 +32,12 @@ def promote_release(
     A failed validation check, integration check or stage stops the release, and leaves the tables of that
     environment and the later ones as they were. Smoke checks and quality alerts only warn.
     """
-    checks = {dev: run_validation, test: lambda rows: run_integration(rows, run_date), prod: run_smoke}
+    row_count = source.count()
+    checks = {
+        dev: lambda rows: run_validation(rows, row_count),
+        test: lambda rows: run_integration(rows, run_date, row_count),
+        prod: run_smoke,
+    }
     statuses = dict.fromkeys(checks, "skipped")
     for environment, check in checks.items():
         try:

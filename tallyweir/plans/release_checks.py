@@ -1,7 +1,7 @@
 """The check jobs that a release passes on its way through dev, test and prod.
 
 Each works in schemas and folders of its own and removes them whatever happens, so that two
-releases can be checked at once.
+releases can be checked at once. A known `row_count` of the records spares a job counting them.
 """
 
 from __future__ import annotations
@@ -60,10 +60,10 @@ def scratch_area(spark: SparkSession, label: str) -> Iterator[ScratchArea]:
             log.warning("could not clean up %s: %s", schema.name, error)
 
 
-def run_validation(records: DataFrame) -> CheckSuite:
+def run_validation(records: DataFrame, row_count: int | None = None) -> CheckSuite:
     """For dev: can Spark count rows, and keep them in a managed table? The first failure raises."""
     suite = CheckSuite("validation", fail_fast=True)
-    expected = records.count()
+    expected = records.count() if row_count is None else row_count
     probe = _probe(records, "validation")
     suite.expect("basic_count", expected, probe.count)
 
@@ -80,10 +80,10 @@ def run_validation(records: DataFrame) -> CheckSuite:
     return suite
 
 
-def check_integration(records: DataFrame, run_date: date) -> CheckSuite:
+def check_integration(records: DataFrame, run_date: date, row_count: int | None = None) -> CheckSuite:
     """Take the records through real staging and processed tables, and check their counts and values."""
     spark, suite = records.sparkSession, CheckSuite("integration")
-    expected = records.count()
+    expected = records.count() if row_count is None else row_count
     with scratch_area(spark, "staging") as staging, scratch_area(spark, "processed") as processing:
         staged, processed = staging.schema.table("raw_data"), processing.schema.table("clean_data")
 
@@ -96,13 +96,11 @@ def check_integration(records: DataFrame, run_date: date) -> CheckSuite:
             processing.create_schema()
             banded = with_band(staged.read()).withColumn("processing_date", F.lit(run_date))
             processed.create_external(banded, f"{processing.path}/clean_data")
-            return processed.read().groupBy("value_category").count().agg(total("count")).first()[0]
+            return quality().rows
 
         @cache
         def quality() -> Row:
-            nulls = F.count_if(any_null(["value", "value_category"]))
-            figures = nulls.alias("nulls"), F.min("value").alias("low"), F.max("value").alias("high")
-            return processed.read().agg(*figures).first()
+            return _totals_of_bands(processed.read())
 
         suite.expect("ingestion", expected, ingest)
         suite.expect("transformation", expected, transform)
@@ -113,9 +111,9 @@ def check_integration(records: DataFrame, run_date: date) -> CheckSuite:
     return suite
 
 
-def run_integration(records: DataFrame, run_date: date) -> CheckSuite:
+def run_integration(records: DataFrame, run_date: date, row_count: int | None = None) -> CheckSuite:
     """For test: run all of `check_integration`, clean up, and only then raise if a check failed."""
-    suite = check_integration(records, run_date)
+    suite = check_integration(records, run_date, row_count)
     suite.enforce()
     return suite
 
@@ -154,5 +152,17 @@ def _probe(records: DataFrame, label: str) -> DataFrame:
     return records.select("id", F.lit(label).alias("test_col"))
 
 
+def _totals_of_bands(processed: DataFrame) -> Row:
+    """The sum of the bands' row counts, with the nulls and the range of the values from the same scan."""
+    bands = processed.groupBy("value_category").agg(
+        F.count("*").alias("rows"),
+        F.count_if(any_null(["value", "value_category"])).alias("nulls"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    counts = total("rows").alias("rows"), total("nulls").alias("nulls")
+    return bands.agg(*counts, F.min("low").alias("low"), F.max("high").alias("high")).first()
+
+
 def _count_and_sum(rows: DataFrame) -> Row:
     return rows.agg(F.count("*").alias("rows"), exact_sum("id").alias("id_sum")).first()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
-from math import inf, isnan
+from math import inf, isnan, nan
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -16,9 +16,10 @@ from tallyweir.operators.scoring import quality_report
 from tallyweir.plans.environment import MAIN_TABLE
 from tallyweir.plans.monitor import CATEGORIES_TABLE, REPORTS_TABLE, check_published_pair, run_monitor
 from tallyweir.plans.processing import Run, run_processing
-from tallyweir.sources.frames import numbered_records
+from tallyweir.sources.frames import numbered_records, report_frame
 from tallyweir.sources.scratch import scratch_folder
 from tests.comparing import assert_rows
+from tests.measuring import passes_over
 
 MORNING = datetime(2025, 3, 1, 8)
 
@@ -81,6 +82,29 @@ def test_without_spread_there_are_no_outliers(frame, values, stddev):
     assert (report.avg_value, report.stddev_value, report.outlier_count) == (values[0], stddev, 0)
 
 
+@pytest.mark.parametrize("copies, passes", [(0, 2), (1, 3)])
+def test_a_large_table_is_searched_for_copies_only_if_an_id_repeats(busy_spark, copies, passes):
+    def report(rows):
+        assert quality_report(rows, MORNING).first().duplicate_count == copies
+
+    rows = numbered_records(busy_spark, 40, MORNING)
+    assert passes_over(rows.union(rows.where(rows.id < copies)), report) == passes
+
+
+@pytest.mark.parametrize("session", ["spark", "busy_spark", "crowded_spark"])
+@pytest.mark.parametrize("spike, outliers", [(1e6, 3), (nan, 0)])
+def test_nulls_copies_and_outliers_are_counted_alike_at_any_size(request, session, spike, outliers):
+    single = [*((key, 1.0, "A") for key in range(90)), (90, spike, None), (91, None, "x" * 100)]
+    repeated = [(92, spike, "x" * 100), (None, None, None)] * 2 + [(93, 0.0, ""), (93, -0.0, "")]
+    lines = [*single, *repeated, (94, 1.0, "A"), (94, 1.0, "a")]
+    rows = report_frame(request.getfixturevalue(session), lines, "id long, value double, category string")
+    names = "total_records distinct_records duplicate_count nulls_id nulls_value nulls_category outlier_count".split()
+    for table, counts, score in ((rows, (100, 97, 3, 2, 3, 3, outliers), 97 - 8 / 3), (rows.limit(0), (0,) * 7, 100.0)):
+        report = quality_report(table, MORNING)
+        assert report.dtypes[1:7] == [(name, "bigint") for name in names[:6]]
+        assert_rows(report.select(*names, "quality_score"), [(*counts, score)])
+
+
 def test_an_infinite_value_leaves_no_finite_limit(frame):
     report = quality_report(frame("value double", [(1.0,)] * 20 + [(inf,)]), MORNING).first()
     assert report.avg_value == inf and isnan(report.stddev_value) and report.outlier_count == 0

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from math import nan
 from pathlib import Path
 
 import pytest
 
 from tallyweir.errors import CheckFailedError
 from tallyweir.plans.check_suite import CheckSuite
-from tallyweir.plans.release_checks import run_integration, run_smoke, run_validation
+from tallyweir.plans.promotion import promote_release
+from tallyweir.plans.release_checks import check_integration, run_integration, run_smoke, run_validation
+from tallyweir.queries.support import scratch_environments
 from tallyweir.sources.catalog import Table, list_schemas
 from tallyweir.sources.frames import numbered_records
+from tests.comparing import assert_rows
+from tests.measuring import passes_over
 
 
 @pytest.fixture
@@ -50,6 +55,39 @@ def test_integration_runs_every_check_and_fails_afterwards(records):
         run_integration(records.withColumn("value", records.id - 1.0), date(2025, 3, 1))
 
 
+def test_integration_reads_its_processed_table_once(records, monkeypatch):
+    names, read = [], Table.read
+    monkeypatch.setattr(Table, "read", lambda table: names.append(table.name) or read(table))
+    run_integration(records, date(2025, 3, 1))
+    assert sum("clean_data" in name for name in names) == 1
+
+
+@pytest.mark.parametrize(
+    "values, figures, failed",
+    [
+        ([], (0, 0, 0, None, None), ["min_value", "max_value"]),
+        ([None, None], (2, 2, 2, None, None), ["nulls", "min_value", "max_value"]),
+        ([50.0, 50.0, 1.0, None, nan], (5, 5, 1, 1.0, nan), ["nulls", "max_value"]),
+    ],
+)
+def test_integration_measures_empty_and_odd_records(frame, values, figures, failed):
+    rows = frame("id long, timestamp timestamp_ntz, value double", [(None, None, value) for value in values])
+    suite = check_integration(rows, date(2025, 3, 1))
+    assert_rows([[outcome.actual for outcome in suite.outcomes]], [figures])
+    assert suite.failed_checks == failed
+
+
+def test_a_release_is_counted_once_for_dev_and_test(spark, records):
+    def promote(source):
+        with scratch_environments(spark) as make_environment:
+            environments = map(make_environment, ("dev", "test", "prod"))
+            outcomes = promote_release(source, *environments, date(2025, 3, 1), datetime(2025, 3, 1, 8))
+        assert [outcome.status for outcome in outcomes.values()] == ["loaded", "failed", "skipped"]
+
+    # Besides that count: the probe's count, the probe table, dev's extract and the integration checks' staging table.
+    assert passes_over(records.withColumn("value", records.id - 1.0), promote) == 1 + 4
+
+
 def test_smoke_checks_only_warn(spark, records, unreadable_tables, caplog):
     outcomes = run_smoke(records).to_frame(spark, "bigint").collect()
     assert outcomes[:2] == [("row_count", 10, None, False), ("id_sum", 45, None, False)]
